@@ -41,12 +41,12 @@ def build_warehouse(
     at the end. Calling again with the same ``run_id`` builds only what is missing.
     """
     silver = build_model(SILVER_MODEL, bronze, warehouse, run_id)
-    with_job_group = inheritable_thread_target(warehouse.spark)
+    builds = []
     with ThreadPoolExecutor() as pool:
-        builds = [
-            pool.submit(with_job_group(build_model), model, silver, warehouse, run_id)
-            for model in gold_models
-        ]
+        for model in gold_models:
+            # Each thread needs its own copy of the caller's job group and scheduler pool.
+            target = inheritable_thread_target(warehouse.spark)(build_model)
+            builds.append(pool.submit(target, model, silver, warehouse, run_id))
     for build in builds:
         build.result()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentmill.jobs.build import build_report, build_warehouse
 from rentmill.jobs.feed_loads import bronze_with_history
-from rentmill.jobs.file_loads import IncrementalLoader
+from rentmill.jobs.file_ledger import IncrementalLoader
 from rentmill.plans.layout import GOLD_MODELS
 from rentmill.settings import DEFAULT_RUN, Run, specs_from_tables
 from rentmill.sources.inputs import read_input
@@ -41,8 +41,7 @@ def bronze_ingest_restart(
     files = read_input(spark, data_dir, "listing_files")
     loader = IncrementalLoader(Warehouse(spark, warehouse_dir), specs_from_tables(spark, data_dir))
     loader.load(files.where(F.col("received_at") < F.lit(first_run_end)), run)
-    if (decisions := loader.decide(files)) is not None:
-        loader.write_rows(files, decisions, run)
+    loader.write_rows(files, run)
     loader.load(files, run)
     return loader.report()
 

@@ -1,27 +1,24 @@
-"""Loading CSV files into Bronze: one source's files, all deliveries, or only the new ones."""
+"""Loading CSV files into Bronze: one source's files on disk, or the deliveries of all sources."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.jobs.loading import load_batch, load_full_refresh
-from rentmill.operators.joins import attach, join_on
 from rentmill.plans.bronze import bronze_rows, deliveries_to_bronze
 from rentmill.plans.layout import bronze_table
 from rentmill.settings import DEFAULT_RUN, DatasetSpec, Run, specs_from_tables
-from rentmill.sources.csv_files import csv_scan
+from rentmill.sources.csv_files import csv_scan, scanned_file_name
 from rentmill.sources.deliveries import GATE_COLUMNS, open_deliveries
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Batch, Table, Warehouse
-from rentmill.workspace import measured_snapshot
 
 
 def bronze_ingest(warehouse: Warehouse, spec: DatasetSpec, path: str, run: Run) -> Table:
     """Load a source's CSV file, or folder of files, into the table that its settings name."""
     raw = csv_scan(warehouse.spark, path, spec.encoding, spec.delimiter, spec.multi_line)
-    raw = raw.withColumn("_file", F.col("_metadata.file_name"))
+    raw = raw.withColumn("_file", scanned_file_name())
     rows = bronze_rows(raw, spec, F.col("_file"), run.run_id, run.ingested_at, {"_file": "_file"})
     table = warehouse.table(spec.bronze_schema, spec.bronze_table)
     load_batch(rows.drop("_file"), spec, table, run.run_id)
@@ -51,81 +48,3 @@ def bronze_ingest_files(
     files = read_input(spark, data_dir, "listing_files")
     specs = specs_from_tables(spark, data_dir)
     return ingest_deliveries(files, specs, Warehouse(spark, warehouse_dir), run).read()
-
-
-@dataclass(frozen=True)
-class IncrementalLoader:
-    """Appends each delivered file to Bronze once, however often it is sent or a run is restarted.
-
-    A run decides about the files that its ledger does not know, appends their rows in one write,
-    and then records them in the ledger. If it stops between the two writes, the next run finds
-    Bronze ahead of the ledger and leaves out the files whose rows are already there.
-    """
-
-    warehouse: Warehouse
-    specs: Sequence[DatasetSpec]
-
-    @property
-    def bronze(self) -> Table:
-        return bronze_table(self.warehouse)
-
-    @property
-    def ledger(self) -> Table:
-        return self.warehouse.table("bronze", "finished_files")
-
-    def load(self, files: DataFrame, run: Run) -> None:
-        """Load and record all unfinished files."""
-        decisions = self.decide(files)
-        if decisions is not None:
-            self.write_rows(files, decisions, run)
-            self.ledger.append(decisions)
-
-    def decide(self, files: DataFrame) -> DataFrame | None:
-        """The ``outcome`` of each unfinished file, or None if there is no such file.
-
-        Of files with the same dataset and bytes, a finished one, or else the first to arrive, is
-        the original. Only digests are shuffled, and copies meet as one minimum per digest.
-        """
-        finished = self.ledger.read() if self.ledger.exists() else None
-        if finished is not None:
-            files = files.join(finished, "file_id", "left_anti")
-        opened = open_deliveries(files.withColumn("digest", F.sha2("file_bytes", 256)), self.specs)
-        identity = ["file_id", "dataset", "digest", "received_at"]
-        pending, found = measured_snapshot(opened.select(*identity, "loadable"), files=F.count("*"))
-        if not found["files"]:
-            return None
-
-        rivals = pending.select(*identity, F.lit(True).alias("is_pending"))
-        if finished is not None:
-            rivals = rivals.union(finished.select(*identity, F.lit(False)))
-        first = F.min(F.struct("is_pending", "received_at", "file_id"))["file_id"]
-        originals = rivals.groupBy("dataset", "digest").agg(first.alias("original"))
-        is_copy = F.col("digest").isNotNull() & (F.col("file_id") != F.col("original"))
-        outcome = F.when(is_copy, "duplicate").when(F.col("loadable"), "loaded").otherwise("rejected")
-        decided = join_on(pending, originals, ["dataset", "digest"])
-        return decided.select(*identity, outcome.alias("outcome"))
-
-    def write_rows(self, files: DataFrame, decisions: DataFrame, run: Run) -> None:
-        """Append the rows of the files to be loaded, except those left by an interrupted run."""
-        wanted = decisions.where(F.col("outcome") == "loaded").select("file_id")
-        next_entry = Batch("finished_files", self.ledger.version().number + 1)
-        was_interrupted = self.bronze.holds(next_entry)
-        if was_interrupted:
-            present = self.bronze.read().select("file_id").distinct()
-            wanted = wanted.join(present, "file_id", "left_anti")
-        opened = open_deliveries(attach(files, wanted, ["file_id"], "left_semi"), self.specs)
-        rows = deliveries_to_bronze(opened, self.specs, run)
-        self.bronze.append(rows, None if was_interrupted else next_entry)
-
-    def report(self) -> DataFrame:
-        """Each finished file's outcome, with its rows as counted in the stored table."""
-        counts = (
-            self.bronze.read()
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("stored_rows"),
-                F.count_if(F.col("_dq_warnings") != "").alias("warned_rows"),
-            )
-        )
-        outcomes = self.ledger.read().select("file_id", "outcome")
-        return outcomes.join(counts, "file_id", "left").fillna(0, ["stored_rows", "warned_rows"])

@@ -2,23 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, so the library also runs on a session made elsewhere.
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# No result depends on these, so the library also runs on a session that was made elsewhere.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the CSV reader take encodings such as cp1252.
     "spark.sql.legacy.javaCharsets": "true",
+    # Unlike the default type, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep stream state, such as the ids of all records seen, on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("rentmill").config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` and the cluster's own win over the recommended ones."""
+    builder = SparkSession.builder.appName("rentmill")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -2,7 +2,8 @@
 
 import codecs
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Python's names for encodings that Java calls differently.
@@ -52,3 +53,8 @@ def csv_scan(
         mode="FAILFAST" if strict else "PERMISSIVE",
     )
     return rows if distinct else rows.toDF(*header)
+
+
+def scanned_file_name() -> Column:
+    """The name of the file that a scanned row came from, without Spark's percent-encoding."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,5 @@
 """The listing feed as a stream. No job here drops a late record, so none sets a watermark.
 
-Each job takes the feed as a streaming DataFrame and returns an unstarted writer, so the caller
-chooses the source and the trigger. ``replay`` drives a job from a recorded feed.
+Each job takes the feed as a streaming DataFrame and a warehouse, and returns an unstarted writer,
+so the caller chooses the source and the trigger. ``feed.replay`` runs a job over a recorded feed.
 """

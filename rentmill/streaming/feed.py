@@ -10,12 +10,13 @@ from rentmill.plans.bronze import bronze_rows
 from rentmill.plans.silver import silver_rows
 from rentmill.settings import FEED_SPEC
 from rentmill.sources.inputs import SCHEMAS, read_input
+from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import new_folder
 
 STREAM_RUN_ID = "stream-1"
 REPLAY_DELIVERIES = 3
 
-StreamJob = Callable[[DataFrame], DataStreamWriter]
+StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -39,13 +40,14 @@ def arrivals_to_silver(feed: DataFrame) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, job: StreamJob, deliveries: int = REPLAY_DELIVERIES
+    data_dir: str, job: StreamJob, warehouse: Warehouse, deliveries: int = REPLAY_DELIVERIES
 ) -> None:
     """Run a job over the whole recorded feed, as for a backfill into new tables.
 
     The recording is cut into equal stretches of arrival time, which land one after the other. The
     job is stopped after each and resumes from its checkpoint for the next.
     """
+    spark = warehouse.spark
     recorded = read_input(spark, data_dir, "listing_feed")
     arrival = F.unix_micros("received_at")
     first, last = recorded.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
@@ -55,5 +57,5 @@ def replay(
     for start in range(first, first + deliveries * stretch, stretch):
         bounds = (F.timestamp_micros(F.lit(at)) for at in (start, start + stretch - 1))
         recorded.where(F.col("received_at").between(*bounds)).write.mode("append").parquet(landing)
-        writer = writer or job(read_feed_stream(spark, landing))
+        writer = writer or job(read_feed_stream(spark, landing), warehouse)
         writer.trigger(availableNow=True).start().awaitTermination()

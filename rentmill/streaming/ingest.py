@@ -44,12 +44,18 @@ def stream_bronze_silver(
 ) -> DataFrame:
     """Stream the feed into Bronze and Silver, each record exactly once, and return Silver."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(spark, data_dir, lambda feed: land_in_layers(feed, warehouse))
+    replay(data_dir, land_in_layers, warehouse)
     return decimals_to_doubles(SILVER_MODEL.table(warehouse).read())
 
 
-def keep_first_deliveries(feed: DataFrame, table: Table) -> DataStreamWriter:
+def record_table(warehouse: Warehouse) -> Table:
+    """The feed's records without their redelivered copies."""
+    return warehouse.table("bronze", "feed_records")
+
+
+def keep_first_deliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each record once. A copy may come at any later time, so all ids stay in the state."""
+    table = record_table(warehouse)
     lateness = is_late(F.col("scraped_at"), F.col("received_at")).alias("is_late")
     records = feed.select(*RECORD_COLUMNS, lateness).dropDuplicates(["record_id"])
     return write_batches(records, table, table.append)
@@ -59,9 +65,9 @@ def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Turn the at-least-once feed into a table with each record once and late ones marked."""
-    table = Warehouse(spark, warehouse_dir).table("bronze", "feed_records")
-    replay(spark, data_dir, lambda feed: keep_first_deliveries(feed, table))
-    return table.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, keep_first_deliveries, warehouse)
+    return record_table(warehouse).read()
 
 
 def latest_listing_table(warehouse: Warehouse) -> KeyedTable:
@@ -70,8 +76,9 @@ def latest_listing_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(table, ["source_url"], newest_by=["scraped_at", "record_id"])
 
 
-def track_latest_listings(feed: DataFrame, listings: KeyedTable) -> DataStreamWriter:
+def track_latest_listings(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert each batch's newest record of every address."""
+    listings = latest_listing_table(warehouse)
     versions = filter_filled(arrivals_to_silver(feed), "source_url").select(
         "source_url", "record_id", "scraped_at", *LATEST_DETAILS
     )
@@ -86,6 +93,6 @@ def stream_latest_listing(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of the newest version of each listing by upserting from the stream."""
-    listings = latest_listing_table(Warehouse(spark, warehouse_dir))
-    replay(spark, data_dir, lambda feed: track_latest_listings(feed, listings))
-    return decimals_to_doubles(listings.read())
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, track_latest_listings, warehouse)
+    return decimals_to_doubles(latest_listing_table(warehouse).read())

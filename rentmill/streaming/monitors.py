@@ -21,8 +21,9 @@ def hourly_quality_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("quality", "feed_hours"), ["hour_start"])
 
 
-def track_hourly_quality(feed: DataFrame, hours: KeyedTable) -> DataStreamWriter:
+def track_hourly_quality(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Update an hour's counts whenever one of its records arrives, however late."""
+    hours = hourly_quality_table(warehouse)
     scraped_at, received_at = F.col("scraped_at"), F.col("_ingested_at")
     counts = (
         arrivals_to_bronze(feed, "scraped_at")
@@ -42,9 +43,9 @@ def stream_hourly_quality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Watch missing localities, empty prices and late records per hour of scraping."""
-    hours = hourly_quality_table(Warehouse(spark, warehouse_dir))
-    replay(spark, data_dir, lambda feed: track_hourly_quality(feed, hours))
-    return hours.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, track_hourly_quality, warehouse)
+    return hourly_quality_table(warehouse).read()
 
 
 def activity_table(warehouse: Warehouse) -> KeyedTable:
@@ -52,8 +53,9 @@ def activity_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("quality", "feed_activity"), ["dataset", "day"])
 
 
-def track_activity(feed: DataFrame, activity: KeyedTable) -> DataStreamWriter:
+def track_activity(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep two instants per source and day. That is enough, as no outage fits inside a day."""
+    activity = activity_table(warehouse)
     days = feed.groupBy("dataset", utc_day(F.col("received_at")).alias("day")).agg(
         F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival")
     )
@@ -85,6 +87,6 @@ def stream_feed_outages(
     as_of: datetime = DEFAULT_RUN.ingested_at,
 ) -> DataFrame:
     """Report every period in which a source of the feed was silent for too long."""
-    activity = activity_table(Warehouse(spark, warehouse_dir))
-    replay(spark, data_dir, lambda feed: track_activity(feed, activity))
-    return outages(activity.read(), as_of)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, track_activity, warehouse)
+    return outages(activity_table(warehouse).read(), as_of)

@@ -25,8 +25,9 @@ def suburb_signal_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("gold", "live_suburb_signals"), SUBURB)
 
 
-def track_suburb_signals(feed: DataFrame, signals: KeyedTable) -> DataStreamWriter:
+def track_suburb_signals(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert the suburbs that each batch changed. The state is a few numbers per suburb."""
+    signals = suburb_signal_table(warehouse)
     totals = (
         priced(arrivals_to_silver(feed))
         .groupBy(*SUBURB)
@@ -44,9 +45,9 @@ def stream_suburb_signals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each suburb's listing count, rents and market signal up to date as records arrive."""
-    signals = suburb_signal_table(Warehouse(spark, warehouse_dir))
-    replay(spark, data_dir, lambda feed: track_suburb_signals(feed, signals))
-    return decimals_to_doubles(signals.read())
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, track_suburb_signals, warehouse)
+    return decimals_to_doubles(suburb_signal_table(warehouse).read())
 
 
 def observation_table(warehouse: Warehouse) -> KeyedTable:
@@ -54,15 +55,21 @@ def observation_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("silver", "rent_observations"), ["record_id"])
 
 
-def track_rents(feed: DataFrame, observations: KeyedTable) -> DataStreamWriter:
+def track_rents(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Put each arriving rent in its place in its listing's history, however late it is.
 
     A batch writes its new records and those that now follow one, which is how an earlier finding
     is corrected. Histories stay in the table, not in stream state, where a placeholder address
     would be one ever-growing value.
     """
-    usable = filter_not_null(filter_filled(priced(arrivals_to_silver(feed)), "source_url"), "scraped_at")
-    arrivals = usable.withColumnRenamed("weekly_rent", "new_rent").select(*OBSERVATION)
+    observations = observation_table(warehouse)
+    arrivals = (
+        priced(arrivals_to_silver(feed))
+        .transform(filter_filled, "source_url")
+        .transform(filter_not_null, "scraped_at")
+        .withColumnRenamed("weekly_rent", "new_rent")
+        .select(*OBSERVATION)
+    )
 
     def write(rows: DataFrame, batch: Batch) -> None:
         seen = rows.withColumn("is_new", F.lit(True))
@@ -92,17 +99,23 @@ def stream_price_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Detect rises and cuts in each listing's asking rent as records arrive out of order."""
-    observations = observation_table(Warehouse(spark, warehouse_dir))
-    replay(spark, data_dir, lambda feed: track_rents(feed, observations))
-    return decimals_to_doubles(price_changes(observations.read()))
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(data_dir, track_rents, warehouse)
+    return decimals_to_doubles(price_changes(observation_table(warehouse).read()))
+
+
+def alert_table(warehouse: Warehouse) -> Table:
+    """The records whose rent is implausible for their suburb."""
+    return warehouse.table("quality", "rent_alerts")
 
 
-def raise_rent_alerts(feed: DataFrame, suburbs: DataFrame, alerts: Table) -> DataStreamWriter:
+def raise_rent_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append, once per record, the rents below half or above twice their suburb's median.
 
     Only suburbs with at least moderate demand give a benchmark. Copies are dropped after the
     filter, so the state holds the ids of alerts and not those of the whole feed.
     """
+    suburbs, alerts = SUBURB_MODEL.table(warehouse).read(), alert_table(warehouse)
     rent, median = F.col("weekly_rent"), F.col("median_weekly_rent")
     benchmarks = suburbs.where(F.col("total_listings") >= MODERATE_DEMAND_LISTINGS)
     direction = F.when(rent * 2 < median, "low").when(rent > median * 2, "high")
@@ -121,8 +134,8 @@ def stream_rent_alerts(
 ) -> DataFrame:
     """Check arriving rents against the stored suburb table and alert on those far from its median."""
     warehouse = Warehouse(spark, warehouse_dir)
-    suburbs, alerts = SUBURB_MODEL.table(warehouse), warehouse.table("quality", "rent_alerts")
+    suburbs = SUBURB_MODEL.table(warehouse)
     if not suburbs.exists():
         suburbs.replace(SUBURB_MODEL.build(read_silver(spark, data_dir)))
-    replay(spark, data_dir, lambda feed: raise_rent_alerts(feed, suburbs.read(), alerts))
-    return decimals_to_doubles(alerts.read())
+    replay(data_dir, raise_rent_alerts, warehouse)
+    return decimals_to_doubles(alert_table(warehouse).read())
