@@ -1,6 +1,7 @@
 """Cleaning and canonical spelling of text values."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A markup tag: everything from "<" to the next ">".
 TAG = "<[^>]*>"
 
+_literal = cache(F.lit)
+
 
 def is_filled(text: Column) -> Column:
     """True if the text is neither null nor empty. Never null."""
@@ -46,22 +49,34 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def is_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """True if the whole text is one of ``tokens``."""
+    return text.isin(*map(_literal, tokens))
+
+
 def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null where the whole text is one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~is_token(text, tokens), text)
 
 
-def delete_tags(text: Column, enabled: Column | bool = True) -> Column:
-    """Delete markup tags where ``enabled``, inserting nothing and decoding no entity.
+def delete_tags(text: Column, only_if: Column | None = None) -> Column:
+    """Delete markup tags, inserting nothing and decoding no entity.
 
     Few values hold a tag, so a byte search spares the rest the regular expression.
     """
-    return F.when(text.contains("<") & enabled, F.regexp_replace(text, TAG, "")).otherwise(text)
+    has_tag = text.contains("<") if only_if is None else only_if & text.contains("<")
+    return F.when(has_tag, F.regexp_replace(text, TAG, "")).otherwise(text)
 
 
-def strip_ends(text: Column, also: str = "") -> Column:
-    """Strip Unicode white space, and the characters in ``also``, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE + also))
+def strip_ends(text: Column) -> Column:
+    """Strip Unicode white space from both ends.
+
+    Trimming by a character set walks the whole text, so it is left out where the first and the
+    last byte are visible ASCII.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, _literal(WHITE_SPACE)))
 
 
 def trim_text(text: Column) -> Column:

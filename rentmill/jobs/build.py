@@ -1,13 +1,12 @@
 """Rebuilding the Silver and Gold tables, one at a time or all together."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.operators.columns import decimals_to_doubles
 from rentmill.operators.ranking import sort_rows
 from rentmill.plans.layout import (
@@ -41,14 +40,8 @@ def build_warehouse(
     at the end. Calling again with the same ``run_id`` builds only what is missing.
     """
     silver = build_model(SILVER_MODEL, bronze, warehouse, run_id)
-    builds = []
-    with ThreadPoolExecutor() as pool:
-        for model in gold_models:
-            # Each thread needs its own copy of the caller's job group and scheduler pool.
-            target = inheritable_thread_target(warehouse.spark)(build_model)
-            builds.append(pool.submit(target, model, silver, warehouse, run_id))
-    for build in builds:
-        build.result()
+    builds = [partial(build_model, model, silver, warehouse, run_id) for model in gold_models]
+    side_by_side(warehouse.spark, builds)
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:

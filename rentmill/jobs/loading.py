@@ -25,12 +25,15 @@ MERGE_KEY = "source_url"
 
 def gate_batch(rows: DataFrame, spec: DatasetSpec) -> None:
     """Stop a batch that is too small or lacks columns or lineage, and warn about lost localities."""
-    for rule in spec.row_count_rules:
+    reports = {
         # Counting can stop at the threshold.
-        report = min_row_count(rows.limit(rule.min_rows), rule.min_rows, rule.action)
-        enforce(report, f"Rule {rule.name} of {spec.name}")
-    enforce(check_contract(rows, REQUIRED_COLUMNS, AUDIT_COLUMNS), f"Batch of {spec.name}")
-    enforce(null_rate(rows, "locality"), f"Missing localities in {spec.name}")
+        f"Rule {rule.name}": min_row_count(rows.limit(rule.min_rows), rule.min_rows, rule.action)
+        for rule in spec.row_count_rules
+    }
+    reports[f"Batch of {spec.name}"] = check_contract(rows, REQUIRED_COLUMNS, AUDIT_COLUMNS)
+    if "locality" in rows.columns:
+        reports[f"Missing localities in {spec.name}"] = null_rate(rows, "locality")
+    enforce(reports)
 
 
 def load_full_refresh(rows: DataFrame, table: Table, batch: Batch | None = None) -> int:
@@ -38,7 +41,7 @@ def load_full_refresh(rows: DataFrame, table: Table, batch: Batch | None = None)
     if table.holds(batch):
         return 0
     written = table.replace(rows, batch)
-    enforce(reconcile_row_count(table.read(), written), f"Rows in {table.path}")
+    enforce({f"Rows in {table.path}": reconcile_row_count(table.read(), written)})
     return written
 
 
@@ -48,7 +51,7 @@ def load_append(rows: DataFrame, table: Table, batch: Batch | None = None) -> in
         return 0
     rows_before = table.read().count() if table.exists() else 0
     written = table.append(rows, batch)
-    enforce(reconcile_row_count(table.read(), written, rows_before), f"Rows in {table.path}")
+    enforce({f"Rows in {table.path}": reconcile_row_count(table.read(), written, rows_before)})
     return written
 
 

@@ -39,10 +39,10 @@ def refresh(
     with the same run id skips the stages that have finished.
     """
     bronze = ingest_deliveries(files, specs, warehouse, run, Batch(run.run_id))
-    enforce(check_contract(bronze.read(), REQUIRED_COLUMNS, AUDIT_COLUMNS), "Bronze")
+    enforce({"Bronze": check_contract(bronze.read(), REQUIRED_COLUMNS, AUDIT_COLUMNS)})
     build_warehouse(bronze, warehouse, run.run_id)
-    for model in (SILVER_MODEL, *GOLD_MODELS):
-        enforce(check_contract(model.table(warehouse).read(), model.required_columns), model.name)
+    stored, models = stored_models(warehouse), (SILVER_MODEL, *GOLD_MODELS)
+    enforce({m.name: check_contract(stored[m.name], m.required_columns) for m in models})
     return audit_warehouse(warehouse)
 
 

@@ -18,7 +18,13 @@ from rentmill.operators.ranking import sort_rows
 from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import measured_snapshot
 
-FEATURES = 2**14
+VOCABULARY_SIZE = 2000
+
+# A token must occur in one of this many learning rows. Rarer ones, such as street names, are noise.
+RAREST_TOKEN = 200
+
+# Every listing has this token, so that there is a model even if no text holds a word.
+ANY_LISTING = "@listing"
 
 # A label must fill one in this many learning rows. Rarer ones are typing errors, not classes.
 RAREST_CLASS = 500
@@ -40,8 +46,11 @@ class Classifier:
         """
         teaches = self.actual.isNotNull() & training.ingested_before(cutoff)
         examples, learned = measured_snapshot(
-            training.hash_tokens(listings, self.tokens, FEATURES).select(
-                "source_url", self.actual.alias("actual"), teaches.alias("teaches"), "features"
+            listings.select(
+                "source_url",
+                self.actual.alias("actual"),
+                teaches.alias("teaches"),
+                F.array_append(self.tokens, ANY_LISTING).alias("tokens"),
             ),
             rows=F.count_if("teaches"),
         )
@@ -63,12 +72,14 @@ class Classifier:
         sizes = dict([commonest, *(row for row in others if row.listings * RAREST_CLASS >= rows)])
         weights = [rows / len(sizes) / size if self.balanced else 1.0 for size in sizes.values()]
         index = (F.array_position(F.lit(list(sizes)), F.col("actual")) - 1).cast("int")
+        is_common = F.col("listings") * RAREST_TOKEN >= rows
+        counter = training.token_counter(examples, VOCABULARY_SIZE, is_common)
         labelled = examples.where(index >= 0).select(
-            "features", index.alias("label"), F.get(F.lit(weights), index).alias("weight")
+            "tokens", index.alias("label"), F.get(F.lit(weights), index).alias("weight")
         )
-        bayes = NaiveBayes(weightCol="weight").fit(labelled)
+        bayes = NaiveBayes(weightCol="weight").fit(counter.transform(labelled))
         names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(sizes))
-        return PipelineModel([bayes, names])
+        return PipelineModel([counter, bayes, names])
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

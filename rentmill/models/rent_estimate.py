@@ -1,8 +1,14 @@
-"""A fair weekly rent from place, size, features and wording: ridge regression on log rent."""
+"""A fair weekly rent from place, size, features and wording.
+
+Log rent is explained in two parts. A ridge regression covers what many listings have in common and
+is solved from one pass over them. What it leaves unexplained is averaged per locality, in a table
+that can be as long as there are localities.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,32 +17,12 @@ from rentmill.models import training
 from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import measured_snapshot
 
-ATTRIBUTES = (
-    ("state",),
-    ("postcode",),
-    ("locality",),
-    ("property_type",),
-    ("bedrooms",),
-    ("bathrooms",),
-    ("parking_spaces",),
-    ("agency",),
-)
-DETAILS = (
-    "state",
-    "postcode",
-    "locality",
-    "property_type",
-    "bedrooms",
-    "bathrooms",
-    "parking_spaces",
-    "agency_name",
-    "amenities",
-    "description",
-)
-FEATURES = 2**17
-
-# Each weight is pulled towards 0 as if this many more listings had shown no effect.
-PENALTY = 8.0
+ATTRIBUTES = ("state", "locality", "property_type", "bedrooms", "bathrooms", "parking_spaces")
+VOCABULARY_SIZE = 500
+
+# Weights are pulled towards 0 as if this many more listings had shown no effect.
+TOKEN_PENALTY = 30.0
+LOCALITY_PENALTY = 3.0
 
 # Log rents are capped this many standard deviations from their mean, which tames sale prices.
 LABEL_SIGMAS = 3
@@ -47,33 +33,44 @@ def estimate_rents(listings: DataFrame, cutoff: datetime, warehouse: Warehouse)
 
     The model, the estimates and their error are stored in ``warehouse``.
     """
-    tokens = F.concat(
-        training.attribute_tokens(*ATTRIBUTES), training.amenity_tokens(), training.word_tokens()
-    )
-    label = F.when(training.ingested_before(cutoff), F.log("weekly_rent")).alias("label")
+    attributes = training.attribute_tokens(*ATTRIBUTES, "agency")
+    tokens = F.concat(attributes, training.amenity_tokens(), training.word_tokens())
+    label = F.when(training.ingested_before(cutoff), F.log("weekly_rent"))
     examples, learned = measured_snapshot(
-        training.hash_tokens(
-            listings.withColumn("agency", F.upper("agency_name")), tokens, FEATURES
-        ).select("source_url", F.col("weekly_rent").cast("double"), label, "features"),
+        listings.withColumn("agency", F.upper("agency_name")).select(
+            "source_url",
+            "locality",
+            F.col("weekly_rent").cast("double"),
+            label.alias("label"),
+            tokens.alias("tokens"),
+        ),
         rows=F.count("label"),
         mean=F.avg("label"),
         spread=F.stddev_pop("label"),
     )
-    later = examples.where(F.col("label").isNull())
+    later = examples.where(F.isnull("label"))
     if learned["rows"]:
-        model = _fit(examples.where(F.col("label").isNotNull()), **learned)
-        scored = training.store_model(model, warehouse, "rent_estimate").transform(later)
+        model, offsets = _fit(examples.where(F.isnotnull("label")), **learned)
+        stored_model = training.store_model(model, warehouse, "rent_estimate")
+        stored_offsets = warehouse.materialize(offsets, "models", "rent_estimate_localities")
+        scored = score_rents(later, stored_model, stored_offsets)
     else:
-        scored = later.withColumn("prediction", F.lit(None).cast("double"))
+        scored = later.withColumn("estimated_rent", F.lit(None).cast("double"))
 
-    estimate = F.exp(F.round("prediction", 6)).alias("estimated_rent")
     estimates = warehouse.materialize(
-        scored.select("source_url", "weekly_rent", estimate), "gold", "rent_estimates"
+        scored.select("source_url", "weekly_rent", "estimated_rent"), "gold", "rent_estimates"
     )
     training.report_quality(_errors(estimates, learned["mean"]), warehouse, "rent_estimate")
     return estimates
 
 
+def score_rents(examples: DataFrame, model: PipelineModel, offsets: DataFrame) -> DataFrame:
+    """Add ``estimated_rent`` to rows with ``tokens`` and a ``locality``, which may be unseen."""
+    log_rent = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
+    scored = model.transform(examples).drop("tokens", "features").join(offsets, "locality", "left")
+    return scored.withColumn("estimated_rent", F.exp(log_rent))
+
+
 def rent_estimate_model(
     spark: SparkSession,
     data_dir: str,
@@ -81,18 +78,24 @@ def rent_estimate_model(
     cutoff: datetime = training.DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Learn a fair weekly rent from earlier listings and estimate it for later ones."""
-    listings = read_current_priced(spark, data_dir, *DETAILS)
+    details = (*ATTRIBUTES, "agency_name", "amenities", "description")
+    listings = read_current_priced(spark, data_dir, *details)
     return estimate_rents(listings, cutoff, Warehouse(spark, warehouse_dir))
 
 
-def _fit(examples: DataFrame, rows: int, mean: float, spread: float) -> LinearRegressionModel:
+def _fit(
+    examples: DataFrame, rows: int, mean: float, spread: float
+) -> tuple[PipelineModel, DataFrame]:
     low, high = (F.lit(mean + side * LABEL_SIGMAS * spread) for side in (-1, 1))
     capped = examples.withColumn("label", F.least(F.greatest("label", low), high))
+    counter = training.token_counter(examples, VOCABULARY_SIZE)
     # Spark averages the loss over the rows and divides the penalty by the labels' spread.
     regression = LinearRegression(
-        regParam=PENALTY * spread / rows, standardization=False, solver="l-bfgs", maxIter=40
+        regParam=TOKEN_PENALTY * spread / rows, standardization=False, solver="normal"
     )
-    return regression.fit(capped)
+    model = PipelineModel([counter, regression.fit(counter.transform(capped))])
+    offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + LOCALITY_PENALTY)
+    return model, model.transform(capped).groupBy("locality").agg(offset.alias("offset"))
 
 
 def _errors(estimates: DataFrame, mean_log_rent: float | None) -> DataFrame:

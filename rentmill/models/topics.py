@@ -2,20 +2,19 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.history.current import read_current
 from rentmill.listing import SUBURB
 from rentmill.models import training
-from rentmill.operators.grouping import group_count
-from rentmill.operators.ranking import sort_rows
+from rentmill.operators.bounded import small_table
 from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import measured_snapshot
 
-TOPICS = 10
+TOPICS = 12
 VOCABULARY_SIZE = 5000
 TERMS_SHOWN = 8
 SEED = 7
@@ -28,27 +27,19 @@ COMMONEST_SHARE = 0.3
 STEPS = 20
 DESCRIPTIONS_PER_STEP = 4000
 
-
-def choose_vocabulary(documents: DataFrame, total: int) -> list[str]:
-    """The commonest terms that are neither stop words, nor very rare, nor in most descriptions."""
-    count = F.col("listings")
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = (
-        group_count(documents.select(F.explode("terms").alias("term")), ["term"])
-        .where((count * RAREST_TERM >= total) & (count <= COMMONEST_SHARE * total))
-        .where((F.length("term") > 2) & ~F.col("term").isin(stop_words))
-    )
-    return [row.term for row in sort_rows(telling, "-listings", "term").take(VOCABULARY_SIZE)]
+_MIX_SCHEMA = "locality string, state string, topic int, top_terms string, listings bigint, share double"
 
 
 def suburb_topics(listings: DataFrame, warehouse: Warehouse, topics: int = TOPICS) -> DataFrame:
     """One row per suburb and topic: its ``top_terms`` and its ``share`` of the suburb's texts."""
     documents, found = measured_snapshot(
-        listings.select(*SUBURB, training.word_tokens().alias("terms")), total=F.count("*")
+        listings.select(*SUBURB, training.word_tokens().alias("tokens")), total=F.count("*")
     )
-    vocabulary = choose_vocabulary(documents, found["total"])
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = documents.where(F.arrays_overlap("terms", F.lit(vocabulary)))
+    counter = training.token_counter(documents, VOCABULARY_SIZE, _is_telling(found["total"]))
+    if counter is None:
+        return small_table(warehouse.spark, [], _MIX_SCHEMA)
+    vocabulary = counter.vocabulary
+    documents = documents.where(F.arrays_overlap("tokens", F.lit(vocabulary)))
     lda = LDA(
         k=topics,
         maxIter=STEPS,
@@ -81,3 +72,10 @@ def description_topics(
     """Discover the themes of listing descriptions and each suburb's mix of them."""
     listings = read_current(spark, data_dir, *SUBURB, "description")
     return suburb_topics(listings, Warehouse(spark, warehouse_dir))
+
+
+def _is_telling(total: int) -> Column:
+    token, count = F.col("token"), F.col("listings")
+    is_stop_word = token.isin(StopWordsRemover.loadDefaultStopWords("english"))
+    is_middling = count.between(total / RAREST_TERM, total * COMMONEST_SHARE)
+    return is_middling & (F.length(token) > 2) & ~is_stop_word

@@ -5,11 +5,13 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.ml import Model
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmill.functions.text import prose, words
+from rentmill.operators.grouping import group_count
+from rentmill.operators.ranking import sort_rows
 from rentmill.repair.amenities import amenity_list
 from rentmill.sources.warehouse import Warehouse
 
@@ -24,16 +26,14 @@ def ingested_before(cutoff: datetime) -> Column:
     return F.col("_ingested_at") < F.lit(cutoff)
 
 
-def attribute_tokens(*groups: tuple[str, ...]) -> Column:
-    """One token per group of columns, such as ``locality,state=Ryde,NSW``. Null is a value."""
-    return F.array(
-        *(F.concat(F.lit(",".join(names) + "="), F.concat_ws(",", *names)) for names in groups)
-    )
+def attribute_tokens(*columns: str) -> Column:
+    """One token per column, such as ``@state=NSW``. Null gives a token too."""
+    return F.array(*(F.concat_ws("=", F.lit(f"@{name}"), name) for name in columns))
 
 
 def amenity_tokens() -> Column:
     """One token per amenity of a listing."""
-    return F.transform(amenity_list(F.col("amenities")), lambda a: F.concat(F.lit("amenity="), a))
+    return F.transform(amenity_list(F.col("amenities")), lambda a: F.concat(F.lit("@has="), a))
 
 
 def word_tokens() -> Column:
@@ -41,10 +41,20 @@ def word_tokens() -> Column:
     return F.array_distinct(words(prose(F.col("description"))))
 
 
-def hash_tokens(rows: DataFrame, tokens: Column, size: int) -> DataFrame:
-    """Add the vector ``features``. Hashing fixes a model's size, whatever the vocabulary's is."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(rows.withColumn("tokens", tokens)).drop("tokens")
+def token_counter(
+    examples: DataFrame, size: int, condition: Column | None = None
+) -> CountVectorizerModel | None:
+    """Turns ``tokens`` into ``features`` over the ``size`` commonest tokens; None if there are none.
+
+    ``condition`` may restrict them by ``token`` and its number of ``listings``. Ties are broken by
+    the token, so that the same examples always give the same model.
+    """
+    counts = group_count(examples.select(F.explode("tokens").alias("token")), ["token"])
+    eligible = counts if condition is None else counts.where(condition)
+    vocabulary = [row.token for row in sort_rows(eligible, "-listings", "token").take(size)]
+    if not vocabulary:
+        return None
+    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
 def store_model[M: Model](model: M, warehouse: Warehouse, name: str) -> M:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,8 @@ def map_columns(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """
     present = rows.columns
     by_position = rows.toDF(*(f"_{position}" for position in range(len(present))))
-    return by_position.select(
-        *(
-            F.col(f"_{present.index(header)}").alias(target)
-            for target, header in headers.items()
-            if header in present
-        )
-    )
+    fed = {target: header for target, header in headers.items() if header in present}
+    return by_position.selectExpr(*(f"_{present.index(h)}" for h in fed.values())).toDF(*fed)
 
 
 def pad_missing_columns(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
@@ -54,18 +50,18 @@ def null_tokens(
 ) -> DataFrame:
     """Turn values that spell "missing" into null, by default in every text column."""
     chosen = text_columns(rows) if columns is None else columns
-    return _change(rows, chosen, lambda text: null_if_token(text, tokens))
+    return _change(rows, chosen, null_if_token, tuple(tokens))
 
 
 def strip_html(
-    rows: DataFrame, columns: Iterable[str] | None = None, where: Column | bool = True
+    rows: DataFrame, columns: Iterable[str] | None = None, only_if: str | None = None
 ) -> DataFrame:
     """Delete tags, then strip white space, by default in every text column.
 
-    Rows that do not meet ``where`` keep their tags and are only stripped.
+    ``only_if`` names a boolean column; rows in which it is not true keep their tags.
     """
-    chosen = text_columns(rows) if columns is None else columns
-    return _change(rows, chosen, lambda text: strip_ends(delete_tags(text, where)))
+    chosen = text_columns(rows) if columns is None else list(columns)
+    return strip_whitespace(_change(rows, chosen, _delete_tags_if, only_if), chosen)
 
 
 def strip_whitespace(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -91,10 +87,18 @@ def add_audit_columns(
 def decimals_to_doubles(rows: DataFrame) -> DataFrame:
     """Present exact decimals as doubles, the type that dashboards and notebooks expect."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return _change(rows, decimals, lambda value: value.cast("double"))
+    return rows.withColumns({name: named(name).cast("double") for name in decimals})
 
 
-def _change(
-    rows: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]
-) -> DataFrame:
-    return rows.withColumns({name: change(named(name)) for name in columns})
+def _delete_tags_if(text: Column, flag: str | None) -> Column:
+    return delete_tags(text, named(flag) if flag else None)
+
+
+def _change(rows: DataFrame, columns: Iterable[str], change: Callable, *options) -> DataFrame:
+    return rows.withColumns({name: _changed(name, change, *options) for name in columns})
+
+
+@lru_cache(maxsize=1024)
+def _changed(name: str, change: Callable, *options) -> Column:
+    """Building an expression takes many calls into the JVM, and every load needs the same ones."""
+    return change(named(name), *options)

@@ -52,8 +52,9 @@ def latest_rows(
     """
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    grouped = rows.groupBy(*keys).agg(latest, *extras)
+    # This aggregation sorts by its keys, and a leading hash settles most comparisons at once.
+    grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(latest, *extras)
     return grouped.select(
         *(name if name in keys else f"_latest.{name}" for name in rows.columns),
-        *grouped.columns[len(keys) + 1 :],
+        *grouped.columns[len(keys) + 2 :],
     )

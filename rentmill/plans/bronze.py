@@ -21,21 +21,17 @@ from rentmill.operators.columns import (
 )
 from rentmill.quality.rules import apply_dataset_rules, apply_quality_rules
 from rentmill.settings import DEFAULT_RUN, FEED_SPEC, DatasetSpec, Run
-from rentmill.sources.deliveries import mapped_records, per_dataset
+from rentmill.sources.deliveries import mapped_records
 
 
-def clean_values(
-    rows: DataFrame, columns: Iterable[str], strip_markup: Column | bool = True
-) -> DataFrame:
+def clean_values(rows: DataFrame, columns: Iterable[str], strip_markup: bool = True) -> DataFrame:
     """Null the missing-value tokens, then delete tags, then strip white space.
 
     The order matters: a padded ``N/A`` is no token and survives as text.
     """
     columns = list(columns)
-    present = null_tokens(rows, columns=columns)
-    if strip_markup is False:
-        return strip_whitespace(present, columns)
-    return strip_html(present, columns, where=strip_markup)
+    strip = strip_html if strip_markup else strip_whitespace
+    return strip(null_tokens(rows, columns=columns), columns)
 
 
 def bronze_rows(
@@ -74,11 +70,11 @@ def feed_to_bronze(
 
 def deliveries_to_bronze(opened: DataFrame, specs: Sequence[DatasetSpec], run: Run) -> DataFrame:
     """The Bronze rows of all loadable files, each treated by the settings of its own source."""
-    strips_markup = per_dataset(specs, lambda spec: spec.strip_markup)
     return (
-        mapped_records(opened.where("loadable"), specs, LISTING_COLUMNS)
-        .transform(clean_values, LISTING_COLUMNS, strips_markup)
+        mapped_records(opened.where("loadable"), LISTING_COLUMNS)
+        .transform(null_tokens, columns=LISTING_COLUMNS)
+        .transform(strip_html, LISTING_COLUMNS, only_if="strip_markup")
         .transform(add_audit_columns, F.col("file_name"), run.run_id, run.ingested_at)
         .transform(apply_dataset_rules, {spec.name: spec.rules for spec in specs}, LISTING_COLUMNS)
-        .drop("file_name")
+        .drop("file_name", "strip_markup")
     )

@@ -6,6 +6,7 @@ costs no task more than any other. Ranks and shares come last, over the summary
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,20 @@ from rentmill.operators.grouping import value_mix
 from rentmill.operators.joins import join_all
 from rentmill.operators.ranking import rank_global, rank_within, share_global, share_within
 
+# The Silver columns that the Gold tables read.
+GOLD_INPUTS = (
+    *SUBURB,
+    "property_type",
+    "weekly_rent",
+    "price_tier",
+    "bedrooms",
+    "bathrooms",
+    "parking_spaces",
+    "has_valid_price",
+    "has_valid_locality",
+    "_ingested_at",
+)
+
 TIER_SHARES = {
     "pct_budget": "Budget",
     "pct_mid_range": "Mid-Range",
@@ -167,15 +182,16 @@ def leaderboard(states: DataFrame) -> DataFrame:
     return ranked.orderBy("national_rent_rank", "state")
 
 
-def _common_measures() -> list[Column]:
-    return [
+@cache
+def _common_measures() -> tuple[Column, ...]:
+    return (
         *supply_and_rent(),
         *aggregates.min_max("weekly_rent"),
         aggregates.annualized_mean(F.col("weekly_rent")).alias("avg_annual_rent"),
         aggregates.rounded_mean(F.col("bedrooms"), 1).alias("avg_bedrooms"),
         aggregates.rounded_mean(F.col("bathrooms"), 1).alias("avg_bathrooms"),
         aggregates.latest_timestamp(F.col("_ingested_at")).alias("last_ingested_at"),
-    ]
+    )
 
 
 def _median_rent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

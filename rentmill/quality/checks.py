@@ -1,16 +1,17 @@
 """Checks on whole tables.
 
 A check returns the offending rows or a report with a ``status`` of ``pass``, ``warn`` or ``error``.
-``enforce`` turns a one-row report into a log line or an exception.
+``enforce`` turns one-row reports into log lines or an exception.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.functions.calendar import hours_between, lasts_longer
 from rentmill.operators.grouping import group_count
 from rentmill.settings import DEFAULT_MIN_ROWS
@@ -28,14 +29,15 @@ class QualityError(Exception):
     """A check failed that must stop the job."""
 
 
-def enforce(report: DataFrame, subject: str) -> Row:
-    """Evaluate a one-row report: raise on ``error``, log otherwise, and return the row."""
-    finding = report.first()
-    if finding.status == "error":
-        raise QualityError(f"{subject}: {finding.asDict()}")
-    level = logging.WARNING if finding.status == "warn" else logging.INFO
-    log.log(level, "%s: %s", subject, finding.asDict())
-    return finding
+def enforce(reports: Mapping[str, DataFrame]) -> None:
+    """Evaluate one-row reports, given by subject. Raise on an ``error`` and log the others."""
+    spark = next(iter(reports.values())).sparkSession
+    findings = side_by_side(spark, [report.first for report in reports.values()])
+    for subject, finding in zip(reports, findings, strict=True):
+        if finding.status == "error":
+            raise QualityError(f"{subject}: {finding.asDict()}")
+        level = logging.WARNING if finding.status == "warn" else logging.INFO
+        log.log(level, "%s: %s", subject, finding.asDict())
 
 
 def min_row_count(

@@ -31,7 +31,7 @@ def header_drift(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     A ``near_match`` is an extra and a missing name that differ only in case or spacing, which
     usually means that the source renamed a column and its values are now silently lost.
     """
-    name = F.col("header_name")
+    name, configured = F.col("header_name"), F.map_values("settings.headers")
     finding = (
         F.when(F.array_contains("extra", name), "extra")
         .when(F.array_contains("missing", name), "missing")
@@ -42,7 +42,7 @@ def header_drift(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     )
     return (
         _readable(files, specs)
-        .select("file_id", header_names(specs).alias("found"), _configured(specs).alias("wanted"))
+        .select("file_id", header_names().alias("found"), configured.alias("wanted"))
         .withColumn("extra", F.array_except("found", "wanted"))
         .withColumn("missing", F.array_except("wanted", "found"))
         .withColumn("confusable", confusable)
@@ -76,7 +76,7 @@ def record_shapes(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     def measured(record: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("record_number"),
-            F.array_size(fields_of(record, specs)).alias("record_fields"),
+            F.array_size(fields_of(record)).alias("record_fields"),
             record.alias("record"),
         )
 
@@ -86,7 +86,7 @@ def record_shapes(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     )
     return (
         _readable(files, specs)
-        .withColumn("header_fields", F.array_size(fields_of(F.get("records", 0), specs)))
+        .withColumn("header_fields", F.array_size(fields_of(F.get("records", 0))))
         .select("file_id", "header_fields", "data_rows", ragged.alias("ragged"))
     )
 
@@ -114,11 +114,3 @@ def csv_shape_audit(
 
 def _readable(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     return open_deliveries(files, specs).where(F.col("data_rows").isNotNull())
-
-
-def _configured(specs: Sequence[DatasetSpec]) -> Column:
-    choices = [
-        F.when(F.col("dataset") == spec.name, F.lit(sorted(set(spec.headers.values()))))
-        for spec in specs
-    ]
-    return F.coalesce(*choices, F.array()).cast("array<string>")

@@ -11,9 +11,11 @@ from rentmill.functions.labels import MARKET_SIGNALS, PRICE_TIERS, UNKNOWN_TIER
 from rentmill.listing import STATES
 from rentmill.operators.bounded import small_table
 from rentmill.operators.grouping import group_count
+from rentmill.plans.gold import GOLD_INPUTS
 from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL
 from rentmill.plans.silver import read_silver
 from rentmill.quality.checks import check_accepted_values, check_unique
+from rentmill.workspace import snapshot
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,8 @@ def _suspect_values(rows: DataFrame, table: str, tests: Sequence[DataTest]) -> D
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests on Silver and the three Gold tables and report each outcome."""
-    silver = read_silver(spark, data_dir)
+    needed = dict.fromkeys([*NOT_NULL_COLUMNS[SILVER_MODEL.name], *GOLD_INPUTS])
+    silver = snapshot(read_silver(spark, data_dir).select(*needed))
     gold = {model.name: model.build(silver) for model in GOLD_MODELS}
     return run_data_tests({SILVER_MODEL.name: silver, **gold})
 

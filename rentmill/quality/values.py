@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.functions.parsing import ISO_DATE_SHAPE, starts_with_digit
-from rentmill.functions.text import NULL_TOKENS, delete_tags, is_blank, strip_ends
+from rentmill.functions.text import delete_tags, is_blank, is_token, strip_ends
 from rentmill.listing import FEED_FIELDS, LISTING_COLUMNS
 from rentmill.operators.grouping import value_mix
 from rentmill.plans.bronze import feed_to_bronze
@@ -45,11 +45,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_null_tokens(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and token, the values that loading nulls and those that only become the token."""
     value = F.col("value")
-    is_nulled = value.isin(*NULL_TOKENS)
+    is_nulled = is_token(value)
     token = F.when(is_nulled, value).otherwise(strip_ends(delete_tags(value)))
     return (
         raw.unpivot([], list(fields), "field_name", "value")
-        .where(token.isin(*NULL_TOKENS))
+        .where(is_token(token))
         .groupBy("field_name", token.alias("null_token"))
         .agg(
             F.count_if(is_nulled).alias("nulled_rows"),

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmill.functions.text import NULL_TOKENS, strip_ends
+from rentmill.functions.text import NULL_TOKENS, WHITE_SPACE
 from rentmill.plans.silver import read_silver
 
-_LIST_PUNCTUATION = "[]'\""
+_WRAPPING = WHITE_SPACE + "[]'\""
 
 
 def amenity_list(text: Column) -> Column:
     """The distinct lower-case amenities in order of first mention. Null has none."""
     pieces = F.split(F.coalesce(text, F.lit("")), ",")
-    bare = F.transform(pieces, lambda piece: strip_ends(piece, also=_LIST_PUNCTUATION))
+    bare = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(_WRAPPING)))
     real = F.array_except(bare, F.lit(list(NULL_TOKENS)))
     return F.array_distinct(F.transform(real, lambda piece: F.lower(piece)))
 

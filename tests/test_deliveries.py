@@ -27,7 +27,7 @@ def parse(spark, contents: list[bytes], **settings) -> list:
     """Each file's records as lists of values, or None if it is unreadable."""
     specs = [DatasetSpec(SOURCE, {}, **settings)]
     files = frame(spark, "listing_files", (delivery(*file) for file in enumerate(contents)))
-    values = F.transform("records", lambda record: F.transform(fields_of(record, specs), unquote))
+    values = F.transform("records", lambda record: F.transform(fields_of(record), unquote))
     readable = F.when(F.col("verdict") != "unreadable", values)
     found = open_deliveries(files, specs).select("file_id", readable).collect()
     return [records for _, records in sorted(found)]
