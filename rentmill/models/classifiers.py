@@ -123,7 +123,7 @@ def tier_from_description(
 def predict_types(listings: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     """The property type that each later or untyped listing's rooms, amenities and text suggest."""
     kind = F.when(is_filled(F.col("property_type")), F.col("property_type"))
-    rooms = training.attribute_tokens(("bedrooms",), ("bathrooms",), ("parking_spaces",))
+    rooms = training.attribute_tokens("bedrooms", "bathrooms", "parking_spaces")
     tokens = F.concat(rooms, training.amenity_tokens(), training.word_tokens())
     predictions = Classifier("property_type", kind, tokens).run(listings, cutoff, warehouse)
     return predictions.toDF("source_url", "actual_type", "predicted_type")

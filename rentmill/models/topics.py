@@ -1,68 +1,82 @@
-"""The themes of listing descriptions, found with latent Dirichlet allocation, by suburb."""
+"""The themes of listing descriptions, and each suburb's mix of them.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+A description is too short to show which words belong together: one says "foreshore", the next
+"boat ramp". Pooled by suburb they do. Spark counts the terms of every description per suburb and
+correlates the terms across suburbs. A theme is then a group of terms that rise and fall together,
+found by a symmetric non-negative factorisation (Kuang, Ding and Park, 2012) of the correlation
+matrix, whose size the vocabulary fixes.
+"""
+
+import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmill.history.current import read_current
 from rentmill.listing import SUBURB
 from rentmill.models import training
 from rentmill.operators.bounded import small_table
+from rentmill.operators.filters import filter_filled
+from rentmill.operators.grouping import group_count
+from rentmill.operators.ranking import sort_rows
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, snapshot
 
-TOPICS = 12
-VOCABULARY_SIZE = 5000
+TOPICS = 10
+VOCABULARY_SIZE = 1000
 TERMS_SHOWN = 8
-SEED = 7
+FACTORISATION_STEPS = 300
+
+# A term must be in at least the first and at most the second of these shares of all descriptions.
+TERM_SHARES = (0.005, 0.3)
 
-# A term must be in one of this many descriptions, and in no more than this share of them.
-RAREST_TERM = 500
-COMMONEST_SHARE = 0.3
+# A suburb's surplus of a term counts up to this many standard errors, so that the street names of
+# one huge suburb do not become a theme.
+MAX_SURPRISE = 3.0
 
-# Online training takes this many steps, each over about this many descriptions.
-STEPS = 20
-DESCRIPTIONS_PER_STEP = 4000
+# Every description has the empty term, whose count is therefore the size of its suburb.
+ANY_TERM = ""
 
-_MIX_SCHEMA = "locality string, state string, topic int, top_terms string, listings bigint, share double"
+_MIX_SCHEMA = (
+    "locality string, state string, topic int, top_terms string, listings bigint, share double, "
+    "lift double"
+)
 
 
 def suburb_topics(listings: DataFrame, warehouse: Warehouse, topics: int = TOPICS) -> DataFrame:
-    """One row per suburb and topic: its ``top_terms`` and its ``share`` of the suburb's texts."""
-    documents, found = measured_snapshot(
-        listings.select(*SUBURB, training.word_tokens().alias("tokens")), total=F.count("*")
+    """Per suburb and topic: its ``share`` of the suburb's wording and the ``lift`` over the nation.
+
+    The weight of each term in each topic is stored as ``gold/topic_terms``. Themes come from how
+    suburbs differ, so a single suburb has none.
+    """
+    is_size = F.col("term") == ANY_TERM
+    terms = F.explode(F.array_append(training.word_tokens(), ANY_TERM)).alias("term")
+    mentions = filter_filled(listings, "description").select(*SUBURB, terms)
+    counts, found = measured_snapshot(
+        group_count(mentions, [*SUBURB, "term"]),
+        suburbs=F.count_if(is_size),
+        descriptions=F.sum(F.when(is_size, F.col("listings"))),
     )
-    counter = training.token_counter(documents, VOCABULARY_SIZE, _is_telling(found["total"]))
-    if counter is None:
+    shares = _vocabulary(counts, found["descriptions"]) if found["suburbs"] > 1 else {}
+    if not shares:
         return small_table(warehouse.spark, [], _MIX_SCHEMA)
-    vocabulary = counter.vocabulary
-    documents = documents.where(F.arrays_overlap("tokens", F.lit(vocabulary)))
-    lda = LDA(
-        k=topics,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, DESCRIPTIONS_PER_STEP / found["total"]),
-        learningOffset=1.0,
-        seed=SEED,
-    ).fit(counter.transform(documents))
-    model = training.store_model(PipelineModel([counter, lda]), warehouse, "description_topics")
-    weights = lda.topicsMatrix().toArray().T
-    labels = [", ".join(vocabulary[i] for i in (-row).argsort()[:TERMS_SHOWN]) for row in weights]
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
-    return (
-        model.transform(documents)
-        .select(*SUBURB, mix)
-        .groupBy(*SUBURB, "index")
-        .agg(F.count("*").alias("listings"), F.avg("share").alias("share"))
-        .select(
-            *SUBURB,
-            (F.col("index") + 1).alias("topic"),
-            F.get(F.lit(labels), "index").alias("top_terms"),
-            "listings",
-            "share",
-        )
+
+    weights = _factorise(_term_correlations(counts, shares), topics)
+    model = small_table(
+        warehouse.spark, zip(shares, weights.tolist()), "term string, weights array<double>"
+    )
+    stored = warehouse.materialize(model, "gold", "topic_terms")
+    strongest = np.array(list(shares))[np.argsort(-weights, axis=0)[:TERMS_SHOWN]]
+    national = np.array(list(shares.values())) @ weights
+    return _mixes(counts, stored, weights.shape[1]).select(
+        *SUBURB,
+        (F.col("index") + 1).alias("topic"),
+        F.get(F.lit([", ".join(column) for column in strongest.T]), "index").alias("top_terms"),
+        "listings",
+        "share",
+        (F.col("share") / F.get(F.lit((national / national.sum()).tolist()), "index")).alias("lift"),
     )
 
 
@@ -74,8 +88,62 @@ def description_topics(
     return suburb_topics(listings, Warehouse(spark, warehouse_dir))
 
 
-def _is_telling(total: int) -> Column:
-    token, count = F.col("token"), F.col("listings")
-    is_stop_word = token.isin(StopWordsRemover.loadDefaultStopWords("english"))
-    is_middling = count.between(total / RAREST_TERM, total * COMMONEST_SHARE)
-    return is_middling & (F.length(token) > 2) & ~is_stop_word
+def _vocabulary(counts: DataFrame, descriptions: int) -> dict[str, float]:
+    """The commonest telling terms, each with the share of all descriptions that use it."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = (
+        counts.groupBy("term")
+        .agg((F.sum("listings") / descriptions).alias("share"))
+        .where(F.col("share").between(*TERM_SHARES) & (F.length("term") > 2))
+        .where(~F.col("term").isin(stop_words))
+    )
+    return dict(sort_rows(telling, "-share", "term").take(VOCABULARY_SIZE))
+
+
+def _term_correlations(counts: DataFrame, shares: dict[str, float]) -> np.ndarray:
+    """The correlation across suburbs of how much more than expected each term is used."""
+    numbers = small_table(counts.sparkSession, enumerate(shares), "number int, term string")
+    entry = F.when(F.isnotnull("number"), F.struct("number", "listings"))
+
+    def surprise(share: Column, number: Column) -> Column:
+        expected = share * F.col("size")
+        surplus = (F.coalesce(F.col("used")[number], F.lit(0)) - expected) / F.sqrt(expected)
+        return F.greatest(F.least(surplus, F.lit(MAX_SURPRISE)), F.lit(-MAX_SURPRISE))
+
+    profiles = snapshot(
+        counts.join(F.broadcast(numbers), "term", "left")
+        .groupBy(*SUBURB)
+        .agg(F.max("listings").alias("size"), F.map_from_entries(F.collect_list(entry)).alias("used"))
+        .select(F.transform(F.lit(list(shares.values())), surprise).alias("profile"))
+    )
+    vectors = profiles.select(array_to_vector("profile").alias("profile"))
+    (matrix,) = Correlation.corr(vectors, "profile").first()
+    return np.nan_to_num(matrix.toArray())
+
+
+def _factorise(correlations: np.ndarray, topics: int) -> np.ndarray:
+    """Positive weights, term by topic, whose products approximate the positive correlations."""
+    affinity = np.maximum(correlations, 0)
+    np.fill_diagonal(affinity, 0)
+    values, vectors = np.linalg.eigh(affinity)
+    start = (vectors * np.sqrt(np.abs(values)))[:, ::-1][:, :topics]
+    weights = np.maximum(start * np.where((start**3).sum(axis=0) < 0, -1, 1), 0) + 0.01
+    for _ in range(FACTORISATION_STEPS):
+        correction = (affinity @ weights) / (weights @ (weights.T @ weights))
+        weights = np.maximum(weights * (1 + correction) / 2, 1e-6)
+    return weights
+
+
+def _mixes(counts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Each topic's share of the weight in a suburb's terms. With no known term, all are equal."""
+    evidence = [
+        F.coalesce(F.sum(F.col("listings") * F.col("weights")[topic]), F.lit(1.0))
+        for topic in range(topics)
+    ]
+    return (
+        counts.join(F.broadcast(model), "term", "left")
+        .groupBy(*SUBURB)
+        .agg(F.max("listings").alias("listings"), F.array(*evidence).alias("evidence"))
+        .select(*SUBURB, "listings", F.posexplode("evidence").alias("index", "weight"))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy(*SUBURB)))
+    )
