@@ -44,7 +44,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def sql_definition(name: str) -> str | None:
-    """The statement ``<name>.sql``, with each ``${other}`` replaced by that statement in brackets."""
+    """The statement ``<name>.sql``, with each ``${other}`` replaced by that one in brackets."""
     path = _sql_files().get(name)
     if path is None:
         return None

@@ -100,8 +100,8 @@ def stream_command(warehouse: Warehouse, args: Arguments) -> None:
 def run_command(warehouse: Warehouse, args: Arguments) -> None:
     """Run one of the listed jobs on a folder of input tables."""
     job = find_jobs()[args.job]
-    stores_tables = "warehouse_dir" in inspect.signature(job).parameters
-    options = {"warehouse_dir": warehouse.root} if stores_tables else {}
+    offered = {"warehouse_dir": warehouse.root, "run": _run(args), "as_of": args.time}
+    options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     _deliver(job(warehouse.spark, args.input, **options), args)
 
 
@@ -147,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", stream_command, "input")
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command = add("run", run_command, "input", *showing)
+    command = add("run", run_command, "input", "run-id", "time", *showing)
     command.add_argument("job", choices=find_jobs(), metavar="job")
     return parser
 

@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time, so that none waits for another's last task."""
+"""Running independent Spark actions at once, so that none waits for another's last task."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -1,6 +1,6 @@
 """Cleaning and canonical spelling of text values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -60,23 +60,16 @@ def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def delete_tags(text: Column, only_if: Column | None = None) -> Column:
-    """Delete markup tags, inserting nothing and decoding no entity.
-
-    Few values hold a tag, so a byte search spares the rest the regular expression.
-    """
+    """Delete markup tags, inserting nothing and decoding no entity."""
     has_tag = text.contains("<") if only_if is None else only_if & text.contains("<")
-    return F.when(has_tag, F.regexp_replace(text, TAG, "")).otherwise(text)
+    return _rarely(has_tag, lambda tagged: F.regexp_replace(tagged, TAG, ""), text)
 
 
 def strip_ends(text: Column) -> Column:
-    """Strip Unicode white space from both ends.
-
-    Trimming by a character set walks the whole text, so it is left out where the first and the
-    last byte are visible ASCII.
-    """
+    """Strip Unicode white space from both ends."""
     last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, _literal(WHITE_SPACE)))
+    has_visible_ends = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return _rarely(~has_visible_ends, lambda padded: F.btrim(padded, _literal(WHITE_SPACE)), text)
 
 
 def trim_text(text: Column) -> Column:
@@ -116,9 +109,19 @@ def normalized_name(name: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of Unicode letters in the lower-cased text, in order. Null has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}++"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
 def prose(text: Column) -> Column:
     """The text with HTML elements and entities blanked out. A plain ``<`` or ``>`` stays."""
-    return F.regexp_replace(text, r"</?[A-Za-z][^<>]*+>|&#?\w++;", " ")
+    blanked = F.regexp_replace(text, r"</?[A-Za-z][^<>]*+>|&#?\w++;", " ")
+    return F.when(text.contains("<") | text.contains("&"), blanked).otherwise(text)
+
+
+def _rarely(is_needed: Column, change: Callable[[Column], Column], text: Column) -> Column:
+    """Apply a costly change only to the few values that a cheap test singles out.
+
+    Passing it as a lambda also keeps it out of the generated code. Inlined for a dozen columns, it
+    would make one method too large for the JVM to compile, which halves the speed of a load.
+    """
+    return F.when(is_needed, F.get(F.transform(F.array(text), change), 0)).otherwise(text)

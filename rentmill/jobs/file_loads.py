@@ -32,7 +32,7 @@ def ingest_deliveries(
     run: Run,
     batch: Batch | None = None,
 ) -> Table:
-    """Replace Bronze by the records of all loadable files; list the others in ``rejected_files``."""
+    """Replace Bronze by the records of all loadable files; list the rest in ``rejected_files``."""
     opened = open_deliveries(files, specs)
     rejected = opened.select(*GATE_COLUMNS).where(~F.col("loadable"))
     warehouse.table("quality", "rejected_files").replace(rejected, batch)

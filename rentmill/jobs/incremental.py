@@ -9,7 +9,7 @@ from rentmill.operators.joins import join_on
 from rentmill.plans.bronze import feed_to_bronze
 from rentmill.plans.gold import rank_suburbs, suburb_measures
 from rentmill.plans.layout import SILVER_MODEL, SUBURB_MODEL
-from rentmill.plans.silver import priced, read_silver, silver_rows
+from rentmill.plans.silver import priced, read_silver, silver_of_batch
 from rentmill.settings import DEFAULT_RUN, Run
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Batch, Warehouse
@@ -24,7 +24,7 @@ def absorb_batch(bronze_batch: DataFrame, warehouse: Warehouse, run_id: str) ->
     """
     batch = Batch(f"increment/{run_id}")
     silver, suburbs = SILVER_MODEL.table(warehouse), SUBURB_MODEL.table(warehouse)
-    new_rows = silver_rows(bronze_batch)
+    new_rows = silver_of_batch(bronze_batch)
     silver.append(new_rows, batch)
     touched = snapshot(priced(new_rows).select(*SUBURB).distinct())
     if not suburbs.holds(batch):

@@ -1,12 +1,14 @@
 """Putting a batch of Bronze rows into a table: the gate before, the strategy, the count after."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmill.functions.text import is_filled
 from rentmill.listing import AUDIT_COLUMNS
+from rentmill.operators.columns import computed_once
 from rentmill.operators.grouping import latest_rows
 from rentmill.quality.checks import (
     check_contract,
@@ -17,6 +19,7 @@ from rentmill.quality.checks import (
 )
 from rentmill.settings import DatasetSpec
 from rentmill.sources.warehouse import Batch, Table
+from rentmill.workspace import snapshot
 
 LOAD_STRATEGIES = ("truncate_and_insert", "append", "upsert")
 REQUIRED_COLUMNS = ("locality", "price_display_raw")
@@ -24,7 +27,7 @@ MERGE_KEY = "source_url"
 
 
 def gate_batch(rows: DataFrame, spec: DatasetSpec) -> None:
-    """Stop a batch that is too small or lacks columns or lineage, and warn about lost localities."""
+    """Stop a batch that is too small or lacks columns or lineage; warn about lost localities."""
     reports = {
         # Counting can stop at the threshold.
         f"Rule {rule.name}": min_row_count(rows.limit(rule.min_rows), rule.min_rows, rule.action)
@@ -37,22 +40,14 @@ def gate_batch(rows: DataFrame, spec: DatasetSpec) -> None:
 
 
 def load_full_refresh(rows: DataFrame, table: Table, batch: Batch | None = None) -> int:
-    """Replace the table's rows and verify the stored count. Returns the rows written."""
-    if table.holds(batch):
-        return 0
-    written = table.replace(rows, batch)
-    enforce({f"Rows in {table.path}": reconcile_row_count(table.read(), written)})
-    return written
+    """Replace the table's rows, unless that would empty it. Returns the rows written."""
+    return table.replace(rows, batch, partial(_reconcile, table, 0))
 
 
 def load_append(rows: DataFrame, table: Table, batch: Batch | None = None) -> int:
     """Add rows, repeated or not, and verify the table's growth. Returns the rows written."""
-    if table.holds(batch):
-        return 0
     rows_before = table.read().count() if table.exists() else 0
-    written = table.append(rows, batch)
-    enforce({f"Rows in {table.path}": reconcile_row_count(table.read(), written, rows_before)})
-    return written
+    return table.append(rows, batch, partial(_reconcile, table, rows_before))
 
 
 def load_upsert(
@@ -68,12 +63,13 @@ def load_upsert(
     address's rows, by default by all columns, and ``transient`` columns serve only that order.
     Returns the rows written, stored ones that had to be written again included.
     """
+    rows = rows.withColumn(MERGE_KEY, computed_once(F.col(MERGE_KEY)))
     has_key = is_filled(F.col(MERGE_KEY))
     set_aside = Table(table.spark, f"{table.path}_without_key")
     set_aside.append(rows.where(~has_key).drop(*transient), batch)
     keyed = rows.where(has_key)
     newest = latest_rows(keyed, [MERGE_KEY], newest_by or rows.columns).drop(*transient)
-    return table.replace_keys(keyed.select(MERGE_KEY).distinct(), newest, batch)
+    return table.replace_keys(snapshot(keyed.select(MERGE_KEY).distinct()), newest, batch)
 
 
 def load_batch(
@@ -95,3 +91,7 @@ def load_batch(
     if spec.load_strategy == "upsert":
         return load_upsert(rows, table, batch, **upsert_options)
     return load_full_refresh(rows, table) if replaces else load_append(rows, table, batch)
+
+
+def _reconcile(table: Table, rows_before: int, stored: DataFrame, rows_written: int) -> None:
+    enforce({f"Rows in {table.path}": reconcile_row_count(stored, rows_written, rows_before)})

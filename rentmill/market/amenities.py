@@ -3,7 +3,7 @@
 from functools import reduce
 from math import prod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.history.current import read_current, read_current_priced
@@ -97,7 +97,7 @@ def frequent_bundles(listings: DataFrame, min_percent: int = 1, max_size: int =
 
 def _extend(sets: DataFrame, member: str) -> DataFrame:
     """Add each amenity in ``rest`` as a further member, leaving in ``rest`` those behind it."""
-    behind: Column = F.slice("rest", F.col("index") + 2, F.array_size("rest"))
+    behind = F.slice("rest", F.col("index") + 2, F.array_size("rest"))
     extended = sets.select("*", F.posexplode("rest").alias("index", member))
     return extended.withColumn("rest", behind).drop("index")
 

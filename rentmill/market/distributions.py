@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.listing import SUBURB
@@ -37,7 +37,9 @@ def rent_cube(rows: DataFrame) -> DataFrame:
         (total_rent / listings).alias("avg_weekly_rent"),
     )
     localities = (
-        _cubed_histogram(rows, "locality").groupBy(*keys).agg(F.count("*").alias("unique_localities"))
+        _cubed_histogram(rows, "locality")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("unique_localities"))
     )
     return join_on(rents, localities, keys).select(
         *keys, "listings", "unique_localities", "avg_weekly_rent", *QUARTILES

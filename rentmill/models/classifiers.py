@@ -18,6 +18,7 @@ from rentmill.operators.ranking import sort_rows
 from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import measured_snapshot
 
+ROOMS = ("bedrooms", "bathrooms", "parking_spaces")
 VOCABULARY_SIZE = 2000
 
 # A token must occur in one of this many learning rows. Rarer ones, such as street names, are noise.
@@ -123,7 +124,7 @@ def tier_from_description(
 def predict_types(listings: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     """The property type that each later or untyped listing's rooms, amenities and text suggest."""
     kind = F.when(is_filled(F.col("property_type")), F.col("property_type"))
-    rooms = training.attribute_tokens("bedrooms", "bathrooms", "parking_spaces")
+    rooms = training.attribute_tokens(*ROOMS)
     tokens = F.concat(rooms, training.amenity_tokens(), training.word_tokens())
     predictions = Classifier("property_type", kind, tokens).run(listings, cutoff, warehouse)
     return predictions.toDF("source_url", "actual_type", "predicted_type")
@@ -136,6 +137,6 @@ def property_type_imputation(
     cutoff: datetime = training.DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Predict the property type where it is missing, and for later typed listings as a check."""
-    details = ("property_type", "bedrooms", "bathrooms", "parking_spaces", "amenities", "description")
+    details = ("property_type", *ROOMS, "amenities", "description")
     listings = read_current(spark, data_dir, *details)
     return predict_types(listings, cutoff, Warehouse(spark, warehouse_dir))

@@ -14,8 +14,9 @@ from rentmill.plans.silver import read_silver
 from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import snapshot
 
-# A month weighs as many listings as it has, times this for each month of its age.
+# A month weighs as many listings as it has, times this for each month of its age up to ten years.
 MONTHLY_DECAY = 0.85
+DECAY_MONTHS = 120
 
 # The squared ratio of the noise in one log rent (0.7) to a believable monthly drift (0.5%). It
 # flattens the trend of a thin or short history and leaves that of a large one alone.
@@ -36,7 +37,7 @@ def forecast_medians(priced: DataFrame, cutoff: datetime, months: int = 3) -> Da
     first_month = utc_month(F.lit(cutoff))
     time = F.round(F.months_between("forecast_month", first_month))
     level = F.log("actual_median")
-    weight = F.col("listings") * F.pow(F.lit(MONTHLY_DECAY), -time)
+    weight = F.col("listings") * F.pow(F.lit(MONTHLY_DECAY), F.least(-time, F.lit(DECAY_MONTHS)))
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
@@ -63,7 +64,7 @@ def forecast_medians(priced: DataFrame, cutoff: datetime, months: int = 3) -> Da
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
-    """The mean relative error over the months that have happened, plain and weighted by listings."""
+    """The mean relative error over the months with listings, plain and weighted by them."""
     error = F.abs(F.col("forecast_median") / F.col("actual_median") - 1)
     weighted = F.try_divide(F.sum(error * F.col("listings")), F.sum("listings"))
     return forecasts.agg(

@@ -1,6 +1,6 @@
 """Kinds of suburb market that the data itself suggests, found with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from rentmill.sources.warehouse import Warehouse
 from rentmill.workspace import measured_snapshot
 
 SEGMENTS = 6
-SEED = 7
+SEEDS = range(7, 27)
 _SHOWN = (*SUBURB, "total_listings", "median_weekly_rent")
 
 
@@ -29,7 +29,9 @@ def market_measures() -> dict[str, Column]:
     }
 
 
-def segment_suburbs(suburbs: DataFrame, warehouse: Warehouse, segments: int = SEGMENTS) -> DataFrame:
+def segment_suburbs(
+    suburbs: DataFrame, warehouse: Warehouse, segments: int = SEGMENTS
+) -> DataFrame:
     """Number each suburb that is no sparse market with its segment, the cheapest being 1.
 
     The measures are standardised first. The centres are stored as ``gold/segment_centres``.
@@ -47,20 +49,21 @@ def segment_suburbs(suburbs: DataFrame, warehouse: Warehouse, segments: int = SE
 
     def standardised(name: str) -> Column:
         spread = found[f"{name}_spread"]
-        return (F.col(name) - found[f"{name}_mean"]) / spread if spread else F.lit(0.0)
+        return (F.col(name) - found[f"{name}_mean"]) / spread if spread > 1e-12 else F.lit(0.0)
 
     points = points.withColumn("features", array_to_vector(F.array(*map(standardised, measures))))
-    model = KMeans(k=segments, seed=SEED, initSteps=4, maxIter=300, tol=1e-3).fit(points)
+    model = _cluster(points, segments)
 
-    centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    numbers = [sorted(centres).index(centre) + 1 for centre in centres]
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+    by_price = sorted(used, key=lambda cluster: centres[cluster])
     stored = small_table(
         suburbs.sparkSession,
-        ((number, *centre) for number, centre in zip(numbers, centres, strict=True)),
+        ((number, *centres[cluster]) for number, cluster in enumerate(by_price, 1)),
         ", ".join(["segment int", *(f"{name} double" for name in measures)]),
     )
     warehouse.table("gold", "segment_centres").replace(stored)
-    segment = F.get(F.lit(numbers), F.col("prediction"))
+    segment = F.array_position(F.lit(by_price), F.col("prediction")).cast("int")
     return model.transform(points).select(*_SHOWN, segment.alias("segment"))
 
 
@@ -70,3 +73,13 @@ def suburb_segments(
     """Group suburbs into six kinds of market, beside the fixed thresholds of the market signal."""
     suburbs = suburb_measures(read_silver(spark, data_dir))
     return segment_suburbs(suburbs, Warehouse(spark, warehouse_dir))
+
+
+def _cluster(points: DataFrame, segments: int) -> KMeansModel:
+    """Run k-means, from further starting points if one leaves a segment empty without need."""
+    for seed in SEEDS:
+        model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=300, tol=1e-3).fit(points)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == segments or used == points.select("features").distinct().count():
+            break
+    return model

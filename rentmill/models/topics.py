@@ -7,22 +7,25 @@ found by a symmetric non-negative factorisation (Kuang, Ding and Park, 2012) of
 matrix, whose size the vocabulary fixes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmill.history.current import read_current
 from rentmill.listing import SUBURB
 from rentmill.models import training
-from rentmill.operators.bounded import small_table
+from rentmill.operators.bounded import collect_bounded, small_table
 from rentmill.operators.filters import filter_filled
 from rentmill.operators.grouping import group_count
 from rentmill.operators.ranking import sort_rows
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import measured_snapshot, snapshot
+from rentmill.workspace import measured_snapshot
 
 TOPICS = 10
 VOCABULARY_SIZE = 1000
@@ -70,13 +73,14 @@ def suburb_topics(listings: DataFrame, warehouse: Warehouse, topics: int = TOPIC
     stored = warehouse.materialize(model, "gold", "topic_terms")
     strongest = np.array(list(shares))[np.argsort(-weights, axis=0)[:TERMS_SHOWN]]
     national = np.array(list(shares.values())) @ weights
+    national_share = F.get(F.lit((national / national.sum()).tolist()), "index")
     return _mixes(counts, stored, weights.shape[1]).select(
         *SUBURB,
         (F.col("index") + 1).alias("topic"),
         F.get(F.lit([", ".join(column) for column in strongest.T]), "index").alias("top_terms"),
         "listings",
         "share",
-        (F.col("share") / F.get(F.lit((national / national.sum()).tolist()), "index")).alias("lift"),
+        (F.col("share") / national_share).alias("lift"),
     )
 
 
@@ -101,24 +105,33 @@ def _vocabulary(counts: DataFrame, descriptions: int) -> dict[str, float]:
 
 
 def _term_correlations(counts: DataFrame, shares: dict[str, float]) -> np.ndarray:
-    """The correlation across suburbs of how much more than expected each term is used."""
-    numbers = small_table(counts.sparkSession, enumerate(shares), "number int, term string")
+    """How alike two terms are in the suburbs that use them more, or less, than expected."""
+    national = np.array(list(shares.values()))
+
+    def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for suburbs in batches:
+            expected = np.outer(suburbs["size"], national)
+            surplus = -expected
+            for row, numbers, uses in zip(surplus, suburbs["number"], suburbs["listings"]):
+                row[numbers] += uses
+            surprise = np.clip(surplus / np.sqrt(expected), -MAX_SURPRISE, MAX_SURPRISE)
+            yield pd.DataFrame(enumerate(surprise.T @ surprise), columns=["number", "products"])
+
+    numbered = small_table(counts.sparkSession, enumerate(shares), "number int, term string")
     entry = F.when(F.isnotnull("number"), F.struct("number", "listings"))
-
-    def surprise(share: Column, number: Column) -> Column:
-        expected = share * F.col("size")
-        surplus = (F.coalesce(F.col("used")[number], F.lit(0)) - expected) / F.sqrt(expected)
-        return F.greatest(F.least(surplus, F.lit(MAX_SURPRISE)), F.lit(-MAX_SURPRISE))
-
-    profiles = snapshot(
-        counts.join(F.broadcast(numbers), "term", "left")
+    matrix = (
+        counts.join(F.broadcast(numbered), "term", "left")
         .groupBy(*SUBURB)
-        .agg(F.max("listings").alias("size"), F.map_from_entries(F.collect_list(entry)).alias("used"))
-        .select(F.transform(F.lit(list(shares.values())), surprise).alias("profile"))
+        .agg(F.max("listings").alias("size"), F.collect_list(entry).alias("used"))
+        .select("size", "used.number", "used.listings")
+        .mapInPandas(sum_products, "number int, products array<double>")
+        .groupBy("number")
+        .agg(Summarizer.sum(array_to_vector("products")))
     )
-    vectors = profiles.select(array_to_vector("profile").alias("profile"))
-    (matrix,) = Correlation.corr(vectors, "profile").first()
-    return np.nan_to_num(matrix.toArray())
+    rows = dict(collect_bounded(matrix, VOCABULARY_SIZE, "terms"))
+    products = np.array([rows[number].toArray() for number in range(len(shares))])
+    lengths = np.sqrt(np.diag(products)).clip(min=1e-12)
+    return products / np.outer(lengths, lengths)
 
 
 def _factorise(correlations: np.ndarray, topics: int) -> np.ndarray:

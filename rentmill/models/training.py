@@ -44,7 +44,7 @@ def word_tokens() -> Column:
 def token_counter(
     examples: DataFrame, size: int, condition: Column | None = None
 ) -> CountVectorizerModel | None:
-    """Turns ``tokens`` into ``features`` over the ``size`` commonest tokens; None if there are none.
+    """Turns ``tokens`` into ``features`` over the ``size`` commonest ones; None if there are none.
 
     ``condition`` may restrict them by ``token`` and its number of ``listings``. Ties are broken by
     the token, so that the same examples always give the same model.

@@ -6,12 +6,16 @@ cut goes deeper than its summary is filtered by Spark and summarised again. All
 integers, because a value exactly on the limit must stay.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from functools import reduce
 from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from rentmill.operators.distribution import histogram
 from rentmill.operators.joins import join_on
@@ -25,7 +29,7 @@ _OUTCOME = "is_final boolean, low bigint, high bigint, kept bigint, mean double"
 def sigma_clip(
     rows: DataFrame, keys: Sequence[str], value: str, sigmas: int = 3, tail_values: int = 1000
 ) -> DataFrame:
-    """Per group: its ``total`` and ``kept`` rows, and the ``mean``, ``low`` and ``high`` of the kept.
+    """Per group: ``total`` and ``kept`` rows, and ``mean``, ``low`` and ``high`` of the kept.
 
     Each pass removes the values strictly more than ``sigmas`` sample standard deviations from the
     mean of those that remain. Values are non-negative decimals with up to six places.
@@ -57,8 +61,8 @@ def sigma_clip(
 
 def _summaries(cells: DataFrame, keys: Sequence[str], tail_values: int) -> DataFrame:
     ends = [top_within(cells, keys, [order], tail_values) for order in ("units", "-units")]
-    cell = F.array("units", "occurrences")
-    tails = DataFrame.union(*ends).groupBy(*keys).agg(F.collect_set(cell).alias("tails"))
+    in_order = F.sort_array(F.collect_set(F.struct("units", "occurrences")))
+    tails = DataFrame.union(*ends).groupBy(*keys).agg(in_order.alias("tails"))
     # A sum of squares can outgrow 38 digits, so the two 30-bit halves of a value are summed apart.
     weight = F.col("occurrences").cast("decimal(19,0)")
     upper, lower = F.shiftright("units", 30), F.col("units").bitwiseAND(2**30 - 1)
@@ -71,26 +75,35 @@ def _summaries(cells: DataFrame, keys: Sequence[str], tail_values: int) -> DataF
 
 
 def _clip(sigmas: int) -> Column:
-    @F.udf(_OUTCOME, useArrow=True)
-    def clip(tails: list, distinct_values: int, sums: list) -> tuple:
-        cells = sorted((int(units), int(occurrences)) for units, occurrences in tails)
+    """The outcome of as many passes as a summary allows: final, or the cut that Spark must make."""
+
+    def passes(values: list, counts: list, distinct_values: int, sums: list) -> tuple:
         n, total, upper, mixed, lower = map(int, sums)
         squares = (upper << 60) + (mixed << 31) + lower
-        first, last, middle = 0, len(cells) - 1, len(cells) // 2
+        start, end, middle = 0, len(values), len(values) // 2
         while n > 1:
+            # A value x stays if |n * x - total| is at most this.
             reach = isqrt(sigmas**2 * n * (n * squares - total**2) // (n - 1))
-            low = max(cells[first][0], -((reach - total) // n))
-            high = min(cells[last][0], (total + reach) // n)
-            if (low, high) == (cells[first][0], cells[last][0]):
-                break
-            cuts_past_tails = low > cells[middle - 1][0] or high < cells[middle][0]
-            if len(cells) < distinct_values and cuts_past_tails:
+            low = max(values[start], -((reach - total) // n))
+            high = min(values[end - 1], (total + reach) // n)
+            cuts_past_a_tail = low > values[middle - 1] or high < values[middle]
+            if cuts_past_a_tail and len(values) < distinct_values:
                 return False, low, high, None, None
-            while cells[first][0] < low or cells[last][0] > high:
-                is_low = cells[first][0] < low
-                units, count = cells[first if is_low else last]
-                first, last = (first + 1, last) if is_low else (first, last - 1)
-                n, total, squares = n - count, total - count * units, squares - count * units**2
-        return True, cells[first][0], cells[last][0], n, total / n
-
-    return clip("tails", "distinct_values", "sums")
+            first, stop = bisect_left(values, low), bisect_right(values, high)
+            if (first, stop) == (start, end):
+                break
+            for cut in (*range(start, first), *range(stop, end)):
+                n -= counts[cut]
+                total -= counts[cut] * values[cut]
+                squares -= counts[cut] * values[cut] ** 2
+            start, end = first, stop
+        return True, values[start], values[end - 1], n, total / n
+
+    outcome = StructType.fromDDL(_OUTCOME)
+    arrow_type = to_arrow_type(outcome)
+
+    @F.arrow_udf(outcome)
+    def clip(*summaries: pa.Array) -> pa.Array:
+        return pa.array(map(passes, *(column.to_pylist() for column in summaries)), arrow_type)
+
+    return clip("tails.units", "tails.occurrences", "distinct_values", "sums")

@@ -16,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, in a form that the optimiser does not copy into each filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of all string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

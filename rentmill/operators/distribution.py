@@ -18,10 +18,10 @@ from rentmill.operators.grouping import group_count
 BAND_RESOLUTION = 64
 
 
-def value_band(value: Column) -> Column:
+def value_band(value: Column, resolution: int = BAND_RESOLUTION) -> Column:
     """A band number that never falls as the value rises."""
     number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,7 +6,7 @@ factor. Rows are first reduced to one cell per segment and level, so the size of
 matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,9 @@ from rentmill.workspace import LoopState, snapshot
 MAX_PERIODS = 1200
 
 
-def period_effects(rows: DataFrame, segment: Sequence[str], period: str, response: str) -> DataFrame:
+def period_effects(
+    rows: DataFrame, segment: Sequence[str], period: str, response: str
+) -> DataFrame:
     """Each period's ``rows`` and its ``effect`` relative to the earliest period.
 
     Periods are few, so Spark sums up the equations and they are solved directly. The effect is
@@ -62,38 +64,63 @@ def ridge_effects(
     """
     in_segment = Window.partitionBy(*segment)
     cells = _against_segment(_cells(rows, segment, factor, response), in_segment).persist()
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    diagonal, image = F.col("diagonal"), F.col("image")
-    measures = {
-        "correction": F.max(F.abs(residual / diagonal)),
-        "residual_size": F.sum(residual * residual / diagonal),
-        "curvature": F.sum(direction * image),
-        "overlap": F.sum(residual * image / diagonal),
-        "image_size": F.sum(image * image / diagonal),
-    }
-    state = LoopState()
+    size, share, direction = F.col("rows"), F.col("share"), F.col("direction")
+    shared_cells = cells.where(share < 1)
+    pull = size * (direction - F.sum(share * direction).over(in_segment))
+
+    def left_side(levels: DataFrame) -> DataFrame:
+        directions = levels.select(factor, direction)
+        pulls = shared_cells.join(directions, factor, "left").select(factor, pull)
+        return pulls.union(directions.select(factor, penalty * direction))
+
     try:
-        start = cells.groupBy(factor).agg(
-            F.sum("rows").alias("rows"),
-            F.lit(0.0).alias("effect"),
+        equations = cells.groupBy(factor).agg(
+            F.sum(size).alias("rows"),
             F.sum("excess").alias("residual"),
-            (F.sum(F.col("rows") * (1 - F.col("share"))) + penalty).alias("diagonal"),
+            (F.sum(size * (1 - share)) + penalty).alias("diagonal"),
         )
-        levels = snapshot(start).withColumn("direction", residual / diagonal)
-        while True:
-            with_image = _with_image(levels, cells, in_segment, factor, penalty)
-            levels, sums = state.advance(with_image, **measures)
-            if (sums["correction"] or 0.0) <= tolerance:
-                return levels.select(factor, "rows", "effect")
-            step = sums["residual_size"] / sums["curvature"]
-            carry = 1 + step * (step * sums["image_size"] - 2 * sums["overlap"]) / sums["residual_size"]
-            levels = levels.withColumns(
-                {"effect": effect + step * direction, "residual": residual - step * image}
-            ).withColumn("direction", residual / diagonal + carry * direction)
+        solved = conjugate_gradients(snapshot(equations), factor, left_side, tolerance)
+        return solved.select(factor, "rows", F.col("solution").alias("effect"))
     finally:
         cells.unpersist()
 
 
+def conjugate_gradients(
+    equations: DataFrame, key: str, left_side: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """Add the ``solution`` of a positive definite system that has one row per unknown.
+
+    Each row has its right side as ``residual`` and its ``diagonal`` coefficient. ``left_side``
+    evaluates the system at the column ``direction``, as (key, term) rows that are summed per key.
+    All inner products of a step are measured while its state is written.
+    """
+    solution, residual, diagonal, direction, image = map(
+        F.col, ("solution", "residual", "diagonal", "direction", "image")
+    )
+    correction = residual / diagonal
+    measures = {
+        "correction": F.max(F.abs(correction)),
+        "size": F.sum(residual * correction),
+        "curvature": F.sum(direction * image),
+        "overlap": F.sum(correction * image),
+        "image_size": F.sum(image * image / diagonal),
+    }
+    unknowns = equations.withColumns({"solution": F.lit(0.0), "direction": correction})
+    merged = [F.sum(name).alias(name) for name in (*unknowns.columns, "image") if name != key]
+    state = LoopState()
+    while True:
+        terms = left_side(unknowns).toDF(key, "image")
+        evaluated = unknowns.unionByName(terms, allowMissingColumns=True).groupBy(key).agg(*merged)
+        unknowns, sums = state.advance(evaluated, **measures)
+        if (sums["correction"] or 0.0) <= tolerance:
+            return unknowns
+        step = sums["size"] / sums["curvature"]
+        carry = 1 + step * (step * sums["image_size"] - 2 * sums["overlap"]) / sums["size"]
+        moved = {"solution": solution + step * direction, "residual": residual - step * image}
+        turned = correction + carry * direction
+        unknowns = unknowns.withColumns(moved).withColumn("direction", turned).drop("image")
+
+
 def _cells(rows: DataFrame, segment: Sequence[str], factor: str, response: str) -> DataFrame:
     return rows.groupBy(*segment, factor).agg(
         F.count("*").alias("rows"), F.sum(response).alias("total")
@@ -107,23 +134,6 @@ def _against_segment(cells: DataFrame, in_segment: WindowSpec) -> DataFrame:
     return cells.withColumns({"share": share, "excess": excess})
 
 
-def _with_image(
-    levels: DataFrame, cells: DataFrame, in_segment: WindowSpec, factor: str, penalty: float
-) -> DataFrame:
-    """Add ``image``: the left side of each level's equation, evaluated at ``direction``."""
-    direction = F.col("direction")
-    segment_mean = F.sum(F.col("share") * direction).over(in_segment)
-    pulls = (
-        cells.where(F.col("share") < 1)
-        .join(levels.select(factor, "direction"), factor)
-        .select(factor, (F.col("rows") * (direction - segment_mean)).alias("pull"))
-        .groupBy(factor)
-        .agg(F.sum("pull").alias("pull"))
-    )
-    image = F.coalesce("pull", F.lit(0.0)) + penalty * direction
-    return levels.join(pulls, factor, "left").withColumn("image", image).drop("pull")
-
-
 def _solve_from_first(matrix: np.ndarray, excess: np.ndarray) -> list[float | None]:
     """Solve with the first unknown fixed at 0. Unknowns that are not linked to it stay None."""
     linked = np.arange(len(matrix)) == 0

@@ -22,7 +22,8 @@ def with_previous(
     in_lane = Window.partitionBy(key, "_lane").orderBy(time, tiebreak)
     return (
         rows.withColumn("_hour", utc_hour(F.col(time)))
-        .withColumns({"previous": F.lag(carried).over(in_hour), "_next": F.lead(time).over(in_hour)})
+        .withColumn("previous", F.lag(carried).over(in_hour))
+        .withColumn("_next", F.lead(time).over(in_hour))
         .withColumn("_lane", _lane("previous", "_next"))
         .withColumn("previous", F.coalesce("previous", F.lag(carried).over(in_lane)))
         .drop("_hour", "_next", "_lane")

@@ -1,8 +1,8 @@
 """Exact means and medians over a trailing window of days, for groups of any size.
 
 Copying every row into all the windows that hold it would multiply the data by the window's length.
-Instead, the window slides over each day's counts per value band, which the calendar bounds. That
-tells in which band each median lies, and only the values of that band are then fetched.
+Instead, only each day's counts per value band are copied, and the calendar bounds those. They tell
+in which band each window's median lies, and only the values of that band are then looked at.
 """
 
 from collections.abc import Sequence
@@ -11,33 +11,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmill.operators.distribution import histogram, value_band
-from rentmill.operators.joins import join_on
+from rentmill.operators.joins import attach
 from rentmill.workspace import snapshot
 
+# Wide bands, of about a sixteenth of their values, balance the work of the two steps.
+BAND_RESOLUTION = 16
+
 
 def trailing_statistics(
     rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int
 ) -> DataFrame:
-    """Per group and date with rows: ``count``, ``mean`` and ``median`` of the last ``days`` days."""
-    cells = snapshot(histogram(rows, [*keys, day], value).withColumn("band", value_band(F.col(value))))
-    needed = _middle_bands(cells, keys, day, value, days)
+    """Per group and date with rows: ``count``, ``mean`` and ``median`` of the last ``days``."""
+    band = value_band(F.col(value), BAND_RESOLUTION)
+    cells = snapshot(histogram(rows, [*keys, day], value).withColumn("band", band))
+    window = ("last_day", "count", "mean", "below")
+    windows_of_band = (
+        _middle_bands(cells, keys, day, value, days)
+        .groupBy(*keys, "band")
+        .agg(F.collect_list(F.struct(*window)).alias("windows"))
+    )
 
-    in_window = Window.partitionBy(*keys, "last_day").orderBy(value)
-    through = F.col("below") + F.sum("occurrences").over(in_window)
+    so_far = Window.partitionBy("last_day", *keys).orderBy(value)
+    through = F.min("below").over(so_far) + F.sum("occurrences").over(so_far)
     lower, upper = (
         F.min(F.when(F.col("through") > position, F.col(value))) for position in _middle_positions()
     )
     return (
-        join_on(needed, cells, [*keys, day, "band"])
-        .groupBy(*keys, "last_day", "count", "mean", "below", value)
+        attach(cells, windows_of_band, [*keys, "band"], "left")
+        .select(*keys, day, value, "occurrences", F.inline("windows"))
+        .where(F.datediff("last_day", day).between(0, days - 1))
+        .groupBy(*keys, *window, value)
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("through", through)
-        .groupBy(*keys, "last_day")
-        .agg(
-            F.max("count").alias("count"),
-            F.max("mean").alias("mean"),
-            ((lower + upper) / 2).alias("median"),
-        )
+        .groupBy(*keys, "last_day", "count", "mean")
+        .agg(((lower + upper) / 2).alias("median"))
         .withColumnRenamed("last_day", day)
     )
 
@@ -45,13 +52,14 @@ def trailing_statistics(
 def _middle_bands(
     cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int
 ) -> DataFrame:
-    """For each window, the (day, band) pairs around its middle and the rows ``below`` them."""
-    # A fixed number of partitions: the shuffle is small, but each row becomes a whole window.
+    """For each window, the one or two bands around its middle and the rows ``below`` each."""
+    # A fixed number of partitions: the shuffle is small, but each of its rows joins many windows.
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trailing = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
-    count = F.sum("rows").over(trailing)
-    lower, upper = (_band_at(position) for position in _middle_positions())
-    middle = F.filter("window", lambda e: e["band"].between(F.col("lower.band"), F.col("upper.band")))
+    ahead = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(0, days - 1)
+    upwards = Window.partitionBy("last_day", *keys).orderBy("band")
+    whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows, below = F.col("rows"), F.col("below")
+    lower, upper = _middle_positions()
     return (
         cells.groupBy(*keys, day, "band")
         .agg(
@@ -60,34 +68,22 @@ def _middle_bands(
         )
         .repartition(partitions, *keys)
         .groupBy(*keys, day)
-        .agg(
-            F.collect_list(F.struct("band", day, "rows")).alias("bands"),
-            F.sum("rows").alias("rows"),
-            F.sum("total").alias("total"),
+        .agg(F.collect_list(F.struct("band", "rows", "total")).alias("bands"))
+        .withColumn("last_days", F.collect_list(day).over(ahead))
+        .select(*keys, "last_days", F.inline("bands"))
+        .withColumn("last_day", F.explode("last_days"))
+        .groupBy(*keys, "last_day", "band")
+        .agg(F.sum(rows).alias("rows"), F.sum("total").alias("total"))
+        .withColumns(
+            {
+                "count": F.sum(rows).over(whole),
+                "mean": F.sum("total").over(whole) / F.sum(rows).over(whole),
+                "below": F.sum(rows).over(upwards) - rows,
+            }
         )
-        .select(
-            *keys,
-            F.col(day).alias("last_day"),
-            count.alias("count"),
-            (F.sum("total").over(trailing) / count).alias("mean"),
-            F.sort_array(F.flatten(F.collect_list("bands").over(trailing))).alias("window"),
-        )
-        .withColumns({"lower": lower, "upper": upper})
-        .select(*keys, "last_day", "count", "mean", "lower.below", F.inline(middle))
+        .where((below <= upper) & (below + rows > lower))
     )
 
 
 def _middle_positions() -> tuple[Column, Column]:
     return F.floor((F.col("count") - 1) / 2), F.floor(F.col("count") / 2)
-
-
-def _band_at(position: Column) -> Column:
-    """The ``band`` that holds a position of the sorted window, and the rows ``below`` that band."""
-
-    def advance(found: Column, entry: Column) -> Column:
-        below = F.when(entry["band"] == found["band"], found["below"]).otherwise(found["seen"])
-        moved = F.struct(entry["band"], below, found["seen"] + entry["rows"])
-        return F.when(found["seen"] > position, found).otherwise(moved.cast(shape))
-
-    shape = "struct<band: bigint, below: bigint, seen: bigint>"
-    return F.aggregate("window", F.struct(F.lit(None), F.lit(0), F.lit(0)).cast(shape), advance)

@@ -13,6 +13,7 @@ from rentmill.functions.labels import price_tier
 from rentmill.functions.parsing import parse_count, parse_decimal, parse_iso_date, starts_with_digit
 from rentmill.functions.text import is_blank, lower_text, title_case, trim_text, upper_text
 from rentmill.listing import AUDIT_COLUMNS, LISTING_COLUMNS
+from rentmill.operators.columns import computed_once
 from rentmill.operators.filters import filter_non_blank, filter_valid
 from rentmill.plans.bronze import feed_to_bronze
 from rentmill.sources.inputs import read_input
@@ -58,6 +59,13 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return filter_non_blank(bronze, "locality").select(*identifiers, *LINEAGE, *derived)
 
 
+def silver_of_batch(batch: DataFrame) -> DataFrame:
+    """``silver_rows`` for Bronze rows that are still being cleaned in the same plan."""
+    filtered_on = ("locality", "price_display_raw", "source_url")
+    cleaned = batch.withColumn("_cleaned", computed_once(F.struct(*filtered_on)))
+    return silver_rows(cleaned.drop(*filtered_on).select("*", "_cleaned.*").drop("_cleaned"))
+
+
 def priced(silver: DataFrame) -> DataFrame:
     """The rows on which rent statistics rest."""
     return filter_valid(silver, "has_valid_price")
@@ -76,4 +84,4 @@ def read_priced(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed_as_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current feed snapshot as it would look in Silver, with each record's ``scraped_at``."""
     feed = read_input(spark, data_dir, "listing_feed")
-    return silver_rows(feed_to_bronze(feed, keep=["scraped_at"]))
+    return silver_of_batch(feed_to_bronze(feed, keep=["scraped_at"]))

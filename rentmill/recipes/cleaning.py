@@ -121,7 +121,9 @@ def rounded_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every Silver rent rounded to cents and to whole dollars."""
     rent = F.col("weekly_rent")
     rounded = read_silver(spark, data_dir).select(
-        "row_id", round_half_up(rent, 2).alias("to_cents"), round_half_up(rent, 0).alias("to_dollars")
+        "row_id",
+        round_half_up(rent, 2).alias("to_cents"),
+        round_half_up(rent, 0).alias("to_dollars"),
     )
     return columns.decimals_to_doubles(rounded)
 

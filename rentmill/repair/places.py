@@ -32,7 +32,7 @@ def propose_states(silver: DataFrame) -> DataFrame:
 
 
 def state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a state where it is missing or invalid, from rows of the same postcode or locality."""
+    """Propose a state where it is missing or invalid, from the row's postcode or locality."""
     return propose_states(read_silver(spark, data_dir))
 
 

@@ -20,7 +20,8 @@ def recover_prices(rows: DataFrame, column: str) -> DataFrame:
     A range stands for its middle. A price without a unit is weekly.
     """
     compact = F.col("_compact")
-    parts = F.when(compact.rlike(_PRICE), F.split(F.regexp_replace(compact, _PRICE, "$1 $2 $3"), " "))
+    spaced = F.regexp_replace(compact, _PRICE, "$1 $2 $3")
+    parts = F.when(compact.rlike(_PRICE), F.split(spaced, " "))
     low, high, unit = (F.col("_parts")[position] for position in range(3))
     is_range = is_filled(high)
     is_monthly = F.lower(unit).isin(*MONTHLY_UNITS)
@@ -41,6 +42,6 @@ def recover_prices(rows: DataFrame, column: str) -> DataFrame:
 
 
 def price_text_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover weekly rents from the formatted, ranged and monthly prices that Silver cannot read."""
+    """Recover weekly rents from formatted, ranged and monthly prices that Silver cannot read."""
     recovered = recover_prices(read_input(spark, data_dir, "bronze_rentals"), "price_display_raw")
     return recovered.select("row_id", "price_form", "weekly_rent", "is_range")

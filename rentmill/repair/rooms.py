@@ -16,7 +16,7 @@ ROOM_SOURCES = {
 
 
 def repair_room_counts(bronze: DataFrame) -> DataFrame:
-    """Add the three counts, with a studio as 0 bedrooms, and whether any ``differs`` from Silver."""
+    """Add the three counts, a studio having 0 bedrooms, and whether any ``differs`` from Silver."""
     counts = {name: parse_leading_count(F.col(name)) for name in ROOM_SOURCES}
     studio = F.when(F.col("bedrooms").rlike(r"(?i)\Astudio\z"), 0)
     counts["bedrooms"] = F.coalesce(counts["bedrooms"], studio)

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do not fuse operators into a method that is too large for the JIT.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let the CSV reader take encodings such as cp1252.
     "spark.sql.legacy.javaCharsets": "true",
     # Unlike the default type, this one has statistics, so time filters skip row groups.

@@ -9,7 +9,7 @@ a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from rentmill.workspace import new_folder, write_measured
 
 DEFAULT_LAYER = "default"
 
+Audit = Callable[[DataFrame, int], None] | None
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,12 +45,17 @@ class Version:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
+    def successor(self, schema: StructType, folders: list[str], batch: Batch | None) -> "Version":
+        batches = self.batches | ({batch.writer: batch.number} if batch else {})
+        return Version(self.number + 1, schema.toNullable().jsonValue(), folders, batches)
+
 
 class Table:
     """One stored table.
 
     Every write creates the table if it is absent and returns the number of rows written. A write
-    that names a ``batch`` which the table already holds does nothing and returns 0.
+    that names a ``batch`` which the table already holds does nothing and returns 0. An ``audit``
+    sees the table as it would be, and the rows written, and can stop the write by raising.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -76,19 +83,19 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet data the content of the table, without copying it."""
-        self._publish(self.version(), schema, [Folder(self.spark, path).path], None)
+        self._publish(self.version().successor(schema, [Folder(self.spark, path).path], None))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit = None) -> int:
         """Replace all rows, and with them the schema."""
         version = self.version()
-        return 0 if version.holds(batch) else self._write(version, rows, [], batch)
+        return 0 if version.holds(batch) else self._write(version, rows, [], batch, audit)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, audit: Audit = None) -> int:
         """Add rows by column name. Missing columns are null; unknown ones are an error."""
         version = self.version()
         if version.holds(batch):
             return 0
-        return self._write(version, self._fitted(rows, version), version.folders, batch)
+        return self._write(version, self._fitted(rows, version), version.folders, batch, audit)
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame | None = None, batch: Batch | None = None
@@ -123,13 +130,13 @@ class Table:
     def _folders_with(self, version: Version, keys: DataFrame) -> list[str]:
         if not version.folders:
             return []
-        written = {f.rpartition("/")[2]: f for f in version.folders if f.startswith(f"{self.path}/")}
-        parent = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
-        stored = self._scan(version, version.folders).select(*keys.columns, parent)
+        own = {f.removeprefix(f"{self.path}/"): f for f in version.folders}
+        parent = F.regexp_extract("_metadata.file_path", "/(rows-[^/]+)/[^/]+$", 1)
+        stored = self._scan(version, version.folders).select(*keys.columns, parent.alias("_folder"))
         matches = stored.join(keys, keys.columns, "left_semi").select("_folder").distinct()
         found = collect_bounded(matches, len(version.folders), "folders")
         # A file outside the table's own folders belongs to adopted data, which always comes first.
-        return sorted({written.get(name, version.folders[0]) for (name,) in found})
+        return sorted({own.get(name, version.folders[0]) for (name,) in found})
 
     def _fitted(self, rows: DataFrame, version: Version) -> DataFrame:
         if version.schema is None:
@@ -140,19 +147,23 @@ class Table:
         return rows.to(schema)
 
     def _write(
-        self, version: Version, rows: DataFrame, kept: Sequence[str], batch: Batch | None
+        self,
+        version: Version,
+        rows: DataFrame,
+        kept: Sequence[str],
+        batch: Batch | None,
+        audit: Audit = None,
     ) -> int:
         folder = f"{self.path}/rows-{version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        written = write_measured(rows, folder, rows_written=F.count("*"))["rows_written"]
-        self._publish(version, rows.schema, [*kept, folder], batch)
+        written = write_measured(rows, folder, rows=F.count("*"))["rows"]
+        successor = version.successor(rows.schema, [*kept, folder], batch)
+        if audit is not None:
+            audit(self._scan(successor, successor.folders), written)
+        self._publish(successor)
         return written
 
-    def _publish(
-        self, before: Version, schema: StructType, folders: list[str], batch: Batch | None
-    ) -> None:
-        batches = before.batches | ({batch.writer: batch.number} if batch else {})
-        after = Version(before.number + 1, schema.toNullable().jsonValue(), folders, batches)
-        self._versions.create_text(f"{after.number:010d}.json", json.dumps(asdict(after)))
+    def _publish(self, version: Version) -> None:
+        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
 
 class Warehouse:
@@ -187,7 +198,8 @@ class Warehouse:
             for name in folder.names():
                 version = self.table(layer, name).version()
                 if version.schema is not None:
-                    self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {_select(version)}")
+                    view = f"`{layer}`.`{name}`"
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(version)}")
 
 
 def _select(version: Version) -> str:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentmill.plans.bronze import bronze_rows
-from rentmill.plans.silver import silver_rows
+from rentmill.plans.silver import silver_of_batch
 from rentmill.settings import FEED_SPEC
+from rentmill.sources.filesystem import Folder
 from rentmill.sources.inputs import SCHEMAS, read_input
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import new_folder
 
 STREAM_RUN_ID = "stream-1"
 REPLAY_DELIVERIES = 3
@@ -35,7 +35,7 @@ def arrivals_to_bronze(feed: DataFrame, *keep: str, run_id: str = STREAM_RUN_ID)
 
 def arrivals_to_silver(feed: DataFrame) -> DataFrame:
     """Feed records as Silver rows, with their ``record_id`` and ``scraped_at``."""
-    rows = silver_rows(arrivals_to_bronze(feed, "scraped_at"))
+    rows = silver_of_batch(arrivals_to_bronze(feed, "scraped_at"))
     return rows.withColumnRenamed("row_id", "record_id")
 
 
@@ -45,17 +45,21 @@ def replay(
     """Run a job over the whole recorded feed, as for a backfill into new tables.
 
     The recording is cut into equal stretches of arrival time, which land one after the other. The
-    job is stopped after each and resumes from its checkpoint for the next.
+    job is stopped after each and resumes from its checkpoint for the next. Stretches that have
+    landed in this warehouse before do not land again, so a replay can itself be repeated.
     """
     spark = warehouse.spark
     recorded = read_input(spark, data_dir, "listing_feed")
     arrival = F.unix_micros("received_at")
     first, last = recorded.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     stretch = (last - first) // deliveries + 1
-    landing = new_folder(spark, "landing")
+    landing = f"{warehouse.root}/replayed_feed"
     writer = None
     for start in range(first, first + deliveries * stretch, stretch):
-        bounds = (F.timestamp_micros(F.lit(at)) for at in (start, start + stretch - 1))
-        recorded.where(F.col("received_at").between(*bounds)).write.mode("append").parquet(landing)
-        writer = writer or job(read_feed_stream(spark, landing), warehouse)
+        folder = Folder(spark, f"{landing}/{start}-{stretch}")
+        if not folder.names("_SUCCESS"):
+            bounds = (F.timestamp_micros(F.lit(at)) for at in (start, start + stretch - 1))
+            delivery = recorded.where(F.col("received_at").between(*bounds))
+            delivery.write.mode("append").parquet(folder.path)
+        writer = writer or job(read_feed_stream(spark, f"{landing}/*"), warehouse)
         writer.trigger(availableNow=True).start().awaitTermination()

@@ -132,7 +132,7 @@ def raise_rent_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def stream_rent_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check arriving rents against the stored suburb table and alert on those far from its median."""
+    """Alert on arriving rents that lie far from their median in the stored suburb table."""
     warehouse = Warehouse(spark, warehouse_dir)
     suburbs = SUBURB_MODEL.table(warehouse)
     if not suburbs.exists():

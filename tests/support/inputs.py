@@ -33,16 +33,16 @@ EDGE_VALUES = {
     "property_type": ["House", " UNIT ", "unit\t", "Café", "N/A"],
     "locality": [
         *("o'connor", "O'CONNOR", "oconnor", "brighton-le-sands", "3rd ave", "McKinnon"),
-        *("île  brücke", "Ile  Brücke", "st. kilda", " ryde", "a", "ab", "  ", "\t", " N/A "),
+        *("île  brücke", "Ile  Brücke", "st. kilda", "\u00a0ryde", "a", "ab", "  ", "\t", " N/A "),
     ],
     "state": ["nsw", " NSW ", "VIC", "act\t", "N.S.W.", " ", "NA"],
     "postcode": ["0800", "800", " 0800 "],
-    "bedrooms_raw": ["0", "2", "3+", "1.5", "2-3", "Studio", " STUDIO\t", "-1", " 2", "99999999999"],
+    "bedrooms_raw": ["0", "2", "3+", "1.5", "2-3", "Studio", " STUDIO\t", "-1", " 2", "9" * 11],
     "bathrooms_raw": ["1", "2.0", "000000000002", "2147483648", "two", "٣"],
     "parking_raw": ["0", "1", "-", "2 total", ":", "/"],
     "amenities_raw": [
         *("Pool, Gym", "pool,gym,POOL,", '["Pool", "Gym", "Café"]', "[]", "N/A, nan, None"),
-        *("NONE, 'Lift' , Air  Con", "Pool, Gym, Lift, Shed, Study"),
+        *("NONE, 'Lift' ,\u2003Air  Con", "Pool, Gym, Lift, Shed, Study"),
     ],
     "description_raw": [
         *(LONG_TEXT, LONG_TEXT + "Renovated.", "x" * 99, "🏡" * 99, "y" * 100),
@@ -72,7 +72,8 @@ DAMAGED_FILES = [
     _HEADER + b'\n500,Ryde,NSW,"cut off',
     _HEADER + b'\n500,Ryde,NSW,"cut off after a pair ""',
     _HEADER + b"\n500,R\xe9de,NSW,wrong encoding",
-    _HEADER + b'\n500,"Ryde, West",NSW,"two\r\n\r\nlines ""quoted"""\n600\n700,a,b,c,d,\n,,,\n \n""\n',
+    _HEADER + b'\n500,"Ryde, West",NSW,"two\r\n\r\nlines ""quoted"""\n600',
+    _HEADER + b'\n700,a,b,c,d,\n,,,\n \n""\n',
     _HEADER + b'\n"N/A"," N/A ",NA,a 6" pipe\n<b>800</b>,"Ry"de,NSW,"' + b"long " * 40_000 + b'"',
     b"locality,locality, state,Price_Display,price display,,\nfirst,second,NSW,1,2,3,4",
 ]

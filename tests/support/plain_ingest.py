@@ -17,7 +17,7 @@ csv.field_size_limit(sys.maxsize)
 def read_records(content: bytes | None, encoding: str, delimiter: str) -> list[list[str]] | None:
     """The records of a file, header first, or None if it cannot be read."""
     try:
-        text = (content or b"").decode(encoding).removeprefix("﻿")
+        text = (content or b"").decode(encoding).removeprefix("\ufeff")
     except UnicodeDecodeError:
         return None
     # An open quote swallows the line that is added here.

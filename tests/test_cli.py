@@ -46,7 +46,8 @@ def test_a_landing_folder_is_loaded_incrementally_or_refreshed(command, warehous
     source.mkdir(parents=True)
     options = ("--config", CONFIG, "--input", source.parent)
     sizes = []
-    for name, text in {"week 1": LISTINGS, "resent": LISTINGS, "next": LISTINGS + "1,,Kew,"}.items():
+    files = {"week 1": LISTINGS, "resent": LISTINGS, "next": LISTINGS + "1,,Kew,"}
+    for name, text in files.items():
         (source / f"{name}.csv").write_text(text)
         assert command("load", *options) == 0
         sizes.append(warehouse.scan("bronze", "bronze_rentals").count())

@@ -54,7 +54,7 @@ def test_fields_stay_text_and_quotes_protect_separators(spark, csv_file):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("header", [["a", "b", "c"], ["a", "A", "a"], ["a", "", " c"]])
-def test_the_header_is_taken_as_it_is_without_its_byte_order_mark(spark, csv_file, header, multi_line):
+def test_the_header_loses_only_its_byte_order_mark(spark, csv_file, header, multi_line):
     path = csv_file(",".join(header) + "\n1,2,3\n", encoding="utf-8-sig")
     rows = csv_scan(spark, path, multi_line=multi_line)
     assert (rows.columns, rows.collect()) == (header, [("1", "2", "3")])

@@ -36,8 +36,9 @@ def parse(spark, contents: list[bytes], **settings) -> list:
 @pytest.mark.parametrize("delimiter", [",", "|", "\t", "^"])
 def test_random_text_is_split_like_python_splits_it(spark, delimiter):
     chance = random.Random(delimiter)
-    pieces = ['"', '"', '""', delimiter, delimiter, "\n", "\r\n", "a", "é🏡", " ", "\\", "﻿"]
-    contents = ["".join(chance.choices(pieces, k=chance.randrange(25))).encode() for _ in range(1500)]
+    pieces = ['"', '"', '""', delimiter, delimiter, "\n", "\r\n", "a", "é🏡", " ", "\\", "\ufeff"]
+    lengths = chance.choices(range(25), k=1500)
+    contents = ["".join(chance.choices(pieces, k=length)).encode() for length in lengths]
     expected = [read_records(content, "utf-8", delimiter) for content in contents]
     assert parse(spark, contents, delimiter=delimiter) == expected
 
@@ -142,7 +143,8 @@ def test_an_interrupted_load_ends_like_an_uninterrupted_one(spark, awkward_dir):
         seen.add(content)
         warnings = [] if is_copy else [row["_dq_warnings"] for row in file.bronze_rows()]
         outcome = "duplicate" if is_copy else "loaded" if file.loadable else "rejected"
-        expected.append((file.delivery["file_id"], outcome, len(warnings), sum(map(bool, warnings))))
+        warned = sum(map(bool, warnings))
+        expected.append((file.delivery["file_id"], outcome, len(warnings), warned))
     assert_same_rows(bronze_ingest_restart(spark, awkward_dir), expected)
 
 

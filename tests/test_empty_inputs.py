@@ -14,7 +14,12 @@ GATED = (
     "bronze_upsert_load",
     "daily_refresh",
 )
-FIXED_SIZE = {"column_profile": 13, "quality_suite": 22, "source_freshness": 1, "warehouse_build": 4}
+FIXED_SIZE = {
+    "column_profile": 13,
+    "quality_suite": 22,
+    "source_freshness": 1,
+    "warehouse_build": 4,
+}
 
 
 def test_every_job_copes_with_empty_tables(spark, tmp_path):

@@ -26,10 +26,10 @@ CASES = {
         None: None,
     },
     text.strip_ends: {
-        " \t a b \x1f\n": "a b",
-        "a　": "a",
+        "\u00a0\t a b\u2003\x1f\n": "a b",
+        "a\u3000": "a",
         "\x85é": "é",
-        "​a": "​a",
+        "\u200ba": "\u200ba",
         " \t": "",
         "": "",
         None: None,
@@ -86,9 +86,12 @@ def test_edge_cases(spark, function):
 
 @pytest.mark.parametrize(
     ("parse", "unfit", "impossible"),
-    [(parsing.parse_count, "Studio", "99999999999"), (parsing.parse_iso_date, "soon", "2026-02-30")],
+    [
+        (parsing.parse_count, "Studio", "99999999999"),
+        (parsing.parse_iso_date, "soon", "2026-02-30"),
+    ],
 )
-def test_strict_parsing_fails_only_on_well_shaped_but_impossible_text(spark, parse, unfit, impossible):
+def test_strict_parsing_fails_only_on_impossible_values(spark, parse, unfit, impossible):
     assert apply(spark, lambda value: parse(value, strict=True), [unfit]) == {unfit: None}
     with pytest.raises(SparkRuntimeException, match=impossible):
         apply(spark, lambda value: parse(value, strict=True), [impossible])

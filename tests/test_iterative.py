@@ -91,7 +91,8 @@ def test_groups_follow_long_chains_and_hot_keys(spark):
 
 
 def test_periods_without_a_link_to_the_first_have_no_effect(spark):
-    rows = [("a", 1, 1.0), ("a", 3, 1.5), (None, 3, 7.0), (None, 2, 6.0), ("c", 4, 2.0), ("c", 5, 3.0)]
+    linked = [("a", 1, 1.0), ("a", 3, 1.5), (None, 3, 7.0), (None, 2, 6.0)]
+    rows = [*linked, ("c", 4, 2.0), ("c", 5, 3.0)]
     table = small_table(spark, rows, "segment string, period int, response double")
     expected = [(1, 1, 0.0), (2, 1, -0.5), (3, 2, 0.5), (4, 1, None), (5, 1, None)]
     assert_same_rows(period_effects(table, ["segment"], "period", "response"), expected)
@@ -122,7 +123,8 @@ def test_ridge_effects_with_a_hot_segment_a_hot_level_and_a_loner(spark):
 
 def test_agency_factors_are_the_penalised_least_squares_ones(spark, awkward_dir):
     listings = f"({sql_definition('current_listings')}) WHERE has_valid_price AND agency_name <> ''"
-    rows = query(awkward_dir, f"SELECT {SEGMENT_KEY}, upper(agency_name), ln(weekly_rent) FROM {listings}")
+    columns = f"{SEGMENT_KEY}, upper(agency_name), ln(weekly_rent)"
+    rows = query(awkward_dir, f"SELECT {columns} FROM {listings}")
     expected = [
         (agency, sum(row[1] == agency for row in rows), math.exp(effect))
         for agency, effect in least_squares(rows, penalty=10).items()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentmill.jobs import build, exports
 from rentmill.jobs.feed_loads import load_feed
 from rentmill.jobs.incremental import absorb_batch
+from rentmill.jobs.loading import load_full_refresh
 from rentmill.jobs.rollback import roll_back_failed_runs
 from rentmill.market.rankings import state_leaderboard
 from rentmill.plans.gold import suburb_summary
@@ -61,7 +62,7 @@ def test_a_repeated_run_and_a_new_run_of_the_same_batch(spark, bronze, strategy,
     [
         (99, FEED_SPEC, DEFAULT_RUN, QualityError, "row_count_minimum"),
         (100, replace(FEED_SPEC, load_strategy="merge"), DEFAULT_RUN, ValueError, "merge"),
-        (100, replace(FEED_SPEC, headers={"state": "state"}), DEFAULT_RUN, QualityError, "locality"),
+        (100, replace(FEED_SPEC, headers={}), DEFAULT_RUN, QualityError, "locality"),
         (100, FEED_SPEC, Run(None), QualityError, "'null_values': 100"),
     ],
     ids=["too few rows", "unknown strategy", "missing columns", "missing lineage"],
@@ -72,6 +73,12 @@ def test_a_refused_batch_writes_nothing(spark, bronze, size, spec, run, error, m
     assert (bronze.version().number, bronze.unused_folders()) == (1, [])
 
 
+def test_a_refresh_never_empties_a_table(bronze):
+    with pytest.raises(QualityError, match="'stored_rows': 0"):
+        load_full_refresh(bronze.read().limit(0), bronze)
+    assert bronze.read().count() == 3
+
+
 def test_lost_localities_warn_but_load(spark, bronze, caplog):
     with caplog.at_level(logging.WARNING):
         assert load_feed(feed_of(spark, 100, locality="N/A"), bronze, FEED_SPEC, DEFAULT_RUN) == 100
@@ -85,7 +92,7 @@ def test_an_upsert_sets_rows_without_an_address_aside(spark, warehouse, bronze):
     assert warehouse.scan("bronze", "bronze_rentals_without_key").count() == 100
 
 
-def test_a_rollback_stopped_halfway_loses_and_doubles_nothing(spark, warehouse, bronze, monkeypatch):
+def test_a_stopped_rollback_loses_and_doubles_nothing(spark, warehouse, bronze, monkeypatch):
     statuses = {"old-1": "failed", "old-2": "succeeded"}
     log = [{"run_id": run_id, "run_status": status} for run_id, status in statuses.items()]
     arguments = bronze, warehouse.table("quality", "failed"), frame(spark, "load_runs", log)
@@ -108,7 +115,8 @@ def test_a_failed_model_keeps_its_table_and_only_it_is_built_on_resuming(warehou
 
     build.build_warehouse(bronze, warehouse, "monday", sound)
     with pytest.raises(Stop):
-        build.build_warehouse(bronze, warehouse, "tuesday", [replace(sound[0], build=stop), *sound[1:]])
+        one_failing = [replace(sound[0], build=stop), *sound[1:]]
+        build.build_warehouse(bronze, warehouse, "tuesday", one_failing)
     assert (versions(), sound[0].table(warehouse).read().count()) == ([2, 1, 2, 2], 3)
     build.build_warehouse(bronze, warehouse, "tuesday", sound)
     assert versions() == [2, 2, 2, 2]
@@ -135,7 +143,7 @@ def test_an_increment_stopped_between_its_tables_counts_once(spark, warehouse, b
     assert silver.read().count() == 4
 
 
-def test_export_files_hold_the_order_by_name_and_replace_the_last_export(spark, awkward_dir, warehouse):
+def test_an_export_is_ordered_by_file_name_and_replaces_the_last(spark, awkward_dir, warehouse):
     table, silver = warehouse.table("exports", "sorted"), read_silver(spark, awkward_dir)
     exports.export_sorted(silver.limit(5), exports.LISTING_ORDER, table)
     folder = Path(exports.export_sorted(silver, exports.LISTING_ORDER, table).removeprefix("file:"))

@@ -52,7 +52,8 @@ def test_rent_estimates_beat_the_median_rent(spark, medium_dir, warehouse):
 def test_descriptions_tell_the_tier(spark, medium_dir, warehouse):
     predictions = tier_from_description(spark, medium_dir, warehouse.root).collect()
     columns = "source_url, if(has_valid_price, price_tier, NULL)"
-    others = listings(medium_dir, columns, f"description <> '' AND NOT (has_valid_price AND {EARLY})")
+    teaches = f"(has_valid_price AND {EARLY})"
+    others = listings(medium_dir, columns, f"description <> '' AND NOT {teaches}")
     assert_same_rows([row[:2] for row in predictions], others)
 
     hits = defaultdict(list)
@@ -71,7 +72,7 @@ def test_property_types_beat_the_commonest_type(spark, medium_dir, warehouse):
     learned = Counter(kind for (kind,) in listings(medium_dir, "property_type", teaches))
     ((commonest, _),) = learned.most_common(1)
     assert {row.predicted_type for row in predictions} <= learned.keys()
-    gains = [(actual == guess) - (actual == commonest) for _, actual, guess in predictions if actual]
+    gains = [(kind == guess) - (kind == commonest) for _, kind, guess in predictions if kind]
     assert statistics.mean(gains) >= 0.20
     assert_stored(warehouse, "property_type")
 
@@ -100,7 +101,7 @@ def test_forecasts_are_close_for_large_states(spark, medium_dir, warehouse):
         f"""
         SELECT s.state, first_day, count(rent), median(rent)
         FROM (
-            SELECT DISTINCT state, unnest([make_date(2025, m, 1) FOR m IN [10, 11, 12]]) AS first_day
+            SELECT DISTINCT state, make_date(2025, unnest([10, 11, 12]), 1) AS first_day
             FROM {priced} WHERE {EARLY}
         ) AS s
         LEFT JOIN {priced} AS p ON p.state = s.state AND date_trunc('month', load_day) = first_day
@@ -117,10 +118,11 @@ def test_forecasts_are_close_for_large_states(spark, medium_dir, warehouse):
 def test_a_forecast_follows_a_clear_trend_and_ignores_the_future(spark, tmp_path):
     rents = {month: round(500 * 1.02**month, 2) for month in range(1, 10)} | {10: 90_000}
     rows = [
-        bronze_row(n, _ingested_at=at(5, month=month, year=2025), price_display_raw=str(rents[month]))
+        bronze_row(n, _ingested_at=at(5, 0, month, 2025), price_display_raw=str(rents[month]))
         for n, month in enumerate(list(rents) * 4000)
     ]
-    forecasts = sorted(state_rent_forecast(spark, write_inputs(tmp_path, bronze_rentals=rows)).collect())
+    data_dir = write_inputs(tmp_path, bronze_rentals=rows)
+    forecasts = sorted(state_rent_forecast(spark, data_dir).collect())
     expected = [500 * 1.02**month for month in (10, 11, 12)]
     assert [row.forecast_median for row in forecasts] == pytest.approx(expected, rel=0.03)
 
@@ -128,7 +130,8 @@ def test_a_forecast_follows_a_clear_trend_and_ignores_the_future(spark, tmp_path
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_segments_are_compact_stable_and_ordered_by_price(spark, request, warehouse, folder):
     data_dir = request.getfixturevalue(folder)
-    segment_of = {row[:4]: row.segment for row in suburb_segments(spark, data_dir, warehouse.root).collect()}
+    segments = suburb_segments(spark, data_dir, warehouse.root)
+    segment_of = {row[:4]: row.segment for row in segments.collect()}
     columns = ", ".join(field.split()[0] for field in SUBURB_SCHEMA.split(","))
     gold = sql_definition("gold_suburb_summary")
     suburbs = query(data_dir, f"SELECT {columns} FROM ({gold}) WHERE total_listings >= 5")
@@ -165,7 +168,8 @@ def test_planted_themes_are_recovered(spark, warehouse):
         (suburb, "NSW", " ".join(["<p>The home", *chance.sample(terms, 6)]))
         for suburb, terms in list(themes.items()) * 150
     ]
-    table = small_table(spark, [*rows, ("Mute", None, None)], "locality string, state string, description string")
+    schema = "locality string, state string, description string"
+    table = small_table(spark, [*rows, ("Mute", None, None)], schema)
     mixes = suburb_topics(table, warehouse, topics=4).collect()
     leading = {row.locality: row for row in sorted(mixes, key=lambda row: row.share)}
     assert leading.keys() == themes.keys()

@@ -4,7 +4,6 @@ import itertools
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -53,14 +52,15 @@ def test_trailing_statistics_equal_a_recount_of_each_window(spark):
     chance = random.Random(2)
     rents = [*range(495, 505), 1, 90_000]
     rows = [
-        (chance.choice(KEYS), date(2025, 1, 1) + timedelta(chance.randrange(60)), chance.choice(rents))
+        (chance.choice(KEYS), at(1, 24 * chance.randrange(60)).date(), chance.choice(rents))
         for _ in range(500)
     ]
     expected = []
     for key, entries in grouped(rows).items():
         for last in {day for day, _ in entries}:
             window = [float(value) for day, value in entries if 0 <= (last - day).days < 7]
-            expected.append((key, last, len(window), statistics.mean(window), statistics.median(window)))
+            mean, median = statistics.mean(window), statistics.median(window)
+            expected.append((key, last, len(window), mean, median))
     table = small_table(spark, rows, "key string, day date, value int")
     assert_same_rows(trailing_statistics(table, ["key"], "day", "value", 7), expected)
 

@@ -31,7 +31,8 @@ def test_a_fifth_of_nulls_still_passes(spark, nulls, status):
 
 
 @pytest.mark.parametrize(
-    ("stored", "written", "before", "status"), [(5, 3, 2, "pass"), (5, 3, 0, "warn"), (0, 0, 0, "error")]
+    ("stored", "written", "before", "status"),
+    [(5, 3, 2, "pass"), (5, 3, 0, "warn"), (0, 0, 0, "error")],
 )
 def test_reconciling_allows_for_earlier_rows(spark, stored, written, before, status):
     assert checks.reconcile_row_count(spark.range(stored), written, before).first().status == status
@@ -57,7 +58,8 @@ def test_freshness_limits_are_exclusive(spark):
     bronze = small_table(spark, loads, "_source_file string, _ingested_at timestamp")
     statuses = dict(freshness_report(bronze, at(9)).select("_source_file", "status").collect())
     assert statuses == {None: "pass", **{name: status for name, (_, status) in ages.items()}}
-    assert freshness_report(bronze.limit(0), at(9)).collect() == [("table", None, None, None, "error")]
+    never_loaded = freshness_report(bronze.limit(0), at(9))
+    assert never_loaded.collect() == [("table", None, None, None, "error")]
 
 
 def test_row_rules_warn_in_order_and_unusable_ones_are_reported(spark, caplog):
@@ -67,7 +69,7 @@ def test_row_rules_warn_in_order_and_unusable_ones_are_reported(spark, caplog):
         QualityRule("lost", "not_null", "bond"),
         QualityRule("strange", "matches_pattern", "price"),
     ]
-    rows = small_table(spark, [("1",), (" ",), (None,)], "price string")
+    rows = small_table(spark, [("1",), ("\u00a0",), (None,)], "price string")
     with caplog.at_level(logging.WARNING):
         warnings = [row._dq_warnings for row in apply_quality_rules(rows, rules).collect()]
     blank = "WARN:second:empty_price"
@@ -79,7 +81,7 @@ def test_each_kind_of_data_test_counts_its_own_kind_of_failure(spark):
     values = [None, None, None, "ok", "ok", "bad", "bad", "bad", "", "worse", "worst"]
     rows = small_table(spark, zip(values), "value string")
     kinds = {"not_null": 3, "unique": 2, "accepted_values": 4}
-    tests = [DataTest(table, "value", kind, ("ok",)) for table in ("full", "empty") for kind in kinds]
+    tests = [DataTest(name, "value", kind, ("ok",)) for name in ("full", "empty") for kind in kinds]
     assert_same_rows(
         run_data_tests({"full": rows, "empty": rows.limit(0)}, tests).drop("column_name"),
         [("full", kind, failures, "fail") for kind, failures in kinds.items()]

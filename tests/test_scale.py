@@ -80,7 +80,8 @@ def test_facts_are_broadcast_only_while_they_are_small(hot, configure):
 
 
 def test_a_top_list_is_cut_before_the_shuffle(hot):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(top_within(hot, ["key"], ["-value"], 1000)))
+    plan = plan_of(top_within(hot, ["key"], ["-value"], 1000))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_bronze_and_silver_need_no_shuffle_and_no_python(spark, small_dir):
@@ -96,7 +97,8 @@ def test_delivered_files_are_scanned_once_and_never_joined(spark, small_dir):
 
 
 def test_a_narrow_question_reads_only_its_columns(spark, small_dir):
-    (columns,) = re.findall(r"ReadSchema: struct<(.*?)>", plan_of(state_leaderboard(spark, small_dir)))
+    plan = plan_of(state_leaderboard(spark, small_dir))
+    (columns,) = re.findall(r"ReadSchema: struct<(.*?)>", plan)
     assert columns == "price_display_raw:string,locality:string,state:string"
 
 

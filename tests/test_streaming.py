@@ -26,7 +26,8 @@ def deliver(spark, warehouse, tmp_path):
 
     def run(job, *records: dict) -> None:
         if records:
-            pq.write_table(arrow_table("listing_feed", records), landing / f"{next(numbers)}.parquet")
+            path = landing / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table("listing_feed", records), path)
         writer = job(read_feed_stream(spark, str(landing)), warehouse)
         writer.trigger(availableNow=True).start().awaitTermination()
 
@@ -80,7 +81,8 @@ def test_totals_count_a_replayed_batch_once(deliver, crash, warehouse):
 
 def test_an_older_record_never_replaces_a_newer_one(deliver, crash, warehouse):
     crash("latest_listings", ingest.track_latest_listings, sighting(2, 5, "520"))
-    deliver(ingest.track_latest_listings, sighting(1, 5, "1"), sighting(8, 4, "2"), sighting(9, None, "3"))
+    older = [sighting(1, 5, "1"), sighting(8, 4, "2"), sighting(9, None, "3")]
+    deliver(ingest.track_latest_listings, *older)
     latest = ingest.latest_listing_table(warehouse).read()
     assert_same_rows(latest.select("record_id", "weekly_rent"), [(2, 520.0)])
 
@@ -121,7 +123,8 @@ def test_an_alert_is_raised_once_and_only_beyond_the_limits(spark, deliver, ware
     suburbs = [("Ryde", "NSW", 20, 500.0), ("Ryde", "VIC", 19, 500.0), ("Ryde", None, 20, 500.0)]
     schema = "locality string, state string, total_listings int, median_weekly_rent double"
     SUBURB_MODEL.table(warehouse).replace(small_table(spark, suburbs, schema))
-    offers = [("NSW", "249.99"), ("NSW", "250"), ("NSW", "1000"), ("NSW", "1001"), ("VIC", "1"), (None, "1")]
+    offers = [("NSW", price) for price in ("249.99", "250", "1000", "1001")]
+    offers += [("VIC", "1"), (None, "1")]
     records = [feed_record(n, state=s, price_display=p) for n, (s, p) in enumerate(offers)]
     for _ in range(2):
         deliver(rents.raise_rent_alerts, *records)

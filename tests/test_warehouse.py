@@ -57,7 +57,8 @@ def test_appending_goes_by_column_name(spark, table):
 
 
 def test_a_batch_counts_once_per_writer(spark, table):
-    batches = [Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0), None, None]
+    first = Batch("a", 0)
+    batches = [first, first, Batch("b", 0), Batch("a", 1), first, None, None]
     assert [table.append(spark.range(1), batch) for batch in batches] == [1, 0, 1, 1, 0, 1, 1]
 
 
