@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from rentmill.jobs.file_ledger import IncrementalLoader
 from rentmill.jobs.file_loads import bronze_ingest
 from rentmill.jobs.refresh import audit_warehouse, refresh
 from rentmill.plans.layout import LAYERS
-from rentmill.quality.checks import QualityError
+from rentmill.quality.checks import ERROR_AFTER, WARN_AFTER, QualityError
 from rentmill.quality.runs import freshness_report
+from rentmill.quality.suite import DECLARED_TESTS, data_tests_from_yaml
 from rentmill.session import build_session
 from rentmill.settings import Run, specs_from_yaml
 from rentmill.sources.database import Database, jdbc_export
@@ -63,7 +64,8 @@ def build_command(warehouse: Warehouse, args: Arguments) -> None:
 
 def check_command(warehouse: Warehouse, args: Arguments) -> None:
     """Run the data tests on the stored Silver and Gold tables."""
-    _judge(audit_warehouse(warehouse), "fail", args)
+    tests = data_tests_from_yaml(args.tests) if args.tests else DECLARED_TESTS
+    _judge(audit_warehouse(warehouse, tests), "fail", args)
 
 
 def refresh_command(warehouse: Warehouse, args: Arguments) -> None:
@@ -75,7 +77,9 @@ def refresh_command(warehouse: Warehouse, args: Arguments) -> None:
 
 def freshness_command(warehouse: Warehouse, args: Arguments) -> None:
     """Tell whether Bronze and each of its sources was loaded recently enough."""
-    _judge(freshness_report(_table(warehouse, args.bronze).read(), args.time), "error", args)
+    bronze = _table(warehouse, args.bronze).read()
+    limits = {"warn_after": args.warn_hours, "error_after": args.error_hours}
+    _judge(freshness_report(bronze, args.time, **limits), "error", args)
 
 
 def sql_command(warehouse: Warehouse, args: Arguments) -> None:
@@ -136,9 +140,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--file", help="file to read instead of the configured one")
     add("load", load_command, *loading)
     add("build", build_command, "bronze", "run-id", *showing)
-    add("test", check_command, *showing)
+    command = add("test", check_command, *showing)
+    command.add_argument("--tests", help="YAML file with tests to run instead of the standard ones")
     add("refresh", refresh_command, *loading, *showing)
-    add("freshness", freshness_command, "bronze", "time", *showing)
+    command = add("freshness", freshness_command, "bronze", "time", *showing)
+    command.add_argument("--warn-hours", type=_hours, default=WARN_AFTER)
+    command.add_argument("--error-hours", type=_hours, default=ERROR_AFTER)
     add("sql", sql_command, *showing).add_argument("statement")
     command = add("publish", publish_command)
     command.add_argument("table", help="<layer>.<table>")
@@ -176,6 +183,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _run(args: Arguments) -> Run:
     return Run(args.run_id, args.time)
 

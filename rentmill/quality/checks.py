@@ -119,20 +119,30 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
     return group_count(rows.where(~F.col(column).isin(*values)), [column], "n_records")
 
 
-def silence_status(since: Column, until: Column) -> Column:
+def silence_status(
+    since: Column,
+    until: Column,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
+) -> Column:
     """The status of a source that delivered nothing from ``since`` to ``until``, or never."""
     return (
-        F.when(since.isNull() | lasts_longer(since, until, ERROR_AFTER), "error")
-        .when(lasts_longer(since, until, WARN_AFTER), "warn")
+        F.when(since.isNull() | lasts_longer(since, until, error_after), "error")
+        .when(lasts_longer(since, until, warn_after), "warn")
         .otherwise("pass")
     )
 
 
-def freshness(rows: DataFrame, column: str, as_of: datetime, by: Sequence[str] = ()) -> DataFrame:
-    """The age at ``as_of`` of the newest instant, in the whole table or in each group."""
+def freshness(
+    rows: DataFrame, column: str, as_of: datetime, by: Sequence[str] = (), **limits: timedelta
+) -> DataFrame:
+    """The age at ``as_of`` of the newest instant, in the whole table or in each group.
+
+    ``limits`` may set ``warn_after`` and ``error_after``.
+    """
     newest = F.max(column)
     return rows.groupBy(*by).agg(
         newest.alias("last_ingested_at"),
         hours_between(newest, F.lit(as_of)).alias("age_hours"),
-        silence_status(newest, F.lit(as_of)).alias("status"),
+        silence_status(newest, F.lit(as_of), **limits).alias("status"),
     )

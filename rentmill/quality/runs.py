@@ -1,6 +1,6 @@
 """Audits of the loads behind Bronze: are they recent, complete and as large as they claim?"""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from rentmill.sources.inputs import read_input
 DEFAULT_CHECK_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-def freshness_report(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def freshness_report(bronze: DataFrame, as_of: datetime, **limits: timedelta) -> DataFrame:
     """The age of the newest load, for each source and for the table. An empty table is an error."""
-    sources = freshness(bronze, "_ingested_at", as_of, by=["_source_file"])
-    table = freshness(sources, "last_ingested_at", as_of)
+    sources = freshness(bronze, "_ingested_at", as_of, by=["_source_file"], **limits)
+    table = freshness(sources, "last_ingested_at", as_of, **limits)
     return sources.select(F.lit("source").alias("checked"), "*").unionByName(
         table.withColumn("checked", F.lit("table")), allowMissingColumns=True
     )

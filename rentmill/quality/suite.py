@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from rentmill.plans.gold import GOLD_INPUTS
 from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL
 from rentmill.plans.silver import read_silver
 from rentmill.quality.checks import check_accepted_values, check_unique
+from rentmill.settings import read_yaml
 from rentmill.workspace import snapshot
 
 
@@ -75,6 +77,27 @@ DECLARED_TESTS = (
 )
 
 
+def data_tests_from_yaml(path: str | Path) -> list[DataTest]:
+    """The tests under ``models``, ``columns`` and ``tests`` of a YAML file.
+
+    A test is its name, or a mapping from its name to its ``values``, which may lie in
+    ``arguments``.
+    """
+
+    def data_test(table: str, column: str, entry: str | Mapping) -> DataTest:
+        if isinstance(entry, str):
+            return DataTest(table, column, entry)
+        ((kind, options),) = entry.items()
+        return DataTest(table, column, kind, tuple(options.get("arguments", options)["values"]))
+
+    return [
+        data_test(model["name"], column["name"], entry)
+        for model in read_yaml(path)["models"]
+        for column in model.get("columns", ())
+        for entry in column.get("tests", ())
+    ]
+
+
 def run_data_tests(
     tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS
 ) -> DataFrame:

@@ -93,13 +93,18 @@ _YAML_OPTIONS = (
 )
 
 
-def specs_from_yaml(path: str | Path) -> dict[str, DatasetSpec]:
-    """Read the sources under the ``datasets`` key of a YAML file. Needs PyYAML."""
+def read_yaml(path: str | Path) -> dict:
+    """The content of a settings file. Needs PyYAML."""
     try:
         import yaml
     except ImportError as error:
-        raise ImportError("Reading dataset settings from YAML needs PyYAML.") from error
-    datasets = yaml.safe_load(Path(path).read_text(encoding="utf-8"))["datasets"]
+        raise ImportError("Reading settings from a file needs PyYAML.") from error
+    return yaml.safe_load(Path(path).read_text(encoding="utf-8"))
+
+
+def specs_from_yaml(path: str | Path) -> dict[str, DatasetSpec]:
+    """The sources under the ``datasets`` key of a YAML file."""
+    datasets = read_yaml(path)["datasets"]
     return {name: _spec_from_mapping(name, entry) for name, entry in datasets.items()}
 
 

@@ -9,7 +9,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._system.makeQualified(location)

@@ -191,11 +191,8 @@ class Warehouse:
     def register(self, *layers: str) -> None:
         """Expose the current tables to SQL as views ``<layer>.<name>`` in the session's catalog."""
         for layer in layers:
-            folder = Folder(self.spark, f"{self.root}/{layer}")
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION {{path}}", path=folder.path
-            )
-            for name in folder.names():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+            for name in Folder(self.spark, f"{self.root}/{layer}").names():
                 version = self.table(layer, name).version()
                 if version.schema is not None:
                     view = f"`{layer}`.`{name}`"

@@ -30,6 +30,8 @@ def test_ingest_build_test_query_and_publish(spark, command, tmp_path, capsys, m
     assert command(*ingest, "--file", "short.csv") == 1
     assert (command("build"), command("test")) == (0, 0)
     assert [command("freshness", "--time", day) for day in ("2026-01-17", "2026-01-18")] == [0, 1]
+    assert command("freshness", "--time", "2026-01-17", "--error-hours", "30") == 1
+    assert command("test", "--tests", CONFIG.with_name("strict_tests.yml")) == 1
 
     capsys.readouterr()
     command("sql", "SELECT state FROM gold.gold_state_summary WHERE national_rent_rank = 1")

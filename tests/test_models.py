@@ -77,10 +77,14 @@ def test_property_types_beat_the_commonest_type(spark, medium_dir, warehouse):
     assert_stored(warehouse, "property_type")
 
 
-LEARNERS = [rent_estimate_model, tier_from_description, property_type_imputation]
-
-
-@pytest.mark.parametrize(("job", "only_answer"), zip(LEARNERS, [500.0, "Mid-Range", "house"]))
+@pytest.mark.parametrize(
+    ("job", "only_answer"),
+    [
+        (rent_estimate_model, 500.0),
+        (tier_from_description, "Mid-Range"),
+        (property_type_imputation, "house"),
+    ],
+)
 def test_one_listing_is_enough_and_later_ones_teach_nothing(spark, tmp_path, job, only_answer):
     unseen = {"state": None, "bedrooms_raw": "99999", "property_type": "castle"}
     later = [
