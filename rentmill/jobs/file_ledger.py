@@ -11,7 +11,7 @@ from rentmill.plans.layout import bronze_table
 from rentmill.settings import DatasetSpec, Run
 from rentmill.sources.deliveries import open_deliveries
 from rentmill.sources.warehouse import Batch, Warehouse
-from rentmill.workspace import snapshot
+from rentmill.workspace import measured_snapshot, snapshot
 
 FILE_IDENTITY = ("file_id", "dataset", "digest", "received_at")
 
@@ -38,14 +38,12 @@ class IncrementalLoader:
     def write_rows(self, files: DataFrame, run: Run) -> None:
         """Decide about the unfinished files and append the rows of those that load."""
         self.record_written()
-        unfinished = files
-        if self.ledger.exists():
-            unfinished = files.join(self.ledger.read(), "file_id", "left_anti")
-            if unfinished.isEmpty():
-                return
+        unfinished = self._unfinished(files) if self.ledger.exists() else files
+        if unfinished is None:
+            return
         self.decisions.replace(self._decide(unfinished))
         wanted = self.decisions.read().where(F.col("outcome") == "loaded")
-        opened = open_deliveries(files.join(wanted, "file_id", "left_semi"), self.specs)
+        opened = open_deliveries(unfinished.join(wanted, "file_id", "left_semi"), self.specs)
         self.bronze.append(deliveries_to_bronze(opened, self.specs, run), self._next_entry())
 
     def record_written(self) -> None:
@@ -66,6 +64,21 @@ class IncrementalLoader:
     def _next_entry(self) -> Batch:
         return Batch("finished_files", self.ledger.version().number + 1)
 
+    def _unfinished(self, files: DataFrame) -> DataFrame | None:
+        """The files that the ledger lacks, or None if there are none.
+
+        They are found by id alone, and their earliest arrival then lets the scan skip the bytes of
+        older files.
+        """
+        unknown, found = measured_snapshot(
+            files.select("file_id", "received_at").join(self.ledger.read(), "file_id", "left_anti"),
+            since=F.min(F.unix_micros("received_at")),
+        )
+        if found["since"] is None:
+            return None
+        recent = files.where(F.col("received_at") >= F.timestamp_micros(F.lit(found["since"])))
+        return recent.join(unknown, "file_id", "left_semi")
+
     def _decide(self, files: DataFrame) -> DataFrame:
         """The ``outcome`` of each file: ``duplicate``, ``loaded`` or ``rejected``.
 

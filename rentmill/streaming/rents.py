@@ -9,6 +9,8 @@ from rentmill.functions.labels import MODERATE_DEMAND_LISTINGS
 from rentmill.listing import SUBURB
 from rentmill.operators.columns import decimals_to_doubles
 from rentmill.operators.filters import filter_filled, filter_not_null
+from rentmill.operators.grouping import latest_rows
+from rentmill.operators.joins import attach
 from rentmill.operators.sequences import with_previous
 from rentmill.plans.gold import signal_of_group, supply_and_rent
 from rentmill.plans.layout import SUBURB_MODEL
@@ -74,8 +76,7 @@ def track_rents(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def write(rows: DataFrame, batch: Batch) -> None:
         seen = rows.withColumn("is_new", F.lit(True))
         if observations.table.exists():
-            addresses = rows.select("source_url").distinct()
-            known = observations.table.read().join(addresses, "source_url", "left_semi")
+            known = _neighbouring_history(observations.table.read(), rows)
             seen = seen.union(known.select(*OBSERVATION, F.lit(False)))
         records = seen.groupBy(*OBSERVATION).agg(F.bool_and("is_new").alias("is_new"))
         affected = with_previous(
@@ -87,6 +88,18 @@ def track_rents(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return write_batches(arrivals, observations.table, write)
 
 
+def _neighbouring_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored records that can lie next to one of the batch.
+
+    Of those before an address's earliest new record only the last matters, so the long history of
+    a hot address is reduced where it is read and never shuffled.
+    """
+    earliest = batch.groupBy("source_url").agg(F.min("scraped_at").alias("since"))
+    recent_id = F.when(F.col("scraped_at") >= F.col("since"), F.col("record_id")).alias("recent_id")
+    related = attach(history, earliest, ["source_url"]).select(*OBSERVATION, recent_id)
+    return latest_rows(related, ["source_url", "recent_id"], ["scraped_at", "record_id"])
+
+
 def price_changes(observations: DataFrame) -> DataFrame:
     """The observations that are a ``rise`` or a ``cut``."""
     old, new = F.col("old_rent"), F.col("new_rent")
