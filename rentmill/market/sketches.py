@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmill.functions.calendar import utc_month
-from rentmill.operators.columns import decimals_to_doubles
 from rentmill.operators.filters import filter_filled
 from rentmill.operators.grouping import group_count
 from rentmill.plans.silver import read_priced, read_silver
@@ -40,8 +39,7 @@ def sketched_quantiles(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give approximate rent quantiles per state and property type from a single aggregation."""
-    quantiles = sketched_quantiles(read_priced(spark, data_dir), ["state", "property_type"])
-    return decimals_to_doubles(quantiles)
+    return sketched_quantiles(read_priced(spark, data_dir), ["state", "property_type"])
 
 
 def listing_sketches(silver: DataFrame) -> DataFrame:

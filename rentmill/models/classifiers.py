@@ -58,7 +58,8 @@ class Classifier:
         others = examples.where(~F.col("teaches"))
         if learned["rows"]:
             model = self._fit(examples.where("teaches"), learned["rows"])
-            scored = training.store_model(model, warehouse, self.name).transform(others)
+            training.store_model(model, warehouse, self.name)
+            scored = training.load_model(warehouse, self.name).transform(others)
         else:
             scored = others.withColumn("predicted", F.lit(None).cast("string"))
         predictions = warehouse.materialize(

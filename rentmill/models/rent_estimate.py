@@ -51,9 +51,9 @@ def estimate_rents(listings: DataFrame, cutoff: datetime, warehouse: Warehouse)
     later = examples.where(F.isnull("label"))
     if learned["rows"]:
         model, offsets = _fit(examples.where(F.isnotnull("label")), **learned)
-        stored_model = training.store_model(model, warehouse, "rent_estimate")
-        stored_offsets = warehouse.materialize(offsets, "models", "rent_estimate_localities")
-        scored = score_rents(later, stored_model, stored_offsets)
+        warehouse.table("models", "rent_estimate_localities").replace(offsets)
+        training.store_model(model, warehouse, "rent_estimate")
+        scored = score_rents(later, warehouse)
     else:
         scored = later.withColumn("estimated_rent", F.lit(None).cast("double"))
 
@@ -64,8 +64,10 @@ def estimate_rents(listings: DataFrame, cutoff: datetime, warehouse: Warehouse)
     return estimates
 
 
-def score_rents(examples: DataFrame, model: PipelineModel, offsets: DataFrame) -> DataFrame:
-    """Add ``estimated_rent`` to rows with ``tokens`` and a ``locality``, which may be unseen."""
+def score_rents(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the stored model's ``estimated_rent`` to rows with ``tokens`` and a ``locality``."""
+    model = training.load_model(warehouse, "rent_estimate")
+    offsets = warehouse.scan("models", "rent_estimate_localities")
     log_rent = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
     scored = model.transform(examples).drop("tokens", "features").join(offsets, "locality", "left")
     return scored.withColumn("estimated_rent", F.exp(log_rent))

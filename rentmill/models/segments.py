@@ -2,12 +2,13 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.functions.labels import LOW_DEMAND_LISTINGS
 from rentmill.listing import SUBURB
-from rentmill.operators.bounded import small_table
+from rentmill.operators.bounded import collect_bounded, small_table
 from rentmill.operators.columns import decimals_to_doubles
 from rentmill.plans.gold import suburb_measures
 from rentmill.plans.silver import read_silver
@@ -52,11 +53,8 @@ def segment_suburbs(
         return (F.col(name) - found[f"{name}_mean"]) / spread if spread > 1e-12 else F.lit(0.0)
 
     points = points.withColumn("features", array_to_vector(F.array(*map(standardised, measures))))
-    model = _cluster(points, segments)
-
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
-    by_price = sorted(used, key=lambda cluster: centres[cluster])
+    model, centres = _cluster(points, segments)
+    by_price = sorted(centres, key=centres.get)
     stored = small_table(
         suburbs.sparkSession,
         ((number, *centres[cluster]) for number, cluster in enumerate(by_price, 1)),
@@ -75,11 +73,15 @@ def suburb_segments(
     return segment_suburbs(suburbs, Warehouse(spark, warehouse_dir))
 
 
-def _cluster(points: DataFrame, segments: int) -> KMeansModel:
-    """Run k-means, from further starting points if one leaves a segment empty without need."""
+def _cluster(points: DataFrame, segments: int) -> tuple[KMeansModel, dict[int, list[float]]]:
+    """The k-means model and the mean of each cluster's points.
+
+    A start that leaves a segment empty without need is replaced by another.
+    """
     for seed in SEEDS:
         model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=300, tol=1e-3).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == segments or used == points.select("features").distinct().count():
+        means = model.transform(points).groupBy("prediction").agg(Summarizer.mean(points.features))
+        centres = collect_bounded(means, segments, "centres")
+        if len(centres) == segments or len(centres) == points.select("features").distinct().count():
             break
-    return model
+    return model, {cluster: mean.toArray().tolist() for cluster, mean in centres}

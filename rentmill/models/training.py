@@ -1,10 +1,9 @@
 """What the learned models share: features as tokens, a split by time, and a place to be stored."""
 
 import logging
-import uuid
 from datetime import UTC, datetime
 
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from rentmill.functions.text import prose, words
 from rentmill.operators.grouping import group_count
 from rentmill.operators.ranking import sort_rows
 from rentmill.repair.amenities import amenity_list
+from rentmill.sources.filesystem import Folder
 from rentmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,13 +57,22 @@ def token_counter(
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
-def store_model[M: Model](model: M, warehouse: Warehouse, name: str) -> M:
-    """Save a model under ``models/<name>``, beside its predecessors, and load it from there."""
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{warehouse.root}/models/{name}/{version}"
-    model.save(path)
-    log.info("Stored model %s at %s.", name, path)
-    return type(model).load(path)
+def store_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
+    """Save a model under ``models/<name>``, beside its predecessors, and then mark it as whole."""
+    folder = Folder(warehouse.spark, f"{warehouse.root}/models/{name}")
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    model.save(f"{folder.path}/{version}")
+    folder.create_text(f"{version}.complete", "")
+    log.info("Stored version %s of model %s.", version, name)
+
+
+def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+    """The newest whole model stored under ``name``."""
+    folder = Folder(warehouse.spark, f"{warehouse.root}/models/{name}")
+    marker = folder.last_name("*.complete")
+    if marker is None:
+        raise FileNotFoundError(f"There is no model at {folder.path}.")
+    return PipelineModel.load(f"{folder.path}/{marker.removesuffix('.complete')}")
 
 
 def report_quality(measures: DataFrame, warehouse: Warehouse, name: str) -> None:

@@ -8,9 +8,11 @@ a time.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +45,11 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
+        """Whether this version or an earlier one was made by ``batch``."""
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
     def successor(self, schema: StructType, folders: list[str], batch: Batch | None) -> "Version":
+        """The version after a write."""
         batches = self.batches | ({batch.writer: batch.number} if batch else {})
         return Version(self.number + 1, schema.toNullable().jsonValue(), folders, batches)
 
@@ -201,4 +205,6 @@ class Warehouse:
 
 def _select(version: Version) -> str:
     columns = ", ".join(f"`{name}`" for name in StructType.fromJson(version.schema).names)
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{f}`" for f in version.folders)
+    siblings = groupby(version.folders, key=posixpath.dirname)
+    globs = [f"{parent}/{{{','.join(map(posixpath.basename, own))}}}" for parent, own in siblings]
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{glob}`" for glob in globs)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rentmill.sources.filesystem import Folder
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk."""
@@ -58,9 +60,9 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def measured_snapshot(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measured_snapshot(rows: DataFrame, /, **measures: Column) -> Measured:
     """A snapshot, and the values of the aggregates ``measures`` over its rows."""
-    return LoopState().advance(rows, **measures)
+    return _store(rows, new_folder(rows.sparkSession, "snapshot"), measures)
 
 
 class LoopState:
@@ -69,12 +71,16 @@ class LoopState:
     def __init__(self) -> None:
         self._folder: Folder | None = None
 
-    def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, rows: DataFrame, /, **measures: Column) -> Measured:
         """Store the next state, return it with its ``measures`` and discard the state before."""
-        spark = rows.sparkSession
-        path = new_folder(spark, "loop")
-        measured = write_measured(rows, path, **measures)
+        folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "loop"))
+        stored = _store(rows, folder.path, measures)
         if self._folder is not None:
             self._folder.remove()
-        self._folder = Folder(spark, path)
-        return spark.read.schema(rows.schema).parquet(path), measured
+        self._folder = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Measured:
+    measured = write_measured(rows, folder, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured

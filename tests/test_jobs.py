@@ -19,6 +19,7 @@ from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL, SUBURB_MODEL, bronz
 from rentmill.plans.silver import read_silver, silver_rows
 from rentmill.quality.checks import QualityError
 from rentmill.settings import DEFAULT_RUN, FEED_SPEC, Run
+from rentmill.sources import database as jdbc
 from rentmill.sources.database import Database, jdbc_export, jdbc_scan
 from rentmill.sources.warehouse import Table
 from tests.support.compare import assert_same_rows
@@ -176,6 +177,22 @@ def test_database_loads_create_append_and_replace_without_dropping(spark):
         jdbc_export(wide, database, "numbers", "upsert")
 
 
+@pytest.mark.parametrize("strategy", ["truncate_and_insert", "append"])
+def test_a_task_repeated_after_its_commit_doubles_no_row(spark, monkeypatch, strategy):
+    write, repeats = jdbc._write, [spark.range(1)]
+
+    def write_one_task_twice(rows, database, table, mode):
+        write(rows, database, table, mode)
+        if mode == "overwrite" and repeats:
+            write(repeats.pop(), database, table, "append")
+
+    monkeypatch.setattr(jdbc, "_write", write_one_task_twice)
+    database = replace(Database.in_process(spark), properties={"user": "analyst"})
+    assert jdbc_export(spark.range(3), database, "numbers", strategy) == 3
+    assert not repeats
+    assert_same_rows(jdbc_scan(spark, database, "numbers"), [(0,), (1,), (2,)])
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     # The address and password are made up for the test.
     monkeypatch.setenv("RENTMILL_JDBC_URL", "jdbc:postgresql://db.example/rents?token=made-up")
