@@ -1,10 +1,12 @@
 """Loading CSV files into Bronze: one source's files on disk, or the deliveries of all sources."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.jobs.loading import load_batch, load_full_refresh
 from rentmill.plans.bronze import bronze_rows, deliveries_to_bronze
 from rentmill.plans.layout import bronze_table
@@ -35,9 +37,10 @@ def ingest_deliveries(
     """Replace Bronze by the records of all loadable files; list the rest in ``rejected_files``."""
     opened = open_deliveries(files, specs)
     rejected = opened.select(*GATE_COLUMNS).where(~F.col("loadable"))
-    warehouse.table("quality", "rejected_files").replace(rejected, batch)
     table = bronze_table(warehouse)
-    load_full_refresh(deliveries_to_bronze(opened, specs, run), table, batch)
+    report = partial(warehouse.table("quality", "rejected_files").replace, rejected, batch)
+    load = partial(load_full_refresh, deliveries_to_bronze(opened, specs, run), table, batch)
+    side_by_side(warehouse.spark, [report, load])
     return table
 
 

@@ -1,8 +1,11 @@
 """Bringing Silver and the suburb table up to date after a batch, without rebuilding them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.jobs.build import present
 from rentmill.listing import SUBURB
 from rentmill.operators.joins import join_on
@@ -25,8 +28,8 @@ def absorb_batch(bronze_batch: DataFrame, warehouse: Warehouse, run_id: str) ->
     batch = Batch(f"increment/{run_id}")
     silver, suburbs = SILVER_MODEL.table(warehouse), SUBURB_MODEL.table(warehouse)
     new_rows = silver_of_batch(bronze_batch)
-    silver.append(new_rows, batch)
-    touched = snapshot(priced(new_rows).select(*SUBURB).distinct())
+    find_touched = partial(snapshot, priced(new_rows).select(*SUBURB).distinct())
+    touched, _ = side_by_side(silver.spark, [find_touched, partial(silver.append, new_rows, batch)])
     if not suburbs.holds(batch):
         renewed = suburb_measures(join_on(silver.read(), touched, SUBURB, "left_semi"))
         untouched = join_on(suburbs.read(), touched, SUBURB, "left_anti").select(*renewed.columns)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.functions.text import is_filled
 from rentmill.listing import AUDIT_COLUMNS
 from rentmill.operators.columns import computed_once
@@ -65,11 +66,11 @@ def load_upsert(
     """
     rows = rows.withColumn(MERGE_KEY, computed_once(F.col(MERGE_KEY)))
     has_key = is_filled(F.col(MERGE_KEY))
-    set_aside = Table(table.spark, f"{table.path}_without_key")
-    set_aside.append(rows.where(~has_key).drop(*transient), batch)
-    keyed = rows.where(has_key)
+    keyed, keyless = rows.where(has_key), rows.where(~has_key).drop(*transient)
     newest = latest_rows(keyed, [MERGE_KEY], newest_by or rows.columns).drop(*transient)
-    return table.replace_keys(snapshot(keyed.select(MERGE_KEY).distinct()), newest, batch)
+    set_aside = partial(Table(table.spark, f"{table.path}_without_key").append, keyless, batch)
+    winners, _ = side_by_side(table.spark, [partial(snapshot, newest), set_aside])
+    return table.replace_keys(winners.select(MERGE_KEY), winners, batch)
 
 
 def load_batch(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmill.functions.text import strip_ends
+from rentmill.functions.text import WHITE_SPACE
 from rentmill.operators.columns import named
 from rentmill.settings import QualityRule
 
@@ -24,8 +24,8 @@ def flag_null(rule_name: str, column: str) -> Column:
 
 def flag_blank(rule_name: str, column: str) -> Column:
     """A warning where the column is null, empty or only white space, else null."""
-    value = named(column)
-    return F.when(value.isNull() | (strip_ends(value) == ""), f"WARN:{rule_name}:empty_{column}")
+    visible = F.ltrim(named(column), F.lit(WHITE_SPACE))
+    return F.when(F.ifnull(visible, F.lit("")) == "", f"WARN:{rule_name}:empty_{column}")
 
 
 ROW_CHECKS = {"not_null": flag_null, "not_empty_string": flag_blank}
