@@ -10,7 +10,7 @@ from rentmill.listing import SUBURB
 from rentmill.operators.columns import decimals_to_doubles
 from rentmill.operators.filters import filter_filled, filter_not_null
 from rentmill.operators.grouping import latest_rows
-from rentmill.operators.joins import attach
+from rentmill.operators.joins import join_on
 from rentmill.operators.sequences import with_previous
 from rentmill.plans.gold import signal_of_group, supply_and_rent
 from rentmill.plans.layout import SUBURB_MODEL
@@ -92,11 +92,11 @@ def _neighbouring_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored records that can lie next to one of the batch.
 
     Of those before an address's earliest new record only the last matters, so the long history of
-    a hot address is reduced where it is read and never shuffled.
+    a hot address is reduced to one row per task instead of being ordered again.
     """
     earliest = batch.groupBy("source_url").agg(F.min("scraped_at").alias("since"))
     recent_id = F.when(F.col("scraped_at") >= F.col("since"), F.col("record_id")).alias("recent_id")
-    related = attach(history, earliest, ["source_url"]).select(*OBSERVATION, recent_id)
+    related = join_on(history, earliest, ["source_url"]).select(*OBSERVATION, recent_id)
     return latest_rows(related, ["source_url", "recent_id"], ["scraped_at", "record_id"])
 
 

@@ -11,9 +11,9 @@ from rentmill.operators.bounded import small_table
 from rentmill.plans.layout import SILVER_MODEL, SUBURB_MODEL, bronze_table
 from rentmill.sources.warehouse import Table
 from rentmill.streaming import ingest, monitors, rents
-from rentmill.streaming.feed import read_feed_stream
+from rentmill.streaming.feed import REPLAY_DELIVERIES, read_feed_stream
 from tests.support.compare import assert_same_rows
-from tests.support.inputs import arrow_table, at, feed_record
+from tests.support.inputs import arrow_table, at, feed_record, write_inputs
 
 URL = "https://test.example/one"
 
@@ -130,3 +130,11 @@ def test_an_alert_is_raised_once_and_only_beyond_the_limits(spark, deliver, ware
         deliver(rents.raise_rent_alerts, *records)
     alerts = rents.alert_table(warehouse).read()
     assert_same_rows(alerts.select("record_id", "direction"), [(0, "low"), (3, "high")])
+
+
+def test_a_replay_has_several_batches_and_can_be_repeated(spark, warehouse, tmp_path):
+    records = [feed_record(day, received_at=at(day)) for day in range(1, 10)]
+    data_dir = write_inputs(tmp_path / "tables", listing_feed=records)
+    for _ in range(2):
+        assert ingest.stream_bronze_silver(spark, data_dir, warehouse.root).count() == 9
+    assert bronze_table(warehouse).version().number == REPLAY_DELIVERIES
