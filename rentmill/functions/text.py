@@ -62,7 +62,8 @@ def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 def delete_tags(text: Column, only_if: Column | None = None) -> Column:
     """Delete markup tags, inserting nothing and decoding no entity."""
     has_tag = text.contains("<") if only_if is None else only_if & text.contains("<")
-    return _rarely(has_tag, lambda tagged: F.regexp_replace(tagged, TAG, ""), text)
+    # An unclosed rest is matched and put back, or each "<" in it would search to the end again.
+    return _rarely(has_tag, lambda tagged: F.regexp_replace(tagged, f"{TAG}|(<[^>]*)", "$1"), text)
 
 
 def strip_ends(text: Column) -> Column:

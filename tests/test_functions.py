@@ -23,6 +23,7 @@ CASES = {
         "a < b &amp; c": "a < b &amp; c",
         "<a\nhref>x": "x",
         "<<b>>": ">",
+        "<b>$1" + "<" * 300_000: "$1" + "<" * 300_000,
         None: None,
     },
     text.strip_ends: {
