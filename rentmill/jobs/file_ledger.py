@@ -11,7 +11,7 @@ from rentmill.plans.layout import bronze_table
 from rentmill.settings import DatasetSpec, Run
 from rentmill.sources.deliveries import open_deliveries
 from rentmill.sources.warehouse import Batch, Warehouse
-from rentmill.workspace import measured_snapshot, snapshot
+from rentmill.workspace import measured_snapshot
 
 FILE_IDENTITY = ("file_id", "dataset", "digest", "received_at")
 
@@ -41,10 +41,16 @@ class IncrementalLoader:
         unfinished = self._unfinished(files) if self.ledger.exists() else files
         if unfinished is None:
             return
-        self.decisions.replace(self._decide(unfinished))
+        digested = unfinished.withColumn("digest", F.sha2("file_bytes", 256))
+        pending, sizes = measured_snapshot(
+            open_deliveries(digested, self.specs).select(*FILE_IDENTITY, "loadable", "file_size"),
+            largest_file=F.max("file_size"),
+        )
+        self.decisions.replace(self._decide(pending))
         wanted = self.decisions.read().where(F.col("outcome") == "loaded")
         opened = open_deliveries(unfinished.join(wanted, "file_id", "left_semi"), self.specs)
-        self.bronze.append(deliveries_to_bronze(opened, self.specs, run), self._next_entry())
+        rows = deliveries_to_bronze(opened, self.specs, run, sizes["largest_file"])
+        self.bronze.append(rows, self._next_entry())
 
     def record_written(self) -> None:
         """Enter in the ledger the files whose rows are in Bronze but not yet recorded."""
@@ -79,14 +85,12 @@ class IncrementalLoader:
         recent = files.where(F.col("received_at") >= F.timestamp_micros(F.lit(found["since"])))
         return recent.join(unknown, "file_id", "left_semi")
 
-    def _decide(self, files: DataFrame) -> DataFrame:
+    def _decide(self, pending: DataFrame) -> DataFrame:
         """The ``outcome`` of each file: ``duplicate``, ``loaded`` or ``rejected``.
 
         Of files with the same dataset and bytes, a finished one, or else the first to arrive, is
         the original. Only digests are shuffled, and copies meet as one minimum per digest.
         """
-        opened = open_deliveries(files.withColumn("digest", F.sha2("file_bytes", 256)), self.specs)
-        pending = snapshot(opened.select(*FILE_IDENTITY, "loadable"))
         rivals = pending.select(*FILE_IDENTITY, F.lit(True).alias("is_pending"))
         if self.ledger.exists():
             rivals = rivals.union(self.ledger.read().select(*FILE_IDENTITY, F.lit(False)))

@@ -15,6 +15,7 @@ from rentmill.sources.csv_files import csv_scan, scanned_file_name
 from rentmill.sources.deliveries import GATE_COLUMNS, open_deliveries
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Batch, Table, Warehouse
+from rentmill.workspace import measured_snapshot
 
 
 def bronze_ingest(warehouse: Warehouse, spec: DatasetSpec, path: str, run: Run) -> Table:
@@ -35,11 +36,16 @@ def ingest_deliveries(
     batch: Batch | None = None,
 ) -> Table:
     """Replace Bronze by the records of all loadable files; list the rest in ``rejected_files``."""
+    table, rejections = bronze_table(warehouse), warehouse.table("quality", "rejected_files")
+    if table.holds(batch) and rejections.holds(batch):
+        return table
     opened = open_deliveries(files, specs)
-    rejected = opened.select(*GATE_COLUMNS).where(~F.col("loadable"))
-    table = bronze_table(warehouse)
-    report = partial(warehouse.table("quality", "rejected_files").replace, rejected, batch)
-    load = partial(load_full_refresh, deliveries_to_bronze(opened, specs, run), table, batch)
+    gate, sizes = measured_snapshot(
+        opened.select(*GATE_COLUMNS, "file_size"), largest_file=F.max("file_size")
+    )
+    rows = deliveries_to_bronze(opened, specs, run, sizes["largest_file"])
+    report = partial(rejections.replace, gate.where(~F.col("loadable")), batch)
+    load = partial(load_full_refresh, rows, table, batch)
     side_by_side(warehouse.spark, [report, load])
     return table
 

@@ -1,6 +1,6 @@
 """Bronze: every source record as text, under standard names, with lineage and quality flags.
 
-Bronze never drops a row and never shuffles.
+Bronze never drops a row, and no row depends on another.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -68,10 +68,12 @@ def feed_to_bronze(
     return bronze_rows(feed, spec, spec.source_file, run.run_id, run.ingested_at, carried)
 
 
-def deliveries_to_bronze(opened: DataFrame, specs: Sequence[DatasetSpec], run: Run) -> DataFrame:
+def deliveries_to_bronze(
+    opened: DataFrame, specs: Sequence[DatasetSpec], run: Run, largest_file: int | None = None
+) -> DataFrame:
     """The Bronze rows of all loadable files, each treated by the settings of its own source."""
     return (
-        mapped_records(opened.where("loadable"), LISTING_COLUMNS)
+        mapped_records(opened.where("loadable"), LISTING_COLUMNS, largest_file)
         .transform(null_tokens, columns=LISTING_COLUMNS)
         .transform(strip_html, LISTING_COLUMNS, only_if="strip_markup")
         .transform(add_audit_columns, F.col("file_name"), run.run_id, run.ingested_at)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.jobs.file_loads import ingest_deliveries
 from rentmill.market.rankings import state_leaderboard
 from rentmill.operators.distribution import histogram, running_counts
 from rentmill.operators.grouping import group_count
@@ -15,9 +16,10 @@ from rentmill.operators.sequences import constant_periods, with_previous
 from rentmill.plans.bronze import deliveries_to_bronze, feed_to_bronze
 from rentmill.plans.gold import suburb_summary
 from rentmill.plans.silver import read_silver, silver_rows
-from rentmill.settings import DEFAULT_RUN, specs_from_tables
+from rentmill.settings import DEFAULT_RUN, DatasetSpec, specs_from_tables
 from rentmill.sources.deliveries import open_deliveries
 from rentmill.sources.inputs import read_input
+from tests.support.inputs import delivery, frame
 
 ROWS = 60_000
 
@@ -96,6 +98,17 @@ def test_delivered_files_are_scanned_once_and_never_joined(spark, small_dir):
     assert plan.count("FileScan") == 1 and "Join" not in plan and "Python" not in plan
 
 
+def test_a_huge_delivery_is_parsed_and_written_by_many_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    huge = b"town,text\n" + b"".join(b"%d,%s\n" % (n, b"x" * 300) for n in range(ROWS))
+    files = frame(spark, "listing_files", [delivery(1, huge), delivery(2, b"town\nRyde")])
+    specs = [DatasetSpec("agency_direct", {"locality": "town"})]
+    stored = ingest_deliveries(files, specs, warehouse, DEFAULT_RUN).read()
+    rows_per_task = [row["count"] for row in stored.groupBy("_metadata").count().collect()]
+    assert stored.select("locality").distinct().count() == sum(rows_per_task) == ROWS + 1
+    assert max(rows_per_task) < ROWS / 4
+
+
 def test_a_narrow_question_reads_only_its_columns(spark, small_dir):
     plan = plan_of(state_leaderboard(spark, small_dir))
     (columns,) = re.findall(r"ReadSchema: struct<(.*?)>", plan)
