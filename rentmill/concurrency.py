@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """The results of ``actions``. All run to their end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group and scheduler pool.
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread gets its own copy of the caller's job group, scheduler pool and context.
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in started]

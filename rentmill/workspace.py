@@ -8,6 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from rentmill.sources.filesystem import Folder
 
 Measured = tuple[DataFrame, dict[str, Any]]
 
+_TO_RELEASE: ContextVar[list[str] | None] = ContextVar("snapshots_to_release", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk."""
@@ -55,14 +60,36 @@ def write_measured(rows: DataFrame, folder: str, /, **measures: Column) -> dict[
 
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result."""
-    folder = new_folder(rows.sparkSession, "snapshot")
+    folder = _snapshot_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measured_snapshot(rows: DataFrame, /, **measures: Column) -> Measured:
     """A snapshot, and the values of the aggregates ``measures`` over its rows."""
-    return _store(rows, new_folder(rows.sparkSession, "snapshot"), measures)
+    return _store(rows, _snapshot_folder(rows.sparkSession), measures)
+
+
+@contextmanager
+def releasing_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Delete the snapshots taken inside the block when it ends, for a job that stores its result."""
+    folders: list[str] = []
+    token = _TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in folders:
+            Folder(spark, folder).remove()
+
+
+def result_snapshot(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A snapshot of what ``compute`` returns. Those that it takes on its way are deleted."""
+    folder = _snapshot_folder(spark)
+    with releasing_snapshots(spark):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 class LoopState:
@@ -73,7 +100,7 @@ class LoopState:
 
     def advance(self, rows: DataFrame, /, **measures: Column) -> Measured:
         """Store the next state, return it with its ``measures`` and discard the state before."""
-        folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "loop"))
+        folder = Folder(rows.sparkSession, _snapshot_folder(rows.sparkSession))
         stored = _store(rows, folder.path, measures)
         if self._folder is not None:
             self._folder.remove()
@@ -81,6 +108,13 @@ class LoopState:
         return stored
 
 
+def _snapshot_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "snapshot")
+    if (folders := _TO_RELEASE.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
 def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Measured:
     measured = write_measured(rows, folder, **measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
