@@ -24,6 +24,7 @@ from rentmill.llm.archives.files import (
 )
 from rentmill.llm.archives.warc import compressed_record, labelled_digest, split_http
 from rentmill.llm.cluster import ship_library
+from rentmill.operators.joins import join_on
 from rentmill.sources.filesystem import Folder
 from rentmill.workspace import result_snapshot, snapshot
 
@@ -116,7 +117,7 @@ def _revisits(captures: DataFrame, priority: Column) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        ranked.join(originals, "digest")
+        join_on(ranked, originals, ["digest"])
         .where(F.col("capture") != F.col("original"))
         .groupBy("capture.name")
         .agg(F.collect_list(F.struct("capture.number", "original")).alias("revisits"))
