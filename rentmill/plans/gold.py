@@ -1,8 +1,8 @@
 """Gold: the analysts' summaries of Silver by suburb, by property type and by state.
 
-Each table joins, at one row per group, its sums and counts, its exact median and its value mix.
-All three are combined before their shuffles, so a suburb or state with a third of all listings
-costs no task more than any other. Ranks and shares come last, over the summary rows.
+Each table comes from one scan of the listings, which are combined into counts before any shuffle.
+So a suburb or state with a third of all listings costs no task more than any other. Ranks and
+shares come last, over the summary rows.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,9 @@ from rentmill.functions import aggregates
 from rentmill.functions.labels import AFFORDABLE_BELOW, LUXURY_ABOVE, market_signal
 from rentmill.functions.rounding import round_half_up
 from rentmill.listing import SUBURB
-from rentmill.operators.distribution import exact_median
 from rentmill.operators.filters import filter_non_blank, filter_not_null, filter_valid
-from rentmill.operators.grouping import value_mix
-from rentmill.operators.joins import join_all
 from rentmill.operators.ranking import rank_global, rank_within, share_global, share_within
+from rentmill.operators.summaries import summarise_groups
 
 # The Silver columns that the Gold tables read.
 GOLD_INPUTS = (
@@ -109,14 +107,18 @@ def signal_of_group() -> Column:
 def suburb_measures(silver: DataFrame) -> DataFrame:
     """The suburb table without its rank: every column that depends on the suburb's rows alone."""
     rows = filter_valid(silver, "has_valid_price", "has_valid_locality")
-    totals = rows.groupBy(*SUBURB).agg(
-        *_common_measures(),
+    measures = [
         aggregates.sample_stddev(F.col("weekly_rent")).alias("stddev_weekly_rent"),
         *aggregates.category_shares(F.col("price_tier"), TIER_SHARES),
         signal_of_group(),
-    )
-    parts = [totals, _median_rent(rows, SUBURB), _type_mix(rows, SUBURB, "property_type_count")]
-    return join_all(parts, SUBURB).withColumn("suburb", F.col("locality"))
+    ]
+    names = {
+        "suburb": F.col("locality"),
+        "property_type_count": F.col("property_type.distinct"),
+        "dominant_property_type": F.col("property_type.commonest"),
+    }
+    summary = _summarise(rows, SUBURB, measures, "property_type")
+    return summary.withColumns(names).drop("property_type")
 
 
 def rank_suburbs(measures: DataFrame) -> DataFrame:
@@ -135,13 +137,12 @@ def property_type_summary(silver: DataFrame) -> DataFrame:
     keys = ("property_type", "state")
     rows = filter_not_null(filter_valid(silver, "has_valid_price"), "property_type")
     per_bedroom = aggregates.mean_ratio(F.col("weekly_rent"), F.col("bedrooms"))
-    totals = rows.groupBy(*keys).agg(
-        *_common_measures(),
+    measures = [
         aggregates.rounded_mean(F.col("parking_spaces"), 1).alias("avg_parking"),
         per_bedroom.alias("avg_rent_per_bedroom"),
-    )
+    ]
     return (
-        join_all([totals, _median_rent(rows, keys)], keys)
+        _summarise(rows, keys, measures)
         .transform(share_within, ["state"], "total_listings", "pct_of_state_market")
         .transform(rank_within, ["state"], "avg_weekly_rent", "rent_rank_in_state")
         .select(*PROPERTY_TYPE_COLUMNS)
@@ -155,20 +156,20 @@ def rows_with_state(silver: DataFrame) -> DataFrame:
 
 def state_summary(silver: DataFrame) -> DataFrame:
     """Supply, rents, affordability, property mix, rank and market share of each state."""
-    keys = ("state",)
     rent = F.col("weekly_rent")
-    rows = rows_with_state(silver)
-    totals = rows.groupBy(*keys).agg(
-        *_common_measures(),
+    measures = [
         aggregates.threshold_share(rent < AFFORDABLE_BELOW).alias("pct_affordable_under_500"),
         aggregates.threshold_share(rent > LUXURY_ABOVE).alias("pct_luxury_over_1200"),
-    )
-    localities = value_mix(
-        rows, keys, "locality", aggregates.max_text(F.col("locality")).alias("sample_locality")
-    ).select(*keys, F.col("distinct_values").alias("unique_localities"), "sample_locality")
-    types = _type_mix(rows, keys, "property_types_available")
+    ]
+    names = {
+        "unique_localities": F.col("locality.distinct"),
+        "sample_locality": F.col("locality.last"),
+        "property_types_available": F.col("property_type.distinct"),
+        "dominant_property_type": F.col("property_type.commonest"),
+    }
     return (
-        join_all([totals, _median_rent(rows, keys), types, localities], keys)
+        _summarise(rows_with_state(silver), ["state"], measures, "property_type", "locality")
+        .withColumns(names)
         .transform(rank_global, "avg_weekly_rent", "national_rent_rank")
         .transform(share_global, "total_listings", "pct_of_national_market")
         .select(*STATE_COLUMNS)
@@ -194,15 +195,10 @@ def _common_measures() -> tuple[Column, ...]:
     )
 
 
-def _median_rent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return exact_median(rows, keys, "weekly_rent", "median").select(
-        *keys, round_half_up(F.col("median"), 2).alias("median_weekly_rent")
-    )
-
-
-def _type_mix(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
-    return value_mix(rows, keys, "property_type").select(
-        *keys,
-        F.col("distinct_values").alias(count_name),
-        F.col("top_value").alias("dominant_property_type"),
-    )
+def _summarise(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], *categories: str
+) -> DataFrame:
+    measures = [*_common_measures(), *measures]
+    summary = summarise_groups(rows.select(*GOLD_INPUTS), keys, "weekly_rent", measures, categories)
+    median = round_half_up(F.col("median"), 2)
+    return summary.withColumn("median_weekly_rent", median).drop("median")

@@ -36,8 +36,9 @@ outcomes AS (
     UNION ALL
     SELECT 'gold_suburb_summary', 'market_signal', 'accepted_values', count(DISTINCT found)
     FROM tested
-    WHERE column_name = 'market_signal' AND NOT regexp_full_match(
-        found, '(High|Moderate) Demand - (Premium|Affordable)|Low Demand|Sparse Market'
+    WHERE column_name = 'market_signal' AND found NOT IN (
+        'High Demand - Premium', 'High Demand - Affordable', 'Moderate Demand - Premium',
+        'Moderate Demand - Affordable', 'Low Demand', 'Sparse Market'
     )
     UNION ALL
     SELECT 'gold_state_summary', 'state', 'unique', count(*) FROM (

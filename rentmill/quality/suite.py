@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmill.concurrency import side_by_side
 from rentmill.functions.labels import MARKET_SIGNALS, PRICE_TIERS, UNKNOWN_TIER
 from rentmill.listing import STATES
 from rentmill.operators.bounded import small_table
@@ -17,7 +18,7 @@ from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL
 from rentmill.plans.silver import read_silver
 from rentmill.quality.checks import check_accepted_values, check_unique
 from rentmill.settings import read_yaml
-from rentmill.workspace import snapshot
+from rentmill.workspace import result_snapshot, snapshot
 
 
 @dataclass(frozen=True)
@@ -148,9 +149,14 @@ def _suspect_values(rows: DataFrame, table: str, tests: Sequence[DataTest]) -> D
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests on Silver and the three Gold tables and report each outcome."""
     needed = dict.fromkeys([*NOT_NULL_COLUMNS[SILVER_MODEL.name], *GOLD_INPUTS])
-    silver = snapshot(read_silver(spark, data_dir).select(*needed))
-    gold = {model.name: model.build(silver) for model in GOLD_MODELS}
-    return run_data_tests({SILVER_MODEL.name: silver, **gold})
+
+    def report() -> DataFrame:
+        silver = snapshot(read_silver(spark, data_dir).select(*needed))
+        built = side_by_side(spark, [partial(model.build, silver) for model in GOLD_MODELS])
+        gold = {model.name: rows for model, rows in zip(GOLD_MODELS, built, strict=True)}
+        return run_data_tests({SILVER_MODEL.name: silver, **gold})
+
+    return result_snapshot(spark, report)
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:

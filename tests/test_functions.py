@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from rentmill.functions import calendar, parsing, text
+from rentmill.functions import aggregates, calendar, parsing, text
 from rentmill.functions.labels import MARKET_SIGNALS, market_signal, price_tier
 from rentmill.functions.rounding import round_half_up, rounded_ratio
 from rentmill.operators.bounded import small_table
@@ -130,3 +130,19 @@ def test_the_calendar_is_that_of_utc(spark):
     *days, hour = spark.range(1).select(*(part(instant) for part in parts)).first()
     assert days == [date(2025, 12, 31), date(2025, 12, 1), date(2025, 10, 1)]
     assert hour.timestamp() == at(1, -1).timestamp()
+
+
+def test_the_standard_deviation_is_rounded_exactly(spark):
+    groups = {
+        ("10000000", "10000000.005", "10000000.01"): "0.01",
+        ("10000000", "10000000.005", "10000000.009999"): "0.00",
+        ("0", "400000000000.005", "800000000000.01"): "400000000000.01",
+        ("400", "700"): "212.13",
+        ("999999999999",) * 300: "0.00",
+        ("500",): None,
+    }
+    rows = [(number, Decimal(rent)) for number, rents in enumerate(groups) for rent in rents]
+    table = small_table(spark, rows, "number int, rent decimal(18,6)")
+    found = table.groupBy("number").agg(aggregates.sample_stddev(F.col("rent"))).orderBy("number")
+    expected = [deviation and Decimal(deviation) for deviation in groups.values()]
+    assert [row[1] for row in found.collect()] == expected
