@@ -1,8 +1,11 @@
-"""Exact means and medians over a trailing window of days, for groups of any size.
+"""Exact means and medians over a trailing window of days, for groups and histories of any size.
 
 Copying every row into all the windows that hold it would multiply the data by the window's length.
-Instead, only each day's counts per value band are copied, and the calendar bounds those. They tell
+Instead, each day's count per value band enters a running sum and later leaves it. Those sums tell
 in which band each window's median lies, and only the values of that band are then looked at.
+
+Time is cut into blocks as long as the window. A window lies in at most two, so blocks are worked on
+apart from each other, and the work grows in step with the length of the history.
 """
 
 from collections.abc import Sequence
@@ -22,24 +25,25 @@ def trailing_statistics(
     rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int
 ) -> DataFrame:
     """Per group and date with rows: ``count``, ``mean`` and ``median`` of the last ``days``."""
-    band = value_band(F.col(value), BAND_RESOLUTION)
-    cells = snapshot(histogram(rows, [*keys, day], value).withColumn("band", band))
+    place = {"band": value_band(F.col(value), BAND_RESOLUTION), "block": _block(F.col(day), days)}
+    cells = snapshot(histogram(rows, [*keys, day], value).withColumns(place))
     window = ("last_day", "count", "mean", "below")
     windows_of_band = (
         _middle_bands(cells, keys, day, value, days)
-        .groupBy(*keys, "band")
+        .withColumn("block", F.explode(F.array(F.col("block") - 1, "block")))
+        .groupBy(*keys, "block", "band")
         .agg(F.collect_list(F.struct(*window)).alias("windows"))
     )
 
+    holding = F.filter("windows", lambda w: F.datediff(w["last_day"], day).between(0, days - 1))
     so_far = Window.partitionBy("last_day", *keys).orderBy(value)
     through = F.min("below").over(so_far) + F.sum("occurrences").over(so_far)
     lower, upper = (
         F.min(F.when(F.col("through") > position, F.col(value))) for position in _middle_positions()
     )
     return (
-        attach(cells, windows_of_band, [*keys, "band"], "left")
-        .select(*keys, day, value, "occurrences", F.inline("windows"))
-        .where(F.datediff("last_day", day).between(0, days - 1))
+        attach(cells, windows_of_band, [*keys, "block", "band"], "left")
+        .select(*keys, value, "occurrences", F.inline(holding))
         .groupBy(*keys, *window, value)
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("through", through)
@@ -49,31 +53,20 @@ def trailing_statistics(
     )
 
 
+def _block(date: Column, days: int) -> Column:
+    return F.floor(F.unix_date(date) / days)
+
+
 def _middle_bands(
     cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int
 ) -> DataFrame:
     """For each window, the one or two bands around its middle and the rows ``below`` each."""
-    # A fixed number of partitions: the shuffle is small, but each of its rows joins many windows.
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ahead = Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(0, days - 1)
-    upwards = Window.partitionBy("last_day", *keys).orderBy("band")
+    upwards = Window.partitionBy(*keys, "block", "last_day").orderBy("band")
     whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows, below = F.col("rows"), F.col("below")
     lower, upper = _middle_positions()
     return (
-        cells.groupBy(*keys, day, "band")
-        .agg(
-            F.sum("occurrences").alias("rows"),
-            F.sum(F.col(value).cast("double") * F.col("occurrences")).alias("total"),
-        )
-        .repartition(partitions, *keys)
-        .groupBy(*keys, day)
-        .agg(F.collect_list(F.struct("band", "rows", "total")).alias("bands"))
-        .withColumn("last_days", F.collect_list(day).over(ahead))
-        .select(*keys, "last_days", F.inline("bands"))
-        .withColumn("last_day", F.explode("last_days"))
-        .groupBy(*keys, "last_day", "band")
-        .agg(F.sum(rows).alias("rows"), F.sum("total").alias("total"))
+        _bands_of_windows(cells, keys, day, value, days)
         .withColumns(
             {
                 "count": F.sum(rows).over(whole),
@@ -85,5 +78,42 @@ def _middle_bands(
     )
 
 
+def _bands_of_windows(
+    cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int
+) -> DataFrame:
+    """The ``rows`` and ``total`` of each non-empty band in the window up to each ``last_day``.
+
+    A day's rows enter in their own block. The next block starts with them and sees them leave. A
+    band's running sums hold from one such change until the next.
+    """
+    date, block = F.col(day), F.col("block")
+
+    def change(in_block: Column, since: Column, sign: int, own_day: Column) -> Column:
+        amounts = ((sign * F.col(name)).alias(name) for name in ("rows", "total"))
+        return F.struct(in_block.alias("block"), since.alias("since"), *amounts, own_day.alias(day))
+
+    no_day = F.lit(None).cast("date")
+    changes = F.array(
+        change(block, date, 1, date),
+        change(block + 1, date, 1, no_day),
+        change(block + 1, F.date_add(date, days), -1, no_day),
+    )
+    in_band = Window.partitionBy(*keys, "block", "band").orderBy("since")
+    until = F.coalesce(F.lead("since").over(in_band), F.date_add("since", 2 * days))
+    covered = F.filter("last_days", lambda last: (last >= F.col("since")) & (last < F.col("until")))
+    return (
+        cells.groupBy(*keys, "block", day, "band")
+        .agg(
+            F.sum("occurrences").alias("rows"),
+            F.sum(F.col(value).cast("double") * F.col("occurrences")).alias("total"),
+        )
+        .select(*keys, "band", F.inline(changes))
+        .withColumn("last_days", F.collect_set(day).over(Window.partitionBy(*keys, "block")))
+        .withColumns({"until": until, **{n: F.sum(n).over(in_band) for n in ("rows", "total")}})
+        .where((F.col("rows") > 0) & (_block(F.date_sub("until", 1), days) >= block))
+        .select(*keys, "block", "band", "rows", "total", F.explode(covered).alias("last_day"))
+    )
+
+
 def _middle_positions() -> tuple[Column, Column]:
     return F.floor((F.col("count") - 1) / 2), F.floor(F.col("count") / 2)
