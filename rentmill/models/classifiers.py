@@ -1,34 +1,39 @@
-"""Filling in a missing price tier or property type with naive Bayes, which trains in one pass."""
+"""Filling in a missing price tier or property type with naive Bayes, which trains in one pass.
+
+A model is a table with a row for every token ever seen, and it knows every label, however rare.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.functions.text import is_filled
 from rentmill.history.current import read_current
 from rentmill.models import training
+from rentmill.operators.bounded import collect_bounded
 from rentmill.operators.filters import filter_filled, filter_not_null
 from rentmill.operators.grouping import group_count
-from rentmill.operators.ranking import sort_rows
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, releasing_snapshots, snapshot
 
 ROOMS = ("bedrooms", "bathrooms", "parking_spaces")
-VOCABULARY_SIZE = 2000
 
-# A token must occur in one of this many learning rows. Rarer ones, such as street names, are noise.
-RAREST_TOKEN = 200
+# More labels than this are an error: such a column holds free text, not classes.
+MAX_CLASSES = 10_000
 
-# Every listing has this token, so that there is a model even if no text holds a word.
-ANY_LISTING = "@listing"
+# Each token is treated as if this many more listings had shown it to favour no class. So a street
+# name seen twice counts for little, and no token has to be left out.
+TOKEN_DOUBT = 30.0
+# Each class is treated as if it had this many more tokens, in the mix of all classes. So a rare
+# class is not ruled out by the common words that its few listings happen to lack.
+CLASS_DOUBT = 1000.0
 
-# A label must fill one in this many learning rows. Rarer ones are typing errors, not classes.
-RAREST_CLASS = 500
+# Every listing has this token. Its row of the model holds the classes and their prior odds.
+ANY_LISTING = "@listing"
 
 
 @dataclass(frozen=True)
@@ -46,42 +51,64 @@ class Classifier:
         The model, the predictions and their accuracy are stored in ``warehouse``.
         """
         teaches = self.actual.isNotNull() & training.ingested_before(cutoff)
-        examples, learned = measured_snapshot(
-            listings.select(
-                "source_url",
-                self.actual.alias("actual"),
-                teaches.alias("teaches"),
-                F.array_append(self.tokens, ANY_LISTING).alias("tokens"),
-            ),
-            rows=F.count_if("teaches"),
-        )
-        others = examples.where(~F.col("teaches"))
-        if learned["rows"]:
-            model = self._fit(examples.where("teaches"), learned["rows"])
-            training.store_model(model, warehouse, self.name)
-            scored = training.load_model(warehouse, self.name).transform(others)
-        else:
-            scored = others.withColumn("predicted", F.lit(None).cast("string"))
-        predictions = warehouse.materialize(
-            scored.select("source_url", "actual", "predicted"), "gold", self.name
+        tokenised = listings.select(
+            "source_url",
+            self.actual.alias("actual"),
+            teaches.alias("teaches"),
+            F.array_append(self.tokens, ANY_LISTING).alias("tokens"),
         )
+        with releasing_snapshots(warehouse.spark):
+            examples, learned = measured_snapshot(tokenised, rows=F.count_if("teaches"))
+            others = examples.where(~F.col("teaches")).drop("teaches")
+            if learned["rows"]:
+                model = self._fit(examples.where("teaches"))
+                scored = classify(others, warehouse.materialize(model, "models", self.name))
+            else:
+                scored = others.drop("tokens").withColumn("predicted", F.lit(None).cast("string"))
+            predictions = warehouse.materialize(scored, "gold", self.name)
         training.report_quality(accuracy(predictions), warehouse, self.name)
         return predictions
 
-    def _fit(self, examples: DataFrame, rows: int) -> PipelineModel:
-        counts = sort_rows(group_count(examples, ["actual"]), "-listings", "actual")
-        commonest, *others = counts.take(RAREST_CLASS)
-        sizes = dict([commonest, *(row for row in others if row.listings * RAREST_CLASS >= rows)])
-        weights = [rows / len(sizes) / size if self.balanced else 1.0 for size in sizes.values()]
-        index = (F.array_position(F.lit(list(sizes)), F.col("actual")) - 1).cast("int")
-        is_common = F.col("listings") * RAREST_TOKEN >= rows
-        counter = training.token_counter(examples, VOCABULARY_SIZE, is_common)
-        labelled = examples.where(index >= 0).select(
-            "tokens", index.alias("label"), F.get(F.lit(weights), index).alias("weight")
+    def _fit(self, examples: DataFrame) -> DataFrame:
+        """Each token's ``evidence`` per class: the log of its uses there over those expected."""
+        is_prior = F.col("token") == ANY_LISTING
+        mentions = examples.select("actual", F.explode("tokens").alias("token"))
+        counts = snapshot(group_count(mentions, ["token", "actual"], "uses"))
+        volumes = counts.groupBy("actual").agg(F.sum("uses"))
+        volumes = dict(sorted(collect_bounded(volumes, MAX_CLASSES, "classes")))
+        total = sum(volumes.values())
+        classes, shares = F.lit(list(volumes)), F.lit([own / total for own in volumes.values()])
+
+        def evidence(label: Column, share: Column) -> Column:
+            uses = F.coalesce(F.col("by_class")[label], F.lit(0))
+            doubt = TOKEN_DOUBT * share + CLASS_DOUBT * F.col("uses") / total
+            lift = (uses + doubt) / (F.col("uses") * share + doubt)
+            return F.log(F.when(is_prior, 1 if self.balanced else uses).otherwise(lift))
+
+        by_class = F.map_from_entries(F.collect_list(F.struct("actual", "uses")))
+        return (
+            counts.groupBy("token")
+            .agg(by_class.alias("by_class"), F.sum("uses").alias("uses"))
+            .select(
+                "token",
+                F.zip_with(classes, shares, evidence).alias("evidence"),
+                F.when(is_prior, classes).alias("classes"),
+            )
         )
-        bayes = NaiveBayes(weightCol="weight").fit(counter.transform(labelled))
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(sizes))
-        return PipelineModel([counter, bayes, names])
+
+
+def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace the ``tokens`` of distinct rows, which include ``ANY_LISTING``, by ``predicted``."""
+    kept = examples.drop("tokens").columns
+    (classes,) = model.where(F.col("token") == ANY_LISTING).select("classes").first()
+    best = F.array_position("odds", F.array_max("odds")).cast("int")
+    return (
+        examples.select(*kept, F.explode("tokens").alias("token"))
+        .join(model, "token")
+        .groupBy(*kept)
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("evidence"))).alias("odds"))
+        .select(*kept, F.element_at(F.lit(classes), best).alias("predicted"))
+    )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """A fair weekly rent from place, size, features and wording.
 
-Log rent is explained in two parts. A ridge regression covers what many listings have in common and
-is solved from one pass over them. What it leaves unexplained is averaged per locality, in a table
-that can be as long as there are localities.
+A ridge regression explains the log rent. Every attribute, amenity and word is hashed into a fixed
+number of slots, so the model has the same size for any history and no token is left out.
 """
 
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 from rentmill.history.current import read_current_priced
 from rentmill.models import training
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, releasing_snapshots
 
 ATTRIBUTES = ("state", "locality", "property_type", "bedrooms", "bathrooms", "parking_spaces")
-VOCABULARY_SIZE = 500
+TOKEN_SLOTS = 1 << 17
 
-# Weights are pulled towards 0 as if this many more listings had shown no effect.
-TOKEN_PENALTY = 30.0
-LOCALITY_PENALTY = 3.0
+# A word's weight is pulled towards 0 as if this many more listings had shown no effect. An
+# attribute is repeated, which divides its pull by the square of this: few listings tell an agency's
+# effect.
+TOKEN_PENALTY = 60.0
+ATTRIBUTE_REPEATS = 3
+
+# The fit ends when its loss falls by less than this share. Needing more steps than that is an
+# error.
+TOLERANCE = 1e-4
+MAX_STEPS = 1000
 
 # Log rents are capped this many standard deviations from their mean, which tames sale prices.
 LABEL_SIGMAS = 3
@@ -33,44 +40,35 @@ def estimate_rents(listings: DataFrame, cutoff: datetime, warehouse: Warehouse)
 
     The model, the estimates and their error are stored in ``warehouse``.
     """
-    attributes = training.attribute_tokens(*ATTRIBUTES, "agency")
-    tokens = F.concat(attributes, training.amenity_tokens(), training.word_tokens())
-    label = F.when(training.ingested_before(cutoff), F.log("weekly_rent"))
-    examples, learned = measured_snapshot(
-        listings.withColumn("agency", F.upper("agency_name")).select(
-            "source_url",
-            "locality",
-            F.col("weekly_rent").cast("double"),
-            label.alias("label"),
-            tokens.alias("tokens"),
-        ),
-        rows=F.count("label"),
-        mean=F.avg("label"),
-        spread=F.stddev_pop("label"),
-    )
-    later = examples.where(F.isnull("label"))
-    if learned["rows"]:
-        model, offsets = _fit(examples.where(F.isnotnull("label")), **learned)
-        warehouse.table("models", "rent_estimate_localities").replace(offsets)
-        training.store_model(model, warehouse, "rent_estimate")
-        scored = score_rents(later, warehouse)
-    else:
-        scored = later.withColumn("estimated_rent", F.lit(None).cast("double"))
-
-    estimates = warehouse.materialize(
-        scored.select("source_url", "weekly_rent", "estimated_rent"), "gold", "rent_estimates"
+    attributes = [training.attribute_tokens(*ATTRIBUTES, "agency")] * ATTRIBUTE_REPEATS
+    tokenised = listings.withColumn("agency", F.upper("agency_name")).select(
+        "source_url",
+        F.col("weekly_rent").cast("double"),
+        F.when(training.ingested_before(cutoff), F.log("weekly_rent")).alias("label"),
+        F.concat(*attributes, training.amenity_tokens(), training.word_tokens()).alias("tokens"),
     )
+    with releasing_snapshots(warehouse.spark):
+        examples, learned = measured_snapshot(
+            tokenised, rows=F.count("label"), mean=F.avg("label"), spread=F.stddev_pop("label")
+        )
+        later = examples.where(F.isnull("label"))
+        if learned["rows"]:
+            model = _fit(examples.where(F.isnotnull("label")), **learned)
+            training.store_model(model, warehouse, "rent_estimate")
+            scored = score_rents(later, warehouse)
+        else:
+            scored = later.withColumn("estimated_rent", F.lit(None).cast("double"))
+        estimates = warehouse.materialize(
+            scored.select("source_url", "weekly_rent", "estimated_rent"), "gold", "rent_estimates"
+        )
     training.report_quality(_errors(estimates, learned["mean"]), warehouse, "rent_estimate")
     return estimates
 
 
 def score_rents(examples: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the stored model's ``estimated_rent`` to rows with ``tokens`` and a ``locality``."""
-    model = training.load_model(warehouse, "rent_estimate")
-    offsets = warehouse.scan("models", "rent_estimate_localities")
-    log_rent = F.col("prediction") + F.coalesce("offset", F.lit(0.0))
-    scored = model.transform(examples).drop("tokens", "features").join(offsets, "locality", "left")
-    return scored.withColumn("estimated_rent", F.exp(log_rent))
+    """Add the stored model's ``estimated_rent`` to rows with ``tokens``."""
+    scored = training.load_model(warehouse, "rent_estimate").transform(examples)
+    return scored.withColumn("estimated_rent", F.exp("prediction")).drop("features", "prediction")
 
 
 def rent_estimate_model(
@@ -85,19 +83,21 @@ def rent_estimate_model(
     return estimate_rents(listings, cutoff, Warehouse(spark, warehouse_dir))
 
 
-def _fit(
-    examples: DataFrame, rows: int, mean: float, spread: float
-) -> tuple[PipelineModel, DataFrame]:
+def _fit(examples: DataFrame, rows: int, mean: float, spread: float) -> PipelineModel:
     low, high = (F.lit(mean + side * LABEL_SIGMAS * spread) for side in (-1, 1))
     capped = examples.withColumn("label", F.least(F.greatest("label", low), high))
-    counter = training.token_counter(examples, VOCABULARY_SIZE)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_SLOTS)
     # Spark averages the loss over the rows and divides the penalty by the labels' spread.
     regression = LinearRegression(
-        regParam=TOKEN_PENALTY * spread / rows, standardization=False, solver="normal"
-    )
-    model = PipelineModel([counter, regression.fit(counter.transform(capped))])
-    offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + LOCALITY_PENALTY)
-    return model, model.transform(capped).groupBy("locality").agg(offset.alias("offset"))
+        regParam=TOKEN_PENALTY * spread / rows,
+        standardization=False,
+        solver="l-bfgs",
+        tol=TOLERANCE,
+        maxIter=MAX_STEPS,
+    ).fit(hashing.transform(capped))
+    if regression.summary.totalIterations >= MAX_STEPS:
+        raise ArithmeticError(f"The rent model has not converged after {MAX_STEPS} steps.")
+    return PipelineModel([hashing, regression])
 
 
 def _errors(estimates: DataFrame, mean_log_rent: float | None) -> DataFrame:

@@ -1,87 +1,65 @@
 """The themes of listing descriptions, and each suburb's mix of them.
 
-A description is too short to show which words belong together: one says "foreshore", the next
-"boat ramp". Pooled by suburb they do. Spark counts the terms of every description per suburb and
-correlates the terms across suburbs. A theme is then a group of terms that rise and fall together,
-found by a symmetric non-negative factorisation (Kuang, Ding and Park, 2012) of the correlation
-matrix, whose size the vocabulary fixes.
-"""
+A description is too short to show well which words belong together: one says "foreshore", the next
+"boat ramp". Pooled by suburb they do. So a theme is a group of terms that suburbs use more than
+expected, all at once, and it is found by non-negative factorisation. Single descriptions take part
+with a small weight. They decide where suburbs do not differ, or where there is only one.
 
-from collections.abc import Iterator
+Every term takes part, however rare: terms are hashed into a fixed number of slots.
+"""
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmill.history.current import read_current
 from rentmill.listing import SUBURB
 from rentmill.models import training
-from rentmill.operators.bounded import collect_bounded, small_table
+from rentmill.operators.bounded import small_table
+from rentmill.operators.factorisation import non_negative_factors
 from rentmill.operators.filters import filter_filled
 from rentmill.operators.grouping import group_count
-from rentmill.operators.ranking import sort_rows
+from rentmill.operators.joins import join_on
+from rentmill.operators.ranking import top_within
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, releasing_snapshots, snapshot
 
 TOPICS = 10
-VOCABULARY_SIZE = 1000
+TERM_SLOTS = 1 << 15
 TERMS_SHOWN = 8
-FACTORISATION_STEPS = 300
 
-# A term must be in at least the first and at most the second of these shares of all descriptions.
-TERM_SHARES = (0.005, 0.3)
-
-# A suburb's surplus of a term counts up to this many standard errors, so that the street names of
-# one huge suburb do not become a theme.
+# A surplus of a term counts up to this many standard errors, so that the street names of one huge
+# suburb do not become a theme.
 MAX_SURPRISE = 3.0
-
-# Every description has the empty term, whose count is therefore the size of its suburb.
-ANY_TERM = ""
-
-_MIX_SCHEMA = (
-    "locality string, state string, topic int, top_terms string, listings bigint, share double, "
-    "lift double"
-)
+DESCRIPTION_WEIGHT = 0.05
 
 
 def suburb_topics(listings: DataFrame, warehouse: Warehouse, topics: int = TOPICS) -> DataFrame:
     """Per suburb and topic: its ``share`` of the suburb's wording and the ``lift`` over the nation.
 
-    The weight of each term in each topic is stored as ``gold/topic_terms``. Themes come from how
-    suburbs differ, so a single suburb has none.
+    That is stored as ``gold/suburb_topics``, and the weight of each term in each topic as
+    ``gold/topic_terms``. A suburb that uses no term of any topic has no rows.
     """
-    is_size = F.col("term") == ANY_TERM
-    terms = F.explode(F.array_append(training.word_tokens(), ANY_TERM)).alias("term")
-    mentions = filter_filled(listings, "description").select(*SUBURB, terms)
-    counts, found = measured_snapshot(
-        group_count(mentions, [*SUBURB, "term"]),
-        suburbs=F.count_if(is_size),
-        descriptions=F.sum(F.when(is_size, F.col("listings"))),
-    )
-    shares = _vocabulary(counts, found["descriptions"]) if found["suburbs"] > 1 else {}
-    if not shares:
-        return small_table(warehouse.spark, [], _MIX_SCHEMA)
-
-    weights = _factorise(_term_correlations(counts, shares), topics)
-    model = small_table(
-        warehouse.spark, zip(shares, weights.tolist()), "term string, weights array<double>"
-    )
-    stored = warehouse.materialize(model, "gold", "topic_terms")
-    strongest = np.array(list(shares))[np.argsort(-weights, axis=0)[:TERMS_SHOWN]]
-    national = np.array(list(shares.values())) @ weights
-    national_share = F.get(F.lit((national / national.sum()).tolist()), "index")
-    return _mixes(counts, stored, weights.shape[1]).select(
-        *SUBURB,
-        (F.col("index") + 1).alias("topic"),
-        F.get(F.lit([", ".join(column) for column in strongest.T]), "index").alias("top_terms"),
-        "listings",
-        "share",
-        (F.col("share") / national_share).alias("lift"),
-    )
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    with releasing_snapshots(warehouse.spark):
+        texts, found = measured_snapshot(
+            filter_filled(listings, "description").select(
+                *SUBURB,
+                F.monotonically_increasing_id().alias("text"),
+                F.array_except(training.word_tokens(), F.lit(stop_words)).alias("terms"),
+            ),
+            texts=F.count("*"),
+        )
+        mentions = texts.select(*SUBURB, "text", F.explode("terms").alias("term")).withColumn(
+            "slot", F.pmod(F.hash("term"), F.lit(TERM_SLOTS))
+        )
+        counts = group_count(mentions, [*SUBURB, "term", "slot"], "uses")
+        counts = snapshot(join_on(counts, group_count(texts, SUBURB), SUBURB))
+        surprises = _surprises(counts, mentions, found["texts"])
+        factors = non_negative_factors(surprises, TERM_SLOTS, topics)
+        weights = warehouse.materialize(_term_weights(counts, factors), "gold", "topic_terms")
+        return warehouse.materialize(_mixes(counts, weights), "gold", "suburb_topics")
 
 
 def description_topics(
@@ -92,71 +70,51 @@ def description_topics(
     return suburb_topics(listings, Warehouse(spark, warehouse_dir))
 
 
-def _vocabulary(counts: DataFrame, descriptions: int) -> dict[str, float]:
-    """The commonest telling terms, each with the share of all descriptions that use it."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = (
-        counts.groupBy("term")
-        .agg((F.sum("listings") / descriptions).alias("share"))
-        .where(F.col("share").between(*TERM_SHARES) & (F.length("term") > 2))
-        .where(~F.col("term").isin(stop_words))
+def _surprises(counts: DataFrame, mentions: DataFrame, texts: int) -> DataFrame:
+    """A sparse row per suburb and per description: by how much each slot exceeds its expected use.
+
+    One use is allowed for chance in a suburb, since a single description says nothing about it.
+    """
+    shares = counts.groupBy("slot").agg((F.sum("uses") / (texts + 1)).alias("share"))
+    pooled = counts.groupBy(*SUBURB, "listings", "slot").agg((F.sum("uses") - 1).alias("uses"))
+    single = group_count(mentions, ["text", "slot"], "uses").withColumn("listings", F.lit(1))
+    expected = F.col("listings") * F.col("share")
+    surprise = F.least((F.col("uses") - expected) / F.sqrt(expected + 1), F.lit(MAX_SURPRISE))
+    value = surprise * F.when(F.isnull("text"), 1.0).otherwise(DESCRIPTION_WEIGHT)
+    entries = F.array_sort(F.collect_list(F.struct("slot", value.alias("value"))))
+    return (
+        join_on(pooled.unionByName(single, allowMissingColumns=True), shares, ["slot"])
+        .where(surprise > 0)
+        .groupBy(*SUBURB, "text")
+        .agg(entries["slot"].alias("slots"), entries["value"].alias("values"))
+        .select("slots", "values")
     )
-    return dict(sort_rows(telling, "-share", "term").take(VOCABULARY_SIZE))
-
-
-def _term_correlations(counts: DataFrame, shares: dict[str, float]) -> np.ndarray:
-    """How alike two terms are in the suburbs that use them more, or less, than expected."""
-    national = np.array(list(shares.values()))
-
-    def sum_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for suburbs in batches:
-            expected = np.outer(suburbs["size"], national)
-            surplus = -expected
-            for row, numbers, uses in zip(surplus, suburbs["number"], suburbs["listings"]):
-                row[numbers] += uses
-            surprise = np.clip(surplus / np.sqrt(expected), -MAX_SURPRISE, MAX_SURPRISE)
-            yield pd.DataFrame(enumerate(surprise.T @ surprise), columns=["number", "products"])
-
-    numbered = small_table(counts.sparkSession, enumerate(shares), "number int, term string")
-    entry = F.when(F.isnotnull("number"), F.struct("number", "listings"))
-    matrix = (
-        counts.join(F.broadcast(numbered), "term", "left")
-        .groupBy(*SUBURB)
-        .agg(F.max("listings").alias("size"), F.collect_list(entry).alias("used"))
-        .select("size", "used.number", "used.listings")
-        .mapInPandas(sum_products, "number int, products array<double>")
-        .groupBy("number")
-        .agg(Summarizer.sum(array_to_vector("products")))
+
+
+def _term_weights(counts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Each term's ``weight`` in a ``topic``: its part, by its ``uses``, of its slot's weight."""
+    topics, slots = np.nonzero(factors)
+    entries = zip((topics + 1).tolist(), slots.tolist(), factors[topics, slots].tolist())
+    weights = small_table(counts.sparkSession, entries, "topic int, slot int, weight double")
+    part = F.col("uses") / F.sum("uses").over(Window.partitionBy("slot"))
+    terms = counts.groupBy("term", "slot").agg(F.sum("uses").alias("uses")).withColumn("part", part)
+    weight = (F.col("weight") * F.col("part")).alias("weight")
+    return terms.join(weights, "slot").select("topic", "term", "uses", weight)
+
+
+def _mixes(counts: DataFrame, weights: DataFrame) -> DataFrame:
+    evidence = F.sum(F.col("uses") * F.col("weight"))
+    leading = F.array_sort(F.collect_list(F.struct("place", "term")))["term"]
+    names = top_within(weights, ["topic"], ["-weight", "term"], TERMS_SHOWN).groupBy("topic")
+    names = names.agg(F.array_join(leading, ", ").alias("top_terms"))
+    nation = weights.groupBy("topic").agg(
+        (evidence / F.sum(evidence).over(Window.partitionBy())).alias("national_share")
     )
-    rows = dict(collect_bounded(matrix, VOCABULARY_SIZE, "terms"))
-    products = np.array([rows[number].toArray() for number in range(len(shares))])
-    lengths = np.sqrt(np.diag(products)).clip(min=1e-12)
-    return products / np.outer(lengths, lengths)
-
-
-def _factorise(correlations: np.ndarray, topics: int) -> np.ndarray:
-    """Positive weights, term by topic, whose products approximate the positive correlations."""
-    affinity = np.maximum(correlations, 0)
-    np.fill_diagonal(affinity, 0)
-    values, vectors = np.linalg.eigh(affinity)
-    start = (vectors * np.sqrt(np.abs(values)))[:, ::-1][:, :topics]
-    weights = np.maximum(start * np.where((start**3).sum(axis=0) < 0, -1, 1), 0) + 0.01
-    for _ in range(FACTORISATION_STEPS):
-        correction = (affinity @ weights) / (weights @ (weights.T @ weights))
-        weights = np.maximum(weights * (1 + correction) / 2, 1e-6)
-    return weights
-
-
-def _mixes(counts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Each topic's share of the weight in a suburb's terms. With no known term, all are equal."""
-    evidence = [
-        F.coalesce(F.sum(F.col("listings") * F.col("weights")[topic]), F.lit(1.0))
-        for topic in range(topics)
-    ]
     return (
-        counts.join(F.broadcast(model), "term", "left")
-        .groupBy(*SUBURB)
-        .agg(F.max("listings").alias("listings"), F.array(*evidence).alias("evidence"))
-        .select(*SUBURB, "listings", F.posexplode("evidence").alias("index", "weight"))
-        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy(*SUBURB)))
+        counts.join(weights.drop("uses"), "term")
+        .groupBy(*SUBURB, "listings", "topic")
+        .agg((evidence / F.sum(evidence).over(Window.partitionBy(*SUBURB))).alias("share"))
+        .join(names.join(nation, "topic"), "topic")
+        .withColumn("lift", F.col("share") / F.col("national_share"))
+        .select(*SUBURB, "topic", "top_terms", "listings", "share", "lift")
     )

@@ -4,13 +4,10 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmill.functions.text import prose, words
-from rentmill.operators.grouping import group_count
-from rentmill.operators.ranking import sort_rows
 from rentmill.repair.amenities import amenity_list
 from rentmill.sources.filesystem import Folder
 from rentmill.sources.warehouse import Warehouse
@@ -41,22 +38,6 @@ def word_tokens() -> Column:
     return F.array_distinct(words(prose(F.col("description"))))
 
 
-def token_counter(
-    examples: DataFrame, size: int, condition: Column | None = None
-) -> CountVectorizerModel | None:
-    """Turns ``tokens`` into ``features`` over the ``size`` commonest ones; None if there are none.
-
-    ``condition`` may restrict them by ``token`` and its number of ``listings``. Ties are broken by
-    the token, so that the same examples always give the same model.
-    """
-    counts = group_count(examples.select(F.explode("tokens").alias("token")), ["token"])
-    eligible = counts if condition is None else counts.where(condition)
-    vocabulary = [row.token for row in sort_rows(eligible, "-listings", "token").take(size)]
-    if not vocabulary:
-        return None
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-
-
 def store_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
     """Save a model under ``models/<name>``, beside its predecessors, and then mark it as whole."""
     folder = Folder(warehouse.spark, f"{warehouse.root}/models/{name}")

@@ -86,13 +86,18 @@ def ridge_effects(
 
 
 def conjugate_gradients(
-    equations: DataFrame, key: str, left_side: Callable[[DataFrame], DataFrame], tolerance: float
+    equations: DataFrame,
+    key: str,
+    left_side: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Add the ``solution`` of a positive definite system that has one row per unknown.
 
     Each row has its right side as ``residual`` and its ``diagonal`` coefficient. ``left_side``
     evaluates the system at the column ``direction``, as (key, term) rows that are summed per key.
-    All inner products of a step are measured while its state is written.
+    All inner products of a step are measured while its state is written. Missing the ``tolerance``
+    after ``max_steps`` is an error.
     """
     solution, residual, diagonal, direction, image = map(
         F.col, ("solution", "residual", "diagonal", "direction", "image")
@@ -108,7 +113,7 @@ def conjugate_gradients(
     unknowns = equations.withColumns({"solution": F.lit(0.0), "direction": correction})
     merged = [F.sum(name).alias(name) for name in (*unknowns.columns, "image") if name != key]
     state = LoopState()
-    while True:
+    for _ in range(max_steps):
         terms = left_side(unknowns).toDF(key, "image")
         evaluated = unknowns.unionByName(terms, allowMissingColumns=True).groupBy(key).agg(*merged)
         unknowns, sums = state.advance(evaluated, **measures)
@@ -119,6 +124,7 @@ def conjugate_gradients(
         moved = {"solution": solution + step * direction, "residual": residual - step * image}
         turned = correction + carry * direction
         unknowns = unknowns.withColumns(moved).withColumn("direction", turned).drop("image")
+    raise ArithmeticError(f"The effects of {key} have not converged after {max_steps} steps.")
 
 
 def _cells(rows: DataFrame, segment: Sequence[str], factor: str, response: str) -> DataFrame:

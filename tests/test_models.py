@@ -97,6 +97,30 @@ def test_one_listing_is_enough_and_later_ones_teach_nothing(spark, tmp_path, job
         assert_same_rows(answers, [(answer,)] * 3, tolerance=1e-5)
 
 
+def test_a_class_in_one_of_a_thousand_rows_is_predicted_and_a_rare_agency_counts(spark, tmp_path):
+    chance = random.Random(4)
+    common = ["".join(letters) for letters in itertools.product("bdklm", "aeiou", "nstx", "aeiou")]
+
+    def listing(number: int, is_rare: bool, **values) -> dict:
+        text = " ".join(chance.sample(common, 8) + ["moored", "jetty", "hull"] * is_rare)
+        return bronze_row(
+            number,
+            property_type="houseboat" if is_rare else chance.choice(["house", "unit"]),
+            agency_name="Rare Realty" if is_rare else f"Agency {number % 600}",
+            price_display_raw=str(900 if is_rare else chance.randrange(300, 700)),
+            **{"description_raw": text} | values,
+        )
+
+    rows = [listing(number, number < 4) for number in range(4000)]
+    rows += [listing(4000 + n, n == 0, _ingested_at=LATER) for n in range(40)]
+    rows += [listing(5000 + n, n == 0, _ingested_at=LATER, description_raw="") for n in range(2)]
+    data_dir = write_inputs(tmp_path, bronze_rentals=rows)
+    types = property_type_imputation(spark, data_dir).collect()
+    assert [row.source_url[-4:] for row in types if row.predicted_type == "houseboat"] == ["4000"]
+    rents = {url[-4:]: guess for url, _, guess in rent_estimate_model(spark, data_dir).collect()}
+    assert rents["5000"] > 1.1 * rents["5001"]
+
+
 def test_forecasts_are_close_for_large_states(spark, medium_dir, warehouse):
     forecasts = state_rent_forecast(spark, medium_dir, warehouse.root).collect()
     priced = f"(SELECT * FROM ({sql_definition('priced_history')}) WHERE state <> '')"
@@ -181,6 +205,15 @@ def test_planted_themes_are_recovered(spark, warehouse):
         assert row.share > 0.8 and set(row.top_terms.split(", ")) <= set(themes[suburb])
 
 
+def test_a_single_suburb_has_themes_and_a_rare_one_is_among_them(spark, warehouse):
+    texts = ["surf sand dunes", "campus lecture library"] * 200 + ["vineyard cellar barrels"]
+    schema = "locality string, state string, description string"
+    table = small_table(spark, [("Ryde", None, text) for text in texts], schema)
+    mix = suburb_topics(table, warehouse)
+    shares = {frozenset(row.top_terms.split(", ")[:3]): row.share for row in mix.collect()}
+    assert shares == pytest.approx({frozenset(t.split()): texts.count(t) / 401 for t in texts})
+
+
 def test_each_suburbs_topic_shares_add_up(spark, awkward_dir):
     totals = Counter()
     for row in description_topics(spark, awkward_dir).collect():
