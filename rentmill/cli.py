@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rentmill.catalog import find_jobs
 from rentmill.jobs.build import build_report, build_warehouse
+from rentmill.jobs.compaction import MAX_FILE_ROWS, compact_by_month
+from rentmill.jobs.database_loads import load_daily_runs
 from rentmill.jobs.file_ledger import IncrementalLoader
 from rentmill.jobs.file_loads import bronze_ingest
 from rentmill.jobs.refresh import audit_warehouse, refresh
@@ -25,6 +27,7 @@ from rentmill.sources.deliveries import read_landing_folder
 from rentmill.sources.warehouse import Table, Warehouse
 from rentmill.streaming import ingest, monitors, rents
 from rentmill.streaming.feed import read_feed_stream
+from rentmill.workspace import releasing_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +48,11 @@ Arguments = argparse.Namespace
 def ingest_command(warehouse: Warehouse, args: Arguments) -> None:
     """Load the CSV file of each configured source into its Bronze table."""
     specs, run = specs_from_yaml(args.config), _run(args)
+    target = Database.from_environment() if args.database else warehouse
     for name in args.dataset or specs:
         spec = specs[name]
-        bronze_ingest(warehouse, spec, f"{args.input}/{args.file or spec.source_file}", run)
+        path = f"{args.input}/{args.file or spec.source_file}"
+        bronze_ingest(warehouse.spark, spec, path, target, run)
 
 
 def load_command(warehouse: Warehouse, args: Arguments) -> None:
@@ -56,6 +61,21 @@ def load_command(warehouse: Warehouse, args: Arguments) -> None:
     loader.load(read_landing_folder(warehouse.spark, args.input), _run(args))
 
 
+def load_database_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Load a landing folder into the database that RENTMILL_JDBC_URL names, by source and day."""
+    files = read_landing_folder(warehouse.spark, args.input)
+    specs, database = list(specs_from_yaml(args.config).values()), Database.from_environment()
+    report = load_daily_runs(files, specs, database, args.target, args.strategy, _run(args))
+    _deliver(report, args)
+    if stopped := report.where(F.col("outcome") != "loaded").count():
+        raise QualityError(f"{stopped} runs were stopped.")
+
+
+def compact_command(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge the small files of Bronze into few large ones per month."""
+    compact_by_month(_table(warehouse, args.bronze), args.max_file_rows)
+
+
 def build_command(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild Silver and the Gold tables from Bronze."""
     build_warehouse(_table(warehouse, args.bronze), warehouse, args.run_id)
@@ -128,7 +148,10 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, handler: Callable, *options: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        command.add_argument("--warehouse", required=name != "run", help="root of the tables")
+        target = command.add_mutually_exclusive_group(required=name not in ("run", "load-database"))
+        target.add_argument("--warehouse", help="root of the tables")
+        if name == "ingest":
+            target.add_argument("--database", action="store_true", help="that at RENTMILL_JDBC_URL")
         for option in options:
             command.add_argument(f"--{option}", **shared[option])
         return command
@@ -139,6 +162,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--dataset", action="append", help="load only this source")
     command.add_argument("--file", help="file to read instead of the configured one")
     add("load", load_command, *loading)
+    command = add("load-database", load_database_command, *loading, *showing)
+    command.add_argument("--target", default="bronze_rentals", help="table in the database")
+    command.add_argument("--strategy", default="append", help="or truncate_and_insert")
+    command = add("compact", compact_command, "bronze")
+    command.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
     add("build", build_command, "bronze", "run-id", *showing)
     command = add("test", check_command, *showing)
     command.add_argument("--tests", help="YAML file with tests to run instead of the standard ones")
@@ -170,8 +198,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     if "run_id" in args:
         log.info("This is run %s.", args.run_id)
+    spark = spark or build_session()
     try:
-        args.handler(Warehouse(spark or build_session(), args.warehouse), args)
+        with releasing_snapshots(spark):
+            args.handler(Warehouse(spark, args.warehouse), args)
     except QualityError as error:
         log.error("%s", error)
         return 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.concurrency import side_by_side
+from rentmill.jobs.loading import already_loaded
 from rentmill.operators.columns import decimals_to_doubles
 from rentmill.operators.ranking import sort_rows
 from rentmill.plans.layout import (
@@ -26,8 +27,8 @@ def build_model(model: Model, source: Table, warehouse: Warehouse, run_id: str)
     """Replace a model's table, unless this run has built it from this version of its source."""
     table = model.table(warehouse)
     batch = Batch(run_id, source.version().number)
-    if not table.holds(batch):
-        table.replace(model.build(source.read()), batch)
+    if not already_loaded(table, batch):
+        model.rebuild(source.read(), warehouse, batch)
     return table
 
 
@@ -103,5 +104,5 @@ def gold_state_summary(
 
 def _rebuild(model: Model, source: DataFrame, warehouse_dir: str | None) -> DataFrame:
     warehouse = Warehouse(source.sparkSession, warehouse_dir)
-    model.table(warehouse).replace(model.build(source))
+    model.rebuild(source, warehouse)
     return present(model, warehouse)

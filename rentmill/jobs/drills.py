@@ -15,7 +15,7 @@ from rentmill.jobs.build import build_report, build_warehouse
 from rentmill.jobs.feed_loads import bronze_with_history
 from rentmill.jobs.file_ledger import IncrementalLoader
 from rentmill.plans.layout import GOLD_MODELS
-from rentmill.settings import DEFAULT_RUN, Run, specs_from_tables
+from rentmill.settings import Run, run_for, specs_from_tables
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def bronze_ingest_restart(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     first_run_end: datetime = DEFAULT_FIRST_RUN_END,
 ) -> DataFrame:
     """Load files incrementally across a stop and a restart, and report each file's outcome.
@@ -38,6 +38,7 @@ def bronze_ingest_restart(
     The first run loads the early files. The second writes the rows of the others but stops before
     it records them. The third finishes.
     """
+    run = run_for(warehouse_dir, run)
     files = read_input(spark, data_dir, "listing_files")
     loader = IncrementalLoader(Warehouse(spark, warehouse_dir), specs_from_tables(spark, data_dir))
     loader.load(files.where(F.col("received_at") < F.lit(first_run_end)), run)
@@ -47,12 +48,13 @@ def bronze_ingest_restart(
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Build Silver and Gold across a failure and a resumption, and report the stored tables.
 
     In the first attempt only Silver and one Gold table succeed. The second builds the other two.
     """
+    run = run_for(warehouse_dir, run)
     warehouse = Warehouse(spark, warehouse_dir)
     bronze = bronze_with_history(warehouse, data_dir)
     survivor, *others = GOLD_MODELS

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmill.jobs.loading import load_batch
 from rentmill.plans.bronze import feed_to_bronze
 from rentmill.plans.layout import bronze_table
-from rentmill.settings import DEFAULT_RUN, FEED_SPEC, DatasetSpec, Run
+from rentmill.settings import FEED_SPEC, DatasetSpec, Run, run_for
 from rentmill.sources.inputs import input_path, read_input
 from rentmill.sources.warehouse import Table, Warehouse
 
@@ -21,24 +21,29 @@ def bronze_with_history(warehouse: Warehouse, data_dir: str) -> Table:
     return table
 
 
-def load_feed(feed: DataFrame, table: Table, spec: DatasetSpec, run: Run) -> int:
-    """Clean, gate and store a feed snapshot. In an upsert the last scraped record wins."""
+def load_feed(
+    feed: DataFrame, table: Table, spec: DatasetSpec, run: Run, confirm: bool = False
+) -> int:
+    """Clean, gate and store a feed snapshot.
+
+    In an upsert the last scraped record wins, and ``confirm`` is as in ``load_upsert``.
+    """
     if spec.load_strategy != "upsert":
         return load_batch(feed_to_bronze(feed, run, spec), spec, table, run.run_id)
     rows = feed_to_bronze(feed, run, spec, keep=["scraped_at"])
-    return load_batch(
-        rows, spec, table, run.run_id, newest_by=["scraped_at", "row_id"], transient=["scraped_at"]
-    )
+    order = {"newest_by": ["scraped_at", "row_id"], "transient": ["scraped_at"]}
+    return load_batch(rows, spec, table, run.run_id, confirm=confirm, **order)
 
 
 def bronze_full_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     source_file: str = FEED_SPEC.source_file,
 ) -> DataFrame:
     """Replace Bronze by the cleaned and flagged feed snapshot: the daily load."""
+    run = run_for(warehouse_dir, run)
     table = bronze_with_history(Warehouse(spark, warehouse_dir), data_dir)
     spec = replace(FEED_SPEC, source_file=source_file)
     load_feed(read_input(spark, data_dir, "listing_feed"), table, spec, run)
@@ -46,9 +51,10 @@ def bronze_full_refresh(
 
 
 def bronze_refresh_keep_markup(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Replace Bronze by the feed snapshot with its HTML kept and its values only stripped."""
+    run = run_for(warehouse_dir, run)
     table = bronze_table(Warehouse(spark, warehouse_dir))
     spec = replace(FEED_SPEC, strip_markup=False)
     load_feed(read_input(spark, data_dir, "listing_feed"), table, spec, run)
@@ -56,9 +62,10 @@ def bronze_refresh_keep_markup(
 
 
 def bronze_append_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Add the cleaned feed snapshot to the Bronze history, without looking for duplicates."""
+    run = run_for(warehouse_dir, run)
     table = bronze_with_history(Warehouse(spark, warehouse_dir), data_dir)
     spec = replace(FEED_SPEC, load_strategy="append")
     load_feed(read_input(spark, data_dir, "listing_feed"), table, spec, run)
@@ -66,13 +73,12 @@ def bronze_append_load(
 
 
 def bronze_upsert_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Merge the feed snapshot into Bronze by address, and confirm that a retry changes nothing."""
+    run = run_for(warehouse_dir, run)
     table = bronze_with_history(Warehouse(spark, warehouse_dir), data_dir)
     feed = read_input(spark, data_dir, "listing_feed")
     spec = replace(FEED_SPEC, load_strategy="upsert")
-    load_feed(feed, table, spec, run)
-    if load_feed(feed, table, spec, run):
-        raise RuntimeError(f"Repeating run {run.run_id} changed {table.path}.")
+    load_feed(feed, table, spec, run, confirm=True)
     return table.read()

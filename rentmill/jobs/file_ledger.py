@@ -1,17 +1,17 @@
 """Appending each delivered file to Bronze once, however often it is sent or a run is restarted."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.jobs.file_loads import common_target, store_deliveries
 from rentmill.operators.joins import join_on
-from rentmill.plans.bronze import deliveries_to_bronze
-from rentmill.plans.layout import bronze_table
 from rentmill.settings import DatasetSpec, Run
-from rentmill.sources.deliveries import open_deliveries
+from rentmill.sources.deliveries import SplitFiles
 from rentmill.sources.warehouse import Batch, Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, releasing_snapshots
 
 FILE_IDENTITY = ("file_id", "dataset", "digest", "received_at")
 
@@ -26,7 +26,7 @@ class IncrementalLoader:
 
     def __init__(self, warehouse: Warehouse, specs: Sequence[DatasetSpec]) -> None:
         self.specs = specs
-        self.bronze = bronze_table(warehouse)
+        self.bronze = common_target(warehouse, specs)
         self.decisions = warehouse.table("bronze", "latest_file_decisions")
         self.ledger = warehouse.table("bronze", "finished_files")
 
@@ -38,19 +38,17 @@ class IncrementalLoader:
     def write_rows(self, files: DataFrame, run: Run) -> None:
         """Decide about the unfinished files and append the rows of those that load."""
         self.record_written()
-        unfinished = self._unfinished(files) if self.ledger.exists() else files
-        if unfinished is None:
-            return
-        digested = unfinished.withColumn("digest", F.sha2("file_bytes", 256))
-        pending, sizes = measured_snapshot(
-            open_deliveries(digested, self.specs).select(*FILE_IDENTITY, "loadable", "file_size"),
-            largest_file=F.max("file_size"),
-        )
-        self.decisions.replace(self._decide(pending))
-        wanted = self.decisions.read().where(F.col("outcome") == "loaded")
-        opened = open_deliveries(unfinished.join(wanted, "file_id", "left_semi"), self.specs)
-        rows = deliveries_to_bronze(opened, self.specs, run, sizes["largest_file"])
-        self.bronze.append(rows, self._next_entry())
+        with releasing_snapshots(files.sparkSession):
+            unfinished = self._unfinished(files) if self.ledger.exists() else files
+            if unfinished is None:
+                return
+            digested = unfinished.withColumn("digest", F.sha2("file_bytes", 256))
+            split = SplitFiles.of(digested, self.specs)
+            self.decisions.replace(self._decide(split.files.select(*FILE_IDENTITY, "loadable")))
+            wanted = self.decisions.read().where(F.col("outcome") == "loaded")
+            chosen = SplitFiles(split.chunks.join(wanted, "file_id", "left_semi"))
+            store = partial(self.bronze.append, batch=self._next_entry())
+            store_deliveries(chosen, self.specs, run, store)
 
     def record_written(self) -> None:
         """Enter in the ledger the files whose rows are in Bronze but not yet recorded."""

@@ -1,59 +1,114 @@
 """Loading CSV files into Bronze: one source's files on disk, or the deliveries of all sources."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.concurrency import side_by_side
-from rentmill.jobs.loading import load_batch, load_full_refresh
+from rentmill.jobs import loading
+from rentmill.listing import LISTING_COLUMNS
+from rentmill.operators.bounded import collect_bounded
 from rentmill.plans.bronze import bronze_rows, deliveries_to_bronze
-from rentmill.plans.layout import bronze_table
-from rentmill.settings import DEFAULT_RUN, DatasetSpec, Run, specs_from_tables
-from rentmill.sources.csv_files import csv_scan, scanned_file_name
-from rentmill.sources.deliveries import GATE_COLUMNS, open_deliveries
+from rentmill.quality.rules import dataset_breaches
+from rentmill.settings import MAX_SETTINGS_ROWS, DatasetSpec, Run, run_for, specs_from_tables
+from rentmill.sources.csv_files import open_csv
+from rentmill.sources.database import Database, jdbc_export
+from rentmill.sources.deliveries import GATE_COLUMNS, SplitFiles, missing_headers
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Batch, Table, Warehouse
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import releasing_snapshots
 
+log = logging.getLogger(__name__)
+
+
+def bronze_ingest(
+    spark: SparkSession, spec: DatasetSpec, path: str, target: Warehouse | Database, run: Run
+) -> None:
+    """Load a source's CSV file, or folder of files, into the table that its settings name.
+
+    Each file is mapped by its own header, and configured names that it lacks are logged. A broken
+    file stops the load before anything is written.
+    """
+    with releasing_snapshots(spark):
+        files = open_csv(spark, path, spec.encoding, spec.delimiter, spec.strict)
+        for header, file_name in files.headers.items():
+            if missing := sorted(set(spec.headers.values()) - set(header)):
+                log.warning("Files like %s lack the configured columns %s.", file_name, missing)
+        raw, carried = files.rows(F.col("file_name").alias("_file")), {"_file": "_file"}
+        rows = bronze_rows(raw, spec, F.col("_file"), run.run_id, run.ingested_at, carried)
+        rows = rows.drop("_file")
+        if isinstance(target, Database):
+            name = f"{spec.bronze_schema}.{spec.bronze_table}"
+            jdbc_export(loading.gate_batch(rows, spec), target, name, spec.load_strategy)
+        else:
+            loading.load_batch(rows, spec, common_target(target, [spec]), run.run_id)
 
-def bronze_ingest(warehouse: Warehouse, spec: DatasetSpec, path: str, run: Run) -> Table:
-    """Load a source's CSV file, or folder of files, into the table that its settings name."""
-    raw = csv_scan(warehouse.spark, path, spec.encoding, spec.delimiter, spec.multi_line)
-    raw = raw.withColumn("_file", scanned_file_name())
-    rows = bronze_rows(raw, spec, F.col("_file"), run.run_id, run.ingested_at, {"_file": "_file"})
-    table = warehouse.table(spec.bronze_schema, spec.bronze_table)
-    load_batch(rows.drop("_file"), spec, table, run.run_id)
-    return table
+
+def common_target(warehouse: Warehouse, specs: Sequence[DatasetSpec]) -> Table:
+    """The Bronze table that all of the sources name."""
+    return warehouse.table(_common(specs, "bronze_schema"), _common(specs, "bronze_table"))
+
+
+def store_deliveries(
+    split: SplitFiles, specs: Sequence[DatasetSpec], run: Run, store: Callable[[DataFrame], int]
+) -> None:
+    """Hand the files' Bronze rows to ``store``, and log what they lack and what is in them."""
+    lacking = (
+        split.files.select("dataset", "file_name", F.explode(missing_headers()).alias("header"))
+        .groupBy("dataset", "header")
+        .agg(F.count("*"), F.min("file_name"))
+    )
+    breaches = dataset_breaches({spec.name: spec.rules for spec in specs}, LISTING_COLUMNS)
+    summary = Observation()
+    rows = deliveries_to_bronze(split.chunks, specs, run)
+    lacks, written = side_by_side(
+        rows.sparkSession,
+        [
+            partial(collect_bounded, lacking, MAX_SETTINGS_ROWS, "configured columns"),
+            partial(store, rows.observe(summary, *loading.load_summary(breaches))),
+        ],
+    )
+    for lack in sorted(lacks):
+        log.warning("%s lacks the configured column %r in %d files, such as %s.", *lack)
+    counts = summary.get.values() if written else (0, 0, "")
+    loading.log_summary(f"Files of run {run.run_id}", *counts)
 
 
 def ingest_deliveries(
-    files: DataFrame,
-    specs: Sequence[DatasetSpec],
-    warehouse: Warehouse,
-    run: Run,
-    batch: Batch | None = None,
+    files: DataFrame, specs: Sequence[DatasetSpec], warehouse: Warehouse, run: Run
 ) -> Table:
-    """Replace Bronze by the records of all loadable files; list the rest in ``rejected_files``."""
-    table, rejections = bronze_table(warehouse), warehouse.table("quality", "rejected_files")
-    if table.holds(batch) and rejections.holds(batch):
+    """Store the records of all loadable files, once per run; list the rest in ``rejected_files``.
+
+    The sources must agree on their Bronze table and their load strategy.
+    """
+    table, batch = common_target(warehouse, specs), Batch(run.run_id)
+    load = loading.loader_for(_common(specs, "load_strategy"))
+    if loading.already_loaded(table, batch):
         return table
-    opened = open_deliveries(files, specs)
-    gate, sizes = measured_snapshot(
-        opened.select(*GATE_COLUMNS, "file_size"), largest_file=F.max("file_size")
-    )
-    rows = deliveries_to_bronze(opened, specs, run, sizes["largest_file"])
-    report = partial(rejections.replace, gate.where(~F.col("loadable")), batch)
-    load = partial(load_full_refresh, rows, table, batch)
-    side_by_side(warehouse.spark, [report, load])
+    with releasing_snapshots(warehouse.spark):
+        split = SplitFiles.of(files, specs)
+        rejected = split.files.where(~F.col("loadable")).select(*GATE_COLUMNS)
+        if rejections := warehouse.table("quality", "rejected_files").replace(rejected):
+            log.warning("Rejected %d files. See quality.rejected_files.", rejections)
+        loadable = SplitFiles(split.chunks.where("loadable"))
+        store_deliveries(loadable, specs, run, partial(load, table=table, batch=batch))
     return table
 
 
 def bronze_ingest_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Read every source's delivered files by its settings and store their records as Bronze."""
-    files = read_input(spark, data_dir, "listing_files")
-    specs = specs_from_tables(spark, data_dir)
-    return ingest_deliveries(files, specs, Warehouse(spark, warehouse_dir), run).read()
+    files, specs = read_input(spark, data_dir, "listing_files"), specs_from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return ingest_deliveries(files, specs, warehouse, run_for(warehouse_dir, run)).read()
+
+
+def _common(specs: Sequence[DatasetSpec], setting: str) -> str:
+    values = {getattr(spec, setting) for spec in specs} or {getattr(DatasetSpec, setting)}
+    if len(values) > 1:
+        raise ValueError(f"Sources that load together need one {setting}, not {sorted(values)}.")
+    return values.pop()

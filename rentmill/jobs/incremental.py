@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from rentmill.concurrency import side_by_side
 from rentmill.jobs.build import present
+from rentmill.jobs.loading import already_loaded
 from rentmill.listing import SUBURB
 from rentmill.operators.joins import join_on
 from rentmill.plans.bronze import feed_to_bronze
 from rentmill.plans.gold import rank_suburbs, suburb_measures
 from rentmill.plans.layout import SILVER_MODEL, SUBURB_MODEL
 from rentmill.plans.silver import priced, read_silver, silver_of_batch
-from rentmill.settings import DEFAULT_RUN, Run
+from rentmill.settings import Run, run_for
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Batch, Warehouse
-from rentmill.workspace import snapshot
+from rentmill.workspace import releasing_snapshots, snapshot
 
 
 def absorb_batch(bronze_batch: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -30,7 +31,9 @@ def absorb_batch(bronze_batch: DataFrame, warehouse: Warehouse, run_id: str) ->
     new_rows = silver_of_batch(bronze_batch)
     find_touched = partial(snapshot, priced(new_rows).select(*SUBURB).distinct())
     touched, _ = side_by_side(silver.spark, [find_touched, partial(silver.append, new_rows, batch)])
-    if not suburbs.holds(batch):
+    if already_loaded(suburbs, batch):
+        return touched
+    with releasing_snapshots(silver.spark):
         renewed = suburb_measures(join_on(silver.read(), touched, SUBURB, "left_semi"))
         untouched = join_on(suburbs.read(), touched, SUBURB, "left_anti").select(*renewed.columns)
         suburbs.replace(rank_suburbs(renewed.union(untouched)), batch)
@@ -38,15 +41,16 @@ def absorb_batch(bronze_batch: DataFrame, warehouse: Warehouse, run_id: str) ->
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Absorb the feed snapshot into Silver and the suburb table, marking the suburbs it touched."""
+    run = run_for(warehouse_dir, run)
     warehouse = Warehouse(spark, warehouse_dir)
     silver, suburbs = SILVER_MODEL.table(warehouse), SUBURB_MODEL.table(warehouse)
     if not silver.exists():
         silver.replace(read_silver(spark, data_dir))
     if not suburbs.exists():
-        suburbs.replace(SUBURB_MODEL.build(silver.read()))
+        SUBURB_MODEL.rebuild(silver.read(), warehouse)
     batch = feed_to_bronze(read_input(spark, data_dir, "listing_feed"), run)
     touched = absorb_batch(batch, warehouse, run.run_id).withColumn("touched", F.lit(True))
     return join_on(present(SUBURB_MODEL, warehouse), touched, SUBURB, "left").fillna(False)

@@ -1,47 +1,75 @@
 """Putting a batch of Bronze rows into a table: the gate before, the strategy, the count after."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentmill.concurrency import side_by_side
 from rentmill.functions.text import is_filled
-from rentmill.listing import AUDIT_COLUMNS
-from rentmill.operators.columns import computed_once
+from rentmill.listing import AUDIT_COLUMNS, LISTING_COLUMNS
+from rentmill.operators.columns import computed_once, pad_missing_columns
 from rentmill.operators.grouping import latest_rows
-from rentmill.quality.checks import (
-    check_contract,
-    enforce,
-    min_row_count,
-    null_rate,
-    reconcile_row_count,
-)
-from rentmill.settings import DatasetSpec
+from rentmill.quality import checks
+from rentmill.quality.rules import rule_breaches
+from rentmill.settings import DatasetSpec, QualityRule
 from rentmill.sources.warehouse import Batch, Table
-from rentmill.workspace import snapshot
+from rentmill.workspace import releasing_snapshots, snapshot
+
+log = logging.getLogger(__name__)
 
-LOAD_STRATEGIES = ("truncate_and_insert", "append", "upsert")
 REQUIRED_COLUMNS = ("locality", "price_display_raw")
 MERGE_KEY = "source_url"
 
 
-def gate_batch(rows: DataFrame, spec: DatasetSpec) -> None:
-    """Stop a batch that is too small or lacks columns or lineage; warn about lost localities."""
-    reports = {
-        # Counting can stop at the threshold.
-        f"Rule {rule.name}": min_row_count(rows.limit(rule.min_rows), rule.min_rows, rule.action)
+def load_summary(breaches: Sequence[tuple[QualityRule, Column]]) -> list[Column]:
+    """Aggregates over Bronze rows: ``rows``, ``warned_rows`` and ``rule_counts``.
+
+    The last lists, as ``<rule>=<rows>`` and joined by bars, those of the rules that flag any row.
+    """
+    counts = (
+        F.when(F.count_if(is_broken) > 0, F.concat(F.lit(f"{rule.name}="), F.count_if(is_broken)))
+        for rule, is_broken in breaches
+    )
+    return [
+        F.count("*").alias("rows"),
+        F.count_if(F.col("_dq_warnings") != "").alias("warned_rows"),
+        F.concat_ws("|", *counts).alias("rule_counts"),
+    ]
+
+
+def log_summary(subject: str, rows: int, warned_rows: int, rule_counts: str) -> None:
+    """Report an evaluated ``load_summary``."""
+    level = logging.WARNING if warned_rows else logging.INFO
+    log.log(level, "%s: %d rows, %d with warnings [%s].", subject, rows, warned_rows, rule_counts)
+
+
+def gate_batch(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Stop a batch that is too small or lacks columns or lineage, and log what is in any other.
+
+    All that takes one pass. Returns the batch with null in the listing columns that it does not
+    feed.
+    """
+    findings = {
+        f"Rule {rule.name}": checks.row_count_finding(rule.min_rows, rule.action)
         for rule in spec.row_count_rules
     }
-    reports[f"Batch of {spec.name}"] = check_contract(rows, REQUIRED_COLUMNS, AUDIT_COLUMNS)
+    subject = f"Batch of {spec.name}"
+    findings[subject] = checks.contract_finding(rows.columns, REQUIRED_COLUMNS, AUDIT_COLUMNS)
     if "locality" in rows.columns:
-        reports[f"Missing localities in {spec.name}"] = null_rate(rows, "locality")
-    enforce(reports)
+        findings[f"Missing localities in {spec.name}"] = checks.null_rate_finding("locality")
+    summary = F.struct(*load_summary(rule_breaches(spec.rules, rows.columns)))
+    *found, summary = rows.agg(*findings.values(), summary).first()
+    checks.enforce_findings(dict(zip(findings, found, strict=True)))
+    log_summary(subject, *summary)
+    standard = LISTING_COLUMNS + AUDIT_COLUMNS
+    return pad_missing_columns(rows, [*(n for n in rows.columns if n not in standard), *standard])
 
 
 def load_full_refresh(rows: DataFrame, table: Table, batch: Batch | None = None) -> int:
-    """Replace the table's rows, unless that would empty it. Returns the rows written."""
+    """Replace the table's rows, unless that would leave none of them. Returns the rows written."""
     return table.replace(rows, batch, partial(_reconcile, table, 0))
 
 
@@ -57,11 +85,13 @@ def load_upsert(
     batch: Batch | None = None,
     newest_by: Sequence[str] | None = None,
     transient: Sequence[str] = (),
+    confirm: bool = False,
 ) -> int:
     """Let the newest row of each address replace all stored rows with that address.
 
     Rows without an address go to the table ``<table>_without_key``. ``newest_by`` orders an
     address's rows, by default by all columns, and ``transient`` columns serve only that order.
+    With ``confirm`` the merge is carried out again, and it is an error if that changes any row.
     Returns the rows written, stored ones that had to be written again included.
     """
     rows = rows.withColumn(MERGE_KEY, computed_once(F.col(MERGE_KEY)))
@@ -69,30 +99,60 @@ def load_upsert(
     keyed, keyless = rows.where(has_key), rows.where(~has_key).drop(*transient)
     newest = latest_rows(keyed, [MERGE_KEY], newest_by or rows.columns).drop(*transient)
     set_aside = partial(Table(table.spark, f"{table.path}_without_key").append, keyless, batch)
-    winners, _ = side_by_side(table.spark, [partial(snapshot, newest), set_aside])
-    return table.replace_keys(winners.select(MERGE_KEY), winners, batch)
+    with releasing_snapshots(table.spark):
+        winners, _ = side_by_side(table.spark, [partial(snapshot, newest), set_aside])
+        merge = partial(table.replace_keys, winners.select(MERGE_KEY), winners)
+        written = merge(batch)
+        if confirm:
+            merge(audit=partial(_require_same_rows, table))
+    return written
+
+
+def already_loaded(table: Table, batch: Batch | None) -> bool:
+    """Whether the table holds ``batch``, in which case its skipping is logged."""
+    if held := table.holds(batch):
+        log.warning("Skipped %s, which %s holds. A new batch needs a new run.", batch, table.path)
+    return held
+
+
+def loader_for(strategy: str) -> Callable[..., int]:
+    """The function that stores rows in a table under a load strategy."""
+    loaders = {
+        "truncate_and_insert": load_full_refresh,
+        "append": load_append,
+        "upsert": load_upsert,
+    }
+    if strategy not in loaders:
+        raise ValueError(f"Unknown load strategy {strategy!r}. Choose from {list(loaders)}.")
+    return loaders[strategy]
 
 
-def load_batch(
-    rows: DataFrame, spec: DatasetSpec, table: Table, run_id: str, **upsert_options: Sequence[str]
-) -> int:
+def load_batch(rows: DataFrame, spec: DatasetSpec, table: Table, run_id: str, **options) -> int:
     """Gate a batch and store it by its source's load strategy. Returns the rows written.
 
     An append or upsert counts once per ``run_id``; a full refresh is always carried out.
+    ``options`` are those of ``load_upsert``.
     """
-    if spec.load_strategy not in LOAD_STRATEGIES:
-        raise ValueError(
-            f"Unknown load strategy {spec.load_strategy!r}. Choose from {LOAD_STRATEGIES}."
-        )
-    replaces = spec.load_strategy == "truncate_and_insert"
-    batch = None if replaces else Batch(f"{spec.name}/{run_id}")
-    if table.holds(batch):
+    load = loader_for(spec.load_strategy)
+    batch = None if load is load_full_refresh else Batch(f"{spec.name}/{run_id}")
+    if already_loaded(table, batch):
         return 0
-    gate_batch(rows, spec)
-    if spec.load_strategy == "upsert":
-        return load_upsert(rows, table, batch, **upsert_options)
-    return load_full_refresh(rows, table) if replaces else load_append(rows, table, batch)
+    return load(gate_batch(rows, spec), table, batch, **options)
 
 
 def _reconcile(table: Table, rows_before: int, stored: DataFrame, rows_written: int) -> None:
-    enforce({f"Rows in {table.path}": reconcile_row_count(stored, rows_written, rows_before)})
+    """A table may start out without rows, but not lose them all."""
+    if rows_written or (table.exists() and not table.read().isEmpty()):
+        report = checks.reconcile_row_count(stored, rows_written, rows_before)
+        checks.enforce({f"Rows in {table.path}": report})
+
+
+def _require_same_rows(table: Table, stored: DataFrame, _rows_written: int) -> None:
+    def checksum(rows: DataFrame) -> Row:
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+
+    sides = [partial(checksum, rows) for rows in (table.read(), stored)]
+    before, after = side_by_side(table.spark, sides)
+    if before != after:
+        raise RuntimeError(f"Merging the same batch again would change {table.path}.")

@@ -14,9 +14,9 @@ from rentmill.operators.bounded import collect_bounded
 from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL, SUBURB_MODEL
 from rentmill.quality.checks import check_contract, enforce
 from rentmill.quality.suite import DECLARED_TESTS, DataTest, run_data_tests
-from rentmill.settings import DEFAULT_RUN, DatasetSpec, Run, specs_from_tables
+from rentmill.settings import DatasetSpec, Run, run_for, specs_from_tables
 from rentmill.sources.inputs import read_input
-from rentmill.sources.warehouse import Batch, Warehouse
+from rentmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,12 @@ def audit_warehouse(warehouse: Warehouse, tests: Sequence[DataTest] = DECLARED_T
 def refresh(
     files: DataFrame, specs: Sequence[DatasetSpec], warehouse: Warehouse, run: Run
 ) -> DataFrame:
-    """Rebuild every layer from delivered files and return the test report.
+    """Load delivered files by their load strategy, rebuild Silver and Gold, and test them.
 
     Failed tests remove nothing. A stage that is empty or lacks columns is an error. Starting again
     with the same run id skips the stages that have finished.
     """
-    bronze = ingest_deliveries(files, specs, warehouse, run, Batch(run.run_id))
+    bronze = ingest_deliveries(files, specs, warehouse, run)
     enforce({"Bronze": check_contract(bronze.read(), REQUIRED_COLUMNS, AUDIT_COLUMNS)})
     build_warehouse(bronze, warehouse, run.run_id)
     stored, models = stored_models(warehouse), (SILVER_MODEL, *GOLD_MODELS)
@@ -47,9 +47,10 @@ def refresh(
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Take the delivered files through all layers and the tests, and return the suburb table."""
+    run = run_for(warehouse_dir, run)
     warehouse = Warehouse(spark, warehouse_dir)
     files = read_input(spark, data_dir, "listing_files")
     refresh(files, specs_from_tables(spark, data_dir), warehouse, run)

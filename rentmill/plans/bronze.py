@@ -69,11 +69,11 @@ def feed_to_bronze(
 
 
 def deliveries_to_bronze(
-    opened: DataFrame, specs: Sequence[DatasetSpec], run: Run, largest_file: int | None = None
+    chunks: DataFrame, specs: Sequence[DatasetSpec], run: Run, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The Bronze rows of all loadable files, each treated by the settings of its own source."""
+    """The Bronze rows of chunks of files, each treated by the settings of its own source."""
     return (
-        mapped_records(opened.where("loadable"), LISTING_COLUMNS, largest_file)
+        mapped_records(chunks, LISTING_COLUMNS, keep)
         .transform(null_tokens, columns=LISTING_COLUMNS)
         .transform(strip_html, LISTING_COLUMNS, only_if="strip_markup")
         .transform(add_audit_columns, F.col("file_name"), run.run_id, run.ingested_at)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from rentmill.plans import gold
 from rentmill.plans.silver import LINEAGE, VALIDITY_FLAGS, silver_rows
-from rentmill.sources.warehouse import Table, Warehouse
+from rentmill.sources.warehouse import Batch, Table, Warehouse
+from rentmill.workspace import releasing_snapshots
 
 LAYERS = ("bronze", "silver", "gold", "quality")
 
@@ -26,6 +27,11 @@ class Model:
         """Where the model is stored in ``warehouse``."""
         return warehouse.table(self.layer, self.name)
 
+    def rebuild(self, source: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> None:
+        """Replace the model's table by what it makes of ``source``."""
+        with releasing_snapshots(warehouse.spark):
+            self.table(warehouse).replace(self.build(source), batch)
+
 
 SILVER_MODEL = Model(
     "silver", "silver_rentals", silver_rows, (*LINEAGE, "weekly_rent", "locality", *VALIDITY_FLAGS)

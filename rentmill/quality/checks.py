@@ -1,14 +1,15 @@
 """Checks on whole tables.
 
 A check returns the offending rows or a report with a ``status`` of ``pass``, ``warn`` or ``error``.
-``enforce`` turns one-row reports into log lines or an exception.
+``enforce`` turns one-row reports into log lines or an exception. The functions named
+``..._finding`` give a report as one aggregate, so that several can share a pass.
 """
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentmill.concurrency import side_by_side
@@ -33,42 +34,57 @@ def enforce(reports: Mapping[str, DataFrame]) -> None:
     """Evaluate one-row reports, given by subject. Raise on an ``error`` and log the others."""
     spark = next(iter(reports.values())).sparkSession
     findings = side_by_side(spark, [report.first for report in reports.values()])
-    for subject, finding in zip(reports, findings, strict=True):
+    enforce_findings(dict(zip(reports, findings, strict=True)))
+
+
+def enforce_findings(findings: Mapping[str, Row]) -> None:
+    """Raise on the first evaluated report with an ``error`` and log those before it."""
+    for subject, finding in findings.items():
         if finding.status == "error":
             raise QualityError(f"{subject}: {finding.asDict()}")
         level = logging.WARNING if finding.status == "warn" else logging.INFO
         log.log(level, "%s: %s", subject, finding.asDict())
 
 
-def min_row_count(
-    rows: DataFrame, threshold: int = DEFAULT_MIN_ROWS, action: str | None = "raise_error"
-) -> DataFrame:
-    """Whether there are at least ``threshold`` rows; fewer is an error only for ``raise_error``."""
+def row_count_finding(threshold: int, action: str | None) -> Column:
+    """The report of ``min_row_count``."""
     severity = "error" if action == "raise_error" else "warn"
-    return rows.agg(
+    return F.struct(
         F.count("*").alias("rows_found"),
         F.lit(threshold).cast("bigint").alias("threshold"),
         F.when(F.count("*") < threshold, severity).otherwise("pass").alias("status"),
     )
 
 
+def min_row_count(
+    rows: DataFrame, threshold: int = DEFAULT_MIN_ROWS, action: str | None = "raise_error"
+) -> DataFrame:
+    """Whether there are at least ``threshold`` rows; fewer is an error only for ``raise_error``."""
+    return _report(rows, row_count_finding(threshold, action))
+
+
 def null_rate_status(null_rows: Column, all_rows: Column, limit: float = MAX_NULL_RATE) -> Column:
     """``warn`` if strictly more than the fraction ``limit`` of the rows are null."""
     return F.when(F.try_divide(null_rows, all_rows) > limit, "warn").otherwise("pass")
 
 
-def null_rate(
-    rows: DataFrame, column: str, limit: float = MAX_NULL_RATE, by: Sequence[str] = ()
-) -> DataFrame:
-    """How many values of the column are null, in the whole table or in each group."""
+def null_rate_finding(column: str, limit: float = MAX_NULL_RATE) -> Column:
+    """The report of ``null_rate``."""
     nulls = F.count_if(F.col(column).isNull())
-    return rows.groupBy(*by).agg(
+    return F.struct(
         nulls.alias("null_rows"),
         F.try_divide(nulls, F.count("*")).alias("null_rate"),
         null_rate_status(nulls, F.count("*"), limit).alias("status"),
     )
 
 
+def null_rate(
+    rows: DataFrame, column: str, limit: float = MAX_NULL_RATE, by: Sequence[str] = ()
+) -> DataFrame:
+    """How many values of the column are null, in the whole table or in each group."""
+    return _report(rows, null_rate_finding(column, limit), by)
+
+
 def reconcile_row_count(stored: DataFrame, rows_written: int, rows_before: int = 0) -> DataFrame:
     """Whether a table grew by the rows written. A difference warns; an empty table is an error."""
     stored_rows = F.count("*")
@@ -82,16 +98,16 @@ def reconcile_row_count(stored: DataFrame, rows_written: int, rows_before: int =
     )
 
 
-def check_contract(
-    rows: DataFrame, required: Iterable[str], non_null: Sequence[str] = ()
-) -> DataFrame:
-    """Whether a stage's output has rows, has the ``required`` columns, and fills ``non_null``."""
-    present = set(rows.columns)
+def contract_finding(
+    columns: Iterable[str], required: Iterable[str], non_null: Sequence[str] = ()
+) -> Column:
+    """The report of ``check_contract`` for a table with these ``columns``."""
+    present = set(columns)
     missing = sorted({*required, *non_null} - present)
     null_counts = (F.count_if(F.col(name).isNull()) for name in non_null if name in present)
     null_values = sum(null_counts, F.lit(0).cast("bigint"))
     is_broken = (F.count("*") == 0) | (null_values > 0) | F.lit(bool(missing))
-    return rows.agg(
+    return F.struct(
         F.count("*").alias("rows_found"),
         F.lit(",".join(missing)).alias("missing_columns"),
         null_values.alias("null_values"),
@@ -99,6 +115,13 @@ def check_contract(
     )
 
 
+def check_contract(
+    rows: DataFrame, required: Iterable[str], non_null: Sequence[str] = ()
+) -> DataFrame:
+    """Whether a stage's output has rows, has the ``required`` columns, and fills ``non_null``."""
+    return _report(rows, contract_finding(rows.columns, required, non_null))
+
+
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which the column is null."""
     return rows.where(F.col(column).isNull())
@@ -146,3 +169,7 @@ def freshness(
         hours_between(newest, F.lit(as_of)).alias("age_hours"),
         silence_status(newest, F.lit(as_of), **limits).alias("status"),
     )
+
+
+def _report(rows: DataFrame, finding: Column, by: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy(*by).agg(finding.alias("finding")).select(*by, "finding.*")

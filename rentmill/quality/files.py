@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.functions.text import normalized_name
 from rentmill.settings import DatasetSpec, specs_from_tables
 from rentmill.sources.deliveries import (
     GATE_COLUMNS,
-    data_records,
+    SplitFiles,
     fields_of,
     header_names,
     open_deliveries,
 )
 from rentmill.sources.inputs import read_input
 from rentmill.sources.warehouse import Warehouse
-from rentmill.workspace import snapshot
+from rentmill.workspace import result_snapshot
 
 
 def file_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +70,41 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(files, specs_from_tables(spark, data_dir))
 
 
-def record_shapes(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
-    """One row per readable file, with the records whose field count differs from the header's."""
-
-    def measured(record: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("record_number"),
-            F.array_size(fields_of(record)).alias("record_fields"),
-            record.alias("record"),
+def ragged_records(split: SplitFiles) -> DataFrame:
+    """The records whose field count differs from their header's, numbered from 1 in their file."""
+    return (
+        split.chunks.withColumn("header_fields", F.array_size(header_names()))
+        .select("*", F.posexplode("data_records").alias("place", "record"))
+        .select(
+            "file_id",
+            "header_fields",
+            (F.col("skipped") + F.col("place") + 1).alias("record_number"),
+            F.array_size(fields_of(F.col("record"))).alias("record_fields"),
+            "record",
         )
+        .where(F.col("record_fields") != F.col("header_fields"))
+    )
+
 
-    ragged = F.filter(
-        F.transform(data_records(), measured),
-        lambda entry: entry["record_fields"] != F.col("header_fields"),
+def audit_shapes(files: DataFrame, specs: Sequence[DatasetSpec], warehouse: Warehouse) -> DataFrame:
+    """Store the ``ragged_records``, and count each readable file's whole, short and long ones."""
+    split = SplitFiles.of(files, specs)
+    ragged = warehouse.materialize(ragged_records(split), "quality", "ragged_records")
+    is_short = F.col("record_fields") < F.col("header_fields")
+    counts = ragged.groupBy("file_id").agg(
+        F.count_if(is_short).alias("short_records"), F.count_if(~is_short).alias("long_records")
     )
+    short, long = (F.coalesce(name, F.lit(0)) for name in ("short_records", "long_records"))
     return (
-        _readable(files, specs)
-        .withColumn("header_fields", F.array_size(fields_of(F.get("records", 0))))
-        .select("file_id", "header_fields", "data_rows", ragged.alias("ragged"))
+        split.files.where(F.isnotnull("data_rows"))
+        .join(counts, "file_id", "left")
+        .select(
+            "file_id",
+            F.array_size(header_names()).cast("bigint").alias("header_fields"),
+            (F.col("data_rows") - short - long).alias("whole_records"),
+            short.alias("short_records"),
+            long.alias("long_records"),
+        )
     )
 
 
@@ -95,21 +112,9 @@ def csv_shape_audit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count per file the records that loading would pad or cut, and set those records aside."""
-    files = read_input(spark, data_dir, "listing_files")
-    shapes = snapshot(record_shapes(files, specs_from_tables(spark, data_dir)))
-    set_aside = shapes.select("file_id", "header_fields", F.inline("ragged"))
-    Warehouse(spark, warehouse_dir).table("quality", "ragged_records").replace(set_aside)
-
-    ragged = F.array_size("ragged").cast("bigint")
-    is_short = F.filter("ragged.record_fields", lambda fields: fields < F.col("header_fields"))
-    short = F.array_size(is_short).cast("bigint")
-    return shapes.select(
-        "file_id",
-        F.col("header_fields").cast("bigint"),
-        (F.col("data_rows") - ragged).alias("whole_records"),
-        short.alias("short_records"),
-        (ragged - short).alias("long_records"),
-    )
+    files, specs = read_input(spark, data_dir, "listing_files"), specs_from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return result_snapshot(spark, lambda: audit_shapes(files, specs, warehouse))
 
 
 def _readable(files: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:

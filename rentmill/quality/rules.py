@@ -61,6 +61,24 @@ def apply_dataset_rules(
     )
 
 
+def rule_breaches(
+    rules: Iterable[QualityRule], columns: Collection[str]
+) -> list[tuple[QualityRule, Column]]:
+    """Each rule that applies to rows with these columns, and whether a row breaks it."""
+    return [(rule, _warning(rule).isNotNull()) for rule in row_rules(rules, columns)]
+
+
+def dataset_breaches(
+    rules: RulesByDataset, columns: Collection[str]
+) -> list[tuple[QualityRule, Column]]:
+    """The ``rule_breaches`` of several sources, each only by the rows of its own ``dataset``."""
+    return [
+        (rule, (F.col("dataset") == dataset) & is_broken)
+        for dataset in rules
+        for rule, is_broken in rule_breaches(rules[dataset], columns)
+    ]
+
+
 def count_warnings(rows: DataFrame, rules: RulesByDataset, columns: Collection[str]) -> DataFrame:
     """Per dataset, the rows flagged by each of its rules and by ``any``, from one aggregation."""
     scoped = _scoped(rules, columns)

@@ -42,7 +42,10 @@ class QualityRule:
 
 @dataclass(frozen=True)
 class DatasetSpec:
-    """One source: its file dialect, the header that feeds each column, its rules and its target."""
+    """One source: its file dialect, the header that feeds each column, its rules and its target.
+
+    With ``strict``, a record on disk with more or fewer fields than its header stops the load.
+    """
 
     name: str
     headers: Mapping[str, str]
@@ -50,7 +53,7 @@ class DatasetSpec:
     encoding: str = "utf-8"
     delimiter: str = ","
     strip_markup: bool = True
-    multi_line: bool = True
+    strict: bool = False
     source_file: str | None = None
     bronze_schema: str = "bronze"
     bronze_table: str = "bronze_rentals"
@@ -78,7 +81,8 @@ STANDARD_RULES = (
 
 FEED_SPEC = DatasetSpec("listing_feed", FEED_FIELDS, STANDARD_RULES, source_file="listings.csv")
 
-# Jobs that are given no run use this fixed one, so that their results can be reproduced.
+# Trial jobs, which are given no run and no target, use this one, so their results can be
+# reproduced.
 DEFAULT_RUN = Run("run-1", datetime(2026, 1, 15, tzinfo=UTC))
 
 _YAML_OPTIONS = (
@@ -86,13 +90,21 @@ _YAML_OPTIONS = (
     "encoding",
     "delimiter",
     "strip_markup",
-    "multi_line",
+    "strict",
     "bronze_schema",
     "bronze_table",
     "load_strategy",
 )
 
 
+def run_for(target: object, run: Run | None) -> Run:
+    """The given run, or else a new one if the job writes to a ``target`` of the caller's.
+
+    There a fixed id would make a second batch look like a repeat of the first.
+    """
+    return run or (DEFAULT_RUN if target is None else Run())
+
+
 def read_yaml(path: str | Path) -> dict:
     """The content of a settings file. Needs PyYAML."""
     try:

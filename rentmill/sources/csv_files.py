@@ -1,19 +1,59 @@
-"""Headed CSV files on a file system, read with every field as text."""
+"""Headed CSV files on a file system, read with every field as text and without losing a record.
+
+Files are read as lines, so one of any size is split over many tasks. A line may begin inside a
+quoted field, which only the lines before it can tell. So each line notes whether it would end
+inside quotes, both if it began outside and if it began inside. Those flags, and never the text, are
+then chained along the file, and only the lines of records that span several are brought together.
+"""
 
 import codecs
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-# Python's names for encodings that Java calls differently.
-_JAVA_CHARSETS = {
-    "ascii": "us-ascii",
-    "iso8859-1": "iso-8859-1",
-    "utf-8-sig": "utf-8",
-    "utf-16-be": "utf-16be",
-    "utf-16-le": "utf-16le",
-}
+from rentmill.functions import csv_text
+from rentmill.operators.bounded import collect_bounded
+from rentmill.operators.columns import computed_once
+from rentmill.quality.checks import QualityError
+from rentmill.workspace import measured_snapshot, snapshot
+
+MAX_DISTINCT_HEADERS = 1000
+
+# 1 if a line, or a run of lines, ends inside quotes, given where it began.
+_ENDINGS = ("from_outside", "from_inside")
+
+
+class BrokenFileError(QualityError):
+    """A file cannot be read without guessing, so none of it may be loaded."""
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Scanned files. ``headers`` has each distinct header, with the first file that has it.
+
+    ``records`` has each data record's ``file_name``, its ``fields``, still quoted, and as
+    ``layout`` the number of its header.
+    """
+
+    headers: Mapping[tuple[str, ...], str]
+    records: DataFrame
+
+    def rows(self, *extras: Column) -> DataFrame:
+        """A column for every name in any header, filled by each file's own, and then ``extras``."""
+        layouts = [_numbered(header) for header in self.headers]
+        names = list(dict.fromkeys(name for layout in layouts for name in layout))
+        places = F.lit([[layout.get(name, -1) for name in names] for layout in layouts])
+        picked = F.transform(F.get(places, "layout"), lambda place: F.get("fields", place))
+        values = self.records.withColumn(
+            "values", computed_once(F.transform(picked, csv_text.unquote))
+        )
+        columns = (
+            F.nullif(F.col("values")[index], F.lit("")).alias(name)
+            for index, (name, _) in enumerate(names)
+        )
+        return values.select(*columns, *extras)
 
 
 def csv_scan(
@@ -21,40 +61,157 @@ def csv_scan(
     path: str,
     encoding: str = "utf-8",
     delimiter: str = ",",
-    multi_line: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Read a file, or a folder of files with the same header. A missing path is an error.
+    """Read a file, or a folder of files, under the rules of ``open_csv``.
 
-    Columns are named exactly as in the header, even if names repeat. Short records are padded and
-    long ones cut, unless ``strict`` makes them an error. Quoted line breaks need ``multi_line``,
-    which gives each file to one task; without it a large file is split over many.
+    Columns are named exactly as in the headers, even if names repeat. An empty field is null, and
+    so is a column that a record's own file lacks.
     """
-    codec = codecs.lookup(encoding).name
-    reader = spark.read.options(
-        sep=delimiter,
-        encoding=_JAVA_CHARSETS.get(codec, codec),
-        multiLine=multi_line,
-        escape='"',
-    )
-    first_record = reader.csv(str(path)).first()
-    if first_record is None:
-        raise ValueError(f"{path} has no header.")
-    header = [name or "" for name in first_record]
-
-    # Spark can hold the other files' headers against the schema only if its names are distinct.
-    distinct = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if distinct else [f"_{position}" for position in range(len(header))]
-    rows = reader.csv(
-        str(path),
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        header=True,
-        enforceSchema=not distinct,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
-    return rows if distinct else rows.toDF(*header)
-
-
-def scanned_file_name() -> Column:
-    """The name of the file that a scanned row came from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return open_csv(spark, path, encoding, delimiter, strict).rows()
+
+
+def open_csv(
+    spark: SparkSession, path: str, encoding: str, delimiter: str, strict: bool
+) -> CsvFiles:
+    """Split files into records, which end at LF, CRLF or a lone CR in any mix.
+
+    A missing path, no header, bytes outside the ``encoding`` and a quote that is never closed are
+    errors. Short records are padded and long ones cut, unless ``strict`` makes them an error too.
+    """
+    texts = _whole_records(_stored_lines(spark, str(path), encoding, delimiter))
+    # After a line feed, a byte order mark is data.
+    found = F.regexp_extract_all(
+        F.concat(F.lit("\n"), "text"), F.lit(csv_text.record_pattern(delimiter)), 1
+    )
+
+    def fields_of(record: Column) -> Column:
+        pattern = F.lit(csv_text.field_pattern(delimiter))
+        return csv_text.split_fields(record, F.lit(delimiter), pattern)
+
+    firsts = snapshot(texts.groupBy("file").agg(F.min("line").alias("line")))
+    heads = snapshot(
+        texts.join(firsts, ["file", "line"]).select(
+            "file",
+            F.col("line").alias("header_line"),
+            F.transform(fields_of(found[0]), csv_text.unquote).alias("header"),
+        )
+    )
+    examples = heads.groupBy("header").agg(F.min(_file_name()).alias("file")).orderBy("file")
+    examples = collect_bounded(examples, MAX_DISTINCT_HEADERS, f"distinct headers in {path}")
+    if not examples:
+        raise BrokenFileError(f"{path} has no header.")
+
+    layout = F.array_position(F.lit([row.header for row in examples]), F.col("header")) - 1
+    heads = heads.withColumns({"layout": layout.cast("int"), "file_name": _file_name()})
+    records = (
+        texts.join(heads, "file")
+        .select("*", F.posexplode(found).alias("place", "record"))
+        .where((F.col("line") != F.col("header_line")) | (F.col("place") > 0))
+        .withColumn("fields", computed_once(fields_of(F.col("record"))))
+    )
+    if strict and (ragged := records.where(F.size("fields") != F.size("header")).first()):
+        raise BrokenFileError(f"{ragged.file_name} has a ragged record: {ragged.record[:200]!r}")
+    headers = {tuple(row.header): row.file for row in examples}
+    return CsvFiles(headers, records.select("file_name", "layout", "fields"))
+
+
+def _numbered(header: Sequence[str]) -> dict[tuple[str, int], int]:
+    """The place of each name, told apart from equal names by how many of those came before."""
+    return {(name, header[:place].count(name)): place for place, name in enumerate(header)}
+
+
+def _file_name() -> Column:
+    """The last part of ``file``, without Spark's percent-encoding."""
+    return F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _stored_lines(spark: SparkSession, path: str, encoding: str, delimiter: str) -> DataFrame:
+    """Each line's ``file``, ``block``, ``number`` in order, ``text`` and ``_ENDINGS``."""
+    # Where a line feed is not one byte of its own, as in UTF-16, a file stays in one piece.
+    is_whole = codecs.decode(b"\n", encoding, "replace") != "\n"
+    text = csv_text.decode_or_null(F.col("value").cast("binary"), encoding)
+    text = F.regexp_replace(text, r"\A\x{feff}", "") if is_whole else text
+    has_quote, is_open = F.col("text").contains('"'), csv_text.open_quote_pattern(delimiter)
+    endings = [
+        has_quote & F.col("text").rlike(is_open),
+        ~has_quote | F.concat(F.lit('"'), "text").rlike(is_open),
+    ]
+    lines, found = measured_snapshot(
+        spark.read.text(path, wholetext=is_whole, lineSep=None if is_whole else "\n")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("number"),
+            text.alias("text"),
+        )
+        .withColumns({name: end.cast("int") for name, end in zip(_ENDINGS, endings, strict=True)}),
+        undecodable=F.min(F.when(F.isnull("text"), F.col("file"))),
+    )
+    if found["undecodable"]:
+        raise BrokenFileError(f"{found['undecodable']} is not valid {encoding}.")
+    return lines
+
+
+def _chained(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Replace each row's ``_ENDINGS`` by those of the window's rows up to it, taken together.
+
+    A row either settles the state whatever it was, or flips it, or leaves it. So the state is the
+    last settled one, or else the first, changed by the flips since.
+    """
+    outside, inside = map(F.col, _ENDINGS)
+    flips = F.col("flips")
+    settled = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(so_far)
+    endings = {name: (F.coalesce(settled, F.lit(n)) + flips) % 2 for n, name in enumerate(_ENDINGS)}
+    flipped = rows.withColumn("flips", F.count_if(outside > inside).over(so_far))
+    return flipped.withColumns(endings).drop("flips")
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of records that span several, each with the ``line`` on which its record ends.
+
+    Lines are chained within the block of a file that one task read, and then the blocks.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("number")
+    in_file = Window.partitionBy("file").orderBy("block")
+    chained = _chained(lines.drop("text"), in_block)
+    last_lines = chained.groupBy("file", "block").agg(
+        *(F.max_by(name, "number").alias(name) for name in _ENDINGS)
+    )
+    openings = _chained(last_lines, in_file).select(
+        "file", "block", F.lag("from_outside", 1, 0).over(in_file).alias("opening")
+    )
+    ending = F.when(F.col("opening") == 1, F.col("from_inside")).otherwise(F.col("from_outside"))
+    line = F.struct("block", "number")
+    backwards = Window.partitionBy("file", "block").orderBy(F.desc("number"))
+    continued = snapshot(
+        chained.join(openings, ["file", "block"])
+        .withColumn("ending", ending)
+        .withColumn("beginning", F.coalesce(F.lag("ending").over(in_block), "opening"))
+        .where(F.col("beginning") + F.col("ending") > 0)
+        .withColumn("line", F.min(F.when(F.col("ending") == 0, line)).over(backwards))
+        .select("file", "block", "number", "line")
+    )
+    later_blocks = Window.partitionBy("file").orderBy(F.desc("block"))
+    next_end = F.min(F.min("line")).over(later_blocks.rowsBetween(Window.unboundedPreceding, -1))
+    later_ends = continued.groupBy("file", "block").agg(next_end.alias("later_end"))
+    ended = continued.join(later_ends, ["file", "block"])
+    return ended.withColumn("line", F.coalesce("line", "later_end")).drop("later_end")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The ``file``, last ``line`` and ``text`` of each stretch of one or more whole records."""
+    continued, found = measured_snapshot(
+        _continued_lines(lines), unclosed=F.min(F.when(F.isnull("line"), F.col("file")))
+    )
+    if found["unclosed"]:
+        raise BrokenFileError(f"{found['unclosed']} ends inside a quoted field.")
+    line = F.struct("block", "number")
+    in_order = F.array_sort(F.collect_list(F.struct(line, "text")))["text"]
+    joined = (
+        lines.join(continued.select("number", "line"), "number")
+        .groupBy("file", "line")
+        .agg(F.array_join(in_order, "\n").alias("text"))
+    )
+    single = lines.join(continued, "number", "left_anti").select("file", line.alias("line"), "text")
+    return single.union(snapshot(joined)).where(F.col("text").rlike(r"[^\r\n]"))

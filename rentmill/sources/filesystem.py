@@ -29,6 +29,10 @@ class Folder:
         found = self._system.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))

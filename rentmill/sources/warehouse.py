@@ -1,18 +1,22 @@
 """Parquet tables in layers, written so that a failed job never harms what is stored.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. So every write goes to
-a new folder, and only then a small version file names the folders that now make up the table.
-Readers see the table before or after a write and nothing in between. No stored data is ever
-deleted; ``Table.unused_folders`` lists what a retention job may remove. A table has one writer at
-a time.
+a new folder, and only then a small version file names the folders and files that now make up the
+table. Readers see the table before or after a write and nothing in between. No stored data is ever
+deleted; ``Table.unused_files`` lists what a retention job may remove. A table has one writer at a
+time.
 """
 
+import hashlib
 import json
 import posixpath
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import groupby
+from functools import reduce
+from itertools import count, groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,12 @@ from rentmill.workspace import new_folder, write_measured
 
 DEFAULT_LAYER = "default"
 
+# The most files that one write may replace.
+MAX_REWRITTEN_FILES = 1_000_000
+# So many small appends of a level merge into one of the next, until that has enough rows.
+MERGE_WIDTH = 16
+SETTLED_ROWS = 100_000_000
+
 Audit = Callable[[DataFrame, int], None] | None
 
 
@@ -37,21 +47,27 @@ class Batch:
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment. Number 0 is a table that does not exist yet."""
+    """A table at one moment. Number 0 is a table that does not exist yet.
+
+    ``folders`` has single files in place of a folder that is only partly in use. ``batches`` has
+    the latest writer's last number, and ``levels`` says how often each small append has been
+    merged.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    levels: dict[str, int] = field(default_factory=dict)
 
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether this version or an earlier one was made by ``batch``."""
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
-
-    def successor(self, schema: StructType, folders: list[str], batch: Batch | None) -> "Version":
-        """The version after a write."""
-        batches = self.batches | ({batch.writer: batch.number} if batch else {})
-        return Version(self.number + 1, schema.toNullable().jsonValue(), folders, batches)
+    def successor(
+        self, schema: StructType, folders: list[str], batch: Batch | None, level: int | None = None
+    ) -> "Version":
+        """The version after a write. ``level`` is that of the last folder, if it may be merged."""
+        batches = {batch.writer: batch.number} if batch else self.batches
+        levels = {folder: self.levels[folder] for folder in folders if folder in self.levels}
+        levels |= {} if level is None else {folders[-1]: level}
+        return Version(self.number + 1, schema.toNullable().jsonValue(), folders, batches, levels)
 
 
 class Table:
@@ -66,11 +82,20 @@ class Table:
         self.spark = spark
         self._versions = Folder(spark, f"{path}/_versions")
         self.path = self._versions.path.removesuffix("/_versions")
+        self._last_seen = 0
 
     def version(self) -> Version:
-        """The current version."""
-        name = self._versions.last_name("*.json")
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        """The current version. Numbers have no gaps, so it is found without listing them all."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._versions.has(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        if not number:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -78,7 +103,12 @@ class Table:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the write of ``batch`` has finished."""
-        return self.version().holds(batch)
+        if batch is None:
+            return False
+        last = self.version().batches.get(batch.writer)
+        if last is None:
+            last = int(self._writer_marks(batch.writer).last_name("[0-9]*") or -1)
+        return last >= batch.number
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -87,60 +117,114 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet data the content of the table, without copying it."""
-        self._publish(self.version().successor(schema, [Folder(self.spark, path).path], None))
+        version = self.version()
+        self._publish(version, version.successor(schema, [Folder(self.spark, path).path], None))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit = None) -> int:
         """Replace all rows, and with them the schema."""
-        version = self.version()
-        return 0 if version.holds(batch) else self._write(version, rows, [], batch, audit)
+        return 0 if self.holds(batch) else self._write(self.version(), rows, [], batch, audit)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, audit: Audit = None) -> int:
         """Add rows by column name. Missing columns are null; unknown ones are an error."""
-        version = self.version()
-        if version.holds(batch):
+        if self.holds(batch):
             return 0
-        return self._write(version, self._fitted(rows, version), version.folders, batch, audit)
+        version = self.version()
+        return self._write(version, self._fitted(rows, version), version.folders, batch, audit, 0)
 
     def replace_keys(
-        self, keys: DataFrame, rows: DataFrame | None = None, batch: Batch | None = None
+        self,
+        keys: DataFrame,
+        rows: DataFrame | None = None,
+        batch: Batch | None = None,
+        audit: Audit = None,
     ) -> int:
         """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
-        Only the folders that hold such a row are written again, so the cost follows the loads that
-        are affected and not the whole history.
+        Only the files that hold such a row are written again, so the cost follows the change and
+        not the history. They are written clustered by key, so the next change meets fewer files.
         """
+        if self.holds(batch):
+            return 0
         version = self.version()
-        if version.holds(batch):
+        affected = self._files_with(version, keys)
+        parts = [] if rows is None else [rows]
+        if affected:
+            parts.append(self._scan(version, affected).join(keys, keys.columns, "left_anti"))
+        if not parts:
             return 0
-        affected = self._folders_with(version, keys)
-        if not affected:
-            return 0 if rows is None else self.append(rows, batch)
-        content = self._scan(version, affected).join(keys, keys.columns, "left_anti")
-        if rows is not None:
-            content = content.unionByName(self._fitted(rows, version))
-        untouched = [folder for folder in version.folders if folder not in affected]
-        return self._write(version, self._fitted(content, version), untouched, batch)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and unfinished writes, which the current rows do not need."""
-        written = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*"))
-        return sorted(set(written) - set(self.version().folders))
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        content = reduce(DataFrame.union, (self._fitted(part, version) for part in parts))
+        clustered = content.hint("rebalance", *map(F.col, keys.columns))
+        return self._write(version, clustered, self._without(version, affected), batch, audit)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._scan(self.version(), files)
+
+    def exchange_files(
+        self,
+        files: Collection[str],
+        write: Callable[[str], None],
+        audit: Callable[[DataFrame], None],
+    ) -> None:
+        """Replace ``files`` by what ``write`` puts in the subfolders of a new folder.
+
+        ``audit`` sees the new rows, and can stop the exchange by raising.
+        """
+        version = self.version()
+        folder = self._new_folder(version)
+        write(folder)
+        added = [f"{folder}/{name}" for name in Folder(self.spark, folder).names("[!_.]*")]
+        audit(self._scan(version, added))
+        schema, kept = StructType.fromJson(version.schema), self._without(version, files)
+        self._publish(version, version.successor(schema, kept + added, None))
+
+    def merge_small_appends(
+        self, condense: Callable[[DataFrame], DataFrame] | None = None, width: int = MERGE_WIDTH
+    ) -> None:
+        """Merge every ``width`` appends of a level into one of the next, as a counter carries.
+
+        Called after each of n appends, this keeps the folders, and the times that a row is written
+        again, near the logarithm of n. ``condense`` may drop or arrange the merged rows.
+        """
+        for level in count():
+            version = self.version()
+            merged = [folder for folder, own in version.levels.items() if own == level]
+            if len(merged) < width:
+                return
+            rows = self._scan(version, merged)
+            rows = condense(rows) if condense else rows.hint("rebalance")
+            kept = [folder for folder in version.folders if folder not in merged]
+            self._write(version, rows, kept, None, level=level + 1)
+
+    def unused_files(self) -> list[str]:
+        """The table's own files that the current rows do not need: replaced or never published."""
+        version = self.version()
+        folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*")]
+        return sorted(self._files(version, folders) - self._files(version, version.folders))
+
+    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _folders_with(self, version: Version, keys: DataFrame) -> list[str]:
+    def _files(self, version: Version, paths: Sequence[str]) -> set[str]:
+        return set(map(file_path, self._scan(version, paths).inputFiles()))
+
+    def _files_with(self, version: Version, keys: DataFrame) -> list[str]:
         if not version.folders:
             return []
-        own = {f.removeprefix(f"{self.path}/"): f for f in version.folders}
-        parent = F.regexp_extract("_metadata.file_path", "/(rows-[^/]+)/[^/]+$", 1)
-        stored = self._scan(version, version.folders).select(*keys.columns, parent.alias("_folder"))
-        matches = stored.join(keys, keys.columns, "left_semi").select("_folder").distinct()
-        found = collect_bounded(matches, len(version.folders), "folders")
-        # A file outside the table's own folders belongs to adopted data, which always comes first.
-        return sorted({own.get(name, version.folders[0]) for (name,) in found})
+        stored = self._scan(version, version.folders).select(*keys.columns, "_metadata.file_path")
+        matches = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        found = collect_bounded(matches, MAX_REWRITTEN_FILES, "files to write again")
+        return sorted(file_path(uri) for (uri,) in found)
+
+    def _without(self, version: Version, files: Collection[str]) -> list[str]:
+        """What is left of a version: a folder that loses files gives way to its other files."""
+        above = {file[: slash.start()] for file in files for slash in re.finditer("/", file)}
+        opened = sorted(above.intersection(version.folders))
+        siblings = self._files(version, opened) if opened else set()
+        return sorted({*version.folders, *siblings} - {*opened, *files})
 
     def _fitted(self, rows: DataFrame, version: Version) -> DataFrame:
         if version.schema is None:
@@ -157,17 +241,31 @@ class Table:
         kept: Sequence[str],
         batch: Batch | None,
         audit: Audit = None,
+        level: int | None = None,
     ) -> int:
-        folder = f"{self.path}/rows-{version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(version)
         written = write_measured(rows, folder, rows=F.count("*"))["rows"]
-        successor = version.successor(rows.schema, [*kept, folder], batch)
+        level = level if written < SETTLED_ROWS else None
+        successor = version.successor(rows.schema, [*kept, folder], batch, level)
         if audit is not None:
             audit(self._scan(successor, successor.folders), written)
-        self._publish(successor)
+        self._publish(version, successor)
         return written
 
-    def _publish(self, version: Version) -> None:
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+    def _new_folder(self, version: Version) -> str:
+        return f"{self.path}/rows-{version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, version: Version, successor: Version) -> None:
+        for writer in version.batches.keys() - successor.batches.keys():
+            marks, mark = self._writer_marks(writer), f"{version.batches[writer]:020d}"
+            if not marks.has(mark):
+                marks.create_text(mark, writer)
+        self._versions.create_text(_version_file(successor.number), json.dumps(asdict(successor)))
+
+    def _writer_marks(self, writer: str) -> Folder:
+        """Where a writer's last number is kept once another has taken its place in the version."""
+        name = hashlib.sha256(writer.encode()).hexdigest()
+        return Folder(self.spark, f"{self.path}/_writers/{name}")
 
 
 class Warehouse:
@@ -203,6 +301,15 @@ class Warehouse:
                     self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(version)}")
 
 
+def file_path(uri: str) -> str:
+    """The path, as Spark's readers take it, of a file that Spark has named by its URI."""
+    return unquote(re.sub(r"\A(\w+):///", r"\1:/", uri))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _select(version: Version) -> str:
     columns = ", ".join(f"`{name}`" for name in StructType.fromJson(version.schema).names)
     siblings = groupby(version.folders, key=posixpath.dirname)

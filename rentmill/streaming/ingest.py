@@ -13,7 +13,7 @@ from rentmill.plans.silver import silver_rows
 from rentmill.quality.checks import WARN_AFTER
 from rentmill.sources.warehouse import Batch, Table, Warehouse
 from rentmill.streaming.feed import arrivals_to_bronze, arrivals_to_silver, replay
-from rentmill.streaming.sinks import KeyedTable, write_batches
+from rentmill.streaming.sinks import KeyedTable, append_batch, write_batches
 
 RECORD_COLUMNS = ("record_id", "dataset", "scraped_at", "received_at", "url", "price_display")
 LATEST_DETAILS = ("weekly_rent", "price_tier", "property_type", "locality", "state", "bedrooms")
@@ -31,8 +31,8 @@ def land_in_layers(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def write(rows: DataFrame, batch: Batch) -> None:
         rows.persist()
         try:
-            bronze.append(rows, batch)
-            silver.append(silver_rows(rows), batch)
+            append_batch(bronze, rows, batch)
+            append_batch(silver, silver_rows(rows), batch)
         finally:
             rows.unpersist()
 
@@ -58,7 +58,7 @@ def keep_first_deliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWr
     table = record_table(warehouse)
     lateness = is_late(F.col("scraped_at"), F.col("received_at")).alias("is_late")
     records = feed.select(*RECORD_COLUMNS, lateness).dropDuplicates(["record_id"])
-    return write_batches(records, table, table.append)
+    return write_batches(records, table)
 
 
 def stream_drop_redeliveries(

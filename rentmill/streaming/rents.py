@@ -54,7 +54,8 @@ def stream_suburb_signals(
 
 def observation_table(warehouse: Warehouse) -> KeyedTable:
     """Every observed rent, with the rent that its listing was seen at just before."""
-    return KeyedTable(warehouse.table("silver", "rent_observations"), ["record_id"])
+    table = warehouse.table("silver", "rent_observations")
+    return KeyedTable(table, ["record_id"], bucket_by="source_url")
 
 
 def track_rents(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,7 +77,7 @@ def track_rents(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def write(rows: DataFrame, batch: Batch) -> None:
         seen = rows.withColumn("is_new", F.lit(True))
         if observations.table.exists():
-            known = _neighbouring_history(observations.table.read(), rows)
+            known = _neighbouring_history(observations.offered_near(rows), rows)
             seen = seen.union(known.select(*OBSERVATION, F.lit(False)))
         records = seen.groupBy(*OBSERVATION).agg(F.bool_and("is_new").alias("is_new"))
         affected = with_previous(
@@ -139,7 +140,7 @@ def raise_rent_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         .transform(filter_not_null, "direction")
         .dropDuplicates(["record_id"])
     )
-    return write_batches(suspicious, alerts, alerts.append)
+    return write_batches(suspicious, alerts)
 
 
 def stream_rent_alerts(
@@ -147,8 +148,7 @@ def stream_rent_alerts(
 ) -> DataFrame:
     """Alert on arriving rents that lie far from their median in the stored suburb table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    suburbs = SUBURB_MODEL.table(warehouse)
-    if not suburbs.exists():
-        suburbs.replace(SUBURB_MODEL.build(read_silver(spark, data_dir)))
+    if not SUBURB_MODEL.table(warehouse).exists():
+        SUBURB_MODEL.rebuild(read_silver(spark, data_dir), warehouse)
     replay(data_dir, raise_rent_alerts, warehouse)
     return decimals_to_doubles(alert_table(warehouse).read())

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentmill.operators.grouping import latest_rows
-from rentmill.sources.warehouse import Batch, Table
+from rentmill.sources.warehouse import MERGE_WIDTH, Batch, Table
+
+BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -16,43 +19,67 @@ class KeyedTable:
     """A table with one row per key, for frequent small upserts.
 
     An upsert only appends its rows, so its cost follows the batch and not the table. Reading picks
-    each key's winner: the last by ``newest_by``, and among equals the one written last. After
-    ``fold_after`` upserts the winners replace all that has piled up.
+    each key's winner: the last by ``newest_by``, and among equals the one written last. Appends of
+    about the same age are merged into their winners, ``merge_width`` at a time.
+
+    Rows that are looked up by a column ``bucket_by`` are stored in the order of its hash bucket.
     """
 
     table: Table
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    fold_after: int = 32
+    bucket_by: str | None = None
+    merge_width: int = MERGE_WIDTH
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Offer new rows for their keys."""
-        version = self.table.version()
-        stamped = rows.withColumn("_written_in", F.lit(version.number + 1).cast("bigint"))
-        if len(version.folders) < self.fold_after:
-            self.table.append(stamped, batch)
-        else:
-            self.table.replace(self._winners(self.table.read().unionByName(stamped)), batch)
+        written_in = F.lit(self.table.version().number + 1).cast("bigint")
+        self.table.append(self._arranged(rows.withColumn("_written_in", written_in)), batch)
+        self.table.merge_small_appends(
+            lambda piled: self._arranged(self._winners(piled)), self.merge_width
+        )
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._winners(self.table.read()).drop("_written_in")
+        return self._winners(self.table.read()).drop("_written_in", "_bucket")
+
+    def offered_near(self, rows: DataFrame) -> DataFrame:
+        """Only those stored rows, outdated ones included, that lie in the buckets of ``rows``."""
+        wanted = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return self.table.read().where(F.col("_bucket").isin(wanted))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(BUCKETS))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.bucket_by is None:
+            return rows
+        bucketed = rows.withColumn("_bucket", self._bucket())
+        return bucketed.hint("rebalance", F.col("_bucket")).sortWithinPartitions("_bucket")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, [*self.newest_by, "_written_in"])
 
 
+def append_batch(table: Table, rows: DataFrame, batch: Batch) -> None:
+    """Append a micro-batch, and keep the table's folders few however long the stream runs."""
+    table.append(rows, batch)
+    table.merge_small_appends()
+
+
 def write_batches(
     stream: DataFrame,
     table: Table,
-    write: Callable[[DataFrame, Batch], object],
+    write: Callable[[DataFrame, Batch], object] | None = None,
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``write``, whose last write must go to ``table``.
+    """A writer that appends each micro-batch to ``table``, or hands it to ``write``.
 
     Spark repeats a batch that was cut short by a stop. ``write`` passes its ``Batch`` on to the
-    tables, which ignore one that they already hold. The checkpoint is kept with ``table``.
+    tables, which ignore one that they already hold, and it must write to ``table`` last. The
+    checkpoint is kept with ``table``.
     """
+    write = write or partial(append_batch, table)
 
     def handle(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -72,7 +72,7 @@ def measured_snapshot(rows: DataFrame, /, **measures: Column) -> Measured:
 
 @contextmanager
 def releasing_snapshots(spark: SparkSession) -> Iterator[None]:
-    """Delete the snapshots taken inside the block when it ends, for a job that stores its result."""
+    """Delete the block's snapshots when it ends. For a job that stores its result."""
     folders: list[str] = []
     token = _TO_RELEASE.set(folders)
     try:

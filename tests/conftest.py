@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from rentmill.session import build_session
 from rentmill.sources.warehouse import Warehouse
 from tests.support.inputs import write_awkward_inputs
+from tests.support.plans import recording_written_plans
 
 
 @pytest.fixture(scope="session")
@@ -53,14 +54,27 @@ def configure(spark: SparkSession) -> Iterator:
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    """The plan of everything that the test writes, snapshots included."""
+    with recording_written_plans() as plans:
+        yield plans
+
+
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

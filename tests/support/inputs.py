@@ -69,6 +69,7 @@ DAMAGED_FILES = [
     b"\xef\xbb\xbf\r\n" + _HEADER + b"\r\n\r\n500,Ryde,NSW,a\r\n",
     b'\xef\xbb\xbf"price_display",locality\n500,Ryde',
     _HEADER,
+    _HEADER + b'\r500,Ryde,NSW,"a\rb"\r600,Kew\r\n700,Bondi\n\r',
     _HEADER + b'\n500,Ryde,NSW,"cut off',
     _HEADER + b'\n500,Ryde,NSW,"cut off after a pair ""',
     _HEADER + b"\n500,R\xe9de,NSW,wrong encoding",

@@ -21,7 +21,7 @@ def read_records(content: bytes | None, encoding: str, delimiter: str) -> list[l
     except UnicodeDecodeError:
         return None
     # An open quote swallows the line that is added here.
-    lines = io.StringIO(text + "\nEND", newline="\n")
+    lines = io.StringIO(text + "\nEND", newline="")
     *records, last = filter(None, csv.reader(lines, delimiter=delimiter))
     return records if records and last == ["END"] else None
 
@@ -60,7 +60,11 @@ class PlainFile:
 
     def bronze_rows(self) -> list[dict]:
         """What the file adds to Bronze."""
-        header, *records = self.records if self.loadable else [[]]
+        return self.all_rows() if self.loadable else []
+
+    def all_rows(self) -> list[dict]:
+        """The Bronze rows of a readable file, however few they are."""
+        header, *records = self.records
         return [self._bronze_row(header, record) for record in records]
 
     def _bronze_row(self, header: list[str], record: list[str]) -> dict:

@@ -41,6 +41,8 @@ def test_ingest_build_test_query_and_publish(spark, command, tmp_path, capsys, m
     monkeypatch.setenv("RENTMILL_JDBC_URL", database.url)
     assert command("publish", "gold.gold_state_summary", "--target", "states") == 0
     assert jdbc_scan(spark, database, "states").count() == 2
+    assert main([*map(str, ingest), "--database"], spark) == 0
+    assert jdbc_scan(spark, database, "bronze.bronze_rentals").count() == 100
 
 
 def test_a_landing_folder_is_loaded_incrementally_or_refreshed(command, warehouse, tmp_path):
@@ -54,12 +56,23 @@ def test_a_landing_folder_is_loaded_incrementally_or_refreshed(command, warehous
         assert command("load", *options) == 0
         sizes.append(warehouse.scan("bronze", "bronze_rentals").count())
     assert sizes == [100, 100, 201]
+    assert command("compact") == 0
+    assert len(warehouse.scan("bronze", "bronze_rentals").inputFiles()) == 1
 
     assert command("refresh", *options) == 1
     files = warehouse.scan("silver", "silver_rentals").groupBy("_source_file").count()
     assert dict(files.collect()) == {"week 1.csv": 100, "resent.csv": 100, "next.csv": 101}
 
 
+def test_a_landing_folder_is_loaded_into_a_database(spark, tmp_path, monkeypatch):
+    (tmp_path / "main_rentals").mkdir()
+    (tmp_path / "main_rentals" / "today.csv").write_text(LISTINGS)
+    database = Database.in_process(spark)
+    monkeypatch.setenv("RENTMILL_JDBC_URL", database.url)
+    assert main(["load-database", "--config", str(CONFIG), "--input", str(tmp_path)], spark) == 0
+    assert jdbc_scan(spark, database, "bronze_rentals").count() == 100
+
+
 def test_a_stream_catches_up_and_ends(command, warehouse, tmp_path):
     landing = tmp_path / "feed"
     landing.mkdir()

@@ -1,19 +1,23 @@
 """CSV files on disk, from the scan to a worked example of all three layers."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from rentmill.jobs.build import build_warehouse
 from rentmill.jobs.file_loads import bronze_ingest
 from rentmill.jobs.refresh import audit_warehouse
+from rentmill.plans.layout import bronze_table
+from rentmill.plans.silver import silver_rows
 from rentmill.quality.checks import QualityError
 from rentmill.settings import DEFAULT_RUN, specs_from_yaml
-from rentmill.sources.csv_files import csv_scan
+from rentmill.sources.csv_files import BrokenFileError, csv_scan
+from rentmill.sources.database import Database, jdbc_scan
 from tests.support.compare import assert_same_rows
+from tests.support.plain_ingest import read_records
 
 SPEC = specs_from_yaml(Path(__file__).parents[1] / "conf" / "datasets.yml")["main_rentals"]
 UNGATED_SPEC = replace(SPEC, rules=SPEC.rules[:2])
@@ -45,46 +49,85 @@ def csv_file(tmp_path):
     return write
 
 
-def test_fields_stay_text_and_quotes_protect_separators(spark, csv_file):
-    path = csv_file('code;Résumé\r\n0800;"a;""b""\nc\\"\r\n\r\n 1 \r\n2;x;y', encoding="latin-1")
-    rows = csv_scan(spark, path, "latin-1", ";")
+def ingest(warehouse, spec, path):
+    bronze_ingest(warehouse.spark, spec, path, warehouse, DEFAULT_RUN)
+    return bronze_table(warehouse)
+
+
+@pytest.mark.parametrize("encoding", ["latin-1", "cp1252", "utf-16"])
+def test_fields_stay_text_and_quotes_protect_separators(spark, csv_file, encoding):
+    path = csv_file('code;Résumé\r\n0800;"a;""b""\r\nc\\"\r\n\r\n 1 \r\n2;x;y', encoding=encoding)
+    rows = csv_scan(spark, path, encoding, ";")
     assert rows.columns == ["code", "Résumé"]
-    assert rows.collect() == [("0800", 'a;"b"\nc\\'), (" 1 ", None), ("2", "x")]
+    assert_same_rows(rows, [("0800", 'a;"b"\r\nc\\'), (" 1 ", None), ("2", "x")])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("header", [["a", "b", "c"], ["a", "A", "a"], ["a", "", " c"]])
-def test_the_header_loses_only_its_byte_order_mark(spark, csv_file, header, multi_line):
-    path = csv_file(",".join(header) + "\n1,2,3\n", encoding="utf-8-sig")
-    rows = csv_scan(spark, path, multi_line=multi_line)
+@pytest.mark.parametrize("header", [["a", "A", "a"], ["a", "", " c"]])
+def test_the_header_loses_only_its_byte_order_mark(spark, csv_file, header):
+    rows = csv_scan(spark, csv_file(",".join(header) + "\n1,2,3\n", encoding="utf-8-sig"))
     assert (rows.columns, rows.collect()) == (header, [("1", "2", "3")])
 
 
-def test_a_missing_file_a_ragged_record_and_a_changed_header_are_errors(spark, csv_file, tmp_path):
+def test_one_file_is_read_by_many_tasks_wherever_they_cut_it(spark, csv_file, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    chance = random.Random(1)
+    pieces = [*'""\n\n\r,,,ab é\N{BYTE ORDER MARK}', '""', "\r\n", ',"']
+    noise = "".join(chance.choices(pieces, k=12_000))
+    text = '\n"a\nb",c,d\n1,"' + "line\n" * 500 + '",3\n' + noise + 'x"'
+    header, *records = read_records(text.encode(), "utf-8", ",")
+    rows = csv_scan(spark, csv_file(text))
+    assert rows.columns == header
+    assert_same_rows(rows, [[value or None for value in [*row, "", ""][:3]] for row in records])
+
+
+def test_a_missing_file_and_a_ragged_record_are_errors(spark, csv_file, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         csv_scan(spark, tmp_path / "absent.csv")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        csv_scan(spark, csv_file("a,b\n1,2,3\n"), strict=True).collect()
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_scan(spark, csv_file("b,a\n1,2\n", "other.csv").parent).collect()
+    with pytest.raises(BrokenFileError, match="no header"):
+        csv_scan(spark, csv_file("\n"))
+    with pytest.raises(BrokenFileError, match="ragged"):
+        csv_scan(spark, csv_file("a,b\n1,2,3\n"), strict=True)
+
+
+def test_each_file_is_mapped_by_its_own_header(warehouse, csv_file, caplog):
+    csv_file(",locality,state,locality\n0,Ryde,NSW,x\n", "first week.csv")
+    csv_file(",state,locality\n0,VIC,Kew\n", "swapped.csv")
+    folder = csv_file("locality,State\nBondi,NSW\n", "a+b.csv").parent
+    assert_same_rows(
+        ingest(warehouse, UNGATED_SPEC, folder).read().select("locality", "state", "_source_file"),
+        [("Ryde", "NSW", "first week.csv"), ("Kew", "VIC", "swapped.csv")]
+        + [("Bondi", None, "a+b.csv")],
+    )
+    assert ["a+b.csv" in line for line in caplog.messages if "'state'" in line] == [True]
+    assert "3 rows, 3 with warnings [price_not_empty=3]" in caplog.text
+
+
+def test_mixed_line_endings_load_and_a_broken_file_leaves_the_table(warehouse, csv_file):
+    text = "price_display,locality\r\n" + "500,Ryde\r\n" * 150 + "600,Kew\n" * 150
+    bronze = ingest(warehouse, SPEC, csv_file(text))
+    with pytest.raises(BrokenFileError, match="not valid utf-8"):
+        ingest(warehouse, SPEC, csv_file(text + "700,Café", encoding="latin-1"))
+    with pytest.raises(BrokenFileError, match="inside a quoted field"):
+        ingest(warehouse, SPEC, csv_file(text + '700,"Bondi\n800,Manly\n'))
+    assert_same_rows(bronze.read().groupBy("locality").count(), [("Ryde", 150), ("Kew", 150)])
 
 
-def test_each_row_names_its_own_file(warehouse, csv_file):
-    csv_file("locality,locality\nRyde,x\n", "first week.csv")
-    folder = csv_file("locality,locality\nBondi,y\n", "a+b.csv").parent
-    stored = bronze_ingest(warehouse, UNGATED_SPEC, folder, DEFAULT_RUN).read()
-    expected = [("Ryde", "first week.csv"), ("Bondi", "a+b.csv")]
-    assert_same_rows(stored.select("locality", "_source_file"), expected)
+def test_a_partial_mapping_goes_straight_to_a_database_and_builds_silver(spark, csv_file):
+    headers = {"locality": "locality", "price_display_raw": "price_display"}
+    spec, database = replace(UNGATED_SPEC, headers=headers), Database.in_process(spark)
+    bronze_ingest(spark, spec, csv_file(TEN_LISTINGS), database, DEFAULT_RUN)
+    stored = spark.createDataFrame(jdbc_scan(spark, database, "bronze.bronze_rentals").toArrow())
+    assert len(silver_rows(stored).collect()) == 9
 
 
 def test_a_short_file_is_stopped_before_any_write(warehouse, csv_file):
     with pytest.raises(QualityError, match="row_count_minimum"):
-        bronze_ingest(warehouse, SPEC, csv_file(TEN_LISTINGS), DEFAULT_RUN)
+        ingest(warehouse, SPEC, csv_file(TEN_LISTINGS))
     assert not Path(warehouse.root).exists()
 
 
 def test_ten_listings_worked_out_by_hand(warehouse, csv_file):
-    bronze = bronze_ingest(warehouse, UNGATED_SPEC, csv_file(TEN_LISTINGS), DEFAULT_RUN)
+    bronze = ingest(warehouse, UNGATED_SPEC, csv_file(TEN_LISTINGS))
     both = "WARN:not_null_locality:null_locality|WARN:price_not_empty:empty_price_display_raw"
     assert_same_rows(bronze.read().select("_dq_warnings"), [("",)] * 9 + [(both,)])
 

@@ -1,20 +1,23 @@
 """Reading, auditing and loading delivered files, against Python's CSV reader."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rentmill.catalog import sql_definition
 from rentmill.functions.csv_text import unquote
+from rentmill.jobs.database_loads import daily_database_ingest, load_daily_runs
 from rentmill.jobs.drills import bronze_ingest_restart
 from rentmill.jobs.file_ledger import IncrementalLoader
-from rentmill.jobs.file_loads import bronze_ingest_files
+from rentmill.jobs.file_loads import bronze_ingest_files, ingest_deliveries
 from rentmill.jobs.refresh import daily_refresh
 from rentmill.plans.layout import GOLD_MODELS, SILVER_MODEL, bronze_table
 from rentmill.quality.files import csv_shape_audit, file_load_gate, header_drift_report
-from rentmill.settings import DEFAULT_RUN, DatasetSpec, QualityRule
+from rentmill.settings import DEFAULT_RUN, DatasetSpec, QualityRule, Run
+from rentmill.sources.database import Database, jdbc_scan
 from rentmill.sources.deliveries import fields_of, open_deliveries
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.inputs import at, delivery, frame, write_inputs
@@ -36,16 +39,16 @@ def parse(spark, contents: list[bytes], **settings) -> list:
 @pytest.mark.parametrize("delimiter", [",", "|", "\t", "^"])
 def test_random_text_is_split_like_python_splits_it(spark, delimiter):
     chance = random.Random(delimiter)
-    pieces = ['"', '"', '""', delimiter, delimiter, "\n", "\r\n", "a", "é🏡", " ", "\\", "\ufeff"]
+    pieces = [*'""\n\ra \\\ufeff', '""', delimiter, delimiter, "\r\n", "é🏡"]
     lengths = chance.choices(range(25), k=1500)
     contents = ["".join(chance.choices(pieces, k=length)).encode() for length in lengths]
     expected = [read_records(content, "utf-8", delimiter) for content in contents]
     assert parse(spark, contents, delimiter=delimiter) == expected
 
 
-def test_a_lone_carriage_return_is_data_and_a_delimiter_may_be_long(spark):
+def test_a_lone_carriage_return_ends_a_record_and_a_delimiter_may_be_long(spark):
     assert parse(spark, [b'a:b::"c::d"\r\n1\r2::\r'], delimiter="::") == [
-        [["a:b", "c::d"], ["1\r2", "\r"]]
+        [["a:b", "c::d"], ["1"], ["2", ""]]
     ]
 
 
@@ -124,7 +127,7 @@ def test_shape_audit_counts_and_sets_aside(spark, data_dir, warehouse):
 
 def test_ingestion_stores_all_loadable_records_and_reports_the_rest(spark, data_dir, warehouse):
     files = plain_files(data_dir)
-    stored = bronze_ingest_files(spark, data_dir, warehouse.root)
+    stored = bronze_ingest_files(spark, data_dir, warehouse.root, DEFAULT_RUN)
     assert_same_rows(stored, (row.values() for file in files for row in file.bronze_rows()))
     assert_same_rows(
         warehouse.scan("quality", "rejected_files").select("file_id", "verdict"),
@@ -170,11 +173,65 @@ def test_daily_refresh_builds_every_layer_once(spark, awkward_dir, warehouse, tm
     rows = [row for file in plain_files(awkward_dir) for row in file.bronze_rows()]
     loaded_by_hand = write_inputs(tmp_path / "by_hand", bronze_rentals=rows)
 
-    suburbs = daily_refresh(spark, awkward_dir, warehouse.root)
+    suburbs = daily_refresh(spark, awkward_dir, warehouse.root, DEFAULT_RUN)
     assert_matches_sql(suburbs, loaded_by_hand, sql_definition("gold_suburb_summary"))
     report = warehouse.scan("quality", "test_results")
     assert_matches_sql(report, loaded_by_hand, sql_definition("quality_suite"))
 
     tables = [bronze_table(warehouse), *(m.table(warehouse) for m in (SILVER_MODEL, *GOLD_MODELS))]
-    daily_refresh(spark, awkward_dir, warehouse.root)
+    daily_refresh(spark, awkward_dir, warehouse.root, DEFAULT_RUN)
     assert [table.version().number for table in tables] == [1] * 5
+
+
+def test_deliveries_follow_the_configured_table_and_strategy(spark, warehouse, caplog):
+    rules = (QualityRule("has_state", "not_null", "state"),)
+    spec = DatasetSpec(SOURCE, {"locality": "town", "state": "state"}, rules)
+    appending = replace(spec, bronze_table="history", load_strategy="append")
+    files = frame(spark, "listing_files", [delivery(1, b"town,State\nRyde,NSW\nKew,VIC")])
+    for run_id in ("first", "first", "second"):
+        ingest_deliveries(files, [appending], warehouse, Run(run_id))
+    assert warehouse.scan("bronze", "history").count() == 4
+    assert caplog.text.count("2 rows, 2 with warnings [has_state=2]") == 2
+    assert "lacks the configured column 'state'" in caplog.text and "Skipped" in caplog.text
+    with pytest.raises(ValueError, match="bronze_table"):
+        ingest_deliveries(files, [appending, replace(spec, name="other")], warehouse, Run())
+
+
+def test_daily_runs_into_a_database(spark, awkward_dir):
+    runs, expected = defaultdict(list), []
+    for file in plain_files(awkward_dir):
+        runs[file.delivery["dataset"], file.delivery["received_at"].date()].append(file)
+    for key, files in runs.items():
+        if broken := {file.verdict for file in files if file.records is None}:
+            expected.append((*key, *broken, 0, 0, "", ""))
+            continue
+        rules = files[0].rules
+        warnings = [row["_dq_warnings"] for file in files for row in file.all_rows()]
+        counting = [rule for rule in rules if rule["check_type"] == "min_row_count"]
+        hard = [rule["threshold"] for rule in counting if rule["fail_action"] == "raise_error"]
+        if len(warnings) < max([1, *(100 if least is None else least for least in hard)]):
+            expected.append((*key, "too_few_rows", 0, 0, "", ""))
+            continue
+        flagged = {r["rule_name"]: sum(f":{r['rule_name']}:" in w for w in warnings) for r in rules}
+        counts = "|".join(f"{name}={rows}" for name, rows in flagged.items() if rows)
+        missing = {name for f in files for name in f.headers.values() if name not in f.records[0]}
+        warned = sum(map(bool, warnings))
+        expected.append((*key, "loaded", len(warnings), warned, counts, "|".join(sorted(missing))))
+    assert len({row[2] for row in expected}) >= 3
+    assert_same_rows(daily_database_ingest(spark, awkward_dir), expected)
+
+
+def test_a_stopped_run_names_its_cause_and_leaves_the_database_table(spark, caplog):
+    rules = (QualityRule("enough", "min_row_count", threshold=2, action="raise_error"),)
+    specs, database = [DatasetSpec(SOURCE, {"locality": "town"}, rules)], Database.in_process(spark)
+
+    def load(*contents: bytes) -> tuple:
+        files = [delivery(*file, received_at=at(3)) for file in enumerate(contents)]
+        target = database, "rents", "truncate_and_insert"
+        report = load_daily_runs(frame(spark, "listing_files", files), specs, *target, Run())
+        return report.first()[2:4]
+
+    assert load(b"town\nRyde", b"town\nKew") == ("loaded", 2)
+    assert load(b"town\na\nb\nc", b'town\n"cut off') == ("unreadable", 0)
+    assert "unreadable (test-1.csv)" in caplog.text
+    assert_same_rows(jdbc_scan(spark, database, "rents").select("locality"), [("Ryde",), ("Kew",)])

@@ -9,7 +9,6 @@ from tests.support.inputs import write_inputs
 GATED = (
     "bronze_append_load",
     "bronze_full_refresh",
-    "bronze_ingest_files",
     "bronze_refresh_keep_markup",
     "bronze_upsert_load",
     "daily_refresh",

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentmill.jobs import build, exports
-from rentmill.jobs.feed_loads import load_feed
+from rentmill.jobs.compaction import compact_by_month
+from rentmill.jobs.feed_loads import bronze_append_load, load_feed
 from rentmill.jobs.incremental import absorb_batch
 from rentmill.jobs.loading import load_full_refresh
 from rentmill.jobs.rollback import roll_back_failed_runs
@@ -21,9 +22,9 @@ from rentmill.quality.checks import QualityError
 from rentmill.settings import DEFAULT_RUN, FEED_SPEC, Run
 from rentmill.sources import database as jdbc
 from rentmill.sources.database import Database, jdbc_export, jdbc_scan
-from rentmill.sources.warehouse import Table
+from rentmill.sources.warehouse import Table, file_path
 from tests.support.compare import assert_same_rows
-from tests.support.inputs import at, bronze_row, feed_record, frame
+from tests.support.inputs import at, bronze_row, feed_record, frame, write_inputs
 
 
 class Stop(Exception):
@@ -71,7 +72,7 @@ def test_a_repeated_run_and_a_new_run_of_the_same_batch(spark, bronze, strategy,
 def test_a_refused_batch_writes_nothing(spark, bronze, size, spec, run, error, message):
     with pytest.raises(error, match=message):
         load_feed(feed_of(spark, size), bronze, spec, run)
-    assert (bronze.version().number, bronze.unused_folders()) == (1, [])
+    assert (bronze.version().number, bronze.unused_files()) == (1, [])
 
 
 def test_a_refresh_never_empties_a_table(bronze):
@@ -93,6 +94,55 @@ def test_an_upsert_sets_rows_without_an_address_aside(spark, warehouse, bronze):
     assert warehouse.scan("bronze", "bronze_rentals_without_key").count() == 100
 
 
+def test_the_gate_logs_the_true_counts(spark, bronze, caplog):
+    with caplog.at_level(logging.INFO, "rentmill"):
+        load_feed(feed_of(spark, 150, price_display=" "), bronze, FEED_SPEC, DEFAULT_RUN)
+    assert "row_count_minimum: {'rows_found': 150" in caplog.text
+    assert "150 rows, 150 with warnings [price_not_empty=150]" in caplog.text
+
+
+def test_a_second_batch_without_a_run_is_not_taken_for_a_repeat(spark, warehouse, tmp_path):
+    data_dir = write_inputs(tmp_path / "tables", listing_feed=map(feed_record, range(100)))
+    assert [bronze_append_load(spark, data_dir, warehouse.root).count() for _ in "12"] == [100, 200]
+
+
+def test_an_upsert_and_a_rollback_leave_the_other_files_untouched(spark, warehouse):
+    rows = [bronze_row(n, _pipeline_run_id=f"old-{n // 10}") for n in range(100)]
+    bronze = bronze_table(warehouse)
+    bronze.replace(frame(spark, "bronze_rentals", rows).repartitionByRange(10, "_pipeline_run_id"))
+    before = set(bronze.read().inputFiles())
+
+    spec = replace(FEED_SPEC, load_strategy="upsert", rules=())
+    assert load_feed(feed_of(spark, 1), bronze, spec, DEFAULT_RUN, confirm=True) == 10
+    assert bronze.version().number == 3
+    failed = frame(spark, "load_runs", [{"run_id": "old-7", "run_status": "failed"}])
+    roll_back_failed_runs(bronze, warehouse.table("quality", "failed"), failed)
+    assert (len(before - set(bronze.read().inputFiles())), bronze.read().count()) == (2, 90)
+
+
+def test_compaction_changes_files_only_where_needed_and_no_row(spark, warehouse, monkeypatch):
+    table, rows = bronze_table(warehouse), []
+    daily = [(at(31, 23.99), 9), (at(1, month=2), 2), (at(2, month=2), 2), (at(1, month=3), 35)]
+    for loaded, size in daily:
+        day = [bronze_row(len(rows) + n // 2, _ingested_at=loaded) for n in range(size)]
+        table.append(frame(spark, "bronze_rentals", day).coalesce(1))
+        rows += day
+    before = table.read()
+
+    with monkeypatch.context() as patch, pytest.raises(QualityError):
+        patch.setattr(table, "read_files", lambda files: Table.read_files(table, files).distinct())
+        compact_by_month(table, max_rows=10)
+    assert table.version().number == 4
+
+    assert [compact_by_month(table, max_rows=10) for _ in "12"] == [3, 0]
+    assert_same_rows(table.read(), before.collect())
+    stored = [pq.read_table(uri.removeprefix("file://")) for uri in table.read().inputFiles()]
+    months = sorted(tuple({t.month for t in file["_ingested_at"].to_pylist()}) for file in stored)
+    assert months[:2] == [(1,), (2,)] and set(months[2:]) == {(3,)} and len(months) <= 2 + 7
+    assert max(map(len, stored)) <= 10
+    assert len(set(map(file_path, before.inputFiles())) & set(table.unused_files())) == 3
+
+
 def test_a_stopped_rollback_loses_and_doubles_nothing(spark, warehouse, bronze, monkeypatch):
     statuses = {"old-1": "failed", "old-2": "succeeded"}
     log = [{"run_id": run_id, "run_status": status} for run_id, status in statuses.items()]
@@ -193,10 +243,19 @@ def test_a_task_repeated_after_its_commit_doubles_no_row(spark, monkeypatch, str
     assert_same_rows(jdbc_scan(spark, database, "numbers"), [(0,), (1,), (2,)])
 
 
+def test_a_failed_append_leaves_no_staging_table(spark, monkeypatch):
+    database = Database.in_process(spark)
+    monkeypatch.setattr(jdbc, "_count", stop)
+    with pytest.raises(Stop):
+        jdbc_export(spark.range(3), database, "numbers", "append")
+    assert jdbc_scan(spark, database, "sys.systables").where("tabletype = 'T'").count() == 1
+
+
 def test_credentials_come_from_the_environment_and_are_never_shown(monkeypatch):
     # The address and password are made up for the test.
     monkeypatch.setenv("RENTMILL_JDBC_URL", "jdbc:postgresql://db.example/rents?token=made-up")
     monkeypatch.setenv("RENTMILL_JDBC_PASSWORD", "made-up")
+    monkeypatch.setenv("RENTMILL_JDBC_CONNECTIONS", "64")
     database = Database.from_environment()
-    assert database.options()["password"] == "made-up"
+    assert (database.options()["password"], database.max_connections) == ("made-up", 64)
     assert "made-up" not in repr(database)

@@ -6,28 +6,25 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmill.jobs.file_loads import ingest_deliveries
+from rentmill.jobs.file_loads import bronze_ingest_files, ingest_deliveries
 from rentmill.market.rankings import state_leaderboard
 from rentmill.operators.distribution import histogram, running_counts
 from rentmill.operators.grouping import group_count
 from rentmill.operators.joins import attach, join_on
 from rentmill.operators.ranking import top_within
 from rentmill.operators.sequences import constant_periods, with_previous
-from rentmill.plans.bronze import deliveries_to_bronze, feed_to_bronze
-from rentmill.plans.gold import suburb_summary
+from rentmill.operators.trailing import trailing_statistics
+from rentmill.plans.bronze import feed_to_bronze
+from rentmill.plans.layout import GOLD_MODELS
 from rentmill.plans.silver import read_silver, silver_rows
-from rentmill.settings import DEFAULT_RUN, DatasetSpec, specs_from_tables
-from rentmill.sources.deliveries import open_deliveries
+from rentmill.settings import DEFAULT_RUN, DatasetSpec
 from rentmill.sources.inputs import read_input
 from tests.support.inputs import delivery, frame
+from tests.support.plans import most_rows, plan_of
 
 ROWS = 60_000
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def hot(spark, configure) -> DataFrame:
     """Rows of which a third share one key, with all values and times different."""
@@ -91,11 +88,24 @@ def test_bronze_and_silver_need_no_shuffle_and_no_python(spark, small_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_delivered_files_are_scanned_once_and_never_joined(spark, small_dir):
-    specs = specs_from_tables(spark, small_dir)
-    opened = open_deliveries(read_input(spark, small_dir, "listing_files"), specs)
-    plan = plan_of(deliveries_to_bronze(opened, specs, DEFAULT_RUN))
-    assert plan.count("FileScan") == 1 and "Join" not in plan and "Python" not in plan
+def test_delivered_files_are_split_once_and_never_joined(spark, small_dir, written_plans):
+    bronze_ingest_files(spark, small_dir)
+    plans = "".join(written_plans)
+    assert len(re.findall(r"FileScan [^\n]*file_bytes", plans)) == 1
+    assert "Join" not in plans and "Python" not in plans
+
+
+def test_trailing_windows_cost_in_step_with_the_history(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def largest_step(years: int) -> int:
+        day = F.date_from_unix_date((F.col("id") / 40).cast("int")).alias("day")
+        rent = F.exp(5 + F.pmod(F.hash("id"), F.lit(1000)) / 400).alias("rent")
+        rows = spark.range(years * 365 * 40).select(F.lit("Ryde").alias("key"), day, rent)
+        return most_rows(trailing_statistics(rows, ["key"], "day", "rent", 90))
+
+    one_year = largest_step(1)
+    assert one_year < 4 * 365 * 40 and largest_step(3) < 3.5 * one_year
 
 
 def test_a_huge_delivery_is_parsed_and_written_by_many_tasks(spark, warehouse, configure):
@@ -115,8 +125,9 @@ def test_a_narrow_question_reads_only_its_columns(spark, small_dir):
     assert columns == "price_display_raw:string,locality:string,state:string"
 
 
-def test_gold_pushes_its_filters_into_the_stored_silver(spark, small_dir, warehouse):
+@pytest.mark.parametrize("model", GOLD_MODELS, ids=lambda model: model.name)
+def test_gold_scans_the_stored_silver_once(spark, small_dir, warehouse, written_plans, model):
     silver = warehouse.materialize(read_silver(spark, small_dir), "silver", "rows")
-    scans = re.findall(r"FileScan .*", plan_of(suburb_summary(silver)))
-    assert scans and all("EqualTo(has_valid_price,true)" in scan for scan in scans)
-    assert not any("description" in scan for scan in scans)
+    model.rebuild(silver, warehouse)
+    (scan,) = re.findall(r"FileScan [^\n]*has_valid_price.*", "".join(written_plans))
+    assert "EqualTo(has_valid_price,true)" in scan and "description" not in scan

@@ -7,6 +7,7 @@ import pytest
 
 from rentmill.catalog import find_jobs, sql_definition
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import plan_of, recording_written_plans
 
 JOBS = {name: job for name, job in find_jobs().items() if sql_definition(name)}
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -17,10 +18,11 @@ def outcomes(request, spark, awkward_dir) -> Iterator[dict[str, Future]]:
     """The checks of all selected jobs. They run side by side, since none fills the cores."""
 
     def check(name: str) -> None:
-        result = JOBS[name](spark, awkward_dir)
+        with recording_written_plans() as plans:
+            result = JOBS[name](spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, sql_definition(name))
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in FORBIDDEN_STEPS if step in plan]
+        plans.append(plan_of(result))
+        assert not [step for step in FORBIDDEN_STEPS for plan in plans if step in plan]
 
     tests = (item for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)

@@ -8,11 +8,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rentmill import workspace
+from rentmill.concurrency import side_by_side
 from rentmill.operators.bounded import small_table
 from rentmill.sources.filesystem import Folder
-from rentmill.sources.warehouse import Batch
+from rentmill.sources.warehouse import Batch, Table, file_path
 from rentmill.streaming.sinks import KeyedTable
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 
 
 @pytest.fixture
@@ -41,10 +43,10 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
 
 def test_a_reader_keeps_its_version_and_nothing_is_deleted(spark, table):
     table.replace(spark.range(3))
-    earlier, earlier_folders = table.read(), table.version().folders
+    earlier = table.read()
     assert table.replace(earlier.where("id > 0")) == 2
     assert (earlier.count(), ids(table)) == (3, [1, 2])
-    assert table.unused_folders() == earlier_folders
+    assert table.unused_files() == sorted(map(file_path, earlier.inputFiles()))
 
 
 def test_appending_goes_by_column_name(spark, table):
@@ -62,18 +64,30 @@ def test_a_batch_counts_once_per_writer(spark, table):
     assert [table.append(spark.range(1), batch) for batch in batches] == [1, 0, 1, 1, 0, 1, 1]
 
 
-def test_replacing_keys_rewrites_only_the_loads_that_hold_them(spark, table, tmp_path):
-    adopted = tmp_path / "older data"
-    spark.range(2).write.parquet(str(adopted))
+def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, warehouse, tmp_path):
+    table, adopted = warehouse.table("copper", "numbers"), tmp_path / "older data"
+    spark.range(0, 100, numPartitions=10).write.parquet(str(adopted))
     table.adopt(str(adopted), spark.range(0).schema)
-    table.append(spark.range(2, 4))
-    table.append(spark.range(4, 6))
-    before = table.version().folders
+    table.append(spark.range(100, 200, numPartitions=10))
+    before = set(table.read().inputFiles())
 
-    table.replace_keys(spark.range(1, 3), spark.range(9, 10))
-    assert ids(table) == [0, 3, 4, 5, 9]
-    assert set(table.version().folders) & set(before) == {before[2]}
-    assert spark.read.parquet(str(adopted)).count() == 2
+    assert table.replace_keys(spark.range(99, 101), spark.range(500, 501)) == 19
+    assert table.replace_keys(spark.range(1)) == 9
+    assert ids(table) == [*range(1, 99), *range(101, 200), 500]
+    assert len(before & set(table.read().inputFiles())) == 17
+    assert spark.read.parquet(str(adopted)).count() == 100
+    warehouse.register("copper")
+    assert spark.table("copper.numbers").count() == 198
+
+
+def test_many_appends_leave_few_folders_and_a_small_version(spark, table):
+    for number in range(30):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch(f"run-{number}"))
+        table.merge_small_appends(width=3)
+        version = table.version()
+        assert len(version.folders) <= 6 and len(version.batches) == 1
+    reopened = Table(spark, table.path)
+    assert ids(reopened) == list(range(30)) and reopened.holds(Batch("run-0"))
 
 
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
@@ -85,13 +99,21 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_upserts_pile_up_and_are_folded(spark, table):
-    keyed = KeyedTable(table, ["key"], newest_by=["time"], fold_after=2)
+    keyed = KeyedTable(table, ["key"], newest_by=["time"], merge_width=3)
     for row in [(None, 2, "first"), ("a", 1, "other"), (None, 2, "second"), (None, 1, "stale")]:
         keyed.upsert(small_table(spark, [row], "key string, time int, value string"))
     assert_same_rows(keyed.read(), [(None, 2, "second"), ("a", 1, "other")])
     assert len(table.version().folders) == 2
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_rows(spark, table):
+    keyed = KeyedTable(table, ["id"], bucket_by="id")
+    keyed.upsert(spark.range(5000))
+    near = keyed.offered_near(spark.range(7, 9))
+    assert {7, 8} <= {row.id for row in near.collect()} and near.count() < 12
+    assert "PushedFilters: [In(_bucket" in plan_of(near)
+
+
 def test_layers_are_trimmed_and_can_be_queried_in_sql(spark, warehouse):
     warehouse.materialize(spark.range(2), " platinum ", "pairs")
     warehouse.table("platinum", "pairs").append(spark.range(2))
@@ -110,6 +132,18 @@ def test_intermediate_results_go_to_the_shared_folder_and_loops_keep_one(spark):
     assert (second.count(), measured, first_file.exists()) == (2, {"total": 3}, False)
 
 
+def test_a_stored_result_releases_the_snapshots_behind_it(spark):
+    files = []
+
+    def compute():
+        inner = workspace.snapshot(spark.range(3))
+        files.extend(Path(uri.removeprefix("file://")) for uri in inner.inputFiles())
+        return inner
+
+    result = workspace.result_snapshot(spark, lambda: side_by_side(spark, [compute])[0])
+    assert result.count() == 3 and files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
