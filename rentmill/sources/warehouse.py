@@ -245,8 +245,9 @@ class Table:
     ) -> int:
         folder = self._new_folder(version)
         written = write_measured(rows, folder, rows=F.count("*"))["rows"]
-        level = level if written < SETTLED_ROWS else None
-        successor = version.successor(rows.schema, [*kept, folder], batch, level)
+        added = [folder] if written or not kept else []
+        level = level if 0 < written < SETTLED_ROWS else None
+        successor = version.successor(rows.schema, [*kept, *added], batch, level)
         if audit is not None:
             audit(self._scan(successor, successor.folders), written)
         self._publish(version, successor)
