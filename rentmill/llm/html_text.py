@@ -11,9 +11,10 @@ Link text, and text that the markup itself calls a menu, advert or the like, add
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ CLUTTER = frozenset(
     "sponsor sponsored subscribe".split()
 )
 DECLARED_CONTENT = frozenset(["article", "main"])
-DECLARED_CONTENT_WEIGHT = 4
+# Dense text counts so many times in such an element, and again in that which follows the headline.
+FAVOUR = 4
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as has-sidebar or tag-social do not say what the element is.
@@ -89,6 +91,7 @@ def gaussian_kernel(sigma: float) -> np.ndarray:
 def main_text(html: str, kernel: np.ndarray) -> str:
     """The article of one page."""
     lines = _LineCutter().cut(html)
+    _discount_labelled(lines)
     dense = _dense_lines(lines, kernel)
     if not dense:
         return ""
@@ -105,26 +108,30 @@ class _Element:
     end_line: int = 0
     # Equal for elements with the same tags and classes all the way up.
     lineage: int = 0
-    enclosing: "_Element | None" = None
+    is_region: bool = True
+    outer_region: "_Element | None" = None
+    # The nearest element, this one included, that is labelled as part of the page's frame.
+    frame: "_Element | None" = None
     in_article: bool = False
     in_link: bool = False
     invisible: bool = False
-    frame: bool = False
     clutter: bool = False
 
     @property
     def region(self) -> "_Element":
         """The outermost article around this element, or else the nearest container."""
-        return self.enclosing or self
+        return self if self.is_region else self.outer_region
 
 
-class _Line(NamedTuple):
+@dataclass(slots=True)
+class _Line:
     text: str
-    # Characters outside links, and none in boilerplate.
+    # The characters outside links.
     prose: int
     tags: int
     links: int
     block: _Element
+    is_labelled: bool = False
 
 
 class _LineCutter(HTMLParser):
@@ -175,7 +182,7 @@ class _LineCutter(HTMLParser):
         element, block = self._open[-1], self._blocks[-1]
         if not element.invisible and element.clutter == block.clutter:
             self._pieces.append(data)
-            if not (element.in_link or block.frame or block.clutter):
+            if not element.in_link:
                 self._prose += len(data.strip())
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
@@ -184,19 +191,20 @@ class _LineCutter(HTMLParser):
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         is_content = tag in DECLARED_CONTENT or attrs.get("role") in DECLARED_CONTENT
         is_headline = parent.in_article and tag == "h1"
-        is_region = tag in CONTAINERS and not parent.in_article
-        is_frame = parent.frame or not labels.isdisjoint(FRAME)
-        return _Element(
+        element = _Element(
             tag,
             first_line=len(self._lines),
             lineage=hash((parent.lineage, tag, attrs.get("class"))),
-            enclosing=None if is_region else parent.region,
+            is_region=tag in CONTAINERS and not parent.in_article,
+            outer_region=parent.region,
             in_article=parent.in_article or tag == "article",
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
             invisible=parent.invisible or hidden or tag in INVISIBLE,
-            frame=is_frame and not (is_content or is_headline),
             clutter=parent.clutter or not labels.isdisjoint(CLUTTER),
         )
+        if not (is_content or is_headline):
+            element.frame = parent.frame if labels.isdisjoint(FRAME) else element
+        return element
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, and whatever was left open inside it."""
@@ -224,10 +232,26 @@ def _labels(attrs: dict[str, str | None]) -> list[str]:
     return [word.lower() for name in telling for word in _NAME_WORDS.findall(name)]
 
 
+def _discount_labelled(lines: list[_Line]) -> None:
+    """Mark the lines that the markup calls boilerplate, and count none of their text as prose.
+
+    A frame that holds both a headline and most of the page's prose is only a wrapper.
+    """
+    held: Counter[_Element | None] = Counter()
+    for line in lines:
+        held[line.block.frame] += 0 if line.block.clutter else line.prose
+    headed = {line.block.frame for line in lines if line.block.tag == "h1"} - {None}
+    wrappers = {f for f in headed if f.tag in CONTAINERS and 2 * held[f] > held.total()}
+    for line in lines:
+        if line.block.clutter or (line.block.frame and line.block.frame not in wrappers):
+            line.is_labelled, line.prose, line.links = True, 0, 0
+
+
 def _dense_lines(lines: list[_Line], kernel: np.ndarray) -> list[int]:
     """The lines with prose in the upper of two clusters of smoothed ratios.
 
-    Ratios are taken as logarithms, so that one very long paragraph is no cluster of its own.
+    Ratios are taken as logarithms, so that one very long paragraph is no cluster of its own. A
+    line that reaches the threshold by itself is not pulled under by short neighbours.
     """
     ratios = np.log1p([line.prose / max(line.tags, 1) for line in lines])
     if not ratios.any():
@@ -235,7 +259,7 @@ def _dense_lines(lines: list[_Line], kernel: np.ndarray) -> list[int]:
     reach = len(kernel) // 2
     smoothed = np.convolve(ratios, kernel)[reach : reach + len(lines)]
     threshold = min(_two_means_threshold(smoothed), smoothed[ratios > 0].max())
-    return np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
+    return np.flatnonzero((np.maximum(smoothed, ratios) >= threshold) & (ratios > 0)).tolist()
 
 
 def _two_means_threshold(values: np.ndarray) -> float:
@@ -251,48 +275,57 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 def _content_region(lines: list[_Line], dense: list[int]) -> range:
     """The lines of the element with the most dense text, and of dense elements just like it."""
+    regions = [lines[i].block.region for i in dense]
+    best = _best_region(lines, dense)
+
+    def stretch(at: int, step: int, belongs: Callable[[_Element], bool]) -> int:
+        while 0 <= at + step < len(lines) and lines[at + step].prose:
+            if not belongs(lines[at + step].block) or (step < 0 and lines[at].block.tag == "h1"):
+                break
+            at += step
+        return at
+
+    def is_fellow(block: _Element) -> bool:
+        """Where no element marks the article off, it ends with the paragraphs around its core."""
+        if best.tag == "body":
+            return block.region is best and block.tag in HEADINGS | {"p"}
+        is_paragraph = lines[best.first_line].block is best and best.end_line == best.first_line + 1
+        return is_paragraph and block.lineage == best.lineage and best.outer_region.tag != "body"
+
+    if best.tag == "body":
+        core = [i for i, region in zip(dense, regions, strict=True) if region is best]
+    else:
+        alike = (region for region in regions if region.lineage == best.lineage)
+        core = [i for region in alike for i in (region.first_line, region.end_line - 1)]
+    first = stretch(min(core), -1, lambda block: is_fellow(block) or block.tag in HEADINGS)
+    return range(first, stretch(max(core), 1, is_fellow) + 1)
+
+
+def _best_region(lines: list[_Line], dense: list[int]) -> _Element:
+    """The element with the most dense text, or that around it if it has dense paragraphs too."""
     votes: Counter[_Element] = Counter()
     for i in dense:
         region = lines[i].block.region
-        weight = DECLARED_CONTENT_WEIGHT if region.tag in DECLARED_CONTENT else 1
-        votes[region] += weight * lines[i].prose
+        votes[region] += lines[i].prose * (FAVOUR if region.tag in DECLARED_CONTENT else 1)
+    blocks = [line.block for line in lines if line.prose]
+    if opening := next((after for block, after in pairwise(blocks) if block.tag == "h1"), None):
+        votes[opening.region] *= FAVOUR
     best = max(votes, key=votes.get)
-
-    def continues(i: int, tags: frozenset[str]) -> bool:
-        return 0 <= i < len(lines) and lines[i].prose > 0 and lines[i].block.tag in tags
-
-    if best.tag == "body":
-        # No element marks the article off, so it ends with the paragraphs around its dense lines.
-        inside = [i for i in dense if lines[i].block.region is best]
-        first, end, prose_tags = inside[0], inside[-1] + 1, HEADINGS | {"p"}
-        while continues(first - 1, prose_tags) and lines[first - 1].block.region is best:
-            first -= 1
-        while continues(end, prose_tags) and lines[end].block.region is best:
-            end += 1
-        return range(first, end)
-
-    alike = [region for region in votes if region.lineage == best.lineage]
-    first = min(region.first_line for region in alike)
-    while continues(first - 1, HEADINGS) and lines[first].block.tag != "h1":
-        first -= 1
-    return range(first, max(region.end_line for region in alike))
+    with_paragraphs = {lines[i].block.region for i in dense if lines[i].block.tag == "p"}
+    while best.outer_region in with_paragraphs and not best.in_article:
+        if best.outer_region.tag == "body":
+            break
+        best = best.outer_region
+    return best
 
 
 def _is_boilerplate(lines: list[_Line], i: int) -> bool:
     """Whether a line is labelled so, or is part of a menu: three or more links with little else."""
 
-    def menu_links(line: _Line) -> int:
-        labelled = line.block.frame or line.block.clutter
-        return line.links if not labelled and 4 * line.prose < len(line.text) else 0
-
-    if lines[i].block.frame or lines[i].block.clutter:
-        return True
-    links = menu_links(lines[i])
-    if not links or lines[i].block.tag in HEADINGS:
-        return False
-    for side in (lines[i + 1 : i + 3], reversed(lines[max(i - 2, 0) : i])):
-        for line in side:
-            if not menu_links(line):
-                break
-            links += line.links
-    return links >= 3
+    def is_linkage(line: _Line) -> bool:
+        return line.links > 0 and 4 * line.prose < len(line.text)
+
+    if not is_linkage(lines[i]) or lines[i].block.tag in HEADINGS:
+        return lines[i].is_labelled
+    sides = lines[i : i + 3], reversed(lines[max(i - 2, 0) : i])
+    return sum(line.links for side in sides for line in takewhile(is_linkage, side)) >= 3

@@ -35,6 +35,13 @@ LAYOUTS = {
     "unlabelled notice": f"<div>{THREE}</div>{MENU}<div class='c7'>{BODY}</div>",
     "headline in a header": "<article><header><h1>Title</h1>By someone</header>"
     + BODY.removeprefix("<h1>Title</h1>"),
+    "a wrapper named like a sidebar": f"<div class='layout-sidebar'><div>{BODY}</div>"
+    f"<div class='sidebar'>{THREE}</div></div>",
+    "longer unlabelled comments": f"<div class='c1'>{BODY}</div>"
+    f"<div class='c2'><p>{OTHER}</p><p>{OTHER}</p></div>",
+    "divisions as paragraphs": f"{MENU}<div>{re.sub('(p|h2)>', 'div>', BODY)}</div>{SMALL_PRINT}",
+    "most text in a nested box": f"{MENU}<div>"
+    + BODY.replace("</h1>", "</h1><div>").replace("<h2>", "</div><h2>"),
     "sections": f"<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>"
     f"<section><h2>Part</h2><p>{TWO}</p><p>End.</p></section></div>{SMALL_PRINT}",
 }
@@ -63,8 +70,9 @@ def test_text_rules(page, text):
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.sampled_from("<p> </p> <div> </div> <article> <a href=x> <li> <br/> <svg> </body>".split())
-        | st.sampled_from(["<body>", "<nav>", "<![", "<!--", "<", "&#", "word", " ", "<h1>", "<td>"])
+        st.sampled_from("<p> </p> <div> </div> <article> <li> <br/> <svg> <h1> <td>".split())
+        | st.sampled_from(["<body>", "</body>", "<a href=x>", "<nav>", "<![", "<!--", "<", "&#"])
+        | st.sampled_from(["word", " "])
     )
 )
 def test_any_broken_markup_gives_tidy_text(pieces):
