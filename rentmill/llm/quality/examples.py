@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentmill.llm.arrays import Lists, text_slices, unpacked
 from rentmill.llm.cluster import ship_library
+from rentmill.llm.sampling import hash_sample
 from rentmill.llm.text.statistics import FEATURES, feature_matrix, text_counts
 
 MAX_EXAMPLES = 30_000
@@ -56,17 +57,15 @@ def labelled_examples(
     it has several texts, with the one of the most words.
     """
     ship_library(docs.sparkSession)
-    chosen = (
+    usable = (
         labels.where(F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).cast("double").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
     table = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(hash_sample(usable, "doc_id", max_examples)), "doc_id")
         .select("doc_id", "label", F.arrow_udf(_features, "array<double>")("text").alias("row"))
         .groupBy("doc_id", "label")
         .agg(F.max("row").alias("features"))
@@ -79,7 +78,7 @@ def labelled_examples(
 
 def bin_numbers(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     """For each feature (row) and text (column), how many of its ``cuts`` lie below the value."""
-    return np.stack([np.searchsorted(c, column) for c, column in zip(cuts, features.T, strict=True)])
+    return np.stack(list(map(np.searchsorted, cuts, features.T)))
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
