@@ -50,14 +50,14 @@ def convert_archives(
     ``response``, and any other capture a ``resource``. Ids derive from the file's name and the
     record's place in it, so a repeated task or run writes the same bytes.
 
-    Among HTTP captures with equal payloads of at least ``min_revisit_bytes``, one is the response and
-    the others are a ``revisit`` of it. It is that with the highest ``priority``, an expression over
-    ``url``, ``date`` and ``http_head`` in which null is lowest; by default, the earliest. Ties go to
-    the last by file name and place.
-
-    Returns per file written its ``path``, its ``source`` and its ``captures`` and ``revisits``. Null
-    and repeated paths and other columns are ignored, and an empty ARC file gives a WARC file without
-    records. A damaged file is an error, and so are two files of the same name.
+    Among HTTP captures with equal payloads of at least ``min_revisit_bytes``, one is the response
+    and the others are a ``revisit`` of it. It is that with the highest ``priority``, an expression
+    over ``url``, ``date`` and ``http_head`` in which null is lowest; by default, the earliest. Ties
+    go to the last by file name and place.
+
+    Returns per file written its ``path``, its ``source`` and its ``captures`` and ``revisits``.
+    Null and repeated paths and other columns are ignored, and an empty ARC file gives a WARC file
+    without records. A damaged file is an error, and so are two files of the same name.
     """
     spark = archives.sparkSession
     ship_library(spark)
@@ -98,7 +98,7 @@ def _large_captures(files: DataFrame, min_bytes: int) -> DataFrame:
                 if head and len(payload) >= min_bytes:
                     place = {"name": file["name"], "number": number, "date": record.date}
                     message = {"url": record.url, "http_head": head.decode("latin-1")}
-                    yield {**place, **message, "digest": hashlib.sha256(payload).digest()}, len(head)
+                    yield place | message | {"digest": hashlib.sha256(payload).digest()}, len(head)
 
     def index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
@@ -124,7 +124,9 @@ def _revisits(captures: DataFrame, priority: Column) -> DataFrame:
     )
 
 
-def _rewrite(source: str, target: str, name: str, originals: dict[int, dict], level: int) -> Counter:
+def _rewrite(
+    source: str, target: str, name: str, originals: dict[int, dict], level: int
+) -> Counter[str]:
     """Convert one file, and count the records written by type."""
     kinds = Counter()
     with open_archive(source) as arc, create_archive(target) as warc:

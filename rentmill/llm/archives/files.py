@@ -28,8 +28,8 @@ class DamagedArchiveError(ValueError):
 
 def list_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path`` of each file below ``folder`` whose name matches a glob pattern."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select("path")
 
 
 def distinct_files(archives: DataFrame) -> tuple[DataFrame, int]:

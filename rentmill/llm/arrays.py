@@ -91,7 +91,7 @@ def signed(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: ArrowColumn, max_bytes: int = 1 << 20) -> Iterator[slice]:
-    """Cut a batch into runs of about ``max_bytes``, so working arrays stay small. No text is cut."""
+    """Cut a batch into runs of whole texts of about ``max_bytes``, so working arrays stay small."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, end in pairwise(run_bounds(bounds_of(lengths)[:-1] // max_bytes).tolist()):
         yield slice(start, end)

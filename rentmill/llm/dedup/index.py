@@ -2,7 +2,8 @@
 
 Most documents can deal all their units to subsets that no other text has, which proves that they
 have no partner. So the index is built in two steps. The first covers the corpus but only its
-subsets, and dismisses those documents. The second adds the one-deletion neighbourhoods for the rest.
+subsets, and dismisses those documents. The second adds the one-deletion neighbourhoods for the
+rest.
 
 There are about as many signatures as words, so they are shuffled in parcels, and a signature that
 recurs within a task's batch is combined before it leaves.
@@ -61,7 +62,7 @@ class Similarity:
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, a 128-bit fingerprint of the set, and its ``placements``.
+    """Per row: ``doc_id``, ``n_shingles``, a 128-bit fingerprint and the set's ``placements``.
 
     A placement has a ``key``, and a ``slack``: how many more non-empty subsets it has than units.
     """
@@ -118,7 +119,7 @@ def contested_ids(
 
 
 def allocate_probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``n_shingles`` of those with lists to probe, and their ``probes``.
+    """The ``doc_id``, ``text`` and ``n_shingles`` of those with ``probes``: lists to probe.
 
     Each shard of the texts reports its signatures, and is told the lengths of their lists.
     """

@@ -23,8 +23,9 @@ from rentmill.llm.text.words import scale_down, scramble
 class Placements:
     """Sets in their bands.
 
-    ``sets``, ``bands`` and ``units`` have an entry per placement. ``subsets`` has a list of shingles
-    per segment, and ``signatures`` has per placement a list with the hash of each of its subsets.
+    ``sets``, ``bands`` and ``units`` have an entry per placement. ``subsets`` has a list of
+    shingles per segment, and ``signatures`` has per placement a list with the hash of each of its
+    subsets.
     """
 
     sets: np.ndarray

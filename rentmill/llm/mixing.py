@@ -36,7 +36,7 @@ class Mix:
     stream: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         copies = self.stream.groupBy("row").agg(F.count("*").alias("copies"))
         counted = self.sizes.join(copies, "row", "left").fillna(0, ["copies"])
         taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -103,7 +103,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     """Each source's ``target``: the same words per weight for all, or else all that it may give.
 
     Sources run dry in the order of their capacity per weight. Supposing that just those before a
-    given one have run dry gives a level of words per weight, and the highest of these is the true one.
+    given one have run dry gives a level of words per weight, and the highest of these is the true
+    one.
     """
     weight, capacity = F.col("weight"), max_epochs * F.col("source_size")
     listed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))

@@ -60,7 +60,8 @@ def pack_documents(
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     corpus = corpus_statistics(texts)
-    shards = max(1, math.ceil((corpus.text_bytes + DOCUMENT_BYTES * corpus.documents) / shard_bytes))
+    weight = corpus.text_bytes + DOCUMENT_BYTES * corpus.documents
+    shards = max(1, math.ceil(weight / shard_bytes))
     shared = spark.sparkContext.broadcast((_read_file(spark, tokenizer_file), corpus))
     separator = np.array(separator_id, ID_TYPE).tobytes()
 

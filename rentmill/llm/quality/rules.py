@@ -47,7 +47,8 @@ def judge_documents(
 ) -> DataFrame:
     """Add to every row the statistics of its whole ``text`` and the verdict on it.
 
-    - ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``#*$%&|<>``.
+    - ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among
+      ``#*$%&|<>``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in any run of three that the text has more than once.
     - ``base_failed``: fewer than ``min_words``, or over ``max_repeat_percent`` of them repeated.

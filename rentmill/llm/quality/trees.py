@@ -24,8 +24,9 @@ MIN_LEAF_CURVATURE = 0.5
 class Forest:
     """The nodes of all trees in parallel arrays.
 
-    A text goes from a node to ``left`` if its ``feature`` is at most ``threshold``, and otherwise to
-    the node after that one. A leaf leads to itself, so all texts can take the same number of steps.
+    A text goes from a node to ``left`` if its ``feature`` is at most ``threshold``, and otherwise
+    to the node after that one. A leaf leads to itself, so all texts can take the same number of
+    steps.
     """
 
     intercept: float

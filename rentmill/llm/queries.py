@@ -126,9 +126,9 @@ def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}"
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_documents(docs, tokenizer_file).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids"
-    )
+    place = ("sequence_id", "offset", "row_id")
+    pieces = pack_documents(docs, tokenizer_file)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class Router:
         return self.direct.shape[1]
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and partition, a number that grows with the chance of a neighbour there."""
+        """For each vector and partition, the log odds of a neighbour there, up to a constant."""
         return self._layers(_inputs(vectors))[1]
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
@@ -71,10 +71,10 @@ def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
 
 
 def balanced_parts(neighbours: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Give each node one of ``count`` parts: spectral bisection, then moves that cut fewer links."""
+    """Give each node one of ``count`` parts: spectral bisection, then moves that save links."""
     nodes = len(neighbours)
     own = np.repeat(np.arange(nodes), neighbours.shape[1])
-    tails, heads = np.concatenate([own, neighbours.ravel()]), np.concatenate([neighbours.ravel(), own])
+    tails, heads = np.append(own, neighbours), np.append(neighbours, own)
     parts = np.zeros(nodes, np.int64)
     for _ in range(count.bit_length() - 1):
         inside = parts[tails] == parts[heads]
@@ -83,7 +83,8 @@ def balanced_parts(neighbours: np.ndarray, count: int, random: np.random.Generat
 
     capacity = int(np.ceil(IMBALANCE * nodes / count))
     for _ in range(20):
-        links = np.bincount(tails * count + parts[heads], minlength=nodes * count).reshape(nodes, -1)
+        links = np.bincount(tails * count + parts[heads], minlength=nodes * count)
+        links = links.reshape(nodes, count)
         room = capacity - np.bincount(parts, minlength=count)
         wanted = np.where(room > 0, links, -1).argmax(1)
         # Only a random half may move at once, or two neighbours would swap parts for ever.
@@ -147,4 +148,5 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 def _inputs(vectors: np.ndarray) -> np.ndarray:
     """Directions with components of about unit size, and a constant for the biases."""
-    return np.column_stack([_directions(vectors) * np.sqrt(vectors.shape[1]), np.ones(len(vectors))])
+    count, dimension = vectors.shape
+    return np.column_stack([_directions(vectors) * np.sqrt(dimension), np.ones(count)])

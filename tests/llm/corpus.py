@@ -46,7 +46,3 @@ def corpus_query(data_dir: str | Path, statement: str) -> list[tuple]:
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(statement).fetchall()
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -30,10 +30,10 @@ def arc_records(version: int, captures: list[tuple[str, str, bytes]]) -> list[by
 
 @pytest.mark.parametrize("version", [1, 2])
 def test_header_lines_of_both_versions(version):
-    captures = [("http://a/with space é", "199901020304", TRICKY), ("dns:a", "20000229", b"")]
+    captures = [("http://a/a b é", "199901020304", TRICKY), ("dns:a", "20000229", b"")]
     _, *records = read_arc(io.BytesIO(b"\n".join(arc_records(version, captures))))
     assert records == [
-        ("http://a/with%20space%20%C3%A9", "192.0.2.7", "1999-01-02T03:04:00Z", "text/html", TRICKY),
+        ("http://a/a%20b%20%C3%A9", "192.0.2.7", "1999-01-02T03:04:00Z", "text/html", TRICKY),
         ("dns:a", "192.0.2.7", "2000-02-29T00:00:00Z", "text/html", b""),
     ]
 

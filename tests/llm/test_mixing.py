@@ -23,7 +23,7 @@ UNMERGED_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def corpus() -> list[tuple]:
     chance = random.Random(1)
     sources = chance.choices(["B", "a", "a1", "hot", "é", "😀", None], [1, 3, 4, 20, 2, 6, 3], k=900)
-    rows = [(i, source, prose(chance, chance.randint(1, LONGEST))) for i, source in enumerate(sources)]
+    rows = [(i, name, prose(chance, chance.randint(1, LONGEST))) for i, name in enumerate(sources)]
     return [*rows, rows[0], (None, "a", "no id"), (901, "a", None), (902, "silent", "")]
 
 
@@ -34,7 +34,7 @@ def plain_targets(rows) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle([5, 2, 1])))
     left, targets = Fraction(3, 2) * sizes.total(), {}
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         dry = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not dry:
             return targets | shares

@@ -16,9 +16,10 @@ from rentmill.llm.quality.rules import REPORTED_COUNTS, judge_documents, learn_r
 from rentmill.llm.quality.trees import fit_forest
 from rentmill.llm.queries import document_quality_scores, document_rule_verdicts
 from rentmill.operators.bounded import small_table
-from tests.llm.corpus import corpus_query, documents, junk, plan_of, prose
+from tests.llm.corpus import corpus_query, documents, junk, prose
 from tests.llm.test_text import plain_counts
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 
 LABEL_COLUMNS = "doc_id bigint, quality int"
 
@@ -123,5 +124,6 @@ def test_the_rules_on_the_given_documents(spark, medium_dir):
     for row in rows:
         expected = plain_counts(texts[row.doc_id])
         assert [row[name] for name in REPORTED_COUNTS] == [expected[n] for n in REPORTED_COUNTS]
-    unseen = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 5 == 0 and not row.base_failed]
-    assert np.mean([row.kept == labels[row.doc_id] for row in unseen if row.doc_id in labels]) >= 0.95
+    unseen = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 5 == 0]
+    judged = [row for row in unseen if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) >= 0.95

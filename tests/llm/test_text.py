@@ -12,7 +12,8 @@ from rentmill.llm.text.words import shingle_sets
 from tests.llm.corpus import words_of
 
 PIECES = [*"aAbÉé😀#| \t\r\n\x00\x1f\xa0", " a ", " b ", "\na\n", "abcdefgh", "ijklmnop"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 def plain_shingles(text: str | None, width: int = 5) -> set[tuple]:
@@ -25,7 +26,7 @@ def plain_counts(text: str | None) -> dict[str, int]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

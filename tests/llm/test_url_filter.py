@@ -1,6 +1,7 @@
 """URL rules give the same verdicts as trying every rule, however full the Bloom filter is."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from rentmill.catalog import sql_definition
 from rentmill.llm.queries import URL_RULES, page_url_verdicts
 from rentmill.llm.url_filter import _possibly_listed, judge_urls
 from rentmill.operators.bounded import small_table
-from tests.llm.corpus import corpus_query, plan_of
+from tests.llm.corpus import corpus_query
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 
 RULE_COLUMNS = "host string, path string, verdict string"
 
@@ -67,7 +69,7 @@ def test_bare_hosts_odd_rules_and_clashing_columns(spark):
     rules = [("EXAMPLE.com", None, "allow"), (None, "/", "block")]
     found = judge_urls(pages, small_table(spark, rules, RULE_COLUMNS), "block", bare_hosts=True)
     assert found.columns == ["url", "site", "a.b", "host", "path", "rule", "verdict"]
-    assert_same_rows(found.drop("url", "path"), [(1, 3, "shop.example.com", "example.com", "allow")])
+    assert found.drop("url", "path").first() == (1, 3, "shop.example.com", "example.com", "allow")
 
 
 def test_no_pages_no_rules_and_an_unknown_verdict(spark):
@@ -77,7 +79,7 @@ def test_no_pages_no_rules_and_an_unknown_verdict(spark):
         judged(spark, [], [("net", "/", "deny")])
 
 
-def test_given_pages_match_the_definition_in_sql(spark, medium_dir):
+def test_given_pages_match_the_definition_in_sql(spark, medium_dir, written_plans):
     verdicts = page_url_verdicts(spark, medium_dir)
     assert_same_rows(verdicts, corpus_query(medium_dir, sql_definition("page_url_verdicts")))
-    assert "Python" not in plan_of(verdicts) and "html" not in plan_of(verdicts)
+    assert not re.search("Python|Arrow|html", "".join([*written_plans, plan_of(verdicts)]))
