@@ -1,24 +1,35 @@
 """Token ids from a ``tokenizers`` file, without tokenising a common word again and again."""
 
+import os
 import re
+import string
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rentmill.llm.arrays import bounds_of
+from rentmill.llm.arrays import Lists, bounds_of
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 1024
 
-# A byte-level tokenizer always cuts before such a space, whatever comes before and after.
-_WORD_START = re.compile(r" (?=\S)")
+# Whatever the context, a byte-level tokenizer cuts before such a space or line feed, and between a
+# letter and a punctuation mark.
+_WORD_START = re.compile(r"[ \n]\S")
+_BYTES = np.arange(256)
+_IS_GAP = np.isin(_BYTES, list(b" \n"))
+_IS_MARK = np.isin(_BYTES, list(b",.;:!?"))
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# The UTF-8 bytes with which no white space begins.
+_BEGINS_VISIBLE = ~np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Encoder:
-    """Gives the ids that the tokenizer would, without special tokens; their names are plain text."""
+    """Gives the tokenizer's ids, without special tokens; their names are plain text."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -35,7 +46,8 @@ class Encoder:
         """The ids of each text, as ``ID_TYPE``."""
         if not self._cuts_at_word_starts():
             return self._encode_whole(texts)
-        return [ids for batch in batched(texts, 64) for ids in self._encode_by_word(batch)]
+        batches = batched(texts, TEXTS_AT_ONCE)
+        return [ids for batch in batches for ids in self._encode_by_word(batch)]
 
     def _cuts_at_word_starts(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -48,31 +60,62 @@ class Encoder:
         )
 
     def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [
+            np.array(encoding.ids, ID_TYPE).tobytes()
+            for batch in batched(texts, 32)
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        ]
 
     def _encode_by_word(self, texts: Sequence[str]) -> list[bytes]:
         # Frequent words are met early, so it is the latest that are forgotten.
         for _ in range(len(self._known) - MAX_REMEMBERED_WORDS):
             self._known.popitem()
-        split = [_WORD_START.split(text) for text in texts]
-        openings = self._encode_whole([words.pop(0) for words in split])
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [
-            opening + b"".join(map(self._known.__getitem__, words))
-            for opening, words in zip(openings, split, strict=True)
-        ]
+        words, bounds = _words_of(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        learned = self._learn([word for word, ids in zip(distinct, found) if ids is None])
+        self._known.update(learned)
+        found = [learned[word] if ids is None else ids for word, ids in zip(distinct, found)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Tokenise new words, each after a space, in a few long strings and cut the ids apart."""
-        ids = b"".join(self._encode_whole([" " + " ".join(run) for run in batched(words, 100)]))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_TYPE.itemsize
+        ids_of = Lists(np.frombuffer(b"".join(found), ID_TYPE), bounds_of(sizes))
+        numbers = Lists(words.indices.to_numpy(), bounds)
+        return [ids_of.values[ids_of.positions(numbers[i])].tobytes() for i in range(len(texts))]
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Tokenise new words. Those after a gap go in long strings, whose ids are cut apart."""
+        spaced, openings = [], []
+        for word in words:
+            (spaced if _WORD_START.match(word) else openings).append(word)
+        ids = b"".join(self._encode_whole(list(map("".join, batched(spaced, 100)))))
         covered = bounds_of(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_bytes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
+        word_bytes = np.fromiter(map(len, map(str.encode, spaced)), np.int64, len(spaced))
         cuts = np.searchsorted(covered, bounds_of(word_bytes)) * ID_TYPE.itemsize
-        self._known.update(zip(words, [ids[a:b] for a, b in pairwise(cuts.tolist())], strict=True))
+        found = [ids[a:b] for a, b in pairwise(cuts.tolist())] + self._encode_whole(openings)
+        return dict(zip(spaced + openings, found, strict=True))
+
+
+def _words_of(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The whole texts cut into words and marks, and where each text's pieces begin."""
+    encoded = [text.encode() for text in texts]
+    content, text_bounds = b"".join(encoded), bounds_of(np.array(list(map(len, encoded))))
+    data = np.frombuffer(content, np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero((_IS_GAP | _IS_MARK)[data[1:-1]]) + 1
+    before, here, after = data[at - 1], data[at], data[at + 1]
+    is_cut[at] = np.where(_IS_GAP[here], _BEGINS_VISIBLE[after], _IS_LETTER[before])
+    # What follows a text's last byte belongs to the next text.
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
+    return words, np.searchsorted(cuts, text_bounds)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder for the content of a tokenizer file. A Python worker keeps it between tasks."""
+    # Spark gives a task one core, on which the tokenizer's own threads would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +20,8 @@ from rentmill.llm.packing.windows import assemble_sequences, pack_documents
 from rentmill.llm.queries import TOKENIZER_NAME, packed_piece_report
 from tests.llm.corpus import corpus_query, documents, made_up_words, prose
 
-PIECES = [*" \t\n\r\x1c\x85\xa0 ", "  ", "'s", "'", "a", "The", "é", "😀", "12", ",", "<|endoftext|>"]
+PIECES = [*" \t\n\r\x1c\x85\xa0\u2003", "  ", "'s", "'", "a", "The"]
+PIECES += ["é", "😀", "12", ",", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,7 @@ def test_remembering_words_changes_no_id(tokenizer_dir, name, monkeypatch):
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text()))
+    @example(["a\n\n", "b", "", "c", ".."])
     def check(texts):
         assert list(map(ids_of, encoder.encode(texts))) == list(map(plain, texts))
 
