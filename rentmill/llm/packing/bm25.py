@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rentmill.llm.arrays import ArrowColumn, Lists, run_bounds, text_slices, unpacked
-from rentmill.llm.text.words import TextBytes
+from rentmill.llm.text.words import TextBytes, scramble
 
 K1 = 1.2
 B = 0.75
@@ -52,6 +52,26 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(documents, terms, text_bytes, idf.astype(np.float32))
 
 
+def anchor_terms(texts: ArrowColumn, corpus: CorpusStatistics) -> np.ndarray:
+    """For each text the hash of one term that other documents have too, or 0 if there is none.
+
+    Each term draws the same lot in every text, and rare terms draw better ones. So two texts get
+    the same anchor about as often as they agree in their telling terms.
+    """
+    entries = _postings(texts)[0]
+    idf = corpus.idf[(entries >> 64 - SLOT_BITS).view(np.int64)]
+    # This lies between the values for a term of one document and for a term of two.
+    is_shared = idf < np.log((corpus.documents + 1) / 2)
+    entries, idf = entries[is_shared], idf[is_shared]
+    terms, docs = entries >> DOCUMENT_BITS, (entries & (1 << DOCUMENT_BITS) - 1).view(np.int64)
+    lots = -np.log((scramble(terms) >> 11) / 2.0**53 + 2.0**-54) / np.square(idf, dtype=float)
+    best, anchors = np.full(len(texts), np.inf), np.zeros(len(texts), np.int64)
+    np.minimum.at(best, docs, lots)
+    wins = lots == best[docs]
+    anchors[docs[wins]] = terms[wins]
+    return anchors
+
+
 class ShardIndex:
     """An inverted index that scores all documents of a shard for any one of them."""
 

@@ -1,10 +1,11 @@
 """Packing documents into training sequences, each filled with its seed's lexical neighbours.
 
 It follows Staniszewski et al., "Structured Packing in LLM Training Improves Long Context
-Utilization" (2023). The corpus is dealt into shards of bounded size by a hash of ``doc_id``, which
-is its only shuffle. In a shard, a seed opens a window and the unused documents that BM25 ranks
-highest for it fill the rest. The last of them is cut where the window ends, and its remainder is
-the seed of the next window. Only a shard's last window has any padding.
+Utilization" (2023). The corpus is dealt into shards of bounded size. Documents go by a telling term
+that they share, so a shard holds related ones however many shards there are. In a shard, a seed
+opens a window and the unused documents that BM25 ranks highest for it fill the rest. The last of
+them is cut where the window ends, and its remainder is the seed of the next window. Only a shard's
+last window has any padding.
 """
 
 import math
@@ -16,15 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmill.llm.arrays import text_slices
 from rentmill.llm.cluster import ship_library
-from rentmill.llm.packing.bm25 import ShardIndex, corpus_statistics
+from rentmill.llm.packing.bm25 import ShardIndex, anchor_terms, corpus_statistics
 from rentmill.llm.packing.tokens import ID_TYPE, encoder_for
 from rentmill.operators.joins import attach
 from rentmill.sources.filesystem import Folder
+from rentmill.workspace import measured_snapshot
 
 # A document counts as this much more than its text, so that a shard also has few documents.
 DOCUMENT_BYTES = 512
-# The rows of an id that occurs more often than this are spread over all shards.
+# The documents of one anchor term are split so that they fill at most this part of a shard.
+MAX_ANCHOR_SHARE = 0.25
+# Those of one id stay together in that, unless the id occurs more often than this.
 MAX_ROWS_TOGETHER = 16
 # Sequences and rows are numbered within their shard, in this many lower bits.
 NUMBER_BITS = 32
@@ -54,17 +59,21 @@ def pack_documents(
     columns are never looked at, and an empty table gives no pieces.
 
     ``tokenizer_file`` is a local path or a URI. Its content and a 4 MiB table are all that is
-    broadcast. A larger ``shard_bytes`` gives closer neighbours for more memory and time.
+    broadcast by force. A larger ``shard_bytes`` gives closer neighbours for more memory and time.
     """
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     corpus = corpus_statistics(texts)
-    weight = corpus.text_bytes + DOCUMENT_BYTES * corpus.documents
-    shards = max(1, math.ceil(weight / shard_bytes))
     shared = spark.sparkContext.broadcast((_read_file(spark, tokenizer_file), corpus))
     separator = np.array(separator_id, ID_TYPE).tobytes()
 
+    def anchor_of(batch: pa.Array) -> pa.Array:
+        anchors = np.empty(len(batch), np.int64)
+        for part in text_slices(batch):
+            anchors[part] = anchor_terms(batch[part], shared.value[1])
+        return pa.array(anchors)
+
     def pack_shard(shard: pa.Table) -> pa.Table:
         definition, statistics = shared.value
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
@@ -90,7 +99,9 @@ def pack_documents(
             }
         )
 
-    return _with_shard(texts, shards).groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    anchored = texts.withColumn("anchor", F.arrow_udf(anchor_of, "bigint")("text"))
+    sharded = _with_shard(anchored, shard_bytes)
+    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int = 0) -> DataFrame:
@@ -109,13 +120,22 @@ def _read_file(spark: SparkSession, path: str) -> str:
     return Folder(spark, folder).read_text(name)
 
 
-def _with_shard(texts: DataFrame, shards: int) -> DataFrame:
-    crowded = texts.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_TOGETHER)
-    salt = F.when(F.col("count").isNotNull(), F.col("serial"))
-    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
-    return attach(numbered, crowded, ["doc_id"], "left").select(
-        "doc_id", "text", F.pmod(F.xxhash64("doc_id", salt), F.lit(shards)).alias("shard")
-    )
+def _with_shard(anchored: DataFrame, shard_bytes: int) -> DataFrame:
+    """Give the documents of an ``anchor`` the same ``shard``, or several if they are too many."""
+    sizing = {
+        "bytes": F.octet_length("text").cast("bigint") + DOCUMENT_BYTES,
+        "serial": F.monotonically_increasing_id(),
+    }
+    rows, total = measured_snapshot(anchored.withColumns(sizing), bytes=F.sum("bytes"))
+    shards = math.ceil((total["bytes"] or 1) / shard_bytes)
+    parts = F.ceil(F.sum("bytes") / (MAX_ANCHOR_SHARE * shard_bytes)).alias("parts")
+    large_anchors = rows.groupBy("anchor").agg(parts).where(F.col("parts") > 1)
+    crowded_ids = rows.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_TOGETHER)
+
+    lot = F.xxhash64("doc_id", F.when(F.isnotnull("count"), F.col("serial")))
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(lot, "parts")), F.lit(shards)).alias("shard")
+    rows = attach(attach(rows, crowded_ids, ["doc_id"], "left"), large_anchors, ["anchor"], "left")
+    return rows.select("doc_id", "text", shard)
 
 
 def _fill_windows(

@@ -100,8 +100,7 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer_file):
     expected = Counter((doc_id, *plain(text), 0) for doc_id, text in rows)
     assert Counter((doc_id, *ids) for (_, doc_id, _), ids in whole.items()) == expected
 
-    shards = {piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None}
-    lengths = sequence_lengths(pieces)
+    shards, lengths = {piece.sequence_id >> 32 for piece in pieces}, sequence_lengths(pieces)
     assert max(lengths) == 128 and sum(length < 128 for length in lengths) <= len(shards) == 5
 
     assembled = {row.sequence_id: row for row in assemble_sequences(packed, 128, 7).collect()}
@@ -125,6 +124,20 @@ def test_windows_keep_to_one_topic_whatever_the_row_order(spark, tokenizer_file)
     assert again.collect() == pieces
 
 
+def test_related_documents_meet_among_many_shards_and_a_hot_row_is_spread(spark, tokenizer_file):
+    chance = random.Random(4)
+    topics = [[f"{word}{topic}" for word in made_up_words(chance, 12)] for topic in range(100)]
+    rows = [(i, " ".join(chance.sample(topics[i % 100], 10))) for i in range(2000)]
+    docs = documents(spark, rows + [(None, "same")] * 1000)
+    pieces = pack_documents(docs, tokenizer_file, window=128, shard_bytes=50_000).collect()
+    windows = defaultdict(set)
+    for piece in (piece for piece in pieces if piece.doc_id is not None):
+        windows[piece.sequence_id].add(piece.doc_id % 100)
+    assert np.mean([len(found) == 1 for found in windows.values()]) > 0.7
+    per_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id is None)
+    assert max(per_shard.values()) < 200
+
+
 def test_the_report_on_the_given_documents(spark, small_dir, tokenizer_file):
     plain = plain_encoder(tokenizer_file)
     texts = corpus_query(small_dir, "SELECT doc_id, text FROM documents")
