@@ -5,12 +5,17 @@ Medians, modes and distinct counts need more state than that. They are table ope
 """
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentmill.functions.rounding import percentage, round_half_up, rounded_ratio
+from rentmill.functions.rounding import (
+    percentage,
+    round_half_up,
+    rounded_ratio,
+    rounded_stddev,
+    squared_millionths,
+)
 
 WEEKS_PER_YEAR = 52
 
@@ -31,26 +36,9 @@ def min_max(column: str) -> tuple[Column, Column]:
 
 
 def sample_stddev(value: Column) -> Column:
-    """The sample standard deviation of amounts with up to six places, to two; null for one value.
-
-    Whether it reaches the next half cent is decided in whole millionths, and so exactly. Floating
-    point takes over only where their squares add up to more than 38 digits.
-    """
-    whole = "decimal(38,0)"
-    millionths = (value * 1_000_000).cast("decimal(18,0)")
-    count, total = F.count(value), F.sum(millionths)
-    degrees = F.when(count > 1, count - 1)
-    rest = F.try_mod(total, count)
-    mean = F.try_divide(total - rest, count).cast("bigint")
-    # The squared deviations add up to squares - rest * rest / count, and only the last is no
-    # integer.
-    squares = F.try_sum(millionths * millionths) - F.try_multiply(mean, total + rest)
-    fraction = F.try_divide(rest.cast("decimal(13,0)") * rest.cast("decimal(13,0)"), count)
-    cents = F.floor(F.sqrt((squares.cast("double") - fraction) / degrees) / 10_000)
-    half_up = (cents * 10_000 + 5_000).cast(whole)
-    spare = F.try_subtract(squares, F.try_multiply(half_up * half_up, degrees))
-    exact = (cents + (spare >= F.ceil(fraction)).cast("int")) * Decimal("0.01")
-    return F.coalesce(exact, round_half_up(F.stddev_samp(value), 2))
+    """The exactly rounded sample standard deviation, to two places; null for a single value."""
+    squares = F.try_sum(squared_millionths(value))
+    return rounded_stddev(F.count(value), F.sum(value), squares, F.stddev_samp(value))
 
 
 def threshold_share(condition: Column) -> Column:

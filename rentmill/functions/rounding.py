@@ -29,3 +29,43 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, to one decimal place."""
     return rounded_ratio(part * 100, whole, 1)
+
+
+def squared_millionths(amount: Column) -> Column:
+    """The exact square of an amount with up to six places, taken in whole millionths."""
+    millionths = (amount * 1_000_000).cast("decimal(18,0)")
+    return millionths * millionths
+
+
+def rounded_stddev(count: Column, total: Column, squares: Column, rough: Column) -> Column:
+    """A sample standard deviation to two places, from the sum of the ``squared_millionths``.
+
+    Whether it reaches the next half cent is decided in integers, and so exactly. The ``rough``
+    floating-point deviation is used only where those would need more than 38 digits.
+    """
+
+    def split_mean(sums: Column) -> Column:
+        mean = F.call_function("div", sums["total"], sums["count"])
+        rest = (sums["total"] % sums["count"]).cast("decimal(13,0)")
+        return F.struct(
+            (sums["count"] - 1).alias("degrees"),
+            # The squared deviations add up to this integer less this fraction.
+            (sums["squares"] - F.try_multiply(mean, sums["total"] + rest)).alias("whole"),
+            (rest * rest / sums["count"]).alias("fraction"),
+        )
+
+    def nearest_cent(spread: Column) -> Column:
+        whole, fraction, degrees = spread["whole"], spread["fraction"], spread["degrees"]
+        cents = F.floor(F.sqrt((whole.cast("double") - fraction) / degrees) / 10_000)
+        half_up = (cents * 10_000 + 5_000).cast("decimal(19,0)")
+        spare = whole - F.try_multiply(half_up * half_up, degrees)
+        return (cents + (spare >= F.ceil(fraction)).cast("int")) * Decimal("0.01")
+
+    sums = F.struct(
+        F.when(count > 1, count).alias("count"),
+        (total * 1_000_000).cast("decimal(32,0)").alias("total"),
+        squares.alias("squares"),
+    )
+    # Passing each step as a lambda names its input, which would otherwise be copied at every use.
+    exact = F.transform(F.transform(F.array(sums), split_mean), nearest_cent)[0]
+    return F.coalesce(exact, round_half_up(rough, 2))

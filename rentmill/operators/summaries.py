@@ -38,23 +38,27 @@ def summarise_groups(
     value: str,
     measures: Sequence[Column],
     categories: Sequence[str] = (),
+    value_measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: the aggregates ``measures`` and the ``median`` of a ``value`` without nulls.
 
+    ``value_measures`` are aggregates over each distinct ``value`` and its ``occurrences``. That is
+    the place for long decimals, which are too slow to add up row by row.
+
     Each of ``categories`` gives a struct of that name over the column's non-null values: how many
     are ``distinct``, the ``commonest`` (ties to the first in sort order), and the ``last`` in
     order.
     """
     cells = snapshot(counted_cells(rows, keys, value, measures, categories))
     facet, occurrences = F.col("facet"), F.col("occurrences")
+    mixes = [_mix(number).alias(name) for number, name in enumerate(categories)]
     groups = (
-        cells.where(facet != VALUE)
-        .groupBy(*keys)
+        cells.groupBy(*keys)
         .agg(
             F.any_value("measures", True).alias("measures"),
+            F.struct(*value_measures, *mixes).alias("derived"),
             F.sum(F.when(facet == WHOLE, occurrences)).alias("size"),
             F.collect_list(F.when(facet == BAND, F.struct("band", occurrences))).alias("bands"),
-            *(_mix(number).alias(name) for number, name in enumerate(categories)),
         )
         .withColumn("middle", F.expr(_MIDDLE))
         .withColumn("band", F.explode(F.array_distinct(F.array("middle.low", "middle.high"))))
@@ -69,9 +73,9 @@ def summarise_groups(
         .groupBy(*keys)
         .agg(
             F.expr(f"({lower} + {upper}) * 0.5 AS median"),
-            *(F.any_value(name).alias(name) for name in ("measures", *categories)),
+            *(F.any_value(name).alias(name) for name in ("measures", "derived")),
         )
-        .select(*keys, "measures.*", "median", *categories)
+        .select(*keys, "measures.*", "derived.*", "median")
     )
 
 

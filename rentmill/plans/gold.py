@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import aggregates
 from rentmill.functions.labels import AFFORDABLE_BELOW, LUXURY_ABOVE, market_signal
-from rentmill.functions.rounding import round_half_up
+from rentmill.functions.rounding import (
+    round_half_up,
+    rounded_ratio,
+    rounded_stddev,
+    squared_millionths,
+)
 from rentmill.listing import SUBURB
 from rentmill.operators.filters import filter_non_blank, filter_not_null, filter_valid
 from rentmill.operators.ranking import rank_global, rank_within, share_global, share_within
@@ -108,17 +113,20 @@ def suburb_measures(silver: DataFrame) -> DataFrame:
     """The suburb table without its rank: every column that depends on the suburb's rows alone."""
     rows = filter_valid(silver, "has_valid_price", "has_valid_locality")
     measures = [
-        aggregates.sample_stddev(F.col("weekly_rent")).alias("stddev_weekly_rent"),
+        F.stddev_samp("weekly_rent").alias("rough_stddev"),
         *aggregates.category_shares(F.col("price_tier"), TIER_SHARES),
-        signal_of_group(),
     ]
+    listings, total = F.col("total_listings"), F.col("total_rent")
+    spread = rounded_stddev(listings, total, F.col("squared_rents"), F.col("rough_stddev"))
     names = {
         "suburb": F.col("locality"),
+        "stddev_weekly_rent": spread,
+        "market_signal": market_signal(listings, total / listings),
         "property_type_count": F.col("property_type.distinct"),
         "dominant_property_type": F.col("property_type.commonest"),
     }
     summary = _summarise(rows, SUBURB, measures, "property_type")
-    return summary.withColumns(names).drop("property_type")
+    return summary.withColumns(names).select(*SUBURB_COLUMNS[:-1])
 
 
 def rank_suburbs(measures: DataFrame) -> DataFrame:
@@ -186,9 +194,8 @@ def leaderboard(states: DataFrame) -> DataFrame:
 @cache
 def _common_measures() -> tuple[Column, ...]:
     return (
-        *supply_and_rent(),
+        F.count("*").alias("total_listings"),
         *aggregates.min_max("weekly_rent"),
-        aggregates.annualized_mean(F.col("weekly_rent")).alias("avg_annual_rent"),
         aggregates.rounded_mean(F.col("bedrooms"), 1).alias("avg_bedrooms"),
         aggregates.rounded_mean(F.col("bathrooms"), 1).alias("avg_bathrooms"),
         aggregates.latest_timestamp(F.col("_ingested_at")).alias("last_ingested_at"),
@@ -198,7 +205,22 @@ def _common_measures() -> tuple[Column, ...]:
 def _summarise(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], *categories: str
 ) -> DataFrame:
-    measures = [*_common_measures(), *measures]
-    summary = summarise_groups(rows.select(*GOLD_INPUTS), keys, "weekly_rent", measures, categories)
-    median = round_half_up(F.col("median"), 2)
-    return summary.withColumn("median_weekly_rent", median).drop("median")
+    rent, occurrences = F.col("value"), F.col("occurrences")
+    squares = F.try_multiply(squared_millionths(rent), occurrences)
+    rent_sums = [
+        F.sum(rent * occurrences).cast("decimal(28,6)").alias("total_rent"),
+        F.when(F.count(squares) == F.count(rent), F.try_sum(squares)).alias("squared_rents"),
+    ]
+    rows, measures = rows.select(*GOLD_INPUTS), [*_common_measures(), *measures]
+    summary = summarise_groups(rows, keys, "weekly_rent", measures, categories, rent_sums)
+    return summary.withColumns(_rounded_rents())
+
+
+@cache
+def _rounded_rents() -> dict[str, Column]:
+    listings, total = F.col("total_listings"), F.col("total_rent")
+    return {
+        "avg_weekly_rent": rounded_ratio(total, listings, 2),
+        "avg_annual_rent": rounded_ratio(total * aggregates.WEEKS_PER_YEAR, listings, 2),
+        "median_weekly_rent": round_half_up(F.col("median"), 2),
+    }

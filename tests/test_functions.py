@@ -11,8 +11,10 @@ from rentmill.functions import aggregates, calendar, parsing, text
 from rentmill.functions.labels import MARKET_SIGNALS, market_signal, price_tier
 from rentmill.functions.rounding import round_half_up, rounded_ratio
 from rentmill.operators.bounded import small_table
+from rentmill.plans.gold import suburb_summary
+from rentmill.plans.silver import silver_rows
 from rentmill.repair.amenities import amenity_list
-from tests.support.inputs import apply, at
+from tests.support.inputs import apply, at, bronze_row, frame
 
 CASES = {
     text.null_if_token: {"-": None, "NA": None, "": None, "none": "none", " N/A ": " N/A "},
@@ -136,7 +138,7 @@ def test_the_standard_deviation_is_rounded_exactly(spark):
     groups = {
         ("10000000", "10000000.005", "10000000.01"): "0.01",
         ("10000000", "10000000.005", "10000000.009999"): "0.00",
-        ("0", "400000000000.005", "800000000000.01"): "400000000000.01",
+        ("1", "400000000001.005", "800000000001.01"): "400000000000.01",
         ("400", "700"): "212.13",
         ("999999999999",) * 300: "0.00",
         ("500",): None,
@@ -146,3 +148,7 @@ def test_the_standard_deviation_is_rounded_exactly(spark):
     found = table.groupBy("number").agg(aggregates.sample_stddev(F.col("rent"))).orderBy("number")
     expected = [deviation and Decimal(deviation) for deviation in groups.values()]
     assert [row[1] for row in found.collect()] == expected
+
+    listings = [bronze_row(0, locality=str(n), price_display_raw=str(rent)) for n, rent in rows]
+    suburbs = suburb_summary(silver_rows(frame(spark, "bronze_rentals", listings)))
+    assert [row.stddev_weekly_rent for row in suburbs.orderBy("locality").collect()] == expected
