@@ -1,6 +1,7 @@
 """What the corpus operators ask of the session that runs them."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 import rentmill
 from rentmill.sources.filesystem import Folder
-from rentmill.workspace import new_folder
+from rentmill.workspace import shared_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,9 +34,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, new_folder(spark, "library"))
-        folder.create_file("rentmill-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/rentmill-tasks.zip")
+        folder, name = Folder(spark, shared_folder(spark)), f"library-{uuid.uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
         _shipped_to.add(spark.sparkContext)
 
 

@@ -13,5 +13,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that has the columns of its entry in ``SCHEMAS``, and perhaps others."""
-    return spark.read.parquet(input_path(data_dir, name))
+    """Read a table that has the columns of its entry in ``SCHEMAS``, and perhaps others.
+
+    Writers often give a text column with nothing but nulls another type, which is put right.
+    """
+    rows = spark.read.parquet(input_path(data_dir, name))
+    texts = [field.split()[0] for field in SCHEMAS[name].split(",") if field.endswith(" string")]
+    return rows.withColumns({n: rows[n].cast("string") for n in texts if n in rows.columns})
