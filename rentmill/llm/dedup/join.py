@@ -31,6 +31,7 @@ from rentmill.llm.dedup.verification import (
     unsettled_postings,
 )
 from rentmill.operators.components import connected_components
+from rentmill.operators.joins import join_on
 from rentmill.workspace import measured_snapshot, result_snapshot, snapshot
 
 NEAR_DUPLICATE = Similarity(width=5, percent=80)
@@ -128,7 +129,7 @@ def _find_candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     has_id = F.col("doc_id").isNotNull()
     texts, linkable = texts.where(has_id), sets.where(has_id & (F.col("n_shingles") > 0))
     smallest = linkable.groupBy(*FINGERPRINT).agg(F.min("doc_id").alias("parent"))
-    linkable = snapshot(linkable.join(smallest, list(FINGERPRINT)).drop(*FINGERPRINT))
+    linkable = snapshot(join_on(linkable, smallest, FINGERPRINT).drop(*FINGERPRINT))
     is_copy = F.col("doc_id") > F.col("parent")
     copies = linkable.where(is_copy).select(F.col("doc_id").alias("node"), "parent")
 

@@ -13,6 +13,7 @@ from rentmill.llm.arrays import Lists, bounds_of
 from rentmill.llm.dedup.index import Similarity
 from rentmill.llm.text.words import shingle_sets
 from rentmill.operators.components import connected_components, shared_key_links
+from rentmill.operators.joins import join_on
 from rentmill.workspace import snapshot
 
 # A document weighs this much more than its shingles, so that a tile also has few documents.
@@ -28,7 +29,7 @@ def clusters_of(probing: DataFrame, similarity: Similarity) -> DataFrame:
         "cluster", F.coalesce("cluster", "doc_id")
     )
     sizes = members.groupBy("cluster").agg(_blocks(similarity), F.count("*").alias("members"))
-    return members.join(sizes.where(F.col("members") > 1), "cluster").drop("members")
+    return join_on(members, sizes.where(F.col("members") > 1), ["cluster"]).drop("members")
 
 
 def links_within_blocks(
@@ -64,7 +65,8 @@ def unsettled_postings(probing: DataFrame, members: DataFrame) -> DataFrame:
         .where(F.col("parts") > 1)
     )
     is_outsider = F.col("component") != F.col("largest.component")
-    return postings.join(lists, "list").select(*postings.columns, is_outsider.alias("is_outsider"))
+    unsettled = join_on(postings, lists, ["list"])
+    return unsettled.select(*postings.columns, is_outsider.alias("is_outsider"))
 
 
 def links_across_blocks(
@@ -88,7 +90,7 @@ def links_across_blocks(
         docs = F.collect_list(F.struct("doc_id", "component")).alias(f"{name}_docs")
         return entries.groupBy("cluster", "list", block).agg(docs)
 
-    rows = by_block(outsiders.drop("blocks").join(outsider_blocks, "cluster"), "tile_row")
+    rows = by_block(join_on(outsiders.drop("blocks"), outsider_blocks, ["cluster"]), "tile_row")
     both_sides = F.collect_list(F.concat("tile_row_docs", "tile_column_docs"))
     tiles = (
         rows.join(by_block(postings, "tile_column"), ["cluster", "list"])
