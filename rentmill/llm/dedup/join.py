@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICA
     def groups() -> DataFrame:
         found = _find_candidates(docs, similarity)
         near = links_within_blocks(found.probing, found.clusters, similarity, spanning=True)
-        parents = _components(found.copies, near)
+        parents = connected_components(found.copies.union(near))
         if found.has_large_clusters:
             members = _with_component(found.clusters.where(F.col("blocks") > 1), parents)
             postings, left = measured_snapshot(
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICA
             )
             if left["entries"]:
                 far = links_across_blocks(found.probing, postings, similarity, spanning=True)
-                parents = _components(parents, far)
+                parents = connected_components(parents.union(far))
         labelled = _with_component(found.sets.select("doc_id", "n_shingles"), parents)
         return labelled.withColumnRenamed("component", "component_id")
 
@@ -91,8 +91,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
             postings = snapshot(unsettled_postings(found.probing, members))
             far = links_across_blocks(found.probing, postings, similarity, spanning=False)
             links = links.union(far)
-        rated = links.select("node", "parent", F.col("n_common") / F.col("n_union"))
-        both = rated.union(found.copies.withColumn("jaccard", F.lit(1.0)))
+        both = links.union(found.copies.withColumn("jaccard", F.lit(1.0)))
         return both.toDF("doc_id", "other_id", "jaccard").distinct()
 
     with prompt_shuffle_cleanup(docs.sparkSession):
@@ -143,10 +142,6 @@ def _find_candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     return _Candidates(sets, copies, probing, clusters, (largest["blocks"] or 0) > 1)
 
 
-def _components(known: DataFrame, verified: DataFrame) -> DataFrame:
-    return connected_components(known.union(verified.select("node", "parent")))
-
-
 def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
     labelled = rows.join(parents.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))

@@ -4,6 +4,8 @@ Candidate pairs never become rows. Documents that share lists, directly or throu
 cluster, and a task verifies a tile of it that has a bounded size. Most clusters are a single tile.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -106,46 +108,56 @@ def _blocks(similarity: Similarity) -> Column:
 
 
 def _verify_tiles(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile.sort_by("doc_id"), similarity, spanning)
+    """All links as ``node``, smaller ``parent`` and ``jaccard``, or just a spanning few."""
+
+    def every_link(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        links = [(ids[:0], ids[:0], np.empty(0))]
+        for doc, others, jaccard in _verified(tile, similarity, ids):
+            links.append((ids[others], np.full(len(others), ids[doc]), jaccard))
+        return pa.table(list(map(np.concatenate, zip(*links))), ["node", "parent", "jaccard"])
+
+    def spanning_links(tile: pa.Table) -> pa.Table:
+        before = tile["component"].to_numpy()
+        components = before.copy()
+        for doc, others, _ in _verified(tile, similarity, components):
+            merged = np.append(components[others], components[doc])
+            components[np.isin(components, merged)] = merged.min()
+        return pa.table({"node": before, "parent": components}).filter(before > components)
 
     keys = ["cluster", "tile_row", "tile_column"]
-    return (
-        tiles.select(*keys, "doc_id", "component", "text", "probes")
-        .groupBy(*keys)
-        .applyInArrow(verify, "node bigint, parent bigint, n_common bigint, n_union bigint")
-    )
+    grouped = tiles.select(*keys, "doc_id", "component", "text", "probes").groupBy(*keys)
+    if spanning:
+        return grouped.applyInArrow(spanning_links, "node bigint, parent bigint")
+    return grouped.applyInArrow(every_link, "node bigint, parent bigint, jaccard double")
 
 
-def _verify(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
-    """Count the common shingles of the candidates in a tile, and return the pairs that link.
+def _verified(
+    tile: pa.Table, similarity: Similarity, components: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row that links with candidates of a larger id, those rows, and their Jaccard indexes.
 
-    With ``spanning``, a pair is skipped once its documents are connected in any other way.
+    Rows with equal ``components``, which the caller may merge on the way, are not compared.
     """
-    ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+    ids = tile["doc_id"].to_numpy()
     shingles, distinct = _numbered(shingle_sets(tile["text"], similarity.width))
     probes, list_count = _numbered(Lists.from_arrow(tile["probes"]))
     lists = Lists.grouped(probes.values, probes.owners, list_count)
     sizes, holder = shingles.lengths, np.full(distinct, -1, np.int32)
-    links = [np.empty((4, 0), np.int64)]
 
-    for doc in range(len(tile) - 1):
-        is_candidate = np.zeros(len(tile), bool)
+    for doc in np.argsort(ids):
         is_open = (ids > ids[doc]) & (components != components[doc])
-        if is_open.any():
-            is_candidate[lists.values[lists.positions(probes[doc])]] = True
-        others = np.flatnonzero(is_candidate & is_open)
-        if not len(others):
+        if not is_open.any():
             continue
+        is_candidate = np.zeros(len(tile), bool)
+        is_candidate[lists.values[lists.positions(probes[doc])]] = True
+        others = np.flatnonzero(is_candidate & is_open)
         holder[shingles[doc]] = doc
         is_common = holder[shingles.values[shingles.positions(others)]] == doc
         common = Lists(is_common, bounds_of(sizes[others])).sums()
         union = sizes[doc] + sizes[others] - common
-        linked = 100 * common >= similarity.percent * union
-        links.append(np.stack([ids[others], np.full(len(others), ids[doc]), common, union])[:, linked])
-        if spanning:
-            components[np.isin(components, components[others[linked]])] = components[doc]
-    return pa.table(list(np.hstack(links)), ["node", "parent", "n_common", "n_union"])
+        if (linked := 100 * common >= similarity.percent * union).any():
+            yield doc, others[linked], (common / union)[linked]
 
 
 def _numbered(lists: Lists) -> tuple[Lists, int]:
