@@ -16,6 +16,7 @@ from rentmill.sources.filesystem import Folder
 from rentmill.workspace import shared_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = Lock()
 _shipped_to: WeakSet = WeakSet()
@@ -25,7 +26,12 @@ def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library although they lack the source tree.
 
     A library that was itself imported from a zip file has come with ``--py-files`` already.
+
+    Unless the session has its own limit, the workers are also sent batches of 4 MiB from now on.
+    Spark's 64 MiB of text would be held several times over, outside the executor's heap.
     """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
     package = Path(rentmill.__file__).parent
     with _shipping:
         if spark.sparkContext in _shipped_to or not package.is_dir():

@@ -1,11 +1,14 @@
 """Token ids from a ``tokenizers`` file, without tokenising a common word again and again."""
 
+import ctypes
 import os
+import platform
 import re
 import string
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, pairwise
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,7 @@ from rentmill.llm.arrays import Lists, bounds_of
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 500_000
 TEXTS_AT_ONCE = 1024
+IDLE_SECONDS = 15
 
 # Whatever the context, a byte-level tokenizer cuts before such a space or line feed, and between a
 # letter and a punctuation mark.
@@ -113,9 +117,43 @@ def _words_of(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, text_bounds)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder for the content of a tokenizer file. A Python worker keeps it between tasks."""
+class _SharedEncoder:
+    """A Python worker's encoder, kept from task to task but let go once none has come for a while.
+
+    Workers outlive the job, and its remembered words would burden all that they run later.
+    """
+
+    def __init__(self) -> None:
+        self._load = lru_cache(maxsize=1)(Encoder)
+        self._release = Timer(IDLE_SECONDS, self._forget)
+
+    def encode(self, definition: str, texts: Sequence[str]) -> list[bytes]:
+        self._release.cancel()
+        try:
+            return self._load(definition).encode(texts)
+        finally:
+            _return_free_memory()
+            self._release = Timer(IDLE_SECONDS, self._forget)
+            self._release.daemon = True
+            self._release.start()
+
+    def _forget(self) -> None:
+        self._load.cache_clear()
+        _return_free_memory()
+
+
+_shared = _SharedEncoder()
+
+
+def token_ids(definition: str, texts: Sequence[str]) -> list[bytes]:
+    """``Encoder.encode`` inside a task, for the content of a tokenizer file."""
     # Spark gives a task one core, on which the tokenizer's own threads would only cost time.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return _shared.encode(definition, texts)
+
+
+def _return_free_memory() -> None:
+    """Arrow's allocator and that of glibc keep what has been freed unless told otherwise."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rentmill.llm.arrays import text_slices
 from rentmill.llm.cluster import ship_library
 from rentmill.llm.packing.bm25 import ShardIndex, anchor_terms, corpus_statistics
-from rentmill.llm.packing.tokens import ID_TYPE, encoder_for
+from rentmill.llm.packing.tokens import ID_TYPE, token_ids
 from rentmill.operators.joins import attach
 from rentmill.sources.filesystem import Folder
 from rentmill.workspace import measured_snapshot
@@ -77,7 +77,7 @@ def pack_documents(
     def pack_shard(shard: pa.Table) -> pa.Table:
         definition, statistics = shared.value
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-        ids = [own + separator for own in encoder_for(definition).encode(shard["text"].to_pylist())]
+        ids = [own + separator for own in token_ids(definition, shard["text"].to_pylist())]
         sizes = np.array([len(own) // ID_TYPE.itemsize for own in ids])
         wording = shard["text"].chunk(0).dictionary_encode().indices.to_numpy()
         pieces = list(_fill_windows(ShardIndex(shard["text"], statistics), sizes, wording, window))
