@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rentmill.llm.arrays import ArrowColumn, Lists, ranges, run_bounds
 from rentmill.llm.cluster import ship_library
+from rentmill.llm.sampling import hash_sample
 from rentmill.llm.search.router import Router, fit_router
 from rentmill.workspace import measured_snapshot, snapshot
 
@@ -58,7 +59,8 @@ def build_index(table: DataFrame, max_partitions: int = 128, max_sample: int = 8
     def partition_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.scores(_matrix(embeddings, dimension)).argmax(1), pa.int32())
 
-    placed = snapshot(vectors.withColumn("partition", F.arrow_udf(partition_of, "int")("embedding")))
+    partition = F.arrow_udf(partition_of, "int")("embedding")
+    placed = snapshot(vectors.withColumn("partition", partition))
     return VectorIndex(placed, router, _counts(placed, "partition", router.partitions), dimension)
 
 
@@ -72,10 +74,10 @@ def nearest_neighbours(
     probes further where its partitions hold too few vectors, so it gets ``k`` rows unless the index
     is smaller. Without queries or vectors there are no rows.
 
-    Small partitions share a shelf. A task meets about ``block_rows`` vectors of a shelf with as many
-    of its queries, so a crowded partition is searched by many tasks.
+    Small partitions share a shelf. A task meets about ``block_rows`` vectors of a shelf with as
+    many of its queries, so a crowded partition is searched by many tasks.
     """
-    shelf_of = np.unique(np.cumsum(index.sizes) // block_rows, return_inverse=True)[1]
+    shelf_of = _shelves(index.sizes, block_rows)
     routed = snapshot(_route(index, _usable(queries), k, probes, shelf_of))
     vector_blocks = np.ceil(np.bincount(shelf_of, index.sizes) / block_rows)
     query_blocks = np.ceil(_counts(routed, "shelf", len(vector_blocks)) / block_rows)
@@ -94,15 +96,15 @@ def nearest_neighbours(
     def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _rerank(asking, stored.sort_by("partition"), dimension, k)
 
-    shelved = index.vectors.withColumn("shelf", F.get(F.lit(shelf_of.astype(np.int32)), "partition"))
+    shelved = index.vectors.withColumn("shelf", F.get(F.lit(np.int32(shelf_of)), "partition"))
     found = (
         tiled(routed, "query_block", query_blocks, "vector_block", vector_blocks)
         .cogroup(tiled(shelved, "vector_block", vector_blocks, "query_block", query_blocks))
         .applyInArrow(rerank, "query_id bigint, vec_id bigint, score double, partition int")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "partition")
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score", "partition")
 
 
 def probes_for_recall(
@@ -112,7 +114,7 @@ def probes_for_recall(
 
     Those come from brute force: at most ``max_queries`` queries against every indexed vector.
     """
-    sample = snapshot(_sample(_usable(queries), max_queries, salt=1))
+    sample = snapshot(_sample(_usable(queries), max_queries, seed=1))
     truth = nearest_neighbours(index, sample, k, index.router.partitions).toArrow()
     if not len(truth):
         return 1
@@ -136,12 +138,19 @@ def _usable(table: DataFrame) -> DataFrame:
     )
 
 
-def _sample(vectors: DataFrame, size: int, salt: int = 0) -> DataFrame:
+def _sample(vectors: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Only ids are ranked, and the ``size`` that are chosen are broadcast."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64(F.lit(salt), "vec_id")).limit(size)
+    chosen = hash_sample(vectors.select("vec_id"), "vec_id", size, seed)
     return vectors.join(F.broadcast(chosen), "vec_id", "left_semi")
 
 
+def _shelves(sizes: np.ndarray, block_rows: int) -> np.ndarray:
+    """For each partition its shelf, of which there are as few as fit and all about equally full."""
+    middles = (np.cumsum(sizes) - sizes / 2) / (sizes.sum() + 1)
+    shelves = np.floor(middles * math.ceil(sizes.sum() / block_rows))
+    return np.unique(shelves, return_inverse=True)[1]
+
+
 def _counts(rows: DataFrame, column: str, size: int) -> np.ndarray:
     """How many rows have each value below ``size``."""
     table = rows.groupBy(column).count().toArrow()
