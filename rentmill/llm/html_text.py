@@ -59,6 +59,7 @@ FAVOUR = 4
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as has-sidebar or tag-social do not say what the element is.
 _ATTRIBUTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -110,12 +111,12 @@ class _Element:
     lineage: int = 0
     is_region: bool = True
     outer_region: "_Element | None" = None
-    # The nearest element, this one included, that is labelled as part of the page's frame.
+    # The nearest elements, this one included, that are labelled as frame and as clutter.
     frame: "_Element | None" = None
+    clutter: "_Element | None" = None
     in_article: bool = False
     in_link: bool = False
     invisible: bool = False
-    clutter: bool = False
 
     @property
     def region(self) -> "_Element":
@@ -180,7 +181,7 @@ class _LineCutter(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element, block = self._open[-1], self._blocks[-1]
-        if not element.invisible and element.clutter == block.clutter:
+        if not element.invisible and element.clutter is block.clutter:
             self._pieces.append(data)
             if not element.in_link:
                 self._prose += len(data.strip())
@@ -188,7 +189,7 @@ class _LineCutter(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         labels = {tag} if tag in ("html", "body") or not attrs else {tag, *_labels(attrs)}
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         is_content = tag in DECLARED_CONTENT or attrs.get("role") in DECLARED_CONTENT
         is_headline = parent.in_article and tag == "h1"
         element = _Element(
@@ -200,8 +201,10 @@ class _LineCutter(HTMLParser):
             in_article=parent.in_article or tag == "article",
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
             invisible=parent.invisible or hidden or tag in INVISIBLE,
-            clutter=parent.clutter or not labels.isdisjoint(CLUTTER),
         )
+        # In HTML, an article inside another is a comment on it or a related piece.
+        is_clutter = (parent.in_article and tag == "article") or not labels.isdisjoint(CLUTTER)
+        element.clutter = element if is_clutter else parent.clutter
         if not (is_content or is_headline):
             element.frame = parent.frame if labels.isdisjoint(FRAME) else element
         return element
@@ -227,7 +230,7 @@ class _LineCutter(HTMLParser):
 
 
 def _labels(attrs: dict[str, str | None]) -> list[str]:
-    names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split()
+    names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).split()
     telling = (name for name in names if not name.startswith(_ATTRIBUTIVE))
     return [word.lower() for name in telling for word in _NAME_WORDS.findall(name)]
 
@@ -237,16 +240,36 @@ def _discount_labelled(lines: list[_Line]) -> None:
 
     A frame that holds both a headline and most of the page's prose is only a wrapper.
     """
+    innocent = {None, _mislabelled_article(lines)}
     held: Counter[_Element | None] = Counter()
     for line in lines:
-        held[line.block.frame] += 0 if line.block.clutter else line.prose
+        held[line.block.frame] += line.prose if line.block.clutter in innocent else 0
     headed = {line.block.frame for line in lines if line.block.tag == "h1"} - {None}
     wrappers = {f for f in headed if f.tag in CONTAINERS and 2 * held[f] > held.total()}
     for line in lines:
-        if line.block.clutter or (line.block.frame and line.block.frame not in wrappers):
+        block = line.block
+        if block.clutter not in innocent or (block.frame and block.frame not in wrappers):
             line.is_labelled, line.prose, line.links = True, 0, 0
 
 
+def _mislabelled_article(lines: list[_Line]) -> _Element | None:
+    """The element that holds the article under a name like clutter's, such as ``comments-open``.
+
+    It holds the first headline or article text, and more prose than all that has no label. There is
+    none if a headline or article text lies outside all labels.
+    """
+    held: Counter[_Element | None] = Counter()
+    claims = []
+    for line in lines:
+        if not line.block.frame:
+            held[line.block.clutter] += line.prose
+            if line.block.tag == "h1" or line.block.in_article:
+                claims.append(line.block.clutter)
+    if not claims or None in claims or claims[0].tag not in CONTAINERS:
+        return None
+    return claims[0] if held[claims[0]] > held[None] else None
+
+
 def _dense_lines(lines: list[_Line], kernel: np.ndarray) -> list[int]:
     """The lines with prose in the upper of two clusters of smoothed ratios.
 

@@ -42,6 +42,14 @@ LAYOUTS = {
     "divisions as paragraphs": f"{MENU}<div>{re.sub('(p|h2)>', 'div>', BODY)}</div>{SMALL_PRINT}",
     "most text in a nested box": f"{MENU}<div>"
     + BODY.replace("</h1>", "</h1><div>").replace("<h2>", "</div><h2>"),
+    "an article named like clutter": f"{MENU}<div class='post comments-open'>{BODY}"
+    f"<div class='share'>Share this</div></div><div class='comments'><p>{OTHER} {OTHER}</p></div>",
+    "a long notice with a headline": f"<div class='consent'><h1>Cookies</h1><p>{OTHER} {OTHER}</p>"
+    f"</div><div>{BODY}</div>",
+    "comments as inner articles": f"<article>{BODY}<article><p>{OTHER}</p></article></article>",
+    "comments in microdata": f"<article>{BODY}<div itemprop='comment'>{OTHER}</div></article>",
+    "an article wrapped in another": f"{MENU}<article><article>{BODY}</article></article>",
+    "hidden by style": f"<article>{BODY}<p style='Visibility: hidden'>{THREE}</p></article>",
     "sections": f"<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>"
     f"<section><h2>Part</h2><p>{TWO}</p><p>End.</p></section></div>{SMALL_PRINT}",
 }
