@@ -8,6 +8,7 @@ import hashlib
 import json
 import random
 import re
+import textwrap
 
 import pytest
 from hypothesis import given, settings
@@ -37,6 +38,10 @@ def armoured(label: str, content: bytes, before: str = "", after: str = "") -> s
     return f"-----BEGIN {label}-----\n{body}-----END {label}-----"
 
 
+def wrapped(encoded: str, line_break: str = "\n") -> str:
+    return line_break.join(textwrap.wrap(encoded, 64))
+
+
 def token(algorithm: str, signature_bytes: int) -> str:
     parts = [json.dumps({"alg": algorithm}).encode(), b'{"sub": "nobody"}', noise(signature_bytes)]
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -67,6 +72,10 @@ CONFIRMED = [
     ("private_key", armoured("PGP PRIVATE KEY BLOCK", PGP, "Comment: test\n\n", "=abcd\n")),
     ("private_key", b64(PKCS8)),
     ("private_key", CURVE.hex().upper()),
+    ("private_key", wrapped(b64(RSA))),
+    ("private_key", wrapped(b64(OPENSSH), "\r\n    ")),
+    ("private_key", wrapped(RSA.hex().upper(), "\\n")),
+    ("encoded", wrapped(b64(armoured("RSA PRIVATE KEY", RSA).encode()))),
     ("signed_token", token("HS256", 32)),
     ("signed_token", token("RS256", 256)),
     ("encoded", b64(b"db password = not-a-real-one")),
@@ -82,6 +91,8 @@ LOOK_ALIKES = [
     token("HS256", 31),
     token("none", 32),
     b64(noise(300)),
+    wrapped(b64(noise(30_000))),
+    wrapped(b64(RSA[:-1])),
     b64(b"an ordinary sentence, encoded"),
     "Basic training for all",
 ]
@@ -101,6 +112,11 @@ def test_structure_confirms_a_candidate(kind, secret):
     assert find_secrets(f"😀 {secret} end") == [(kind, 2, 2 + len(secret))]
 
 
+def test_a_word_after_a_full_last_line_is_no_part_of_the_key():
+    key = wrapped(b64(der(0x30, der(2, b"\0"), ALGORITHM, der(4, noise(82)))))
+    assert find_secrets(f"{key}\nRegards") == [("private_key", 0, 2 * 64 + 1)]
+
+
 @pytest.mark.parametrize("text", LOOK_ALIKES, ids=range(len(LOOK_ALIKES)))
 def test_a_look_alike_is_not_reported(text):
     assert find_secrets(text) == []
