@@ -94,7 +94,7 @@ def nearest_neighbours(
     dimension = index.dimension
 
     def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        return _rerank(asking, stored.sort_by("partition"), dimension, k)
+        return _rerank(asking, _contenders(stored, dimension, k), dimension, k)
 
     shelved = index.vectors.withColumn("shelf", F.get(F.lit(np.int32(shelf_of)), "partition"))
     found = (
@@ -193,6 +193,20 @@ def _route(
     return queries.mapInArrow(route, f"{columns}, shelf int, probed array<int>")
 
 
+def _contenders(stored: pa.Table, dimension: int, k: int) -> pa.Table:
+    """The vectors of a tile that can be among some query's ``k`` nearest, by partition.
+
+    Equal vectors tie for every query, so only the ``k + 1`` smallest ids among them can win, one
+    being the query's own. A huge group of copies then costs no more products than a small one.
+    """
+    vectors = np.ascontiguousarray(_matrix(stored["embedding"], dimension))
+    as_bytes = vectors.view(f"V{vectors.itemsize * dimension}").ravel()
+    distinct = np.unique(as_bytes, return_inverse=True)[1]
+    groups = stored["partition"].to_numpy().astype(np.int64) * len(stored) + distinct
+    order = np.lexsort([stored["vec_id"].to_numpy(), groups])
+    return stored.take(order[ranges(0, np.diff(run_bounds(groups[order]))) <= k])
+
+
 def _rerank(asking: pa.Table, stored: pa.Table, dimension: int, k: int) -> pa.Table:
     """Each query's ``k`` best among those vectors of a tile that lie in its probed partitions.
 
