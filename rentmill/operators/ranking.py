@@ -1,7 +1,8 @@
 """Ranks, shares and ordering. Null counts as the largest value throughout.
 
 Ranks and shares are windows and are meant for summaries, with one row per suburb, type or state.
-To place raw rows within a group, use ``rentmill.operators.distribution``.
+A group meets in one task, so one of more than ``max_rows`` rows is an error. To place raw rows
+within a group, use ``rentmill.operators.distribution``.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rentmill.functions.rounding import percentage
 
+MAX_GROUP_ROWS = 50_000_000
+
 
 def sort_order(keys: Sequence[str]) -> list[Column]:
     """Sort columns from names; a leading minus means descending."""
@@ -25,10 +28,13 @@ def sort_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.orderBy(*sort_order(keys))
 
 
-def rank_within(summary: DataFrame, keys: Sequence[str], by: str, name: str) -> DataFrame:
+def rank_within(
+    summary: DataFrame, keys: Sequence[str], by: str, name: str, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Rank rows in each group from the highest ``by``. Ties share a rank and leave gaps."""
     highest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(by))
-    return summary.withColumn(name, F.rank().over(highest_first).cast("bigint"))
+    rank, seen = F.rank().over(highest_first).cast("bigint"), F.row_number().over(highest_first)
+    return summary.withColumn(name, _if_summary(rank, seen, max_rows))
 
 
 def rank_global(summary: DataFrame, by: str, name: str) -> DataFrame:
@@ -36,11 +42,13 @@ def rank_global(summary: DataFrame, by: str, name: str) -> DataFrame:
     return rank_within(summary, [], by, name)
 
 
-def share_within(summary: DataFrame, keys: Sequence[str], of: str, name: str) -> DataFrame:
+def share_within(
+    summary: DataFrame, keys: Sequence[str], of: str, name: str, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Each row's percentage of its group's total ``of``."""
-    return summary.withColumn(
-        name, percentage(F.col(of), F.sum(of).over(Window.partitionBy(*keys)))
-    )
+    group = Window.partitionBy(*keys)
+    share = percentage(F.col(of), F.sum(of).over(group))
+    return summary.withColumn(name, _if_summary(share, F.count("*").over(group), max_rows))
 
 
 def share_global(summary: DataFrame, of: str, name: str) -> DataFrame:
@@ -58,3 +66,8 @@ def top_within(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_order(order)))
     return rows.withColumn(name, place).where(F.col(name) <= size)
+
+
+def _if_summary(value: Column, group_rows: Column, max_rows: int) -> Column:
+    too_many = F.raise_error(f"Expected a summary of at most {max_rows} rows per group.")
+    return F.when(group_rows <= max_rows, value).otherwise(too_many)

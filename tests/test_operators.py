@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rentmill.operators import columns, ranking
 from rentmill.operators.bounded import collect_bounded, small_table
@@ -136,3 +137,11 @@ def test_a_table_beyond_its_bound_is_refused_not_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+@pytest.mark.parametrize("operator", [ranking.rank_within, ranking.share_within])
+def test_a_group_too_large_for_a_summary_is_refused(spark, operator):
+    table = small_table(spark, [("a", 1), ("a", 1), ("a", 1), ("b", 2)], "key string, value int")
+    assert len(operator(table, ["key"], "value", "result", max_rows=3).collect()) == 4
+    with pytest.raises(SparkRuntimeException, match="at most 2 rows per group"):
+        operator(table, ["key"], "value", "result", max_rows=2).collect()
