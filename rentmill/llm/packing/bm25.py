@@ -4,7 +4,7 @@ A term is a run of ASCII letters and digits and of characters beyond ASCII, with
 case. A query is a whole document, in which every distinct term counts once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,15 @@ class CorpusStatistics:
     idf: np.ndarray
 
 
+@dataclass(frozen=True)
+class Postings:
+    """For each of the hashes ``terms``, the numbers of its documents and its weight in each."""
+
+    terms: np.ndarray
+    lists: Lists
+    weights: np.ndarray
+
+
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count the terms of every ``text`` in one pass. Each task shuffles one array of counts."""
     schema = "stripe bigint, counts array<bigint>"
@@ -52,43 +61,43 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(documents, terms, text_bytes, idf.astype(np.float32))
 
 
-def anchor_terms(texts: ArrowColumn, corpus: CorpusStatistics) -> np.ndarray:
-    """For each text the hash of one term that other documents have too, or 0 if there is none.
+def map_shards(
+    docs: DataFrame,
+    corpus: CorpusStatistics,
+    order: Sequence[str],
+    function: Callable[[pa.Table, Postings], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to the rows of each ``shard`` in ``order``, and to their BM25 postings."""
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
 
-    Each term draws the same lot in every text, and rare terms draw better ones. So two texts get
-    the same anchor about as often as they agree in their telling terms.
-    """
-    entries = _postings(texts)[0]
-    idf = corpus.idf[(entries >> 64 - SLOT_BITS).view(np.int64)]
-    # This lies between the values for a term of one document and for a term of two.
-    is_shared = idf < np.log((corpus.documents + 1) / 2)
-    entries, idf = entries[is_shared], idf[is_shared]
+    def apply(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in order]).combine_chunks()
+        return function(shard, _weighted_postings(shard["text"], shared.value))
+
+    return docs.groupBy("shard").applyInArrow(apply, schema)
+
+
+def _weighted_postings(texts: ArrowColumn, corpus: CorpusStatistics) -> Postings:
+    entries, frequencies, lengths = _postings(texts)
     terms, docs = entries >> DOCUMENT_BITS, (entries & (1 << DOCUMENT_BITS) - 1).view(np.int64)
-    lots = -np.log((scramble(terms) >> 11) / 2.0**53 + 2.0**-54) / np.square(idf, dtype=float)
-    best, anchors = np.full(len(texts), np.inf), np.zeros(len(texts), np.int64)
-    np.minimum.at(best, docs, lots)
-    wins = lots == best[docs]
-    anchors[docs[wins]] = terms[wins]
-    return anchors
+    damping = K1 * (1 - B + B * lengths * (corpus.documents / max(corpus.terms, 1)))
+    idf = corpus.idf[(entries >> 64 - SLOT_BITS).view(np.int64)]
+    weights = idf * frequencies * (K1 + 1) / (frequencies + damping[docs])
+    bounds = run_bounds(terms)
+    return Postings(terms[bounds[:-1]].view(np.int64), Lists(docs, bounds), weights)
 
 
 class ShardIndex:
     """An inverted index that scores all documents of a shard for any one of them."""
 
-    def __init__(self, texts: ArrowColumn, corpus: CorpusStatistics) -> None:
-        self._size = len(texts)
-        entries, frequencies, lengths = _postings(texts)
+    def __init__(self, postings: Postings, size: int) -> None:
+        self._size = size
         # A term of a single document can lead to no other.
-        list_lengths = np.diff(run_bounds(entries >> DOCUMENT_BITS))
-        is_shared = np.repeat(list_lengths > 1, list_lengths)
-        entries, frequencies = entries[is_shared], frequencies[is_shared]
-
-        docs = (entries & (1 << DOCUMENT_BITS) - 1).view(np.int64)
-        damping = K1 * (1 - B + B * lengths * (corpus.documents / max(corpus.terms, 1)))
-        idf = corpus.idf[(entries >> 64 - SLOT_BITS).view(np.int64)]
-        self._weights = idf * frequencies * (K1 + 1) / (frequencies + damping[docs])
-        self._lists = Lists(docs, run_bounds(entries >> DOCUMENT_BITS))
+        is_shared = np.repeat(postings.lists.lengths > 1, postings.lists.lengths)
+        self._lists, self._weights = postings.lists.where(is_shared), postings.weights[is_shared]
 
+        docs = self._lists.values
         terms, is_dense = self._lists.owners, self._lists.lengths * DENSE_ONE_IN > self._size
         dense = is_dense[terms]
         rows = (np.cumsum(is_dense) - 1)[terms[dense]]

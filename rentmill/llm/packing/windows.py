@@ -1,11 +1,11 @@
 """Packing documents into training sequences, each filled with its seed's lexical neighbours.
 
 It follows Staniszewski et al., "Structured Packing in LLM Training Improves Long Context
-Utilization" (2023). The corpus is dealt into shards of bounded size. Documents go by a telling term
-that they share, so a shard holds related ones however many shards there are. In a shard, a seed
-opens a window and the unused documents that BM25 ranks highest for it fill the rest. The last of
-them is cut where the window ends, and its remainder is the seed of the next window. Only a shard's
-last window has any padding.
+Utilization" (2023). Every document's best BM25 neighbours are searched in the whole corpus. The
+groups that these links form are dealt into shards of bounded size. In a shard, a seed opens a
+window and the unused documents that BM25 ranks highest for it fill the rest. The last of them is
+cut where the window ends, and its remainder is the seed of the next window. Only a shard's last
+window has any padding.
 """
 
 import math
@@ -17,17 +17,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmill.llm.arrays import text_slices
-from rentmill.llm.cluster import ship_library
-from rentmill.llm.packing.bm25 import ShardIndex, anchor_terms, corpus_statistics
+from rentmill.llm.cluster import prompt_shuffle_cleanup, ship_library
+from rentmill.llm.packing.bm25 import (
+    CorpusStatistics,
+    Postings,
+    ShardIndex,
+    corpus_statistics,
+    map_shards,
+)
+from rentmill.llm.packing.links import best_neighbours, linked_groups
 from rentmill.llm.packing.tokens import ID_TYPE, token_ids
+from rentmill.llm.running_totals import with_running_totals
 from rentmill.operators.joins import attach
 from rentmill.sources.filesystem import Folder
-from rentmill.workspace import measured_snapshot
+from rentmill.workspace import measured_snapshot, result_snapshot, snapshot
 
 # A document counts as this much more than its text, so that a shard also has few documents.
 DOCUMENT_BYTES = 512
-# The documents of one anchor term are split so that they fill at most this part of a shard.
+# A block of the search over the whole corpus is as large as so many shards.
+SHARDS_PER_BLOCK = 2
+# The documents of one linked group are split so that they fill at most this part of a shard.
 MAX_ANCHOR_SHARE = 0.25
 # Those of one id stay together in that, unless the id occurs more often than this.
 MAX_ROWS_TOGETHER = 16
@@ -60,27 +69,22 @@ def pack_documents(
 
     ``tokenizer_file`` is a local path or a URI. Its content and a 4 MiB table are all that is
     broadcast by force. A larger ``shard_bytes`` gives closer neighbours for more memory and time.
+    The search for neighbours scores all pairs of distinct texts, so its time is quadratic.
     """
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    corpus = corpus_statistics(texts)
-    shared = spark.sparkContext.broadcast((_read_file(spark, tokenizer_file), corpus))
+    with prompt_shuffle_cleanup(spark):
+        corpus = corpus_statistics(texts)
+        sharded = _with_shard(_with_anchor(texts, corpus, shard_bytes), shard_bytes)
+    definition = spark.sparkContext.broadcast(_read_file(spark, tokenizer_file))
     separator = np.array(separator_id, ID_TYPE).tobytes()
 
-    def anchor_of(batch: pa.Array) -> pa.Array:
-        anchors = np.empty(len(batch), np.int64)
-        for part in text_slices(batch):
-            anchors[part] = anchor_terms(batch[part], shared.value[1])
-        return pa.array(anchors)
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        definition, statistics = shared.value
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-        ids = [own + separator for own in token_ids(definition, shard["text"].to_pylist())]
+    def pack_shard(shard: pa.Table, postings: Postings) -> pa.Table:
+        ids = [own + separator for own in token_ids(definition.value, shard["text"].to_pylist())]
         sizes = np.array([len(own) // ID_TYPE.itemsize for own in ids])
         wording = shard["text"].chunk(0).dictionary_encode().indices.to_numpy()
-        pieces = list(_fill_windows(ShardIndex(shard["text"], statistics), sizes, wording, window))
+        pieces = list(_fill_windows(ShardIndex(postings, len(shard)), sizes, wording, window))
 
         rows, starts, lengths = np.array(pieces).T
         sequences, offsets = np.divmod(np.cumsum(lengths) - lengths, window)
@@ -99,9 +103,7 @@ def pack_documents(
             }
         )
 
-    anchored = texts.withColumn("anchor", F.arrow_udf(anchor_of, "bigint")("text"))
-    sharded = _with_shard(anchored, shard_bytes)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    return map_shards(sharded, corpus, ["doc_id", "text"], pack_shard, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int = 0) -> DataFrame:
@@ -120,6 +122,24 @@ def _read_file(spark: SparkSession, path: str) -> str:
     return Folder(spark, folder).read_text(name)
 
 
+def _with_anchor(texts: DataFrame, corpus: CorpusStatistics, shard_bytes: int) -> DataFrame:
+    """Give documents that are linked as best neighbours the same ``anchor``."""
+    shards = (corpus.text_bytes + corpus.documents * DOCUMENT_BYTES) / shard_bytes
+    worded = texts.withColumn("wording", F.xxhash64("text"))
+    if shards <= 1:
+        # All documents meet in the one shard, whatever their links.
+        return worded.withColumnRenamed("wording", "anchor")
+
+    def groups() -> DataFrame:
+        links = snapshot(best_neighbours(texts, corpus, math.ceil(shards / SHARDS_PER_BLOCK)))
+        size = F.sum(F.octet_length("text").cast("bigint") + DOCUMENT_BYTES).alias("bytes")
+        sizes = worded.groupBy("wording").agg(size)
+        return linked_groups(links, sizes, MAX_ANCHOR_SHARE * shard_bytes)
+
+    grouped = worded.join(result_snapshot(texts.sparkSession, groups), "wording", "left")
+    return grouped.select("doc_id", "text", F.coalesce("anchor", "wording").alias("anchor"))
+
+
 def _with_shard(anchored: DataFrame, shard_bytes: int) -> DataFrame:
     """Give the documents of an ``anchor`` the same ``shard``, or several if they are too many."""
     sizing = {
@@ -129,12 +149,14 @@ def _with_shard(anchored: DataFrame, shard_bytes: int) -> DataFrame:
     rows, total = measured_snapshot(anchored.withColumns(sizing), bytes=F.sum("bytes"))
     shards = math.ceil((total["bytes"] or 1) / shard_bytes)
     parts = F.ceil(F.sum("bytes") / (MAX_ANCHOR_SHARE * shard_bytes)).alias("parts")
-    large_anchors = rows.groupBy("anchor").agg(parts).where(F.col("parts") > 1)
+    anchors = snapshot(rows.groupBy("anchor").agg(F.sum("bytes").alias("size"), parts))
+    # Dealt in turn from the largest to the smallest, the groups fill the shards evenly.
+    anchors = with_running_totals(anchors, [F.desc("size"), "anchor"], {"turn": F.col("parts")})
     crowded_ids = rows.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_TOGETHER)
 
     lot = F.xxhash64("doc_id", F.when(F.isnotnull("count"), F.col("serial")))
-    shard = F.pmod(F.xxhash64("anchor", F.pmod(lot, "parts")), F.lit(shards)).alias("shard")
-    rows = attach(attach(rows, crowded_ids, ["doc_id"], "left"), large_anchors, ["anchor"], "left")
+    shard = F.pmod(F.col("turn") - 1 - F.pmod(lot, "parts"), F.lit(shards)).alias("shard")
+    rows = attach(attach(rows, crowded_ids, ["doc_id"], "left"), anchors, ["anchor"])
     return rows.select("doc_id", "text", shard)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentmill.llm.packing import tokens
-from rentmill.llm.packing.bm25 import ShardIndex, corpus_statistics
+from rentmill.llm.packing.bm25 import ShardIndex, corpus_statistics, map_shards
+from rentmill.llm.packing.links import NEIGHBOURS, best_neighbours
 from rentmill.llm.packing.windows import assemble_sequences, pack_documents
 from rentmill.llm.queries import TOKENIZER_NAME, packed_piece_report
 from tests.llm.corpus import corpus_query, documents, made_up_words, prose
@@ -76,11 +77,61 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
         idf = {t: math.log(1 + (120 - frequency[t] + 0.5) / (frequency[t] + 0.5)) for t in query}
         return sum(idf[t] * doc[t] * 2.2 / (doc[t] + damping) for t in query)
 
-    statistics = corpus_statistics(documents(spark, enumerate(texts)).repartition(3))
-    index = ShardIndex(pa.array(texts[:60]), statistics)
+    def all_scores(shard, postings):
+        index = ShardIndex(postings, len(shard))
+        return pa.table({"scores": [index.scores(seed) for seed in range(len(shard))]})
+
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    shard = docs.where("doc_id < 60").withColumn("shard", F.lit(0).cast("bigint"))
+    statistics = corpus_statistics(docs)
+    rows = map_shards(shard, statistics, ["doc_id"], all_scores, "scores array<double>").collect()
     for seed in (0, 7, 59):
         expected = [bm25(terms[seed], doc) for doc in terms[:60]]
-        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed), 1e-5)
+        assert np.delete(rows[seed].scores, seed) == pytest.approx(np.delete(expected, seed), 1e-5)
+
+
+def plain_bm25(texts: list[str]) -> np.ndarray:
+    """The score of each text, by column, for each other wording, by row."""
+    terms = [Counter(text.split()) for text in texts]
+    vocabulary = sorted(set().union(*terms))
+    counts = np.array([[own[term] for term in vocabulary] for own in terms])
+    frequency, lengths = (counts > 0).sum(0), counts.sum(1, keepdims=True)
+    idf = np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T * np.not_equal.outer(texts, texts)
+
+
+@pytest.mark.parametrize("blocks", [2, 20])
+def test_best_neighbours_are_those_of_the_whole_corpus(spark, blocks):
+    chance = random.Random(5)
+    texts = [" ".join(made_up_words(chance, chance.randint(1, 20))) for _ in range(700)]
+    texts += [*texts[:20], "", "unshared"]
+    docs = documents(spark, enumerate(texts))
+    number = dict(docs.select(F.xxhash64("text"), "doc_id").collect())
+    links, scores = best_neighbours(docs, corpus_statistics(docs), blocks), plain_bm25(texts)
+    found = {
+        (number[link.wording], link.rank): scores[number[link.wording], number[link.neighbour]]
+        for link in links.collect()
+    }
+    distinct = list(number.values())
+    expected = {
+        (seed, rank): score
+        for seed in distinct
+        for rank, score in enumerate(np.sort(scores[seed, distinct])[::-1][:NEIGHBOURS], 1)
+        if score
+    }
+    assert found == pytest.approx(expected, 1e-5)
+
+
+def test_a_document_shares_its_shard_with_its_best_neighbour(spark, tokenizer_file):
+    chance = random.Random(6)
+    common = [f"word{number}" for number in range(1000)]
+    pairs = [[f"pair{i // 2}{letter}" for letter in "abcdef"] for i in range(400)]
+    texts = [" ".join(own + chance.sample(common, 12)) for own in pairs]
+    pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_file, shard_bytes=20_000)
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+    assert len(set(shard.values())) > 10
+    assert all(shard[seed] == shard[best] for seed, best in enumerate(plain_bm25(texts).argmax(1)))
 
 
 def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer_file):
