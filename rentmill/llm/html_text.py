@@ -4,14 +4,14 @@ It follows Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010). Pa
 page into lines, one per block of text, so that no tree is kept and minified markup does no harm.
 Each line's ratio of text to tags is smoothed with a Gaussian kernel, and two-means clustering finds
 the threshold above which a line is dense. The element with the most dense text is the content
-region, which takes in its short headings and paragraphs too.
+region, which takes in its short headings and paragraphs too, and the dense elements next to it.
 
 Link text, and text that the markup itself calls a menu, advert or the like, adds to no ratio.
 """
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import pairwise, takewhile
@@ -114,6 +114,8 @@ class _Element:
     # The nearest elements, this one included, that are labelled as frame and as clutter.
     frame: "_Element | None" = None
     clutter: "_Element | None" = None
+    # The nearest element that is declared as the page's main content.
+    main: "_Element | None" = None
     in_article: bool = False
     in_link: bool = False
     invisible: bool = False
@@ -205,6 +207,7 @@ class _LineCutter(HTMLParser):
         # In HTML, an article inside another is a comment on it or a related piece.
         is_clutter = (parent.in_article and tag == "article") or not labels.isdisjoint(CLUTTER)
         element.clutter = element if is_clutter else parent.clutter
+        element.main = element if "main" in (tag, attrs.get("role")) else parent.main
         if not (is_content or is_headline):
             element.frame = parent.frame if labels.isdisjoint(FRAME) else element
         return element
@@ -297,7 +300,7 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_region(lines: list[_Line], dense: list[int]) -> range:
-    """The lines of the element with the most dense text, and of dense elements just like it."""
+    """The lines of the element with the most dense text, and of dense ones like it or beside it."""
     regions = [lines[i].block.region for i in dense]
     best = _best_region(lines, dense)
 
@@ -320,10 +323,57 @@ def _content_region(lines: list[_Line], dense: list[int]) -> range:
     else:
         alike = (region for region in regions if region.lineage == best.lineage)
         core = [i for region in alike for i in (region.first_line, region.end_line - 1)]
+        core += _adjoining_lines(lines, dense, best, min(core), max(core))
     first = stretch(min(core), -1, lambda block: is_fellow(block) or block.tag in HEADINGS)
     return range(first, stretch(max(core), 1, is_fellow) + 1)
 
 
+def _adjoining_lines(
+    lines: list[_Line], dense: list[int], best: _Element, first: int, last: int
+) -> Iterator[int]:
+    """The ends of the dense elements that carry on the lines ``first`` to ``last`` to either side.
+
+    They lie in the same main element or parent. An unlabelled menu, an article element or a
+    headline marks where the text begins or ends.
+    """
+    if best.in_article or not (scope := best.main or _shared_parent(lines, best)):
+        return
+    is_dense = set(dense)
+    is_headed = any(_is_headline(line) for line in lines[first : last + 1])
+    before = () if is_headed else range(first - 1, scope.first_line - 1, -1)
+    for side in (before, range(last + 1, scope.end_line)):
+        for i in (i for i in side if not lines[i].is_labelled):
+            block, is_headline = lines[i].block, _is_headline(lines[i])
+            if block.in_article or _is_boilerplate(lines, i) or (is_headline and i > last):
+                break
+            if is_headline:
+                yield i
+                break
+            if i in is_dense:
+                start, end = block.region.first_line, block.region.end_line - 1
+                yield from (start, end) if end < first or start > last else (i,)
+
+
+def _shared_parent(lines: list[_Line], best: _Element) -> _Element | None:
+    """The nearest container with more prose than ``best``, unless that is just the page.
+
+    The page counts only if its headline stands outside every container, and so heads them all.
+    """
+    outside = (range(best.first_line - 1, -1, -1), range(best.end_line, len(lines)))
+    nearest = [next((i for i in side if lines[i].prose), -1) for side in outside]
+    parent = best.outer_region
+    while parent.tag != "body":
+        if any(parent.first_line <= i < parent.end_line for i in nearest):
+            return parent
+        parent = parent.outer_region
+    headed = {line.block.region for line in lines if _is_headline(line)}
+    return parent if headed == {parent} else None
+
+
+def _is_headline(line: _Line) -> bool:
+    return line.block.tag == "h1" and not line.is_labelled
+
+
 def _best_region(lines: list[_Line], dense: list[int]) -> _Element:
     """The element with the most dense text, or that around it if it has dense paragraphs too."""
     votes: Counter[_Element] = Counter()

@@ -19,6 +19,8 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><h2>Part</h2><p>{TWO}</p><p>End.
 TEXT = f"Title {ONE} Short. Part {TWO} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
 SMALL_PRINT = '<div><span>© Nobody</span> <a href="/terms">Terms</a></div>'
+LEAD = f"<div class='lead'><p>{ONE}</p><p>Short.</p></div>"
+REST = f"<div class='body'><h2>Part</h2><p>{TWO}</p><p>End.</p></div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article>"
@@ -52,6 +54,9 @@ LAYOUTS = {
     "hidden by style": f"<article>{BODY}<p style='Visibility: hidden'>{THREE}</p></article>",
     "sections": f"<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><p>Short.</p></section>"
     f"<section><h2>Part</h2><p>{TWO}</p><p>End.</p></section></div>{SMALL_PRINT}",
+    "lead and body around an advert": f"<main><h1>Title</h1>{LEAD}<div class='ad'>{THREE}</div>"
+    f"<div>{REST}</div></main><div><p>{OTHER}</p></div>",
+    "lead and body before a menu": f"<div><h1>Title</h1>{LEAD}{REST}{MENU}<div>{THREE}</div></div>",
 }
 
 
@@ -61,6 +66,14 @@ def test_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}", KERNEL) == TEXT
 
 
+@pytest.mark.parametrize("parent", ["main", "div", "body"])
+@pytest.mark.parametrize("paragraphs", [2, 12])
+def test_a_lead_and_a_body_of_different_classes_are_both_kept(parent, paragraphs):
+    body = f"<div class='body'>{f'<p>{OTHER}</p>' * paragraphs}</div>"
+    page = f"{MENU}<{parent}><h1>Title</h1>{LEAD}{body}</{parent}>{SMALL_PRINT}"
+    assert main_text(page, KERNEL) == " ".join(["Title", ONE, "Short.", *[OTHER] * paragraphs])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
