@@ -1,7 +1,8 @@
 """BM25 retrieval: term statistics of the whole corpus, and an inverted index for each shard of it.
 
 A term is a run of ASCII letters and digits and of characters beyond ASCII, with A to Z in lower
-case. A query is a whole document, in which every distinct term counts once.
+case, and is known by its 64-bit hash. A query is a whole document, in which every distinct term
+counts once.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,19 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rentmill.llm.arrays import ArrowColumn, Lists, run_bounds, text_slices, unpacked
-from rentmill.llm.text.words import TextBytes, scramble
+from rentmill.llm.arrays import ArrowColumn, Lists, run_bounds, signed, text_slices
+from rentmill.llm.text.words import TextBytes
+from rentmill.workspace import measured_snapshot
 
 K1 = 1.2
 B = 0.75
 
-# Document frequencies are counted in 2 ** 20 slots by term hash, so that what is collected and
-# broadcast has a fixed size. Every term is counted; a rare one may seem a little commoner.
-SLOT_BITS = 20
-# The slots are summed in stripes of this length. One more stripe holds the corpus totals.
-STRIPE = 1 << 14
-# An entry of the index has a term's hash in its upper bits and a document's number in these.
+# An entry of the index has a term's number in its upper bits and a document's number in these.
 DOCUMENT_BITS = 22
 # The terms in more than one of so many documents of a shard get a dense list.
 DENSE_ONE_IN = 12
@@ -31,12 +29,12 @@ DENSE_ONE_IN = 12
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Totals over all documents, and the inverse document frequency for each slot."""
+    """Totals over all documents, and a table of the ``documents`` that have each ``term``."""
 
     documents: int
     terms: int
     text_bytes: int
-    idf: np.ndarray
+    frequencies: DataFrame
 
 
 @dataclass(frozen=True)
@@ -49,16 +47,13 @@ class Postings:
 
 
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count the terms of every ``text`` in one pass. Each task shuffles one array of counts."""
-    schema = "stripe bigint, counts array<bigint>"
-    partial = docs.select("text").mapInArrow(_count_terms, schema)
-    stripes = partial.groupBy("stripe").applyInArrow(_sum_stripe, schema).toArrow()
-    counts = np.zeros((1 << SLOT_BITS) + STRIPE, np.int64)
-    counts.reshape(-1, STRIPE)[stripes["stripe"].to_numpy()] = _as_matrix(stripes)
-    frequencies, (documents, terms, text_bytes) = counts[:-STRIPE], counts[-STRIPE:][:3].tolist()
-    frequencies = np.minimum(frequencies, documents)
-    idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-    return CorpusStatistics(documents, terms, text_bytes, idf.astype(np.float32))
+    """Count the terms of every ``text``. Only the totals are collected."""
+    texts = docs.select("text")
+    partial = texts.mapInArrow(_count_terms, "term bigint, documents bigint, uses bigint")
+    sums = (F.sum(name).alias(name) for name in ("documents", "uses"))
+    counts, total = measured_snapshot(partial.groupBy("term").agg(*sums), uses=F.sum("uses"))
+    documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return CorpusStatistics(documents, total["uses"] or 0, text_bytes or 0, counts.drop("uses"))
 
 
 def map_shards(
@@ -69,23 +64,24 @@ def map_shards(
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to the rows of each ``shard`` in ``order``, and to their BM25 postings."""
-    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+    documents, mean_length = corpus.documents, max(corpus.terms, 1) / max(corpus.documents, 1)
 
-    def apply(shard: pa.Table) -> pa.Table:
+    def apply(shard: pa.Table, known: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in order]).combine_chunks()
-        return function(shard, _weighted_postings(shard["text"], shared.value))
-
-    return docs.groupBy("shard").applyInArrow(apply, schema)
-
-
-def _weighted_postings(texts: ArrowColumn, corpus: CorpusStatistics) -> Postings:
-    entries, frequencies, lengths = _postings(texts)
-    terms, docs = entries >> DOCUMENT_BITS, (entries & (1 << DOCUMENT_BITS) - 1).view(np.int64)
-    damping = K1 * (1 - B + B * lengths * (corpus.documents / max(corpus.terms, 1)))
-    idf = corpus.idf[(entries >> 64 - SLOT_BITS).view(np.int64)]
-    weights = idf * frequencies * (K1 + 1) / (frequencies + damping[docs])
-    bounds = run_bounds(terms)
-    return Postings(terms[bounds[:-1]].view(np.int64), Lists(docs, bounds), weights)
+        terms, lists, uses, lengths = _postings(shard["text"])
+        # Only the terms of several documents are looked up.
+        holders, at = np.ones(len(terms)), np.searchsorted(terms, known["term"].to_numpy())
+        holders[at] = known["documents"].to_numpy()
+        idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths / mean_length)
+        weights = idf[lists.owners] * uses * (K1 + 1) / (uses + damping[lists.values])
+        return function(shard, Postings(terms, lists, weights))
+
+    # With the same columns on both ways, the documents are shuffled only once.
+    again = docs.toDF(*docs.columns)
+    wanted = again.groupBy("shard").applyInArrow(_shard_terms, "shard bigint, term bigint")
+    known = wanted.join(corpus.frequencies.where(F.col("documents") > 1), "term")
+    return docs.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(apply, schema)
 
 
 class ShardIndex:
@@ -113,40 +109,32 @@ class ShardIndex:
         return sparse + self._dense_lists[self._dense_terms[seed]].sum(0)
 
 
-def _postings(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (term, document) entries in order, their frequencies, and each text's length."""
+def _postings(texts: ArrowColumn) -> tuple[np.ndarray, Lists, np.ndarray, np.ndarray]:
+    """The terms in order, the documents of each, its uses in these, and each text's length."""
     if len(texts) > 1 << DOCUMENT_BITS:
         raise ValueError(f"A shard of {len(texts)} documents is too large to index.")
     content = TextBytes.of(texts, fold_case=True)
     data = content.data
     in_term = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    terms = content.hashes(content.runs(in_term))
-    entries = terms.values << DOCUMENT_BITS | terms.owners.view(np.uint64)
+    words = content.hashes(content.runs(in_term))
+    encoded = pa.array(signed(words.values)).dictionary_encode()
+    terms, numbers = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    entries = numbers[encoded.indices.to_numpy()] << DOCUMENT_BITS | words.owners
     entries.sort()
     bounds = run_bounds(entries)
-    return entries[bounds[:-1]], np.diff(bounds), terms.lengths
+    entries = entries[bounds[:-1]]
+    lists = Lists(entries & (1 << DOCUMENT_BITS) - 1, run_bounds(entries >> DOCUMENT_BITS))
+    return terms, lists, np.diff(bounds), words.lengths
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((1 << SLOT_BITS) + STRIPE, np.int64)
-    totals = counts[-STRIPE:][:3]
     for batch in batches:
         for part in text_slices(batch["text"]):
-            texts = batch["text"][part]
-            entries, _, lengths = _postings(texts)
-            np.add.at(counts, (entries >> 64 - SLOT_BITS).view(np.int64), 1)
-            totals += len(texts), lengths.sum(), pc.binary_length(texts).sum().as_py() or 0
-    if totals.any():
-        stripes = Lists(counts, np.arange(0, len(counts) + 1, STRIPE))
-        yield pa.record_batch({"stripe": np.arange(len(stripes)), "counts": stripes.to_arrow()})
-
-
-def _sum_stripe(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    total = sum(_as_matrix(batch).sum(0) for batch in batches)
-    yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [total]})
+            terms, lists, uses, _ = _postings(batch["text"][part])
+            totals = Lists(uses, lists.bounds).sums()
+            yield pa.record_batch({"term": terms, "documents": lists.lengths, "uses": totals})
 
 
-def _as_matrix(stripes: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unpacked(stripes, "counts").reshape(-1, STRIPE)
+def _shard_terms(shard: pa.Table) -> pa.Table:
+    terms = _postings(shard["text"])[0]
+    return pa.table({"shard": np.full(len(terms), shard["shard"][0].as_py()), "term": terms})

@@ -67,8 +67,8 @@ def pack_documents(
     apart. Equal scores go to the smaller id, and a copy of the seed's own text comes last. Other
     columns are never looked at, and an empty table gives no pieces.
 
-    ``tokenizer_file`` is a local path or a URI. Its content and a 4 MiB table are all that is
-    broadcast by force. A larger ``shard_bytes`` gives closer neighbours for more memory and time.
+    ``tokenizer_file`` is a local path or a URI. Its content is all that is broadcast by force.
+    A larger ``shard_bytes`` gives closer neighbours for more memory and time.
     The search for neighbours scores all pairs of distinct texts, so its time is quadratic.
     """
     spark = docs.sparkSession

@@ -90,6 +90,18 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
         assert np.delete(rows[seed].scores, seed) == pytest.approx(np.delete(expected, seed), 1e-5)
 
 
+def test_rare_terms_keep_their_own_frequency_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"t{i // 2}x{n}" for n in range(3000)) for i in range(200)]
+    docs = documents(spark, enumerate(texts))
+
+    def twin_score(shard, postings):
+        return pa.table({"score": ShardIndex(postings, len(shard)).scores(0)[1:].astype(float)})
+
+    shard = docs.where("doc_id < 2").withColumn("shard", F.lit(0).cast("bigint"))
+    found = map_shards(shard, corpus_statistics(docs), ["doc_id"], twin_score, "score double")
+    assert found.first().score == pytest.approx(3000 * math.log1p(198.5 / 2.5), 1e-4)
+
+
 def plain_bm25(texts: list[str]) -> np.ndarray:
     """The score of each text, by column, for each other wording, by row."""
     terms = [Counter(text.split()) for text in texts]
