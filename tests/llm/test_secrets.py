@@ -101,7 +101,7 @@ LOOK_ALIKES = [
 def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in assigned if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -135,6 +135,12 @@ def test_no_damaged_key_breaks_a_parser(key, cut, tail):
     assert is_private_key(key[:cut] + tail) in (True, False)
 
 
+def test_an_assignment_spans_its_name_and_its_value():
+    text = f"😀 Token = '{'ab' * 12}' secret=short api_key:{ACCESS}"
+    expected = [("assign", 2, 35), ("hex", 11, 35), ("assign", 50, 78), ("access", 58, 78)]
+    assert find_secrets(text) == expected
+
+
 def test_scanning_and_redacting_odd_rows(spark):
     long = "-----BEGIN X----- " * 20_000 + "g" * 500_000 + " "
     texts = [(None, None), ("", ""), ("clean", "clean"), ("clean", "clean")]
