@@ -1,13 +1,14 @@
 """Filling in a missing price tier or property type with naive Bayes, which trains in one pass.
 
 A model is a table with a row for every token ever seen, and it knows every label, however rare.
+A row holds counts for only those labels with which its token was seen. A number for every label is
+worked out where the numbers are added up, so that none is stored or shuffled.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,15 @@ TOKEN_DOUBT = 30.0
 # class is not ruled out by the common words that its few listings happen to lack.
 CLASS_DOUBT = 1000.0
 
-# Every listing has this token. Its row of the model holds the classes and their prior odds.
+# Every listing has this token. Its row of the model also holds what is known of the classes.
 ANY_LISTING = "@listing"
 
+# The evidence of the commonest tokens is broadcast, within these bounds. All others are joined.
+MAX_BROADCAST_TOKENS = 50_000
+MAX_BROADCAST_NUMBERS = 1_000_000
+# So many classes are added up side by side, each in a column of its own.
+CLASSES_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -70,44 +77,76 @@ class Classifier:
         return predictions
 
     def _fit(self, examples: DataFrame) -> DataFrame:
-        """Each token's ``evidence`` per class: the log of its uses there over those expected."""
+        """Each token's ``uses``, in all and ``by_class``, and the classes' ``volumes`` of these."""
         is_prior = F.col("token") == ANY_LISTING
         mentions = examples.select("actual", F.explode("tokens").alias("token"))
         counts = snapshot(group_count(mentions, ["token", "actual"], "uses"))
         volumes = counts.groupBy("actual").agg(F.sum("uses"))
         volumes = dict(sorted(collect_bounded(volumes, MAX_CLASSES, "classes")))
-        total = sum(volumes.values())
-        classes, shares = F.lit(list(volumes)), F.lit([own / total for own in volumes.values()])
-
-        def evidence(label: Column, share: Column) -> Column:
-            uses = F.coalesce(F.col("by_class")[label], F.lit(0))
-            doubt = TOKEN_DOUBT * share + CLASS_DOUBT * F.col("uses") / total
-            lift = (uses + doubt) / (F.col("uses") * share + doubt)
-            return F.log(F.when(is_prior, 1 if self.balanced else uses).otherwise(lift))
-
         by_class = F.map_from_entries(F.collect_list(F.struct("actual", "uses")))
-        return (
-            counts.groupBy("token")
-            .agg(by_class.alias("by_class"), F.sum("uses").alias("uses"))
-            .select(
-                "token",
-                F.zip_with(classes, shares, evidence).alias("evidence"),
-                F.when(is_prior, classes).alias("classes"),
-            )
+        return counts.groupBy("token").agg(
+            by_class.alias("by_class"),
+            F.sum("uses").alias("uses"),
+            F.when(is_prior, F.lit(list(volumes))).alias("classes"),
+            F.when(is_prior, F.lit(list(volumes.values()))).alias("volumes"),
+            F.when(is_prior, self.balanced).alias("balanced"),
         )
 
 
 def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Replace the ``tokens`` of distinct rows, which include ``ANY_LISTING``, by ``predicted``."""
     kept = examples.drop("tokens").columns
-    (classes,) = model.where(F.col("token") == ANY_LISTING).select("classes").first()
-    best = F.array_position("odds", F.array_max("odds")).cast("int")
-    return (
+    is_prior = F.col("token") == ANY_LISTING
+    prior = model.where(is_prior).first()
+    classes, evidence = F.lit(prior.classes), _evidence(prior.classes, prior.volumes)
+    prior_odds = [math.log(1 if prior.balanced else prior.by_class[c]) for c in prior.classes]
+
+    most = min(MAX_BROADCAST_TOKENS, MAX_BROADCAST_NUMBERS // len(prior.classes))
+    common = model.orderBy(~is_prior, F.desc("uses"), "token").limit(most)
+    known = F.when(is_prior, F.lit(prior_odds)).otherwise(evidence)
+    common = F.broadcast(snapshot(common.select("token", known.alias("common"))))
+    rare = (
         examples.select(*kept, F.explode("tokens").alias("token"))
+        .join(common, "token", "left_anti")
         .join(model, "token")
-        .groupBy(*kept)
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("evidence"))).alias("odds"))
-        .select(*kept, F.element_at(F.lit(classes), best).alias("predicted"))
+        .select(*kept, "uses", "by_class")
+    )
+    mentions = (
+        examples.unionByName(rare, allowMissingColumns=True)
+        .repartition(*kept)
+        .withColumn("rare", F.when(F.isnotnull("uses"), evidence))
+        .select(*kept, "rare", F.explode_outer("tokens").alias("token"))
+        .join(common, "token", "left")
+        .select(*kept, F.coalesce("common", "rare").alias("evidence"))
+    )
+    best = _best_class(mentions, kept, len(prior.classes))
+    return best.select(*kept, F.get(classes, F.col("best")).alias("predicted"))
+
+
+def _evidence(classes: list[str], volumes: list[int]) -> Column:
+    """A token's evidence per class: the log of its uses there over those expected."""
+    total = sum(volumes)
+
+    def evidence(label: Column, share: Column) -> Column:
+        uses = F.coalesce(F.col("by_class")[label], F.lit(0))
+        doubt = TOKEN_DOUBT * share + CLASS_DOUBT * F.col("uses") / total
+        return F.log((uses + doubt) / (F.col("uses") * share + doubt))
+
+    return F.zip_with(F.lit(classes), F.lit([own / total for own in volumes]), evidence)
+
+
+def _best_class(mentions: DataFrame, keys: list[str], classes: int) -> DataFrame:
+    """Per group the ``best`` position in the sum of its ``evidence``; of equals, the first."""
+    places, first = range(min(classes, CLASSES_AT_ONCE)), F.col("first")
+    odds = F.array(*(F.sum(F.get("evidence", first + place)) for place in places))
+    position = first + F.array_position("odds", F.array_max("odds")).cast("int") - 1
+    standing = F.struct((-F.array_max("odds")).alias("lead"), position.alias("position"))
+    return (
+        mentions.withColumn("first", F.explode(F.lit(list(range(0, classes, len(places))))))
+        .groupBy(*keys, "first")
+        .agg(odds.alias("odds"))
+        .groupBy(*keys)
+        .agg(F.min(standing)["position"].alias("best"))
     )
 
 

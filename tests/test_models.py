@@ -9,8 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentmill.catalog import sql_definition
+from rentmill.models import classifiers, training
 from rentmill.models.classifiers import property_type_imputation, tier_from_description
 from rentmill.models.forecast import state_rent_forecast
 from rentmill.models.rent_estimate import rent_estimate_model
@@ -121,6 +123,31 @@ def test_a_class_in_one_of_a_thousand_rows_is_predicted_and_a_rare_agency_counts
     assert rents["5000"] > 1.1 * rents["5001"]
 
 
+def test_many_classes_are_scored_exactly_from_a_sparse_model(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_BROADCAST_TOKENS", 20)
+    chance, early = random.Random(8), at(1, month=1, year=2025)
+    rows = [
+        (str(n), f"kind{n % 70:02d}", chance.sample(range(300), 12), LATER if n >= 700 else early)
+        for n in range(800)
+    ]
+    schema = "source_url string, kind string, words array<int>, _ingested_at timestamp"
+    classifier = classifiers.Classifier("kind", F.col("kind"), F.col("words").cast("array<string>"))
+    found = classifier.run(spark.createDataFrame(rows, schema), training.DEFAULT_CUTOFF, warehouse)
+
+    counts = np.zeros((300, 70))
+    for number, (_, _, words, _) in enumerate(rows[:700]):
+        counts[words, number % 70] += 1
+    uses = counts.sum(1, keepdims=True)
+    doubt = classifiers.TOKEN_DOUBT / 70 + classifiers.CLASS_DOUBT * uses / (700 * 13)
+    evidence = np.log((counts + doubt) / (uses / 70 + doubt))
+    predicted = {row.source_url: int(row.predicted[4:]) for row in found.collect()}
+    for url, _, words, _ in rows[700:]:
+        odds = evidence[words].sum(0)
+        assert odds[predicted[url]] == pytest.approx(odds.max())
+    model = warehouse.scan("models", "kind")
+    assert model.agg(F.sum(F.size("by_class"))).first()[0] == np.count_nonzero(counts) + 70
+
+
 def test_forecasts_are_close_for_large_states(spark, medium_dir, warehouse):
     forecasts = state_rent_forecast(spark, medium_dir, warehouse.root).collect()
     priced = f"(SELECT * FROM ({sql_definition('priced_history')}) WHERE state <> '')"
