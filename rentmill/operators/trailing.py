@@ -6,8 +6,12 @@ in which band each window's median lies, and only the values of that band are th
 
 Time is cut into blocks as long as the window. A window lies in at most two, so blocks are worked on
 apart from each other, and the work grows in step with the length of the history.
+
+Daily counts take few bytes in a file or shuffle, but many once they are spread over their windows.
+So tasks are sized by the number of counts, and more data means more tasks and not larger ones.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +19,12 @@ from pyspark.sql import functions as F
 
 from rentmill.operators.distribution import histogram, value_band
 from rentmill.operators.joins import attach
-from rentmill.workspace import snapshot
+from rentmill.workspace import measured_snapshot
 
 # Wide bands, of about a sixteenth of their values, balance the work of the two steps.
 BAND_RESOLUTION = 16
+# A cell is the count of one value in one group on one day.
+CELLS_PER_TASK = 50_000
 
 
 def trailing_statistics(
@@ -26,11 +32,15 @@ def trailing_statistics(
 ) -> DataFrame:
     """Per group and date with rows: ``count``, ``mean`` and ``median`` of the last ``days``."""
     place = {"band": value_band(F.col(value), BAND_RESOLUTION), "block": _block(F.col(day), days)}
-    cells = snapshot(histogram(rows, [*keys, day], value).withColumns(place))
+    cells = histogram(rows, [*keys, day], value).withColumns(place)
+    cells, found = measured_snapshot(cells, cells=F.count("*"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(found["cells"] / CELLS_PER_TASK))
     window = ("last_day", "count", "mean", "below")
     windows_of_band = (
-        _middle_bands(cells, keys, day, value, days)
+        _middle_bands(cells, keys, day, value, days, tasks)
         .withColumn("block", F.explode(F.array(F.col("block") - 1, "block")))
+        .repartition(tasks, *keys, "block", "band")
         .groupBy(*keys, "block", "band")
         .agg(F.collect_list(F.struct(*window)).alias("windows"))
     )
@@ -44,6 +54,7 @@ def trailing_statistics(
     return (
         attach(cells, windows_of_band, [*keys, "block", "band"], "left")
         .select(*keys, value, "occurrences", F.inline(holding))
+        .repartition(tasks, "last_day", *keys)
         .groupBy(*keys, *window, value)
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumn("through", through)
@@ -58,7 +69,7 @@ def _block(date: Column, days: int) -> Column:
 
 
 def _middle_bands(
-    cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int
+    cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int, tasks: int
 ) -> DataFrame:
     """For each window, the one or two bands around its middle and the rows ``below`` each."""
     upwards = Window.partitionBy(*keys, "block", "last_day").orderBy("band")
@@ -66,7 +77,7 @@ def _middle_bands(
     rows, below = F.col("rows"), F.col("below")
     lower, upper = _middle_positions()
     return (
-        _bands_of_windows(cells, keys, day, value, days)
+        _bands_of_windows(cells, keys, day, value, days, tasks)
         .withColumns(
             {
                 "count": F.sum(rows).over(whole),
@@ -79,7 +90,7 @@ def _middle_bands(
 
 
 def _bands_of_windows(
-    cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int
+    cells: DataFrame, keys: Sequence[str], day: str, value: str, days: int, tasks: int
 ) -> DataFrame:
     """The ``rows`` and ``total`` of each non-empty band in the window up to each ``last_day``.
 
@@ -102,12 +113,14 @@ def _bands_of_windows(
     until = F.coalesce(F.lead("since").over(in_band), F.date_add("since", 2 * days))
     covered = F.filter("last_days", lambda last: (last >= F.col("since")) & (last < F.col("until")))
     return (
-        cells.groupBy(*keys, "block", day, "band")
+        cells.repartition(tasks, *keys, day, "band")
+        .groupBy(*keys, "block", day, "band")
         .agg(
             F.sum("occurrences").alias("rows"),
             F.sum(F.col(value).cast("double") * F.col("occurrences")).alias("total"),
         )
         .select(*keys, "band", F.inline(changes))
+        .repartition(tasks, *keys, "block")
         .withColumn("last_days", F.collect_set(day).over(Window.partitionBy(*keys, "block")))
         .withColumns({"until": until, **{n: F.sum(n).over(in_band) for n in ("rows", "total")}})
         .where((F.col("rows") > 0) & (_block(F.date_sub("until", 1), days) >= block))

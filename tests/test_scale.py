@@ -108,6 +108,19 @@ def test_trailing_windows_cost_in_step_with_the_history(spark, configure):
     assert one_year < 4 * 365 * 40 and largest_step(3) < 3.5 * one_year
 
 
+def test_trailing_windows_take_more_tasks_for_more_groups_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("rentmill.operators.trailing.CELLS_PER_TASK", 200)
+    cores = spark.sparkContext.defaultParallelism
+
+    def largest_task(cells: int) -> int:
+        day = F.date_from_unix_date((F.col("id") % 20).cast("int")).alias("day")
+        rows = spark.range(cells).select(F.floor(F.col("id") / 20).alias("key"), day, "id")
+        windows = trailing_statistics(rows, ["key"], "day", "id", 7)
+        return max(map(len, windows.rdd.glom().collect()))
+
+    assert largest_task(200 * cores) < 300 and largest_task(600 * cores) < 300
+
+
 def test_a_huge_delivery_is_parsed_and_written_by_many_tasks(spark, warehouse, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     huge = b"town,text\n" + b"".join(b"%d,%s\n" % (n, b"x" * 300) for n in range(ROWS))
