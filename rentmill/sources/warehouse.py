@@ -141,20 +141,20 @@ class Table:
         """Remove the stored rows that equal a row of ``keys`` in its columns, and add ``rows``.
 
         Only the files that hold such a row are written again, so the cost follows the change and
-        not the history. They are written clustered by key, so the next change meets fewer files.
+        not the history. Their other rows are shuffled at most once, to meet ``keys``. The added
+        rows get files of their own, clustered by key, so a repeated change meets only those.
         """
         if self.holds(batch):
             return 0
         version = self.version()
         affected = self._files_with(version, keys)
-        parts = [] if rows is None else [rows]
+        parts = [] if rows is None else [_clustered(self._fitted(rows, version), keys.columns)]
         if affected:
             parts.append(self._scan(version, affected).join(keys, keys.columns, "left_anti"))
         if not parts:
             return 0
         content = reduce(DataFrame.union, (self._fitted(part, version) for part in parts))
-        clustered = content.hint("rebalance", *map(F.col, keys.columns))
-        return self._write(version, clustered, self._without(version, affected), batch, audit)
+        return self._write(version, content, self._without(version, affected), batch, audit)
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files."""
@@ -307,6 +307,12 @@ def file_path(uri: str) -> str:
     return unquote(re.sub(r"\A(\w+):///", r"\1:/", uri))
 
 
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by a hash of ``keys``. A union would mix those dealt by the keys with a join's."""
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.hint("rebalance", F.col("_key_hash")).drop("_key_hash")
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

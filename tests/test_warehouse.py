@@ -80,6 +80,15 @@ def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, warehouse,
     assert spark.table("copper.numbers").count() == 198
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repeated_change_writes_only_its_own_rows(spark, table, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    table.replace(spark.range(1000, numPartitions=4))
+    change = spark.range(0, 1000, 100)
+    assert [table.replace_keys(change, change) for _ in range(2)] == [1000, 10]
+    assert ids(table) == list(range(1000))
+
+
 def test_many_appends_leave_few_folders_and_a_small_version(spark, table):
     for number in range(30):
         table.append(spark.range(number, number + 1, numPartitions=1), Batch(f"run-{number}"))
