@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentmill.llm.packing import tokens
-from rentmill.llm.packing.bm25 import ShardIndex, corpus_statistics, map_shards
+from rentmill.llm.packing.bm25 import Postings, ShardIndex, _postings, corpus_statistics, map_shards
 from rentmill.llm.packing.links import NEIGHBOURS, best_neighbours
 from rentmill.llm.packing.windows import assemble_sequences, pack_documents
 from rentmill.llm.queries import TOKENIZER_NAME, packed_piece_report
@@ -135,6 +136,18 @@ def test_best_neighbours_are_those_of_the_whole_corpus(spark, blocks):
     assert found == pytest.approx(expected, 1e-5)
 
 
+def test_a_large_shard_is_indexed_in_little_memory():
+    texts = pa.array(["incomprehensibility " * 100] * 4000)
+    tracemalloc.start()
+    try:
+        terms, lists, uses, lengths = _postings(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(terms) == 1 and lists[0].tolist() == list(range(4000))
+    assert {*uses, *lengths} == {100} and peak < 30e6
+
+
 def test_a_document_shares_its_shard_with_its_best_neighbour(spark, tokenizer_file):
     chance = random.Random(6)
     common = [f"word{number}" for number in range(1000)]
