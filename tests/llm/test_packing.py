@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rentmill.llm.arrays import Lists
 from rentmill.llm.packing import tokens
 from rentmill.llm.packing.bm25 import Postings, ShardIndex, _postings, corpus_statistics, map_shards
-from rentmill.llm.packing.links import NEIGHBOURS, best_neighbours
+from rentmill.llm.packing.links import NEIGHBOURS, _Block, _search, best_neighbours
 from rentmill.llm.packing.windows import assemble_sequences, pack_documents
 from rentmill.llm.queries import TOKENIZER_NAME, packed_piece_report
 from tests.llm.corpus import corpus_query, documents, made_up_words, prose
@@ -148,6 +149,21 @@ def test_a_large_shard_is_indexed_in_little_memory():
     assert {*uses, *lengths} == {100} and peak < 30e6
 
 
+def test_long_seeds_are_searched_in_little_memory():
+    docs, terms, holders = 1000, 20_000, 40
+    held = np.arange(terms)[:, None] % 25 + np.arange(holders) * 25
+    lists = Lists(held.ravel().astype(np.int32), np.arange(terms + 1) * holders)
+    block = _Block(np.arange(docs), Postings(np.arange(terms), lists, np.ones(held.size, "f4")))
+    tracemalloc.start()
+    try:
+        neighbours, scores = _search(block, block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert neighbours[0].tolist() == list(range(25, 225, 25)) and (scores == terms / 25).all()
+    assert peak < 50e6
+
+
 def test_a_document_shares_its_shard_with_its_best_neighbour(spark, tokenizer_file):
     chance = random.Random(6)
     common = [f"word{number}" for number in range(1000)]
