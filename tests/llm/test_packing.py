@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentmill.llm.arrays import Lists
+from rentmill.llm.packing import links as linking
 from rentmill.llm.packing import tokens
 from rentmill.llm.packing.bm25 import Postings, ShardIndex, _postings, corpus_statistics, map_shards
 from rentmill.llm.packing.links import NEIGHBOURS, _Block, _search, best_neighbours
 from rentmill.llm.packing.windows import assemble_sequences, pack_documents
 from rentmill.llm.queries import TOKENIZER_NAME, packed_piece_report
+from rentmill.operators.bounded import small_table
 from tests.llm.corpus import corpus_query, documents, made_up_words, prose
 
 PIECES = [*" \t\n\r\x1c\x85\xa0\u2003", "  ", "'s", "'", "a", "The"]
@@ -164,6 +166,69 @@ def test_long_seeds_are_searched_in_little_memory():
     assert peak < 50e6
 
 
+def test_a_text_has_few_candidates_however_many_blocks_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    candidates, search = spark.sparkContext.accumulator(0), linking._search_tiles
+
+    def counted(batches):
+        for batch in search(batches):
+            candidates.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(linking, "_search_tiles", counted)
+    docs = documents(spark, [(i, f"shared shared own{i}") for i in range(300)])
+    assert len(best_neighbours(docs, corpus_statistics(docs), 16).collect()) == 300 * NEIGHBOURS
+    assert 300 * NEIGHBOURS <= candidates.value <= 4 * 300 * NEIGHBOURS
+
+
+def test_terms_without_room_in_the_matrix_still_count(monkeypatch):
+    chance = random.Random(7)
+    terms, lists, uses, _ = _postings(pa.array([prose(chance, 60) for _ in range(100)]))
+    block = _Block(np.arange(100), Postings(terms, lists, uses.astype("f4")))
+    counts = np.zeros((len(terms), 100))
+    counts[lists.owners, lists.values] = uses
+    expected = (counts.T > 0) @ counts * (1 - np.eye(100))
+    monkeypatch.setattr(linking, "MAX_DENSE_CELLS", 300)
+    neighbours, scores = _search(block, block)
+    assert (neighbours == np.argsort(-expected, kind="stable")[:, :NEIGHBOURS]).all()
+    assert (scores == np.take_along_axis(expected, neighbours, 1)).all()
+
+
+def merged_groups(spark, texts: int, max_bytes: int) -> dict[int, int]:
+    """The groups of random links, checked to be neither too large nor able to merge further."""
+    chance = random.Random(8)
+    sizes = {text: chance.randint(1, 4) for text in range(-texts // 2, texts // 2)}
+    links = [
+        (text, other, chance.choice([1.0, 2.0]), rank)
+        for text in sizes
+        for rank, other in enumerate(chance.sample(sorted(sizes.keys() - {text}), 3), 1)
+    ]
+    groups = linking.linked_groups(
+        small_table(spark, links, "wording bigint, neighbour bigint, score float, rank int"),
+        small_table(spark, sizes.items(), "wording bigint, bytes bigint"),
+        max_bytes,
+    )
+    anchor, filled = dict(groups.collect()), Counter()
+    for text, size in sizes.items():
+        filled[anchor[text]] += size
+    assert max(filled.values()) <= max_bytes
+    for own, other in ((anchor[link[0]], anchor[link[1]]) for link in links):
+        assert own == other or filled[own] + filled[other] > max_bytes
+    return anchor
+
+
+def test_few_links_are_merged_in_few_jobs(spark, written_plans):
+    merged_groups(spark, 200, 40)
+    assert len(written_plans) <= 5
+
+
+def test_groups_do_not_depend_on_where_the_last_steps_are_taken(spark, monkeypatch):
+    in_one_task = merged_groups(spark, 200, 40)
+    for links in (0, 60):
+        monkeypatch.setattr(linking, "MAX_LINKS_IN_TASK", links)
+        assert merged_groups(spark, 200, 40) == in_one_task
+
+
 def test_a_document_shares_its_shard_with_its_best_neighbour(spark, tokenizer_file):
     chance = random.Random(6)
     common = [f"word{number}" for number in range(1000)]
