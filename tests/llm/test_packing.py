@@ -181,6 +181,50 @@ def test_a_text_has_few_candidates_however_many_blocks_there_are(spark, configur
     assert 300 * NEIGHBOURS <= candidates.value <= 4 * 300 * NEIGHBOURS
 
 
+def test_a_search_task_is_sent_its_seeds_once_and_each_block_once(spark, monkeypatch):
+    sent = {side: spark.sparkContext.accumulator(0) for side in ("seeds", "others")}
+    search = linking._search_tiles
+
+    def counted(batches):
+        for batch in batches:
+            for side, count in sent.items():
+                count.add(len(batch) - batch[side].null_count)
+            yield batch
+
+    monkeypatch.setattr(linking, "_search_tiles", lambda batches: search(counted(batches)))
+    docs = documents(spark, [(i, f"shared shared own{i}") for i in range(300)])
+    assert len(best_neighbours(docs, corpus_statistics(docs), 16).collect()) == 300 * NEIGHBOURS
+    assert sent["others"].value == 6 * 16 and sent["seeds"].value <= 6 * 4
+
+
+def test_equal_scores_go_to_the_smaller_hash_across_blocks(spark):
+    docs = documents(spark, [(i, f"shared shared own{i}") for i in range(900)])
+    wordings = sorted(wording for (wording,) in docs.select(F.xxhash64("text")).collect())
+    links = best_neighbours(docs, corpus_statistics(docs), 9).collect()
+    assert sorted((link.wording, link.rank, link.neighbour) for link in links) == [
+        (seed, rank, other)
+        for seed in wordings
+        for rank, other in enumerate([own for own in wordings if own != seed][:NEIGHBOURS], 1)
+    ]
+
+
+@pytest.mark.parametrize("strips", [1, 7, 1000])
+def test_no_score_depends_on_how_much_is_added_at_once(monkeypatch, strips):
+    chance = random.Random(9)
+    texts = [" ".join(made_up_words(chance, chance.choice([0, 1, 40]))) for _ in range(100)]
+    terms, lists, uses, _ = _postings(pa.array(texts))
+    block = _Block(np.arange(100), Postings(terms, lists, uses.astype("f4")))
+    counts = np.zeros((len(terms), 100))
+    counts[lists.owners, lists.values] = uses
+    expected = (counts.T > 0) @ counts * (1 - np.eye(100))
+    monkeypatch.setattr(linking, "STRIPS_AT_ONCE", strips)
+    monkeypatch.setattr(linking, "SCORES_AT_ONCE", 700)
+    neighbours, scores = _search(block, block)
+    best = np.argsort(-expected, kind="stable")[:, :NEIGHBOURS]
+    assert scores.any() and (scores == np.take_along_axis(expected, best, 1)).all()
+    assert (neighbours == best)[scores > 0].all()
+
+
 def test_terms_without_room_in_the_matrix_still_count(monkeypatch):
     chance = random.Random(7)
     terms, lists, uses, _ = _postings(pa.array([prose(chance, 60) for _ in range(100)]))
